@@ -8,13 +8,19 @@ from tillbook.schemas import CLEAN_TABLE, DAILY_TABLE, SEGMENT_TABLE
 from tillbook.sources.store import Draft, Store
 
 
-def draft_clean(store: Store, lines: DataFrame, append: bool = False, table: str = CLEAN_TABLE) -> Draft:
-    """Write clean lines by ``sale_month`` and in date order, so that date filters skip folders and pages.
+def with_month(lines: DataFrame) -> DataFrame:
+    """Add the ``sale_month`` that clean lines are stored by, so that a date filter skips whole folders."""
+    return lines.withColumn("sale_month", month_bucket(F.col("sale_date")))
 
-    Rebalancing splits a busy month over several tasks and merges quiet ones.
+
+def draft_clean(store: Store, lines: DataFrame, append: bool = False) -> Draft:
+    """Write clean lines by month.
+
+    A full rebuild is not shuffled: each input split is large enough to make files of its own. An
+    increment is gathered by month first, or it would add a tiny file for every task and month.
     """
-    by_month = lines.withColumn("sale_month", month_bucket(F.col("sale_date"))).hint("rebalance", "sale_month")
-    return store.draft(table, by_month.sortWithinPartitions("sale_month", "sale_date"), ["sale_month"], append)
+    lines = with_month(lines).hint("rebalance", "sale_month") if append else with_month(lines)
+    return store.draft(CLEAN_TABLE, lines, ["sale_month"], append)
 
 
 def in_date_order(daily: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ thus dropped by their sign, whatever the invoice is called. Repeated lines and g
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,22 @@ def _as_customer_id(field: StructField) -> Column:
     return parsing.parse_customer_id(F.col(field.name)) if field.dataType == StringType() else as_text(field)
 
 
+@cache
+def _parsed_columns(*raw_fields: StructField) -> tuple[Column, ...]:
+    """The parsed form of the eight raw columns. It is kept, as a stream would build it for every batch."""
+    invoice, stockcode, description, quantity, invoicedate, price, customer_id, country = raw_fields
+    return (
+        as_text(invoice).alias("invoice_no"),
+        as_text(stockcode).alias("stock_code"),
+        as_text(description).alias("description"),
+        _as_decimal(quantity, QUANTITY).alias("quantity"),
+        as_time(invoicedate).alias("invoice_ts"),
+        _as_decimal(price, PRICE).alias("unit_price"),
+        _as_customer_id(customer_id).alias("customer_id"),
+        as_text(country).alias("country"),
+    )
+
+
 def parse_lines(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """Give raw lines their standard names and types, dropping no row.
 
@@ -55,18 +72,7 @@ def parse_lines(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """
     raw = standard_headers(raw)
     require_columns(raw.columns, RAW_LINES.names)
-    fields = raw.schema
-    return raw.select(
-        *keep,
-        as_text(fields["invoice"]).alias("invoice_no"),
-        as_text(fields["stockcode"]).alias("stock_code"),
-        as_text(fields["description"]).alias("description"),
-        _as_decimal(fields["quantity"], QUANTITY).alias("quantity"),
-        as_time(fields["invoicedate"]).alias("invoice_ts"),
-        _as_decimal(fields["price"], PRICE).alias("unit_price"),
-        _as_customer_id(fields["customer_id"]).alias("customer_id"),
-        as_text(fields["country"]).alias("country"),
-    )
+    return raw.select(*keep, *_parsed_columns(*[raw.schema[name] for name in RAW_LINES.names]))
 
 
 def with_live(history: DataFrame, live: DataFrame | None = None) -> DataFrame:
@@ -112,12 +118,16 @@ def valid_lines(parsed: DataFrame) -> DataFrame:
     return with_totals(positive_lines(drop_incomplete(parsed)))
 
 
+def _is_typed(raw: DataFrame) -> bool:
+    """Whether the rules can be tested on the columns as they are stored, so that the scan itself filters."""
+    return {("quantity", "double"), ("price", "double"), ("invoicedate", "timestamp_ntz")} <= set(raw.dtypes)
+
+
 def clean_lines(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """The valid lines of one raw table, in the clean schema after any columns in ``keep``."""
     raw = standard_headers(raw)
-    if not {("quantity", "double"), ("price", "double"), ("invoicedate", "timestamp_ntz")} <= set(raw.dtypes):
+    if not _is_typed(raw):
         return valid_lines(parse_lines(raw, keep))
-    # Typed columns are tested as they are stored, so the scan filters and each is converted once.
     valid = raw.where(
         F.col("invoicedate").isNotNull()
         & parsing.rounds_to_positive(F.col("quantity"), QUANTITY)
@@ -126,6 +136,13 @@ def clean_lines(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     return with_totals(parse_lines(valid, keep))
 
 
+def return_lines(raw: DataFrame) -> DataFrame:
+    """The lines that would be valid but for their negative quantity, in the clean schema and made positive."""
+    raw = standard_headers(raw)
+    negative = raw.where("quantity < 0") if _is_typed(raw) else raw
+    return valid_lines(parse_lines(negative).withColumn("quantity", -F.col("quantity")))
+
+
 def clean_transactions(history: DataFrame, live: DataFrame | None = None) -> DataFrame:
     """The valid lines of the raw history and, if there is one, the raw live feed."""
     return clean_lines(history) if live is None else clean_lines(history).unionByName(clean_lines(live))

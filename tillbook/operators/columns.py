@@ -36,7 +36,8 @@ def unique_columns(df: DataFrame) -> DataFrame:
 
 def standardize_names(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns. Where that gives two the same name, the first is kept."""
-    return unique_columns(df.toDF(*[mapping.get(name, name) for name in df.columns]))
+    names = [mapping.get(name, name) for name in df.columns]
+    return unique_columns(df if names == df.columns else df.toDF(*names))
 
 
 def standard_headers(df: DataFrame) -> DataFrame:

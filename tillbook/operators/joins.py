@@ -105,5 +105,11 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def with_group_figures(rows: DataFrame, by: Sequence[str] = (), **figures: Column) -> DataFrame:
     """Add aggregates over each row's whole group, which a window would compute in a single task."""
-    rows = materialize(rows)
-    return attach(rows, rows.groupBy(*by).agg(*[column.alias(name) for name, column in figures.items()]), by)
+    named = [figure.alias(name) for name, figure in figures.items()]
+    if by:
+        rows = materialize(rows)
+        return lookup_join(rows, rows.groupBy(*by).agg(*named), by)
+    # Figures of the whole table come with the same pass. They travel as text, which no time zone can shift.
+    rows, found = materialize_measured(rows, **{name: figure.cast("string") for name, figure in figures.items()})
+    fields = rows.agg(*named).schema
+    return rows.withColumns({field.name: F.lit(found[field.name]).cast(field.dataType) for field in fields})

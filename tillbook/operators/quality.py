@@ -12,6 +12,7 @@ from tillbook.operators.ranking import exact_medians
 from tillbook.schemas import PARSED_LINES
 
 RECENT_YEAR = 2020
+FEW_SHEETS = 16
 
 
 def ingest_audit(parsed: DataFrame, since_year: int = RECENT_YEAR) -> DataFrame:
@@ -43,27 +44,25 @@ def judge_text_lines(text_lines: DataFrame) -> DataFrame:
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
     """One row per invoice number, flagged as ``reused`` if it covers several customers or days."""
-    products = (
-        having(lines, "invoice_no")
-        .groupBy("invoice_no", "stock_code")
-        .agg(
-            F.min("invoice_ts").alias("first_ts"),
-            F.max("invoice_ts").alias("last_ts"),
-            F.min("customer_id").alias("low_id"),
-            F.max("customer_id").alias("high_id"),
-            F.count("*").alias("line_count"),
-            money_sum("line_total").alias("revenue"),
-        )
+    lines = having(lines, "invoice_no")
+    # Counting products shuffles a row for nearly every line, so those rows carry nothing else.
+    products = lines.groupBy("invoice_no").agg(F.count_distinct("stock_code").alias("products"))
+    orders = lines.groupBy("invoice_no", "customer_id").agg(
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("sale_date").alias("last_day"),
+        F.count("*").alias("line_count"),
+        money_sum("line_total").alias("revenue"),
     )
-    one_customer = F.min("low_id").eqNullSafe(F.max("high_id"))
-    one_day = day_bucket(F.min("first_ts")) == day_bucket(F.max("last_ts"))
-    return products.groupBy("invoice_no").agg(
+    customers = F.count("customer_id")
+    invoices = orders.groupBy("invoice_no").agg(
         F.min("first_ts").alias("invoice_ts"),
         F.sum("line_count").alias("line_count"),
-        F.count("stock_code").alias("products"),
         money_sum("revenue").alias("revenue"),
-        F.when(one_customer, F.min("low_id")).alias("customer_id"),
-        (~(one_customer & one_day)).alias("reused"),
+        F.when(customers == 1, F.min("customer_id")).alias("customer_id"),
+        ((customers > 1) | (day_bucket(F.min("first_ts")) < F.max("last_day"))).alias("reused"),
+    )
+    return invoices.join(products, "invoice_no").select(
+        "invoice_no", "invoice_ts", "line_count", "products", "revenue", "customer_id", "reused"
     )
 
 
@@ -73,25 +72,36 @@ def _revenue_of(copies: Column) -> Column:
     return money_sum(units * F.col("unit_price"))
 
 
-def duplicate_lines(lines_with_sheet: DataFrame) -> DataFrame:
-    """Per day with copies: how many lines are copies, and the revenue with and without them.
+def _count_copies(lines: DataFrame) -> DataFrame:
+    """Each distinct line with its ``copies``, and the most of them that stand ``on_one_sheet``.
 
-    Of equal lines, those beyond the first on the sheet that has most are repeats, keyed in twice.
-    Those on other sheets are overlap between the sheets.
+    With the usual few sheets each gets a counter, so that the lines are shuffled once and not twice.
     """
-    groups = (
-        lines_with_sheet.groupBy(*PARSED_LINES.names, "sheet")
+    sheets = [row.sheet for row in lines.select("sheet").distinct().take(FEW_SHEETS + 1)]
+    if 0 < len(sheets) <= FEW_SHEETS:
+        most = F.array_max(F.array(*[F.count_if(F.col("sheet").eqNullSafe(sheet)) for sheet in sheets]))
+        return lines.groupBy(*PARSED_LINES.names).agg(F.count("*").alias("copies"), most.alias("on_one_sheet"))
+    return (
+        lines.groupBy(*PARSED_LINES.names, "sheet")
         .count()
         .groupBy(*PARSED_LINES.names)
         .agg(F.sum("count").alias("copies"), F.max("count").alias("on_one_sheet"))
     )
+
+
+def duplicate_lines(lines_with_sheet: DataFrame) -> DataFrame:
+    """Per day with copies: how many lines are copies, and the revenue with and without them.
+
+    Of equal lines, those beyond the first on the sheet that has most are repeats, keyed in twice.
+    Those on other sheets are overlap between the sheets.
+    """
     return (
-        with_totals(groups)
+        with_totals(_count_copies(lines_with_sheet))
         .groupBy("sale_date")
         .agg(
             F.sum(F.col("copies") - F.col("on_one_sheet")).alias("overlap_lines"),
             F.sum(F.col("on_one_sheet") - 1).alias("repeat_lines"),
-            _revenue_of(F.col("copies") - 1).alias("excess_revenue"),
+            _revenue_of(F.nullifzero(F.col("copies") - 1)).alias("excess_revenue"),
             money_sum("line_total").alias("distinct_revenue"),
         )
         .where("overlap_lines + repeat_lines > 0")

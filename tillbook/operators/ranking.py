@@ -115,40 +115,56 @@ class Scale:
     tie_break: str | None = None
     reverse: bool = False
 
-    def sort_key(self) -> Column:
-        """What rows are ordered by."""
-        tie = F.col(self.tie_break).cast("string") if self.tie_break else F.lit("")
-        return F.struct(F.col(self.column).alias("value"), tie.alias("tie"))
-
-    def score_from(self, key: Column, cuts: Column, bins: int) -> Column:
-        """The score of ``key``, given an array with the last key of each bin but the highest."""
-        passed = sum((key > cuts[index]).cast("int") for index in range(bins - 1))
-        return F.when(F.col(self.column).isNotNull(), bins - passed if self.reverse else 1 + passed)
+    @property
+    def tie(self) -> str:
+        """SQL for the text that orders equal values."""
+        return f"string(`{self.tie_break}`)" if self.tie_break else "''"
+
+    def score_from(self, cuts_passed: Sequence[str]) -> Column:
+        """The score, given for each cut between two bins the SQL condition that the row lies above it."""
+        passed = " + ".join(f"int({condition})" for condition in cuts_passed)
+        return F.expr(f"{len(cuts_passed) + 1} - ({passed})" if self.reverse else f"1 + {passed}")
+
+
+def _last_in_bins(df: DataFrame, scales: Sequence[Scale], bins: int, by: Sequence[str]) -> DataFrame:
+    """Per group and scale, in ``_<score>``: the ``value`` and ``tie`` that end each bin but the highest."""
+    # Every row is sorted once for each scale. It leaves the other scales' columns null, so that
+    # each is compared in its own type. The source partition lets a run of equal keys span ranges.
+    values = [f"_{scale.score}" for scale in scales]
+    keys = df.selectExpr("*", "spark_partition_id() AS source", f"explode(sequence(1, {len(scales)})) AS scale")
+    keys = keys.selectExpr(
+        *by,
+        "scale",
+        *[f"if(scale = {number}, `{scale.column}`, NULL) AS _{scale.score}" for number, scale in enumerate(scales, 1)],
+        f"elt(scale, {', '.join(scale.tie for scale in scales)}) AS tie",
+        "source",
+    )
+    placed = with_position(keys.dropna("all", subset=values), [*values, "tie", "source"], [*by, "scale"])
+    ends = [f"collect_list(struct({name} AS value, tie)) FILTER (WHERE {name} IS NOT NULL)" for name in values]
+    return (
+        placed.selectExpr("*", f"explode(sequence(1, {bins - 1})) AS bin")
+        .where(f"position = 1 + bin * (population - 1) div {bins}")
+        .groupBy(*by)
+        .agg(*[F.expr(end).alias(name) for name, end in zip(values, ends)])
+    )
 
 
 def quantile_scores(df: DataFrame, scales: Sequence[Scale], bins: int = 5, by: Sequence[str] = ()) -> DataFrame:
-    """Score every row from 1 to ``bins`` on each scale, within its group.
+    """Score every row from 1 to ``bins`` on each scale, within its group; a null value has no score.
 
     Position k of n falls in bin max(1, ceil(bins * (k - 1) / (n - 1))), which is binning at
-    interpolated quantiles and not what ``ntile`` does. One sort finds the last key of every bin on
+    interpolated quantiles and not what ``ntile`` does. One sort finds the last row of every bin on
     all scales; the rows themselves are scored by comparison and stay where they are.
     """
-    keyed = F.array(*[F.struct(F.lit(scale.score).alias("scale"), scale.sort_key().alias("key")) for scale in scales])
-    # The source partition ends the order only to let a long run of equal keys span several ranges.
-    keys = df.select(*by, F.spark_partition_id().alias("source"), F.inline(keyed)).select(*by, "source", "scale", "key.*")
-    placed = with_position(keys.where("value IS NOT NULL"), ["value", "tie", "source"], [*by, "scale"])
-    last_in_bin = placed.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins - 1)))).where(
-        f"position = 1 + bin * (population - 1) div {bins}"
-    )
-    cut_names = {scale: f"_cuts_{scale.score}" for scale in scales}
-    cuts = last_in_bin.groupBy(*by).agg(
-        *[
-            F.collect_list(F.when(F.col("scale") == scale.score, F.struct("value", "tie"))).alias(name)
-            for scale, name in cut_names.items()
-        ]
-    )
-    scores = {scale.score: scale.score_from(scale.sort_key(), F.col(name), bins) for scale, name in cut_names.items()}
-    return attach(df, cuts, by).withColumns(scores).drop(*cut_names.values())
+    if bins < 2:
+        raise ValueError(f"Scoring needs at least two bins, not {bins}")
+
+    def score(scale: Scale) -> Column:
+        value, cuts = f"`{scale.column}`", [f"get(_{scale.score}, {index})" for index in range(bins - 1)]
+        return scale.score_from([f"if({value} = {c}.value, {scale.tie} > {c}.tie, {value} > {c}.value)" for c in cuts])
+
+    scores = {scale.score: score(scale) for scale in scales}
+    return attach(df, _last_in_bins(df, scales, bins, by), by).withColumns(scores).select(*df.columns, *scores)
 
 
 def value_quantile_score(df: DataFrame, column: str, bins: int = 5, reverse: bool = True) -> DataFrame:

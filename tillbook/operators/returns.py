@@ -1,7 +1,4 @@
-"""Returns: the lines that would be valid but for their negative quantity.
-
-These functions take parsed lines, since cleaning has dropped the returns from clean ones.
-"""
+"""Returns: the lines that would be valid but for their negative quantity, which cleaning drops."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,21 +12,18 @@ from tillbook.sources.scratch import materialize
 BUYER_AND_PRODUCT = ["customer_id", "stock_code"]
 
 
-def _sales_and_returns(parsed: DataFrame) -> DataFrame:
-    return having(parsed, "invoice_ts").where((F.col("unit_price") > 0) & (F.col("quantity") != 0))
-
-
 def daily_net_revenue(parsed: DataFrame) -> DataFrame:
     """Each day's revenue before and after refunds. A return counts on its own day, not the sale's."""
     value = F.col("line_total")
     return (
-        with_totals(_sales_and_returns(parsed))
+        with_totals(having(parsed, "invoice_ts").where("unit_price > 0"))
         .groupBy("sale_date")
         .agg(
             money_sum(F.when(value > 0, value)).alias("gross_revenue"),
             money_sum(F.when(value < 0, -value)).alias("refunds"),
             F.count_if(value < 0).alias("return_lines"),
         )
+        .where("gross_revenue > 0 OR return_lines > 0")
         .withColumn("net_revenue", F.col("gross_revenue") - F.col("refunds"))
         .select("sale_date", "gross_revenue", "refunds", "net_revenue", "return_lines")
     )
@@ -67,23 +61,20 @@ def _latest_sales(sales: DataFrame, moments: DataFrame) -> DataFrame:
     )
 
 
-def match_returns(parsed: DataFrame) -> DataFrame:
-    """Each identified return with that customer's latest purchase of the product up to then.
+def match_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each of the identified ``return_lines`` with that customer's latest purchase of the product up to then.
 
     Among sales at one moment the dearest counts, then the smallest invoice. Quantities are not
     used up, so one sale can match many returns.
     """
-    lines = having(_sales_and_returns(parsed), *BUYER_AND_PRODUCT)
-    returns = materialize(lines.where("quantity < 0").select(*BUYER_AND_PRODUCT, "invoice_no", "invoice_ts", "quantity"))
+    moment = [*BUYER_AND_PRODUCT, "invoice_ts"]
+    returns = materialize(having(returns, *BUYER_AND_PRODUCT).select(*moment, "invoice_no", "quantity"))
     terms = F.struct(
         (-F.col("unit_price")).alias("negated_price"), F.col("invoice_no").isNull().alias("unnumbered"), "invoice_no"
     )
     returned = returns.select(*BUYER_AND_PRODUCT).distinct()
-    sales = lookup_join(lines.where("quantity > 0"), returned, BUYER_AND_PRODUCT, "semi").select(
-        *BUYER_AND_PRODUCT, "invoice_ts", terms.alias("terms")
-    )
-    moment = [*BUYER_AND_PRODUCT, "invoice_ts"]
-    matches = _latest_sales(sales, returns.select(*moment)).select(
+    sales = lookup_join(having(lines, *BUYER_AND_PRODUCT), returned, BUYER_AND_PRODUCT, "semi")
+    matches = _latest_sales(sales.select(*moment, terms.alias("terms")), returns.select(*moment)).select(
         *moment,
         F.col("sale.terms.invoice_no").alias("sale_invoice"),
         F.col("sale.invoice_ts").alias("sale_ts"),
@@ -93,7 +84,7 @@ def match_returns(parsed: DataFrame) -> DataFrame:
         *BUYER_AND_PRODUCT,
         F.col("invoice_no").alias("return_invoice"),
         F.col("invoice_ts").alias("return_ts"),
-        (-F.col("quantity")).alias("return_quantity"),
+        F.col("quantity").alias("return_quantity"),
         "sale_invoice",
         "sale_ts",
         "sale_price",

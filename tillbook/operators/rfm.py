@@ -126,9 +126,13 @@ def approx_rfm_scores(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     metrics = customer_metrics(lines)
     shares = [index / BINS for index in range(1, BINS)]
-    values = {scale: F.col(scale.column).cast("double") for scale in SCALES}
-    cuts = metrics.agg(*[F.percentile_approx(values[s], shares, accuracy).alias(f"{s.column}_cuts") for s in SCALES])
-    scores = {s.score: s.score_from(values[s], F.col(f"{s.column}_cuts"), BINS) for s in SCALES}
+    cuts = metrics.agg(
+        *[F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias(f"{name}_cuts") for name in METRICS]
+    )
+    scores = {
+        scale.score: scale.score_from([f"{scale.column} > {scale.column}_cuts[{index}]" for index in range(BINS - 1)])
+        for scale in SCALES
+    }
     return _labelled(attach(metrics, cuts).withColumns(scores)).select("customer_id", *METRICS, *scores, "segment")
 
 

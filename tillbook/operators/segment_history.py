@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_bucket
 from tillbook.functions.segments import UNSCORED
-from tillbook.operators.joins import with_group_figures
 from tillbook.operators.rfm import combine_totals, customer_orders, score_totals
 from tillbook.schemas import MONEY
+from tillbook.sources.scratch import materialize_measured
 
 PERIOD_COLUMNS = ["customer_id", "valid_from", "valid_to", "segment"]
 
@@ -31,13 +31,9 @@ def _totals_at_month_ends(lines: DataFrame) -> DataFrame:
     def still_holds(month: Column) -> Column:
         return (month >= F.col("month")) & (F.col("next_month").isNull() | (month < F.col("next_month")))
 
-    return with_group_figures(running, months=F.collect_set("month")).select(
-        F.explode(F.filter("months", still_holds)).alias("score_month"),
-        "customer_id",
-        "last_purchase",
-        "frequency",
-        "monetary",
-    )
+    running, calendar = materialize_measured(running, months=F.collect_set("month"))
+    score_month = F.explode(F.filter(F.lit(calendar["months"]).cast("array<date>"), still_holds))
+    return running.select(score_month.alias("score_month"), "customer_id", "last_purchase", "frequency", "monetary")
 
 
 def monthly_segments(lines: DataFrame) -> DataFrame:

@@ -16,9 +16,8 @@ REGISTER_BITS = 14
 
 def daily_customer_sketches(lines: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the buying customers per day."""
-    # Sketch aggregation sorts its input once it has seen 128 days, so it is given distinct rows only.
-    buyers = having(lines, "customer_id").select("sale_date", "customer_id").distinct()
-    return buyers.groupBy("sale_date").agg(F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg("customer_id", REGISTER_BITS)
+    return having(lines, "customer_id").groupBy("sale_date").agg(sketch.alias("sketch"))
 
 
 def customers_in_ranges(sketches: DataFrame, ranges: DataFrame, longest_range: int) -> DataFrame:

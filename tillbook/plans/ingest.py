@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.jobs import imports
 from tillbook.jobs.layout import draft_clean
 from tillbook.operators import quality, sampling
-from tillbook.operators.cleaning import clean_lines, having, parse_lines
+from tillbook.operators.cleaning import clean_lines, having, parse_lines, with_totals
 from tillbook.operators.columns import union_batches, with_doubles
 from tillbook.plans.inputs import DataFolder, output_folder, output_store
-from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE, SEGMENT_TABLE
+from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE, PARSED_LINES, SEGMENT_TABLE
 from tillbook.sources.workbooks import validate_workbooks
 
 
@@ -84,5 +84,5 @@ def line_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_sample(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 0) -> DataFrame:
     """A repeatable sample, with replacement, of the valid lines of identified customers."""
-    population = having(DataFolder(spark, data_dir).history_lines, "customer_id")
-    return with_doubles(sampling.bootstrap_sample(population, n, seed))
+    population = having(DataFolder(spark, data_dir).history_lines, "customer_id").select(*PARSED_LINES.names)
+    return with_doubles(with_totals(sampling.bootstrap_sample(population, n, seed)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.layout import draft_daily
 from tillbook.operators import returns, revenue, sketches, trends
-from tillbook.operators.cleaning import having, parse_lines, with_live
+from tillbook.operators.cleaning import having, return_lines, with_live
 from tillbook.operators.columns import with_doubles
 from tillbook.plans.inputs import DataFolder, output_store
 from tillbook.schemas import DAILY_TABLE
@@ -55,7 +55,8 @@ def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return with the same customer's latest earlier purchase of that product."""
-    return with_doubles(returns.match_returns(parse_lines(DataFolder(spark, data_dir).history)))
+    data = DataFolder(spark, data_dir)
+    return with_doubles(returns.match_returns(return_lines(data.history), data.history_lines))
 
 
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

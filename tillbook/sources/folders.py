@@ -20,9 +20,17 @@ class Folder:
         """Make the folder and its parents if they are absent."""
         self._fs.mkdirs(self._location)
 
+    def exists(self) -> bool:
+        """Whether there is such a folder."""
+        return self._fs.isDirectory(self._location)
+
+    def is_vacant(self) -> bool:
+        """Whether there is nothing to read at the path, which may also be a file or a pattern."""
+        return not self.names() if self.exists() else not self._fs.globStatus(self._location)
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if there is no such folder."""
-        if not self._fs.isDirectory(self._location):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))

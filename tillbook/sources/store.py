@@ -48,7 +48,7 @@ class ConcurrentWriteError(RuntimeError):
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer drops from any plan."""
-    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class Store:
@@ -66,6 +66,10 @@ class Store:
         names = self._releases.names()
         return json.loads(self._releases.read_text(names[-1])) if names else {"number": 0, "tables": {}, "runs": {}}
 
+    def exists(self) -> bool:
+        """Whether any job has begun to write to this store."""
+        return self._releases.exists()
+
     def reload(self) -> None:
         """Catch up with what other jobs have published."""
         self._release = self._latest_release()
@@ -97,6 +101,7 @@ class Store:
 
     def draft(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), append: bool = False) -> Draft:
         """Write rows that will replace the table, or be added to it, once they are published."""
+        self._releases.create()
         folder = self._root.new_subfolder(f"{table}/data")
         rows.write.partitionBy(*partition_by).parquet(folder.path)
         self._own_folders[folder.name] = folder

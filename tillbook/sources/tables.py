@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     DateType,
     NumericType,
     StringType,
@@ -22,22 +22,23 @@ from tillbook.sources.folders import Folder
 from tillbook.sources.store import Store, empty_table
 
 
-def _as_declared(stored: StructField | None, declared: StructField) -> Column:
+def _converted(stored: StructField | None, wanted: DataType) -> Column:
     if stored is None:
-        return F.lit(None).cast(declared.dataType)
-    column = F.col(stored.name)
-    match stored.dataType, declared.dataType:
-        case found, wanted if found == wanted:
-            return column
+        return F.lit(None).cast(wanted)
+    match stored.dataType, wanted:
         case NumericType(), NumericType():
-            return column.try_cast(declared.dataType)
+            return F.col(stored.name).try_cast(wanted)
         case NumericType(), StringType():
             return as_text(stored)
         case TimestampType() | DateType(), TimestampNTZType():
             return as_time(stored)
-    raise ValueError(
-        f"Column {stored.name} holds {stored.dataType.simpleString()}, not {declared.dataType.simpleString()}"
-    )
+    raise ValueError(f"Column {stored.name} holds {stored.dataType.simpleString()}, not {wanted.simpleString()}")
+
+
+def _as_declared(stored: StructField | None, declared: StructField) -> Column | str:
+    if stored is not None and stored.dataType == declared.dataType:
+        return declared.name
+    return _converted(stored, declared.dataType).alias(declared.name)
 
 
 def with_schema(df: DataFrame, schema: StructType, required: Sequence[str] | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def with_schema(df: DataFrame, schema: StructType, required: Sequence[str] | Non
     df = standard_headers(df)
     stored = {field.name: field for field in df.schema}
     require_columns(stored, schema.names if required is None else required)
-    return df.select([_as_declared(stored.get(field.name), field).alias(field.name) for field in schema])
+    return df.select([_as_declared(stored.get(field.name), field) for field in schema])
 
 
 def parquet_scan(
@@ -66,12 +67,9 @@ def optional_scan(
     spark: SparkSession, path: str, schema: StructType, required: Sequence[str] | None = None
 ) -> DataFrame:
     """Like ``parquet_scan``, but a missing or empty folder is a table without rows."""
-    try:
-        return parquet_scan(spark, path, schema, required)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") and not Folder(spark, path).names():
-            return empty_table(spark, schema)
-        raise
+    if Folder(spark, path).is_vacant():
+        return empty_table(spark, schema)
+    return parquet_scan(spark, path, schema, required)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -84,6 +82,6 @@ def read_live(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None:
         return empty_table(spark, LIVE_LINES)
     store = Store(spark, path)
-    if store.tables():
+    if store.exists():
         return store.read(LIVE_TABLE, LIVE_LINES)
     return optional_scan(spark, path, LIVE_LINES, RAW_LINES.names)

@@ -41,6 +41,18 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _typed(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = {
+        name: F.col("cells")[columns.index(header)] if header in columns else F.lit(None).cast("string")
+        for header, name in zip(LEDGER_HEADERS, RAW_LINES.names, strict=True)
+    }
+    serial = F.when(F.col("date_is_serial"), cells["invoicedate"].try_cast("double"))
+    serial_time = parse_date_serial(F.col("serial"), F.col("from_1904")).alias("serial_time")
+    keep = [*WORKBOOK_REPORT.names, "sheet", "sheet_row", serial_time]
+    parsed = parse_lines(decoded.withColumns({**cells, "serial": serial}), keep)
+    return parsed.withColumn("invoice_ts", F.coalesce("serial_time", "invoice_ts")).drop("serial_time")
+
+
 def decode_workbooks(
     files: DataFrame, sheets: Sequence[int] = (0, 1), columns: Sequence[str] = LEDGER_HEADERS
 ) -> DataFrame:
@@ -54,20 +66,12 @@ def decode_workbooks(
         files = files.repartition(cores, "workbook_id")
     schema = StructType([*WORKBOOK_REPORT, *StructType.fromDDL(DECODED_LINE)])
     decode = partial(xlsx.decode_batches, sheets=tuple(sheets), headers=tuple(columns), schema=to_arrow_schema(schema))
-    decoded = files.withColumn("digest", F.sha2("file_bytes", 256)).mapInArrow(decode, schema)
-    cells = {
-        name: F.col("cells")[columns.index(header)] if header in columns else F.lit(None).cast("string")
-        for header, name in zip(LEDGER_HEADERS, RAW_LINES.names, strict=True)
-    }
-    return decoded.withColumns(cells).drop("cells")
+    return _typed(files.withColumn("digest", F.sha2("file_bytes", 256)).mapInArrow(decode, schema), columns)
 
 
 def workbook_lines(decoded: DataFrame) -> DataFrame:
     """The typed, uncleaned lines of the usable files, each with its place in its workbook."""
-    serial = F.when(F.col("date_is_serial"), F.col("invoicedate").try_cast("double"))
-    serial_time = parse_date_serial(serial, F.col("from_1904")).alias("serial_time")
-    parsed = parse_lines(decoded.where("status IS NULL"), keep=[*LINE_KEY, serial_time])
-    return parsed.withColumn("invoice_ts", F.coalesce("serial_time", "invoice_ts")).select(*LINE_KEY, *PARSED_LINES.names)
+    return decoded.where("status IS NULL").select(*LINE_KEY, *PARSED_LINES.names)
 
 
 def workbook_report(decoded: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
+from functools import lru_cache
 from itertools import chain, islice
 from xml.etree import ElementTree
 
@@ -19,6 +20,7 @@ MISSING_HEADER = "missing_header"
 
 DATE_HEADER = "InvoiceDate"
 ROWS_PER_BATCH = 10_000
+XML_CHUNK_BYTES = 16_384
 
 # What the zip and XML readers raise on a file that is cut short, encrypted or not a workbook.
 DAMAGE = (
@@ -38,9 +40,9 @@ class Number(str):
     """The text of a cell that holds a number."""
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -68,7 +70,7 @@ class Workbook:
         self.sheets = [path for kind, path in map(parts.__getitem__, tabs) if kind == "worksheet"]
         self.from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         strings_path = dict(parts.values()).get("sharedStrings")
-        self._strings = [self._text(item) for item in self._elements(strings_path, "si")] if strings_path else []
+        self._strings = [self._text(item) for item in self._children(strings_path, "*", "si")] if strings_path else []
 
     def _xml(self, path: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(path))
@@ -84,13 +86,18 @@ class Workbook:
             for link in self._xml(posixpath.join(folder, "_rels", f"{name}.rels"))
         }
 
-    def _elements(self, path: str, tag: str) -> Iterator[ElementTree.Element]:
-        wanted = self._ns + tag
+    def _children(self, path: str, parent: str, tag: str) -> Iterator[ElementTree.Element]:
+        """The ``tag`` elements under ``parent`` in a part. Each is forgotten once it has been handed on."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._archive.open(path) as part:
-            for _, element in ElementTree.iterparse(part):
-                if element.tag == wanted:
-                    yield element
-                    element.clear()
+            while chunk := part.read(XML_CHUNK_BYTES):
+                parser.feed(chunk)
+                for growing in document.iterfind(parent):
+                    yield from (child for child in growing[:-1] if child.tag == self._ns + tag)
+                    del growing[:-1]
+        parser.close()
+        yield from document.iterfind(f"{parent}/{self._ns}{tag}")
 
     def _text(self, item: ElementTree.Element) -> str:
         """The characters of plain or formatted text, without pronunciation hints."""
@@ -117,12 +124,12 @@ class Workbook:
 
     def rows(self, sheet: int) -> Iterator[tuple[int, dict[int, str]]]:
         """Each stored row's number and its filled cells by column number."""
-        number = 0
-        for row in self._elements(self.sheets[sheet], "row"):
+        number, column_number = 0, lru_cache(_column_number)
+        for row in self._children(self.sheets[sheet], "*/{*}sheetData", "row"):
             number, column, cells = int(row.get("r", number + 1)), 0, {}
             for cell in row:
                 address = cell.get("r")
-                column = _column_number(address) if address else column + 1
+                column = column_number(address.rstrip("0123456789")) if address else column + 1
                 if value := self._value(cell):
                     cells[column] = value
             yield number, cells
