@@ -1,7 +1,7 @@
 """A stored table of each customer's last purchase, orders and spend, kept current by upserts.
 
 An upsert writes a new revision of the customers it changes and leaves the rest where they are.
-Readers take each customer's latest revision, and now and then the revisions are folded into one.
+Readers take each customer's latest revision, and now and then the outdated ones are dropped.
 """
 
 from pyspark.sql import DataFrame
@@ -19,9 +19,9 @@ from tillbook.sources.store import Run, Store
 CUSTOMER_TABLE = "customer_metrics"
 CUSTOMER_REVISIONS = (
     "customer_id string, last_purchase timestamp_ntz, frequency bigint, "
-    f"monetary {MONEY.simpleString()}, change_type string, revision int"
+    f"monetary {MONEY.simpleString()}, change_type string, revision bigint"
 )
-MAX_REVISIONS = 16
+MAX_REVISIONS = 32
 
 # The live orders counted so far, so that one that is delivered again adds spend but no order.
 ORDER_TABLE = "counted_orders"
@@ -32,21 +32,25 @@ def _revisions(store: Store) -> DataFrame:
     return store.read(CUSTOMER_TABLE, StructType.fromDDL(CUSTOMER_REVISIONS))
 
 
+def _as_revision(customers: DataFrame, store: Store) -> DataFrame:
+    return customers.withColumn("revision", F.lit(store.release_no).cast("bigint"))
+
+
 def _latest(revisions: DataFrame) -> DataFrame:
-    figures = revisions.drop("customer_id", "revision").columns
+    figures = revisions.drop("customer_id").columns
     return revisions.groupBy("customer_id").agg(*[F.max_by(name, "revision").alias(name) for name in figures])
 
 
 def read_customers(store: Store) -> DataFrame:
     """One row per customer. ``change_type`` tells whether the live feed inserted, updated or left it."""
-    return _latest(_revisions(store))
+    return _latest(_revisions(store)).drop("revision")
 
 
 def store_customers(store: Store, history: DataFrame) -> None:
     """Start the table from the raw history, unless it has been started before."""
     if CUSTOMER_TABLE not in store.tables():
-        totals = customer_totals(clean_lines(history))
-        store.write_snapshot(CUSTOMER_TABLE, totals.withColumns({"change_type": F.lit("unchanged"), "revision": F.lit(0)}))
+        totals = customer_totals(clean_lines(history)).withColumn("change_type", F.lit("unchanged"))
+        store.write_snapshot(CUSTOMER_TABLE, _as_revision(totals, store))
 
 
 def _revised_customers(revisions: DataFrame, additions: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def _revised_customers(revisions: DataFrame, additions: DataFrame) -> DataFrame:
 
 def upsert_customers(store: Store, new_live: DataFrame, run: Run) -> None:
     """Insert the new customers of some raw live lines and update the known ones, once per ``run``."""
-    if store.has_applied(run):
+    if store.has_applied(CUSTOMER_TABLE, run):
         return
     orders = live_orders(clean_lines(new_live, keep=["batch_id"]))
     orders, counted = of_same_batches(orders, store.read(ORDER_TABLE, orders.select(*ORDER).schema))
@@ -72,11 +76,10 @@ def upsert_customers(store: Store, new_live: DataFrame, run: Run) -> None:
             "frequency", F.when(F.col("counted"), 0).otherwise(F.col("frequency"))
         )
     )
-    revisions, revision = _revisions(store), len(store.locations(CUSTOMER_TABLE))
-    changed = _revised_customers(revisions, combine_totals(orders)).withColumn("revision", F.lit(revision))
-    if revision < MAX_REVISIONS:
-        customers = store.draft(CUSTOMER_TABLE, changed, append=True)
-    else:
-        customers = store.draft(CUSTOMER_TABLE, _latest(revisions.unionByName(changed)).withColumn("revision", F.lit(0)))
+    changed = _revised_customers(_revisions(store), combine_totals(orders))
+    customers = store.draft(CUSTOMER_TABLE, _as_revision(changed, store), append=True)
     newly_counted = store.draft(ORDER_TABLE, orders.where("frequency > 0").select(*ORDER), append=True)
     store.publish(customers, newly_counted, run=run)
+    if len(store.locations(CUSTOMER_TABLE)) > MAX_REVISIONS:
+        store.compact(CUSTOMER_TABLE, fold=_latest)
+        store.compact(ORDER_TABLE)

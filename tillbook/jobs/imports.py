@@ -23,6 +23,7 @@ RAW_TABLE = "workbook_lines"
 AUDIT_TABLE = "ingest_audit"
 CLEAN_TEXT_TABLE = "clean_text_lines"
 QUARANTINE_TABLE = "quarantine"
+QUARANTINE_COLUMNS = ["line_id", "reason", "raw_time", "raw_quantity", "raw_price"]
 
 
 def open_workbooks(store: Store, files: DataFrame, append: bool = False) -> tuple[DataFrame, Draft]:
@@ -81,8 +82,7 @@ def import_text_lines(spark: SparkSession, text_path: str, out_dir: str) -> Stor
         judged = spill(judge_text_lines(text_lines), "text")
     with stage("split the lines"):
         clean = store.draft(CLEAN_TEXT_TABLE, judged.where("reason IS NULL").select(*CLEAN_LINES.names))
-        rejected = judged.where("reason IS NOT NULL").select("line_id", "reason", "raw_time", "raw_quantity", "raw_price")
-        quarantine = store.draft(QUARANTINE_TABLE, rejected)
+        quarantine = store.draft(QUARANTINE_TABLE, judged.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
     with stage("publish"):
         check_rows("Clean and quarantined lines", clean.rows.count() + quarantine.rows.count(), text_lines.count())
         store.publish(clean, quarantine)

@@ -1,16 +1,17 @@
-"""Bring stored tables up to date from new lines alone.
+"""Bring stored tables up to date without rebuilding them.
 
 Adding lines is not repeatable by nature, so the caller names each increment with a ``Run``. The
 name is published together with the change, and an increment that is offered again is skipped.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.jobs.layout import draft_clean, draft_daily
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.revenue import add_daily_revenue, daily_revenue
-from tillbook.operators.segment_history import merge_scorings, segment_periods
-from tillbook.schemas import CLEAN_LINES, DAILY_REVENUE, DAILY_TABLE
+from tillbook.operators.segment_history import merge_scorings, monthly_segments, segment_periods
+from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_REVENUE, DAILY_TABLE
 from tillbook.sources.store import Run, Store
 
 DAILY_CHANGES_TABLE = "daily_revenue_changes"
@@ -19,7 +20,7 @@ PERIOD_TABLE = "segment_history"
 
 def merge_daily_revenue(store: Store, new_live: DataFrame, run: Run) -> DataFrame:
     """Add new raw lines to their days in the daily table. Returns what the latest merge did to each day."""
-    if not store.has_applied(run):
+    if not store.has_applied(DAILY_TABLE, run):
         merged = add_daily_revenue(store.read(DAILY_TABLE, DAILY_REVENUE), daily_revenue(clean_lines(new_live)))
         changes = store.draft(DAILY_CHANGES_TABLE, merged)
         store.publish(changes, draft_daily(store, changes.rows.select(*DAILY_REVENUE.names)), run=run)
@@ -28,12 +29,18 @@ def merge_daily_revenue(store: Store, new_live: DataFrame, run: Run) -> DataFram
 
 def backfill_lines(store: Store, late_lines: DataFrame, run: Run) -> None:
     """Add clean lines to their months of the clean table as new files; no stored file is rewritten."""
-    if not store.has_applied(run):
+    if not store.has_applied(CLEAN_TABLE, run):
         store.publish(draft_clean(store, late_lines.select(*CLEAN_LINES.names), append=True), run=run)
 
 
 def merge_segment_history(store: Store, scorings: DataFrame) -> DataFrame:
-    """Merge month-end scorings into the stored periods, creating the table at first, and return it."""
+    """Merge the scorings of the latest months into the stored periods, creating them at first, and return them."""
     if PERIOD_TABLE not in store.tables():
         return store.write_snapshot(PERIOD_TABLE, segment_periods(scorings))
     return store.write_snapshot(PERIOD_TABLE, merge_scorings(store.read(PERIOD_TABLE), scorings))
+
+
+def update_segment_history(store: Store, lines: DataFrame) -> DataFrame:
+    """Score and merge the months from the last in which a stored period began, which may not have been over."""
+    since = store.read(PERIOD_TABLE).agg(F.max("valid_from")).first()[0] if PERIOD_TABLE in store.tables() else None
+    return merge_segment_history(store, monthly_segments(lines, since))

@@ -14,7 +14,7 @@ from tillbook.operators.dashboard import RECENT_DAYS, dashboard_page
 from tillbook.operators.filters import country_filter, date_range_filter
 from tillbook.operators.revenue import daily_revenue
 from tillbook.operators.rfm import rfm_segments
-from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE, SEGMENT_TABLE, SEGMENTS
+from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE, LIVE_LINES, LIVE_TABLE, SEGMENT_TABLE, SEGMENTS
 from tillbook.sources.store import Store
 from tillbook.sources.tables import read_history, read_live
 
@@ -65,6 +65,10 @@ def stored_page(
     country: str | None = None,
     recent_days: int | None = RECENT_DAYS,
 ) -> DataFrame:
-    """The dashboard page from one state of the store. Missing segments or live rows leave their panels empty."""
+    """The dashboard page from one state of the store, whose own live table counts unless another is given.
+
+    Missing segments or live rows leave their panels empty.
+    """
     tables = store.read(CLEAN_TABLE), store.read(DAILY_TABLE), store.read(SEGMENT_TABLE, SEGMENTS)
-    return dashboard_page(*tables, read_live(store.spark, live_path), start, end, country, recent_days)
+    live = read_live(store.spark, live_path) if live_path else store.read(LIVE_TABLE, LIVE_LINES)
+    return dashboard_page(*tables, live, start, end, country, recent_days)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.baskets import PAIR, Baskets, shared_baskets
+from tillbook.operators.baskets import Baskets
 from tillbook.operators.cleaning import having
+from tillbook.operators.co_purchases import PAIR, shared_baskets
 from tillbook.operators.columns import union_batches
 from tillbook.operators.joins import lookup_join, spread
 from tillbook.operators.ranking import top_rows, with_position
@@ -47,8 +48,11 @@ def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.collect_list(F.struct("position", "confidence")).alias("rules"))
     )
     # Whole-numbered votes add up to the same in any order, so ties always fall the same way.
-    votes = lookup_join(bought, rules, ["stock_code"]).select("customer_id", "count", F.inline("rules"))
-    votes = votes.select("customer_id", "position", (F.col("count") * F.floor(F.col("confidence") * 1e4)).alias("votes"))
+    votes = (
+        lookup_join(bought, rules, ["stock_code"])
+        .select("customer_id", "count", F.inline("rules"))
+        .select("customer_id", "position", (F.col("count") * F.floor(F.col("confidence") * 1e4)).alias("votes"))
+    )
     # Among the (purchases + k) most popular products there are k that the customer lacks.
     reach = F.least(F.count("*") + k, F.lit(catalogue["size"]))
     popular = bought.groupBy("customer_id").agg(F.explode(F.sequence(F.lit(1), reach)).alias("position"))

@@ -1,56 +1,66 @@
-"""Which products are bought together. A basket is the set of products on one invoice.
+"""Baskets, the sets of products on one invoice, in the form that all co-purchase analyses start from."""
 
-Every basket counts, whatever its size. Co-purchases are summed inside the task that holds the
-baskets, so only totals per pair are shuffled, and a giant basket is never expanded into its pairs
-unless the result itself can hold them.
-"""
-
-import math
-from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import having
-from tillbook.operators.columns import union_batches
-from tillbook.operators.joins import broadcast_if_small, lookup_join, spread
-from tillbook.operators.ranking import top_rows
+from tillbook.operators.joins import lookup_join, spread, with_group_figures
 from tillbook.sources.scratch import materialize, materialize_measured, spill
 
-LARGE_BASKET = 512
-PAIR = ["a", "b"]
+LARGE_BASKET = 2_048
 ITEM = ["invoice_no", "product"]
 
 
+def gather(items: DataFrame, *keys: str) -> DataFrame:
+    """Each group's distinct ``products`` as a sorted array. The caller sees to it that groups are small."""
+    return items.groupBy(*keys).agg(F.sort_array(F.collect_set("product")).alias("products"))
+
+
 class Baskets:
-    """The baskets of some clean lines, with products numbered in the order of their codes.
+    """The baskets of some clean lines. Products are numbered, those on the most lines first.
+
+    Every basket counts, whatever its size, but only one of bounded size is held in a single row:
 
-    ``contents`` has one row per ``invoice_no`` and ``stock_code``.
-    ``products`` has ``product``, ``stock_code`` and the number of ``baskets`` that hold it.
-    ``large`` has the ``invoice_no`` and ``size`` of the baskets with over ``large_size`` products.
+    - ``ordinary`` has the ``invoice_no`` and ``products`` of each invoice of up to ``large_size`` lines.
+    - ``large`` has a row for each ``product`` of any other ``invoice_no``, with the basket's ``size``.
+    - ``numbers`` has each ``product`` and its ``stock_code``.
     """
 
     def __init__(self, lines: DataFrame, large_size: int = LARGE_BASKET):
         self.large_size = large_size
-        keys = ["invoice_no", "stock_code"]
-        self.contents = spill(having(lines, *keys).select(*keys).distinct(), "baskets")
-        held = self.contents.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-        self.products = materialize(held.orderBy("stock_code").withColumn("product", F.monotonically_increasing_id()))
-        is_large = F.col("size") > large_size
-        sizes, counts = materialize_measured(
-            self.contents.groupBy("invoice_no").agg(F.count("*").alias("size")),
-            all=F.count("*"),
-            large=F.count_if(is_large),
-        )
-        self.count, self.has_large, self.large = counts["all"], counts["large"] > 0, sizes.where(is_large)
-
-    def items(self, min_baskets: int = 1) -> DataFrame:
-        """One row per basket and ``product`` in at least ``min_baskets``; ``size`` is set in large baskets."""
-        numbers = self.products.where(F.col("baskets") >= min_baskets).select("stock_code", "product")
-        items = lookup_join(self.contents, numbers, ["stock_code"]).select(*ITEM)
-        if self.has_large:
-            return lookup_join(items, self.large, ["invoice_no"], "left")
-        return items.withColumn("size", F.lit(None).cast("bigint"))
+        lines = having(lines, "invoice_no", "stock_code").select("invoice_no", "stock_code")
+        by_popularity = lines.groupBy("stock_code").count().orderBy(F.desc("count"), "stock_code")
+        self.numbers = materialize(by_popularity.select(F.monotonically_increasing_id().alias("product"), "stock_code"))
+        long_invoices = lines.groupBy("invoice_no").count().where(F.col("count") > large_size).select("invoice_no")
+        long_invoices, found = materialize_measured(long_invoices, invoices=F.count("*"))
+        self.large_count = found["invoices"]
+
+        items = lookup_join(lines, self.numbers, ["stock_code"]).select(*ITEM)
+        self.large = items.withColumn("size", F.lit(0)).limit(0)
+        if self.large_count:
+            in_large = lookup_join(items, long_invoices, ["invoice_no"], "semi").distinct()
+            self.large = with_group_figures(in_large, ["invoice_no"], size=F.count("*"))
+            items = lookup_join(items, long_invoices, ["invoice_no"], "anti")
+        self.ordinary = spill(gather(items, "invoice_no"), "baskets")
+
+    @cached_property
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.ordinary.count() + self.large_count
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """Each ``product`` with the number of ``baskets`` that hold it and its ``stock_code``."""
+        items = self.ordinary.select(F.explode("products").alias("product")).union(self.large.select("product"))
+        return materialize(items.groupBy("product").agg(F.count("*").alias("baskets")).join(self.numbers, "product"))
+
+    def without_rare(self, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+        """``ordinary`` and ``large`` without the products numbered after the last that is in ``min_baskets``."""
+        (last,) = self.products.where(F.col("baskets") >= min_baskets).agg(F.max("product")).first()
+        ordinary = self.ordinary.withColumn("products", F.filter("products", lambda product: product <= last))
+        return spread(ordinary, "invoice_no"), self.large.where(F.col("product") <= last)
 
     def describe(self, df: DataFrame, *columns: str) -> DataFrame:
         """For each column of product numbers, add ``code_<column>`` and ``baskets_<column>``."""
@@ -58,110 +68,3 @@ class Baskets:
             renamed = {"product": name, "stock_code": f"code_{name}", "baskets": f"baskets_{name}"}
             df = lookup_join(df, self.products.withColumnsRenamed(renamed), [name])
         return df
-
-
-def _sum_co_purchases(items: DataFrame, baskets: Baskets) -> DataFrame:
-    """The baskets in ``items`` that each two products share. Large baskets are taken in pieces."""
-    piece = F.pmod(F.xxhash64("product"), F.ceil(F.col("size") / baskets.large_size))
-    pieces = (
-        spread(items.withColumn("piece", piece), "invoice_no", "piece")
-        .groupBy("invoice_no", "piece")
-        .agg(F.sort_array(F.collect_list("product")).alias("products"))
-    )
-    together = pieces.select("products", F.posexplode("products").alias("place", "a")).select(
-        "a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("b")
-    )
-    if baskets.has_large:
-        split = pieces.where("piece IS NOT NULL")
-        others = split.withColumnsRenamed({"piece": "other_piece", "products": "others"})
-        tiles = spread(split.join(others, "invoice_no").where("piece < other_piece"), "invoice_no", "piece", "other_piece")
-        across = tiles.select(F.explode("products").alias("x"), "others").select("x", F.explode("others").alias("y"))
-        together = together.unionByName(across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
-    return together.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
-
-
-def shared_baskets(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """Exactly the pairs of products ``a`` < ``b`` that share at least ``min_baskets`` ``baskets``.
-
-    Each product sets aside its ``min_baskets`` - 1 largest large baskets. A qualifying pair shares
-    more than that, so it still meets in its smallest shared basket. The baskets set aside are then
-    merely looked up for the pairs that met (prefix filtering; Chaudhuri et al., 2006).
-    """
-    items = baskets.items(min_baskets)
-    if not baskets.has_large:
-        return _sum_co_purchases(items, baskets).where(F.col("baskets") >= min_baskets)
-
-    in_large = materialize(items.where("size IS NOT NULL"))
-    aside = top_rows(in_large, [F.desc("size"), "invoice_no"], min_baskets - 1, ["product"]).select(*ITEM)
-    met = materialize(_sum_co_purchases(lookup_join(items, aside, ITEM, "anti"), baskets))
-
-    aside_lists = aside.groupBy("product").agg(F.collect_list("invoice_no").alias("invoices"))
-    missed = []
-    for owner, partner in (PAIR, PAIR[::-1]):
-        to_check = lookup_join(met, aside_lists.withColumnRenamed("product", owner), [owner])
-        to_check = to_check.select(*PAIR, F.explode("invoices").alias("invoice_no"), F.col(partner).alias("product"))
-        missed.append(lookup_join(to_check, in_large.select(*ITEM), ITEM, "semi").drop("product"))
-    return (
-        met.unionByName(union_batches(*missed).distinct().select(*PAIR, F.lit(1).alias("baskets")))
-        .groupBy(*PAIR)
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-
-
-def product_pairs(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
-    """Products that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
-    shared, with_a, with_b = F.col("baskets"), F.col("baskets_a"), F.col("baskets_b")
-    return baskets.describe(shared_baskets(baskets, min_baskets), *PAIR).select(
-        "code_a",
-        "code_b",
-        shared,
-        (shared / with_a).alias("confidence_ab"),
-        (shared / with_b).alias("confidence_ba"),
-        (shared / with_a * baskets.count / with_b).alias("lift"),
-    )
-
-
-def _grow(sets: DataFrame, partners: DataFrame) -> DataFrame:
-    """Extend each set by each product in ``rest``; what stays in ``rest`` must go with that product too."""
-    extended = sets.withColumn("product", F.explode("rest")).join(partners, "product", "left")
-    return extended.select(
-        F.array_append("members", F.col("product")).alias("members"),
-        F.array_intersect("rest", "partners").alias("rest"),
-        "baskets",
-    )
-
-
-def frequent_product_sets(
-    baskets: Baskets, min_support: Fraction = Fraction(1, 200), min_baskets: int = 10
-) -> DataFrame:
-    """Every set of two or more products in at least ``min_support`` of the baskets and in ``min_baskets``.
-
-    Sets grow by one product per pass. A basket only follows products that form a frequent pair with
-    every member so far, and baskets that look alike from there on are merged into one counted row.
-    """
-    needed = max(min_baskets, math.ceil(baskets.count * min_support))
-    pairs = materialize(baskets.describe(shared_baskets(baskets, needed), *PAIR))
-    # At most (mean basket size / min_support) products can be frequent, which bounds these lists.
-    partners = broadcast_if_small(pairs.groupBy(F.col("code_a").alias("product")).agg(F.collect_list("code_b").alias("partners")))
-    paired = pairs.select(F.explode(F.array("code_a", "code_b")).alias("stock_code")).distinct()
-    empty_sets = (
-        spread(lookup_join(baskets.contents, paired, ["stock_code"], "semi"), "invoice_no")
-        .groupBy("invoice_no")
-        .agg(F.sort_array(F.collect_list("stock_code")).alias("rest"))
-        .select(F.array().cast("array<string>").alias("members"), "rest", F.lit(1).alias("baskets"))
-    )
-    found = [pairs.select(F.array("code_a", "code_b").alias("members"), "baskets")]
-    sets, can_grow = _grow(_grow(empty_sets, partners), partners), True
-    while can_grow:
-        grown = materialize(_grow(sets, partners).groupBy("members", "rest").agg(F.sum("baskets").alias("baskets")))
-        counted = grown.groupBy("members").agg(F.sum("baskets").alias("baskets"), F.max(F.size("rest")).alias("options"))
-        frequent, level = materialize_measured(counted.where(F.col("baskets") >= needed), options=F.max("options"))
-        found.append(frequent.drop("options"))
-        sets, can_grow = lookup_join(grown, frequent.select("members"), ["members"], "semi"), (level["options"] or 0) > 0
-    return union_batches(*found).select(
-        F.col("members").alias("stock_codes"),
-        F.size("members").alias("set_size"),
-        "baskets",
-        (F.col("baskets") / baskets.count).alias("support"),
-    )

@@ -1,8 +1,7 @@
 """Joins of many rows to one row per key that hold up when a single key has most of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,35 +29,47 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def _payload_bytes(field: StructField) -> Column | int:
+def _payload_bytes(field: StructField) -> str:
+    """SQL for about how many bytes a value takes beyond its fixed overhead."""
     if isinstance(field.dataType, StringType | BinaryType):
-        return F.zeroifnull(F.octet_length(field.name))
+        return f"zeroifnull(octet_length(`{field.name}`))"
     if isinstance(field.dataType, AtomicType):
-        return 0
-    return F.zeroifnull(F.octet_length(F.to_json(field.name)))
+        return "0"
+    return f"zeroifnull(octet_length(to_json(`{field.name}`)))"
 
 
-def _weighed(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize ``df`` and tell whether its measured size allows a broadcast."""
-    row_bytes = sum(map(_payload_bytes, df.schema), FIELD_OVERHEAD_BYTES * len(df.columns))
-    stored, size = materialize_measured(df, bytes=F.sum(F.lit(row_bytes)))
+class _Weighed(NamedTuple):
+    rows: DataFrame
+    is_small: bool
+    has_null_key: bool
+
+
+def _weigh(df: DataFrame, keys: Sequence[str] = ()) -> _Weighed:
+    """Materialize ``df``, and measure in the same pass whether it may be broadcast."""
+    row_bytes = " + ".join([str(FIELD_OVERHEAD_BYTES * len(df.columns)), *map(_payload_bytes, df.schema)])
+    null_key = " OR ".join(["false", *[f"`{key}` IS NULL" for key in keys]])
+    stored, found = materialize_measured(df, bytes=F.expr(f"sum({row_bytes})"), nulls=F.expr(f"count_if({null_key})"))
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return stored, (size["bytes"] or 0) <= limit
+    return _Weighed(stored, (found["bytes"] or 0) <= limit, found["nulls"] > 0)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute ``df``, and mark it for a broadcast only if it turns out to be small."""
-    stored, small = _weighed(df)
-    return F.broadcast(stored) if small else stored
+    stored, is_small, _ = _weigh(df)
+    return F.broadcast(stored) if is_small else stored
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on columns of the same name, in which null equals null."""
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equals: str) -> DataFrame:
     twins = {key: f"_right_{key}" for key in keys}
-    matches = reduce(and_, [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()])
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{twin}`" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join on columns of the same name, in which null equals null."""
+    return _join(left, right, keys, how, "<=>")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and into how many ``_parts`` to split each."""
     parts = F.ceil(F.count("*") / rows_per_task(rows)).cast("int").alias("_parts")
@@ -87,12 +98,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     A small lookup is broadcast. A large one is shuffled, with hot keys split over several tasks.
     """
-    lookup, small = _weighed(lookup)
-    if small:
-        return null_safe_join(rows, F.broadcast(lookup), keys, how)
+    lookup, is_small, has_null_key = _weigh(lookup, keys)
+    # Plain equality is faster, and means the same where the lookup has no null key.
+    equals = "<=>" if has_null_key else "="
+    if is_small:
+        return _join(rows, F.broadcast(lookup), keys, how, equals)
     hot = hot_keys(rows, keys)
     split, copied = split_hot_rows(rows, hot, keys), copy_to_parts(lookup, hot, keys)
-    return null_safe_join(split, copied, [*keys, "_part"], how).drop("_part")
+    return _join(split, copied, [*keys, "_part"], how, equals).drop("_part")
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,8 @@ from contextlib import closing
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.baskets import PAIR, Baskets, shared_baskets
+from tillbook.operators.baskets import ITEM, Baskets
+from tillbook.operators.co_purchases import PAIR, shared_baskets
 from tillbook.operators.joins import lookup_join, spread, with_group_figures
 from tillbook.sources.scratch import LoopState, materialize, materialize_measured
 
@@ -51,8 +52,9 @@ def product_groups(baskets: Baskets, min_baskets: int = 3, one_in: int = 10) ->
     those that hold either.
     """
     with_either = F.col("baskets_a") + F.col("baskets_b") - F.col("baskets")
-    links = baskets.describe(shared_baskets(baskets, min_baskets), *PAIR).where(F.col("baskets") * one_in >= with_either)
-    members = baskets.products.join(connected_components(links).toDF("root", "product"), "product", "left").select(
+    pairs = baskets.describe(shared_baskets(baskets, min_baskets), *PAIR)
+    roots = connected_components(pairs.where(F.col("baskets") * one_in >= with_either)).toDF("root", "product")
+    members = baskets.numbers.join(roots, "product", "left").select(
         "stock_code", F.coalesce("root", "product").alias("root")
     )
     return with_group_figures(members, ["root"], group_code=F.min("stock_code"), group_size=F.count("*")).drop("root")
@@ -66,10 +68,9 @@ class _CoPurchases:
     """
 
     def __init__(self, baskets: Baskets):
-        items = baskets.items()
-        ordinary = items.where("size IS NULL").drop("size")
-        self._ordinary = spread(ordinary, "invoice_no").sortWithinPartitions("invoice_no").persist()
-        self._large = materialize(items.where("size IS NOT NULL").drop("size")) if baskets.has_large else None
+        items = spread(baskets.ordinary, "invoice_no").select("invoice_no", F.explode("products").alias("product"))
+        self._ordinary = items.sortWithinPartitions("invoice_no").persist()
+        self._large = materialize(baskets.large.select(*ITEM)) if baskets.large_count else None
 
     def times(self, values: DataFrame) -> DataFrame:
         """Per ``product``, the ``inflow``: the ``value`` of every other product in each of its baskets."""
@@ -114,10 +115,14 @@ def _page_rank(matrix: _CoPurchases, products: DataFrame, damping: float, tolera
             return vectors.select("product", (weight * F.col("x")).alias("score"))
         carry = sums["norm"] / previous_norm if previous_norm else 0.0
         step, previous_norm = sums["norm"] / (sums["curvature"] - carry * sums["norm"] / step), sums["norm"]
+        direction, direction_image = value + carry * F.col("direction"), image + carry * F.col("direction_image")
         vectors = vectors.withColumns(
-            {"direction": value + carry * F.col("direction"), "direction_image": image + carry * F.col("direction_image")}
-        ).withColumns(
-            {"x": F.col("x") + step * F.col("direction"), "residual": residual - step * F.col("direction_image")}
+            {
+                "direction": direction,
+                "direction_image": direction_image,
+                "x": F.col("x") + step * direction,
+                "residual": residual - step * direction_image,
+            }
         )
     raise NotConvergedError(f"Centrality was not within {tolerance} after {MAX_STEPS} steps")
 
@@ -125,5 +130,5 @@ def _page_rank(matrix: _CoPurchases, products: DataFrame, damping: float, tolera
 def product_centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The PageRank ``score`` of every product that shares a basket, with links weighted by shared baskets."""
     with closing(_CoPurchases(baskets)) as matrix:
-        scores = _page_rank(matrix, baskets.products, damping, tolerance)
-    return scores.join(baskets.products, "product").select("stock_code", "score")
+        scores = _page_rank(matrix, baskets.numbers, damping, tolerance)
+    return scores.join(baskets.numbers, "product").select("stock_code", "score")

@@ -1,5 +1,7 @@
 """Segments over time, from a scoring at the end of every month that had sales to customers."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +38,11 @@ def _totals_at_month_ends(lines: DataFrame) -> DataFrame:
     return running.select(score_month.alias("score_month"), "customer_id", "last_purchase", "frequency", "monetary")
 
 
-def monthly_segments(lines: DataFrame) -> DataFrame:
-    """Each customer's segment at every month's end, scored on nothing later."""
-    return score_totals(_totals_at_month_ends(lines), ["score_month"]).select("score_month", "customer_id", "segment")
+def monthly_segments(lines: DataFrame, since: date | None = None) -> DataFrame:
+    """Each customer's segment at the end of every month, or of those from ``since`` on, scored on nothing later."""
+    totals = _totals_at_month_ends(lines)
+    totals = totals.where(F.col("score_month") >= since) if since else totals
+    return score_totals(totals, ["score_month"]).select("score_month", "customer_id", "segment")
 
 
 def _with_previous_segment(scorings: DataFrame) -> DataFrame:
@@ -69,16 +73,15 @@ def segment_periods(scorings: DataFrame) -> DataFrame:
 
 
 def merge_scorings(periods: DataFrame, scorings: DataFrame) -> DataFrame:
-    """Close the open periods that later scorings contradict, and open new ones.
+    """Close the periods that the scorings of the latest months contradict, and open new ones.
 
-    Closed periods pass through untouched. A scoring that is no later than the start of a customer's
-    open period is already part of it, so merging a month again changes nothing.
+    Periods that ended before those months pass through untouched. Whatever the others said about
+    those months is replaced, so a month can be merged again, and once more when it is over.
     """
-    open_periods = periods.where("valid_to IS NULL").withColumn("score_month", F.col("valid_from"))
-    opened = F.max("valid_from").over(Window.partitionBy("customer_id"))
-    relevant = (
-        open_periods.unionByName(scorings, allowMissingColumns=True)
-        .withColumn("opened", opened)
-        .where("valid_from IS NOT NULL OR opened IS NULL OR score_month > opened")
-    )
-    return periods.where("valid_to IS NOT NULL").unionByName(segment_periods(relevant))
+    scorings, months = materialize_measured(scorings, first=F.min("score_month"))
+    if months["first"] is None:
+        return periods
+    ended_before = F.coalesce(F.col("valid_to") < months["first"], F.lit(False))
+    leading_in = periods.where(~ended_before & (F.col("valid_from") < months["first"]))
+    earlier_scorings = leading_in.select(F.col("valid_from").alias("score_month"), "customer_id", "segment")
+    return periods.where(ended_before).unionByName(segment_periods(earlier_scorings.unionByName(scorings)))

@@ -90,11 +90,10 @@ def segment_top_products(lines: DataFrame, segments: DataFrame, k: int = 10) ->
 def win_back_list(history_lines: DataFrame, live_lines: DataFrame, segments: DataFrame) -> DataFrame:
     """At-risk customers with no purchase in the live feed, and the product each has spent most on."""
     returned = having(live_lines, "customer_id").select("customer_id").distinct()
-    lapsed = materialize(
-        segments.where(F.col("segment") == AT_RISK)
-        .join(returned, "customer_id", "anti")
-        .select("customer_id", "recency", "monetary")
-    )
+    # A filter on a segment that is still to be computed would repeat the scoring in every one of its rules.
+    segments = materialize(segments.select("customer_id", "recency", "monetary", "segment"))
+    at_risk = segments.where(F.col("segment") == AT_RISK).drop("segment")
+    lapsed = materialize(at_risk.join(returned, "customer_id", "anti"))
     favourites = (
         lookup_join(having(history_lines, "customer_id", "stock_code"), lapsed.select("customer_id"), ["customer_id"])
         .groupBy("customer_id", "stock_code")

@@ -11,7 +11,7 @@ from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import with_doubles
 from tillbook.plans.inputs import DataFolder, output_store
 from tillbook.schemas import SEGMENT_TABLE
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize_measured
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,8 +50,9 @@ def customer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each customer's segments as dated periods: the closed months first, then the latest."""
     store = output_store(spark, out_dir)
-    scorings = materialize(history.monthly_segments(DataFolder(spark, data_dir).history_lines))
-    is_latest = F.col("score_month") == scorings.agg(F.max("score_month")).scalar()
+    scorings = history.monthly_segments(DataFolder(spark, data_dir).history_lines)
+    scorings, months = materialize_measured(scorings, latest=F.max("score_month"))
+    is_latest = F.col("score_month") == months["latest"]
     merge_segment_history(store, scorings.where(~is_latest))
     return merge_segment_history(store, scorings.where(is_latest))
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.cleaning import clean_lines, clean_transactions
 from tillbook.operators.revenue import daily_revenue
 from tillbook.operators.rfm import rfm_segments
-from tillbook.schemas import DASHBOARD_REQUESTS, TEXT_LINES
+from tillbook.schemas import DASHBOARD_REQUESTS, LIVE_LINES, TEXT_LINES, WORKBOOK_FILES
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.store import Store
 from tillbook.sources.tables import parquet_scan, read_history, read_live
 from tillbook.sources.workbooks import read_workbook_files
+from tillbook.streaming.sources import replay
 
 
 class DataFolder:
@@ -50,6 +51,16 @@ class DataFolder:
         """The filter settings with which the dashboard was opened."""
         return parquet_scan(self._spark, self.request_path, DASHBOARD_REQUESTS)
 
+    @cached_property
+    def live_stream(self) -> DataFrame:
+        """The raw live feed as a stream of several batches."""
+        return replay(self._spark, self.live_path, LIVE_LINES)
+
+    @cached_property
+    def workbook_stream(self) -> DataFrame:
+        """The XLSX ledgers as a stream of several batches."""
+        return replay(self._spark, self.workbook_path, WORKBOOK_FILES)
+
     @cached_property
     def history_lines(self) -> DataFrame:
         """The valid lines of the history."""

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import pricing
-from tillbook.operators import baskets, product_graph, products, sketches
+from tillbook.operators import co_purchases, product_graph, products, sketches
+from tillbook.operators.baskets import Baskets
 from tillbook.operators.columns import with_doubles
 from tillbook.plans.inputs import DataFolder, output_store
 
 
-def _history_baskets(spark: SparkSession, data_dir: str) -> baskets.Baskets:
-    return baskets.Baskets(DataFolder(spark, data_dir).history_lines)
+def _history_baskets(spark: SparkSession, data_dir: str) -> Baskets:
+    return Baskets(DataFolder(spark, data_dir).history_lines)
 
 
 def product_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,12 +41,12 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are bought together, with confidence and lift, for cross-selling."""
-    return baskets.product_pairs(_history_baskets(spark, data_dir))
+    return co_purchases.product_pairs(_history_baskets(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that are often ordered together, as candidates for bundles."""
-    return baskets.frequent_product_sets(_history_baskets(spark, data_dir))
+    return co_purchases.frequent_product_sets(_history_baskets(spark, data_dir))
 
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,14 +48,8 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history under the clean table's column names."""
-    return columns.standardize_names(DataFolder(spark, data_dir).history, dict(zip(RAW_LINES.names, PARSED_LINES.names)))
-
-
-def unique_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard requests joined to the revenue of their country, with the country column kept once."""
-    data = DataFolder(spark, data_dir)
-    requests, countries = data.requests, revenue.country_revenue(data.lines)
-    return with_doubles(columns.unique_columns(requests.join(countries, requests.country == countries.country, "left")))
+    clean_names = dict(zip(RAW_LINES.names, PARSED_LINES.names, strict=True))
+    return columns.standardize_names(DataFolder(spark, data_dir).history, clean_names)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +76,9 @@ def positive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(cleaning.positive_lines(cleaning.parse_lines(DataFolder(spark, data_dir).history)))
 
 
-def date_range_filter(spark: SparkSession, data_dir: str, start: str = "2011-01-01", end: str = "2011-12-31") -> DataFrame:
+def date_range_filter(
+    spark: SparkSession, data_dir: str, start: str = "2011-01-01", end: str = "2011-12-31"
+) -> DataFrame:
     """The valid lines of a range of days."""
     return with_doubles(filters.date_range_filter(DataFolder(spark, data_dir).lines, start, end))
 
@@ -259,7 +255,8 @@ def _score_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers under each three-digit score code."""
     triples = _score_triples(spark, data_dir)
-    return triples.select(segments.rfm_code(triples.r_score, triples.f_score, triples.m_score).alias("rfm_code"), "customers")
+    code = segments.rfm_code(triples.r_score, triples.f_score, triples.m_score)
+    return triples.select(code.alias("rfm_code"), "customers")
 
 
 def assign_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,6 @@ SELECT invoice AS invoice_no, stockcode AS stock_code, description, quantity, in
 FROM invoice_lines
 """
 
-UNIQUE_COLUMNS = f"""{LINES}
-SELECT * FROM dashboard_filters
-LEFT JOIN (SELECT country, sum(line_total) AS revenue FROM lines GROUP BY ALL) USING (country)
-"""
-
 UNION_BATCHES = f"""{LINES}, {TEXT_LINES}
 SELECT sheet, {LEDGER_COLUMNS}, batch_id FROM parsed UNION ALL BY NAME SELECT {LEDGER_COLUMNS}, line_id FROM text_parsed
 """

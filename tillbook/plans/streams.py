@@ -11,34 +11,33 @@ from tillbook.plans.inputs import DataFolder, output_folder
 from tillbook.schemas import DAILY_TABLE
 from tillbook.sources.store import Store
 from tillbook.streaming import lines, totals
-from tillbook.streaming.sources import replay
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid live lines, cleaned and stored as they arrive."""
     out_dir = output_folder(spark)
-    lines.stream_clean_lines(replay(DataFolder(spark, data_dir).live), out_dir, every=None).awaitTermination()
+    lines.stream_clean_lines(DataFolder(spark, data_dir).live_stream, out_dir, every=None).awaitTermination()
     return with_doubles(lines.read_clean_live_lines(spark, out_dir))
 
 
 def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid live line once, although lines repeat and whole batches are delivered again."""
     out_dir = output_folder(spark)
-    lines.stream_distinct_lines(replay(DataFolder(spark, data_dir).live), out_dir, every=None).awaitTermination()
+    lines.stream_distinct_lines(DataFolder(spark, data_dir).live_stream, out_dir, every=None).awaitTermination()
     return with_doubles(Store(spark, out_dir).read(lines.DISTINCT_TABLE))
 
 
 def stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live row count and the twenty newest rows, kept current batch by batch."""
     out_dir = output_folder(spark)
-    lines.stream_live_feed(replay(DataFolder(spark, data_dir).live), out_dir, every=None).awaitTermination()
+    lines.stream_live_feed(DataFolder(spark, data_dir).live_stream, out_dir, every=None).awaitTermination()
     return Store(spark, out_dir).read(lines.FEED_TABLE)
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each workbook added to the clean table when it arrived."""
     out_dir = output_folder(spark)
-    lines.stream_workbook_ingest(replay(DataFolder(spark, data_dir).workbooks), out_dir, every=None).awaitTermination()
+    lines.stream_workbook_ingest(DataFolder(spark, data_dir).workbook_stream, out_dir, every=None).awaitTermination()
     return with_doubles(lines.loaded_workbooks(Store(spark, out_dir)))
 
 
@@ -46,7 +45,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue over the history and the live stream, with late lines revising their day."""
     data, out_dir = DataFolder(spark, data_dir), output_folder(spark)
     history = daily_revenue(data.history_lines)
-    totals.stream_daily_revenue(replay(data.live), history, out_dir, every=None).awaitTermination()
+    totals.stream_daily_revenue(data.live_stream, history, out_dir, every=None).awaitTermination()
     return with_doubles(Store(spark, out_dir).read(DAILY_TABLE))
 
 
@@ -54,14 +53,14 @@ def stream_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five countries with the most revenue over the history and the live stream."""
     data, out_dir = DataFolder(spark, data_dir), output_folder(spark)
     history = country_revenue(data.history_lines)
-    totals.stream_top_countries(replay(data.live), history, out_dir, every=None).awaitTermination()
+    totals.stream_top_countries(data.live_stream, history, out_dir, every=None).awaitTermination()
     return with_doubles(Store(spark, out_dir).read(totals.TOP_COUNTRIES_TABLE))
 
 
 def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and spend in the live stream."""
     out_dir = output_folder(spark)
-    totals.stream_customer_metrics(replay(DataFolder(spark, data_dir).live), out_dir, every=None).awaitTermination()
+    totals.stream_customer_metrics(DataFolder(spark, data_dir).live_stream, out_dir, every=None).awaitTermination()
     customers = with_recency(read_customers(Store(spark, out_dir)))
     return with_doubles(customers.select("customer_id", "last_purchase", *METRICS))
 
@@ -71,19 +70,19 @@ def stream_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     data, out_dir = DataFolder(spark, data_dir), output_folder(spark)
     store = Store(spark, out_dir)
     store.publish(draft_segments(store, data.segments))
-    totals.stream_segment_revenue(replay(data.live), out_dir, every=None).awaitTermination()
+    totals.stream_segment_revenue(data.live_stream, out_dir, every=None).awaitTermination()
     return with_doubles(Store(spark, out_dir).read(totals.SEGMENT_REVENUE_TABLE))
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's live revenue over every span of seven calendar days."""
     out_dir = output_folder(spark)
-    totals.stream_sliding_revenue(replay(DataFolder(spark, data_dir).live), out_dir, every=None).awaitTermination()
+    totals.stream_sliding_revenue(DataFolder(spark, data_dir).live_stream, out_dir, every=None).awaitTermination()
     return with_doubles(Store(spark, out_dir).read(totals.SLIDING_TABLE))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival: how many live rows came, failed cleaning or were late."""
     out_dir = output_folder(spark)
-    totals.stream_feed_health(replay(DataFolder(spark, data_dir).live), out_dir, every=None).awaitTermination()
+    totals.stream_feed_health(DataFolder(spark, data_dir).live_stream, out_dir, every=None).awaitTermination()
     return Store(spark, out_dir).read(totals.HEALTH_TABLE)

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ledgers compress so well that the default of 4 MB gives one task half a million lines at least.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,8 +9,9 @@ small numbered release file then names the folders that make up every table:
 """
 
 import json
+import math
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,10 +24,12 @@ from tillbook.sources.folders import Folder, OwnPath
 # A long-running job removes what it has itself replaced, but only this many releases later, so
 # that readers can finish.
 RELEASES_KEPT = 20
+# A folder of this size gains nothing from being rewritten.
+LARGE_FOLDER_BYTES = 1024**3
 
 
 class Run(NamedTuple):
-    """Names an increment, so that it is applied once. A stream counts its batches in ``step``."""
+    """Names an increment, so that a table gets it once. A stream counts its batches in ``step``."""
 
     name: str
     step: int = 0
@@ -39,7 +42,8 @@ class Draft:
     table: str
     folder: OwnPath
     rows: DataFrame
-    append: bool
+    partition_by: Sequence[str]
+    kept_folders: Sequence[str]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -74,56 +78,71 @@ class Store:
         """Catch up with what other jobs have published."""
         self._release = self._latest_release()
 
+    @property
+    def release_no(self) -> int:
+        """How many times anything has been published here."""
+        return self._release["number"]
+
     def tables(self) -> list[str]:
         """The names of the published tables."""
         return sorted(self._release["tables"])
 
+    def _folders(self, table: str) -> list[str]:
+        return self._release["tables"].get(table, {}).get("folders", [])
+
     def locations(self, table: str) -> list[str]:
-        """The Parquet folders that hold a table now; none if it was never published."""
-        return [f"{self._root.path}/{name}" for name in self._release["tables"].get(table, {}).get("folders", [])]
+        """The Parquet folders that hold a table now, oldest first; none if it was never published."""
+        return [f"{self._root.path}/{name}" for name in self._folders(table)]
 
     def read(self, table: str, empty_schema: StructType | None = None) -> DataFrame:
         """A table's rows. A missing table is an error, unless ``empty_schema`` stands in for it."""
         if table in self._release["tables"]:
-            return self._scan(StructType.fromJson(self._release["tables"][table]["schema"]), self.locations(table))
+            return self._scan(self._schema(table), self.locations(table))
         if empty_schema is None:
             raise FileNotFoundError(f"No table {table} has been published in {self._root.path}")
         return empty_table(self.spark, empty_schema)
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._release["tables"][table]["schema"])
+
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         # The option lets one partitioned table span several root folders.
         reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*paths).select(*schema.names)
 
-    def has_applied(self, run: Run) -> bool:
-        """Whether this increment has been published before."""
-        return self._release["runs"].get(run.name, -1) >= run.step
+    def has_applied(self, table: str, run: Run) -> bool:
+        """Whether this increment has been published to the table before."""
+        return self._release["runs"].get(table, {}).get(run.name, -1) >= run.step
 
     def draft(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), append: bool = False) -> Draft:
         """Write rows that will replace the table, or be added to it, once they are published."""
+        return self._write(table, rows, partition_by, self._folders(table) if append else [])
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], kept_folders: Sequence[str]) -> Draft:
         self._releases.create()
         folder = self._root.new_subfolder(f"{table}/data")
         rows.write.partitionBy(*partition_by).parquet(folder.path)
         self._own_folders[folder.name] = folder
-        return Draft(table, folder, self._scan(rows.schema, [folder.path]), append)
+        return Draft(table, folder, self._scan(rows.schema, [folder.path]), partition_by, kept_folders)
 
     def publish(self, *drafts: Draft, run: Run | None = None) -> None:
-        """Make all the drafts visible in one step, and record ``run`` as applied."""
+        """Make all the drafts visible in one step, and record ``run`` as applied to their tables."""
         release = self._latest_release()
         replaced = []
         for draft in drafts:
             earlier = release["tables"].get(draft.table)
             if earlier != self._release["tables"].get(draft.table):
                 raise ConcurrentWriteError(f"Another job changed {draft.table} in {self._root.path}; run again")
-            schema = draft.rows.schema.jsonValue()
-            folders = earlier["folders"] if earlier else []
-            if not draft.append:
-                replaced, folders = replaced + folders, []
-            elif earlier and earlier["schema"] != schema:
+            if draft.kept_folders and draft.rows.schema.simpleString() != self._schema(draft.table).simpleString():
                 raise ValueError(f"Rows added to {draft.table} must have the table's columns and types")
-            release["tables"][draft.table] = {"schema": schema, "folders": [*folders, draft.folder.name]}
-        if run:
-            release["runs"][run.name] = run.step
+            replaced += set(self._folders(draft.table)) - set(draft.kept_folders)
+            release["tables"][draft.table] = {
+                "schema": draft.rows.schema.jsonValue(),
+                "partition_by": list(draft.partition_by),
+                "folders": [*draft.kept_folders, draft.folder.name],
+            }
+            if run:
+                release["runs"].setdefault(draft.table, {})[run.name] = run.step
         release["number"] += 1
         release_file = self._releases.add_text(f"{release['number']:010d}.json", json.dumps(release))
         self._release = release
@@ -147,6 +166,22 @@ class Store:
         if table not in self.tables():
             self.write_snapshot(table, empty_table(self.spark, schema))
 
+    def compact(self, table: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the small folders that appends have left as one, passing their rows through ``fold``.
+
+        A folder stays as it is while it outweighs all later ones, so the cost follows what was
+        appended and not the size of the table. Without ``fold``, a large one always stays.
+        """
+        sizes = [Folder(self.spark, path).size() for path in self.locations(table)]
+        kept, large = 0, math.inf if fold else LARGE_FOLDER_BYTES
+        while kept < len(sizes) and sizes[kept] > min(sum(sizes[kept + 1 :]), large):
+            kept += 1
+        if kept < len(sizes):
+            partition_by = self._release["tables"][table]["partition_by"]
+            rows = self._scan(self._schema(table), self.locations(table)[kept:])
+            rows = fold(rows) if fold else rows.hint("rebalance", *partition_by)
+            self.publish(self._write(table, rows, partition_by, self._folders(table)[:kept]))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can be deleted while no job is running."""
         unused = []

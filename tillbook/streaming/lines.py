@@ -48,7 +48,7 @@ def stream_distinct_lines(live: DataFrame, out_dir: str, every: int | None = DEF
 
     lines = clean_lines(live, keep=["batch_id"])
     Store(live.sparkSession, out_dir).create_if_absent(DISTINCT_TABLE, lines.schema)
-    return apply_batches(lines, out_dir, DISTINCT_TABLE, add_unseen, every)
+    return apply_batches(lines, out_dir, DISTINCT_TABLE, add_unseen, every, appends_to=[DISTINCT_TABLE])
 
 
 def stream_live_feed(
@@ -75,7 +75,8 @@ def stream_workbook_ingest(files: DataFrame, out_dir: str, every: int | None = D
         clean = valid_lines(lines).select(*CLEAN_WORKBOOK_LINES.names)
         store.publish(store.draft(CLEAN_WORKBOOK_TABLE, clean, append=True), report, run=run)
 
-    return apply_batches(files, out_dir, CLEAN_WORKBOOK_TABLE, load, every)
+    tables = [CLEAN_WORKBOOK_TABLE, WORKBOOK_REPORT_TABLE]
+    return apply_batches(files, out_dir, CLEAN_WORKBOOK_TABLE, load, every, appends_to=tables)
 
 
 def loaded_workbooks(store: Store) -> DataFrame:

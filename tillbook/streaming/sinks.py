@@ -4,7 +4,7 @@ A job's checkpoint lies in its output folder, so the two cannot get out of step.
 number of seconds between batches; ``None`` reads what has arrived and then stops.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillbook.sources.store import Run, Store, empty_table
 
 DEFAULT_INTERVAL = 30
+BATCHES_PER_COMPACTION = 32
+STREAM_RUN = "stream"
 
 
 def start(writer: DataStreamWriter, out_dir: str, job: str, every: int | None) -> StreamingQuery:
@@ -21,18 +23,29 @@ def start(writer: DataStreamWriter, out_dir: str, job: str, every: int | None) -
 
 
 def apply_batches(
-    stream: DataFrame, out_dir: str, job: str, apply: Callable[[Store, DataFrame, Run], None], every: int | None
+    stream: DataFrame,
+    out_dir: str,
+    table: str,
+    apply: Callable[[Store, DataFrame, Run], None],
+    every: int | None,
+    appends_to: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Hand each batch to ``apply``, which publishes its changes under the given run, exactly once."""
+    """Hand each batch to ``apply``, which publishes its change to ``table`` under the given run, exactly once.
+
+    The tables in ``appends_to`` gain a folder with every batch, and are compacted from time to time.
+    """
     store = Store(stream.sparkSession, out_dir)
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
-        run = Run(f"stream {job}", batch_no)
+        run = Run(STREAM_RUN, batch_no)
         store.reload()
-        if not store.has_applied(run):
+        if not store.has_applied(table, run):
             apply(store, batch, run)
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            for appended in appends_to:
+                store.compact(appended)
 
-    return start(stream.writeStream.foreachBatch(apply_once), out_dir, job, every)
+    return start(stream.writeStream.foreachBatch(apply_once), out_dir, table, every)
 
 
 def publish_totals(

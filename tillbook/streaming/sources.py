@@ -4,20 +4,25 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillbook.schemas import LIVE_LINES
 from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.tables import optional_scan, with_schema
 from tillbook.sources.workbooks import XLSX_FILES, as_workbook_files
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 REPLAY_BATCHES = 3
+# By default Spark ignores a file that was saved over a week before the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 def _watch(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
     # A stream may be started before the first file has arrived.
     Folder(spark, folder).create()
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def live_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,10 +36,15 @@ def workbook_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
     return as_workbook_files(reader.load(str(folder), "binaryFile", pathGlobFilter=XLSX_FILES))
 
 
-def replay(archive: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of an archived feed as a stream of several batches, to rebuild a streaming job's tables."""
-    spark = archive.sparkSession
-    folder = scratch_folder(spark, "replay").path
-    archive.write.option("maxRecordsPerFile", math.ceil(archive.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(archive.schema).parquet(folder).inputFiles())
-    return _watch(spark, folder, math.ceil(files / batches)).schema(archive.schema).parquet(folder)
+def replay(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """All rows of an archived Parquet table as a stream of several batches, to rebuild a job's tables.
+
+    A batch takes whole files, so an archive of too few is first cut up into a scratch folder.
+    """
+    archive = optional_scan(spark, path, schema)
+    if len(archive.inputFiles()) < batches:
+        path = scratch_folder(spark, "replay").path
+        archive.write.option("maxRecordsPerFile", math.ceil(archive.count() / batches)).parquet(path)
+    stored = spark.read.parquet(path)
+    reader = _watch(spark, path, math.ceil(len(stored.inputFiles()) / batches))
+    return with_schema(reader.schema(stored.schema).parquet(path), schema)

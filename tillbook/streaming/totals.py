@@ -72,7 +72,8 @@ def stream_sliding_revenue(
 
     def spans(so_far: DataFrame) -> DataFrame:
         spread = so_far.withColumn("first_day", F.explode(F.sequence(F.date_sub("sale_date", days - 1), "sale_date")))
-        return _add_up(spread.withColumn("last_day", F.date_add("first_day", days - 1)), "country", "first_day", "last_day")
+        spread = spread.withColumn("last_day", F.date_add("first_day", days - 1))
+        return _add_up(spread, "country", "first_day", "last_day")
 
     return publish_totals(country_days, out_dir, SLIDING_TABLE, spans, every)
 
