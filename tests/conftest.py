@@ -7,6 +7,7 @@ import pytest
 
 from tests import ledgers
 from tillbook.session import build_session
+from tillbook.sources.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "4g",
+            # Tests are short and write many tiny files, so they skip the slow compiler and the checksum files.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -44,3 +48,9 @@ def awkward_data(tmp_path_factory) -> Path:
 def empty_data(tmp_path_factory) -> Path:
     """A data folder whose tables have no rows."""
     return ledgers.write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    """A store without tables, in the folder ``out`` of the test's own."""
+    return Store(spark, str(tmp_path / "out"))

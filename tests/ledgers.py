@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook import schemas
+from tillbook.operators.cleaning import clean_lines
 
 TABLE_SCHEMAS = {
     "invoice_lines": schemas.HISTORY_LINES,
@@ -47,6 +48,33 @@ def sale(when: str | datetime | None = "2011-03-01 10:00", quantity=1.0, price=1
     }
 
 
+# Eighteen lines that reach all six segments: invoice, product, quantity, time, price, customer, country.
+# They give other results if recency counts midnights, fifths come from ``ntile`` or ids sort as numbers.
+SMALL_SHOP = [
+    sale(when, quantity, price, invoice=invoice, stockcode=code, customer_id=customer, country=country)
+    for invoice, code, quantity, when, price, customer, country in [
+        ("1001", "A1", 2, "2011-01-10 09:00", 2.5, 11, "France"),
+        ("1002", "B2", 10, "2011-02-01 10:00", 12, 22, "Germany"),
+        ("1003", "B2", 5, "2011-03-01 15:00", 12, 22, "Germany"),
+        ("1004", "300", 4, "2011-06-15 11:00", 100, 9, "Spain"),
+        ("1005", "A1", 8, "2011-09-09 08:00", 2.5, 21, "Italy"),
+        ("1006", "300", 4, "2011-09-10 09:30", 100, 23, "UK"),
+        ("1007", "B2", 5, "2011-10-20 16:00", 12, 21, "Italy"),
+        ("1008", "A1", 4, "2011-11-24 10:00", 2.5, 20, "Norway"),
+        ("1009", "B2", 1, "2011-11-25 10:00", 12, 23, "UK"),
+        ("1009", "B2", 1, "2011-11-25 10:00", 12, 23, "UK"),
+        ("1010", "A1", 4, "2011-12-01 13:00", 2.5, 20, "Norway"),
+        ("1011", "A1", 3, "2011-12-08 18:00", 2.5, 10, "France"),
+        ("1012", "A1", 2, "2011-12-09 12:00", 2.5, 23, "UK"),
+        ("1013", "B2", 2, "2011-12-09 17:00", 12, None, "UK"),
+        ("C1014", "300", -1, "2011-12-09 18:00", 100, 9, "Spain"),
+        ("1015", "A1", 1, "2011-12-05 10:00", 0, 10, "France"),
+        ("1016", "A1", 1, None, 2.5, 10, "France"),
+        ("1017", "A1", None, "2011-12-06 10:00", 2.5, 10, "France"),
+    ]
+]
+
+
 def arrow_table(table: str, records: Sequence[dict]) -> pa.Table:
     """Records in the schema of one of the raw tables."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(TABLE_SCHEMAS[table]))
@@ -62,8 +90,14 @@ def live_of(spark: SparkSession, sales: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table("live_lines", sales), schemas.LIVE_LINES)
 
 
+def lines_of(spark: SparkSession, sales: Sequence[dict]) -> DataFrame:
+    """The valid ones of some sales as clean lines."""
+    return clean_lines(history_of(spark, sales))
+
+
 def write_folder(folder: Path, **tables: Sequence[dict]) -> Path:
     """Write a data folder, in small row groups so that Spark can split it. Tables not given are empty."""
+    folder.mkdir(exist_ok=True)
     for table in TABLE_SCHEMAS:
         pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet", row_group_size=200)
     return folder

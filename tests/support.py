@@ -2,14 +2,18 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.ledgers import TABLE_SCHEMAS
+from tillbook.sources.store import Store
 
 # Makes small tables take the paths of large ones: nothing is broadcast, busy keys are split, and
 # shuffles keep all their partitions.
@@ -38,6 +42,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_at_publishing(after: bool = False) -> Iterator[None]:
+    """Make the enclosed job fail just before, or just ``after``, it first publishes anything."""
+    publish = Store.publish
+
+    def stop(*arguments, **options) -> None:
+        if after:
+            publish(*arguments, **options)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Store, "publish", stop)
+        yield
+
+
 def run_sql(data_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
@@ -47,6 +66,19 @@ def run_sql(data_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def sql_frame(data_dir: Path, sql: str) -> pd.DataFrame:
+    """``run_sql`` as a pandas table, with decimals as floats."""
+    columns, records = run_sql(data_dir, sql)
+    return pd.DataFrame.from_records(records, columns=columns, coerce_float=True)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """A result as plain tuples."""
     return [tuple(row) for row in df.collect()]

@@ -70,27 +70,30 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return _join(left, right, keys, how, "<=>")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and into how many ``_parts`` to split each."""
-    parts = F.ceil(F.count("*") / rows_per_task(rows)).cast("int").alias("_parts")
-    busiest = rows.groupBy(*keys).agg(parts).where("_parts > 1").orderBy(F.desc("_parts"), *keys)
-    return broadcast_if_small(busiest.limit(MAX_SPLIT_KEYS))
+class HotKeys:
+    """The keys that have too many rows for one task, each to be split into numbered parts."""
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        # Keys go by their hash, which bounds the broadcast whatever their length. A collision only splits one more.
+        self._hash = F.xxhash64(*keys)
+        parts = F.ceil(F.count("*") / rows_per_task(rows)).cast("int").alias("_parts")
+        busiest = rows.groupBy(self._hash.alias("_hash")).agg(parts).where("_parts > 1").orderBy(F.desc("_parts"))
+        self._parts = F.broadcast(materialize(busiest.limit(MAX_SPLIT_KEYS)))
 
-def split_hot_rows(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_part``, which deals the rows of a hot key out by the partition they come from.
+    def _with_parts(self, df: DataFrame) -> DataFrame:
+        return df.join(self._parts, self._hash == F.col("_hash"), "left").drop("_hash").fillna({"_parts": 1})
 
-    Unlike a hash of the row this also splits identical rows, and unlike a random number it is the
-    same when a task is run again.
-    """
-    part = F.pmod(F.spark_partition_id(), F.coalesce("_parts", F.lit(1)))
-    return null_safe_join(rows, hot, keys, "left").withColumn("_part", part).drop("_parts")
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Add ``_part``, which deals the rows of a hot key out by the partition they come from.
 
+        Unlike a hash of the row this also splits identical rows, and unlike a random number it is
+        the same when a task is run again.
+        """
+        return self._with_parts(rows).withColumn("_part", F.spark_partition_id() % F.col("_parts")).drop("_parts")
 
-def copy_to_parts(lookup: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat the row of a hot key once for each ``_part`` that ``split_hot_rows`` can give."""
-    parts = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
-    return null_safe_join(lookup, hot, keys, "left").withColumn("_part", parts).drop("_parts")
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat the row of a hot key once for each ``_part`` that ``split`` can give."""
+        return self._with_parts(lookup).withColumn("_part", F.expr("explode(sequence(0, _parts - 1))")).drop("_parts")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -103,9 +106,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     equals = "<=>" if has_null_key else "="
     if is_small:
         return _join(rows, F.broadcast(lookup), keys, how, equals)
-    hot = hot_keys(rows, keys)
-    split, copied = split_hot_rows(rows, hot, keys), copy_to_parts(lookup, hot, keys)
-    return _join(split, copied, [*keys, "_part"], how, equals).drop("_part")
+    hot = HotKeys(rows, keys)
+    return _join(hot.split(rows), hot.copy(lookup), [*keys, "_part"], how, equals).drop("_part")
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:

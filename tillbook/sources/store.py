@@ -61,7 +61,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
-        self._releases = Folder(spark, f"{self._root.path}/_releases")
+        self.path = self._root.path
+        self._releases = Folder(spark, f"{self.path}/_releases")
         self._release = self._latest_release()
         self._own_folders: dict[str, OwnPath] = {}
         self._retired: deque[list[OwnPath]] = deque()
@@ -92,14 +93,14 @@ class Store:
 
     def locations(self, table: str) -> list[str]:
         """The Parquet folders that hold a table now, oldest first; none if it was never published."""
-        return [f"{self._root.path}/{name}" for name in self._folders(table)]
+        return [f"{self.path}/{name}" for name in self._folders(table)]
 
     def read(self, table: str, empty_schema: StructType | None = None) -> DataFrame:
         """A table's rows. A missing table is an error, unless ``empty_schema`` stands in for it."""
         if table in self._release["tables"]:
             return self._scan(self._schema(table), self.locations(table))
         if empty_schema is None:
-            raise FileNotFoundError(f"No table {table} has been published in {self._root.path}")
+            raise FileNotFoundError(f"No table {table} has been published in {self.path}")
         return empty_table(self.spark, empty_schema)
 
     def _schema(self, table: str) -> StructType:
@@ -132,7 +133,7 @@ class Store:
         for draft in drafts:
             earlier = release["tables"].get(draft.table)
             if earlier != self._release["tables"].get(draft.table):
-                raise ConcurrentWriteError(f"Another job changed {draft.table} in {self._root.path}; run again")
+                raise ConcurrentWriteError(f"Another job changed {draft.table} in {self.path}; run again")
             if draft.kept_folders and draft.rows.schema.simpleString() != self._schema(draft.table).simpleString():
                 raise ValueError(f"Rows added to {draft.table} must have the table's columns and types")
             replaced += set(self._folders(draft.table)) - set(draft.kept_folders)
@@ -186,6 +187,6 @@ class Store:
         """Folders of replaced or unfinished writes, which can be deleted while no job is running."""
         unused = []
         for table in self.tables():
-            folder = Folder(self.spark, f"{self._root.path}/{table}")
+            folder = Folder(self.spark, f"{self.path}/{table}")
             unused += sorted({f"{folder.path}/{name}" for name in folder.names()} - set(self.locations(table)))
         return unused
