@@ -153,7 +153,7 @@ def test_clusters_are_settled_tighter_than_the_segments_and_repeatable(spark, sa
 
 def test_the_lifetime_model_finds_the_parameters_that_customers_were_drawn_with(spark):
     chance, truth, customers = np.random.default_rng(0), {"r": 2.0, "alpha": 30.0, "a": 1.5, "b": 12.0}, []
-    for age in chance.integers(100, 700, 6_000):
+    for age in chance.integers(100, 700, 60_000):
         rate, stay = chance.gamma(truth["r"], 1 / truth["alpha"]), chance.geometric(chance.beta(truth["a"], truth["b"]))
         times = np.cumsum([0, *chance.exponential(1 / rate, min(stay, 1_000) - 1)])
         customers.append((len(times[times <= age]), times[times <= age][-1], age))

@@ -20,20 +20,22 @@ from tillbook.operators.trends import SAME_WEEKDAY_A_YEAR_AGO
 from tillbook.sources.scratch import materialize_measured
 
 HORIZON_DAYS = 90
+# After this many of a customer's usual gaps between purchases, further silence tells nothing new.
+SURELY_GONE_GAPS = 20.0
 # Keeps the fit defined when features are constant or separate the outcomes perfectly.
 RIDGE = 1e-3
 
 
 def _features() -> dict[str, Column]:
-    silent, age, purchases = F.col("silent_days"), F.col("age_days"), F.col("purchases")
-    usual_gap = (age - silent + HORIZON_DAYS / 3) / purchases
+    # The odds that a customer is still there fall exponentially with silence, so it enters without a logarithm.
+    silent, purchases = F.col("silent_days"), F.col("purchases")
+    usual_gap = (F.col("age_days") - silent + HORIZON_DAYS / 3) / purchases
     return {
-        "log_silence": F.log1p(silent),
-        "log_age": F.log1p(age),
+        "horizons_of_silence": silent / HORIZON_DAYS,
+        "gaps_of_silence": F.least(silent / usual_gap, F.lit(SURELY_GONE_GAPS)),
+        "log_usual_gap": F.log1p(usual_gap),
         "log_purchases": F.log1p(purchases),
         "log_recent_purchases": F.log1p("recent_purchases"),
-        "log_gaps_of_silence": F.log1p(silent / usual_gap),
-        "log_purchase_value": F.log1p(F.col("revenue") / purchases),
         "same_season": (F.col("days_back") != HORIZON_DAYS).cast("double"),
     }
 

@@ -19,7 +19,7 @@ def customer_clusters(metrics: DataFrame, clusters: int = 6, seed: int = 0) -> D
     customers, means, spreads = metrics.agg(
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    if customers == 0:
+    if not any(spreads):
         return metrics.withColumn("cluster_no", F.lit(0))
     point = F.array(*[(log - mean) / (spread or math.inf) for log, mean, spread in zip(logs, means, spreads)])
     # The seeding samples by partition and position, so both are made to depend on the data alone.

@@ -48,7 +48,7 @@ def backtest(lines: DataFrame, key: str, measure: str, period_days: int) -> Data
     period of the four weeks before. Neither of the last two sees a line after the cutoff.
     """
     series, span = materialize_measured(
-        having(lines, key).groupBy(key, "sale_date").agg(money_sum(measure).alias("amount")), last=F.max("sale_date")
+        lines.groupBy(key, "sale_date").agg(money_sum(measure).alias("amount")), last=F.max("sale_date")
     )
     cutoff = F.lit((span["last"] or date.max) - timedelta(DAYS_AHEAD))
     series = series.withColumn("day", F.datediff("sale_date", cutoff))
@@ -71,7 +71,7 @@ def backtest(lines: DataFrame, key: str, measure: str, period_days: int) -> Data
     )
     share = F.zeroifnull(F.try_divide("weight", "all_weights"))
     return (
-        with_group_figures(known, all_weights=F.sum("weight"))
+        having(with_group_figures(known, all_weights=F.sum("weight")), key)
         .withColumn("period", F.explode(F.sequence(F.lit(1), F.lit(periods))))
         .join(held_out, [key, "period"], "left")
         .select(
