@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_bucket
-from tillbook.functions.money import money_sum
+from tillbook.functions.money import money_sum, ratio
 from tillbook.operators.cleaning import having, with_totals
 from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import materialize
@@ -12,20 +12,40 @@ from tillbook.sources.scratch import materialize
 BUYER_AND_PRODUCT = ["customer_id", "stock_code"]
 
 
-def daily_net_revenue(parsed: DataFrame) -> DataFrame:
-    """Each day's revenue before and after refunds. A return counts on its own day, not the sale's."""
-    value = F.col("line_total")
+def _sold_and_returned(parsed: DataFrame, key: str) -> DataFrame:
+    """The totals of valid lines and of returns for each key that has either, from one pass over parsed lines."""
+    units, value = F.col("quantity"), F.col("line_total")
     return (
         with_totals(having(parsed, "invoice_ts").where("unit_price > 0"))
-        .groupBy("sale_date")
+        .groupBy(key)
         .agg(
-            money_sum(F.when(value > 0, value)).alias("gross_revenue"),
-            money_sum(F.when(value < 0, -value)).alias("refunds"),
-            F.count_if(value < 0).alias("return_lines"),
+            F.zeroifnull(F.sum(F.when(units > 0, units))).alias("units_sold"),
+            F.zeroifnull(F.sum(F.when(units < 0, -units))).alias("units_returned"),
+            money_sum(F.when(units > 0, value)).alias("gross_revenue"),
+            money_sum(F.when(units < 0, -value)).alias("refunds"),
+            F.count_if(units < 0).alias("return_lines"),
         )
-        .where("gross_revenue > 0 OR return_lines > 0")
-        .withColumn("net_revenue", F.col("gross_revenue") - F.col("refunds"))
-        .select("sale_date", "gross_revenue", "refunds", "net_revenue", "return_lines")
+        .where("gross_revenue > 0 OR refunds > 0")
+    )
+
+
+def daily_net_revenue(parsed: DataFrame) -> DataFrame:
+    """Each day's revenue before and after refunds. A return counts on its own day, not the sale's."""
+    net_revenue = F.col("gross_revenue") - F.col("refunds")
+    return _sold_and_returned(parsed, "sale_date").select(
+        "sale_date", "gross_revenue", "refunds", net_revenue.alias("net_revenue"), "return_lines"
+    )
+
+
+def product_return_rates(parsed: DataFrame) -> DataFrame:
+    """Each product's units sold and returned, and the share of its revenue that was refunded."""
+    return _sold_and_returned(having(parsed, "stock_code"), "stock_code").select(
+        "stock_code",
+        "units_sold",
+        "units_returned",
+        "gross_revenue",
+        "refunds",
+        ratio(F.col("refunds"), F.col("gross_revenue")).alias("refund_rate"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_bucket
@@ -92,6 +92,22 @@ def revenue_by_country_month(lines: DataFrame) -> DataFrame:
     )
 
 
+def trading_hours(lines: DataFrame) -> DataFrame:
+    """Revenue by ``weekday`` (1 is Monday) and ``hour``, and its mean over that weekday's trading days."""
+    hours = lines.groupBy("sale_date", F.hour("invoice_ts").alias("hour")).agg(
+        money_sum("line_total").alias("revenue"), F.count("*").alias("line_count")
+    )
+    same_weekday = Window.partitionBy("weekday")
+    return (
+        hours.withColumn("weekday", F.weekday("sale_date") + 1)
+        .withColumn("day_no", F.dense_rank().over(same_weekday.orderBy("sale_date")))
+        .withColumn("trading_days", F.max("day_no").over(same_weekday))
+        .groupBy("weekday", "hour", "trading_days")
+        .agg(F.sum("line_count").alias("line_count"), money_sum("revenue").alias("revenue"))
+        .withColumn("mean_revenue", daily_mean(F.col("revenue"), F.col("trading_days")))
+    )
+
+
 def add_daily_revenue(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Add the daily revenue of new lines to a daily table, and say what that did to each day."""
     before, added = F.col("revenue_before"), F.col("revenue")

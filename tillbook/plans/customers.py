@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs.incremental import merge_segment_history
 from tillbook.jobs.layout import draft_segments
-from tillbook.operators import customers, rfm, sampling, segment_reports, sketches
+from tillbook.operators import customers, growth, rfm, sampling, segment_reports, sketches
 from tillbook.operators import segment_history as history
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import with_doubles
@@ -96,6 +96,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(customers.cohort_retention(DataFolder(spark, data_dir).history_lines))
 
 
+def customer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, reactivated and lapsed customers, with their revenue."""
+    return with_doubles(growth.customer_growth(DataFolder(spark, data_dir).history_lines))
+
+
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat customer's buying rhythm, and whether they have been silent for longer than ever."""
     return customers.purchase_intervals(DataFolder(spark, data_dir).history_lines)

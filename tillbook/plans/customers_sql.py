@@ -109,3 +109,18 @@ SELECT customer_id, count(*) AS purchase_days, avg(gap) AS mean_gap, median(gap)
        max(gap)::INT AS max_gap, min(days_ago)::INT AS silent_days, min(days_ago) > max(gap) AS overdue
 FROM gaps GROUP BY ALL HAVING count(*) >= 2
 """
+
+CUSTOMER_GROWTH = f"""{LINES}, spent AS (
+    SELECT customer_id, sale_month, sum(line_total) AS amount,
+           sale_month = min(sale_month) OVER (PARTITION BY customer_id) AS is_first
+    FROM history WHERE customer_id IS NOT NULL GROUP BY customer_id, sale_month
+), earlier AS (
+    SELECT customer_id, (sale_month + INTERVAL 1 MONTH)::DATE AS sale_month, amount AS earlier_amount FROM spent
+)
+SELECT sale_month,
+       CASE WHEN amount IS NULL THEN 'lapsed' WHEN is_first THEN 'new'
+            WHEN earlier_amount IS NULL THEN 'reactivated' ELSE 'retained' END AS status,
+       count(*) AS customers, coalesce(sum(amount), 0) AS revenue, coalesce(sum(earlier_amount), 0) AS previous_revenue
+FROM spent FULL JOIN earlier USING (customer_id, sale_month)
+WHERE sale_month <= (SELECT max(sale_month) FROM spent) GROUP BY ALL
+"""

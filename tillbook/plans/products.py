@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import pricing
-from tillbook.operators import co_purchases, product_graph, products, sketches
+from tillbook.operators import co_purchases, product_graph, products, returns, sketches
 from tillbook.operators.baskets import Baskets
+from tillbook.operators.cleaning import with_live
 from tillbook.operators.columns import with_doubles
 from tillbook.plans.inputs import DataFolder, output_store
 
@@ -29,6 +30,12 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(products.product_abc_classes(DataFolder(spark, data_dir).lines))
 
 
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product comes back, to find those whose revenue cleaning overstates."""
+    data = DataFolder(spark, data_dir)
+    return with_doubles(returns.product_return_rates(with_live(data.history, data.live)))
+
+
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on the most lines, found in memory that does not grow with the catalogue."""
     return sketches.best_sellers(DataFolder(spark, data_dir).lines)

@@ -80,3 +80,11 @@ PRODUCT_GROUPS = f"""{BASKETS}, reached AS (
 )
 SELECT stock_code, min(other) AS group_code, count(*) AS group_size FROM reached GROUP BY ALL
 """
+
+PRODUCT_RETURN_RATES = f"""{LINES}
+SELECT stock_code, sum(greatest(quantity, 0)) AS units_sold, sum(greatest(-quantity, 0)) AS units_returned,
+       sum(greatest(line_total, 0)) AS gross_revenue, sum(greatest(-line_total, 0)) AS refunds,
+       refunds::DOUBLE / nullif(gross_revenue, 0) AS refund_rate
+FROM parsed WHERE stock_code IS NOT NULL AND sale_date IS NOT NULL AND unit_price > 0 AND quantity <> 0
+GROUP BY stock_code
+"""

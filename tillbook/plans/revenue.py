@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.layout import draft_daily
-from tillbook.operators import returns, revenue, sketches, trends
-from tillbook.operators.cleaning import having, return_lines, with_live
+from tillbook.operators import growth, returns, revenue, sketches, trends
+from tillbook.operators.cleaning import clean_lines, having, return_lines, with_live
 from tillbook.operators.columns import with_doubles
 from tillbook.plans.inputs import DataFolder, output_store
 from tillbook.schemas import DAILY_TABLE
@@ -62,3 +62,19 @@ def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of invoice value in each country."""
     return sketches.invoice_quantiles(DataFolder(spark, data_dir).history_lines)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in revenue came from volume, from prices and from the range."""
+    return with_doubles(growth.revenue_bridge(DataFolder(spark, data_dir).history_lines))
+
+
+def trading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by weekday and hour, for planning staff and the times of refreshes."""
+    return with_doubles(revenue.trading_hours(DataFolder(spark, data_dir).lines))
+
+
+def live_market_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each country's share of revenue in the live feed differs from that in the history."""
+    data = DataFolder(spark, data_dir)
+    return growth.live_market_shift(data.history_lines, clean_lines(data.live))

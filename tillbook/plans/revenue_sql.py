@@ -73,3 +73,37 @@ FROM returned LEFT JOIN history
      AND invoice_ts <= return_ts
 QUALIFY row_number() OVER (PARTITION BY return_no ORDER BY invoice_ts DESC, unit_price DESC, invoice_no NULLS LAST) = 1
 """
+
+REVENUE_BRIDGE = f"""{LINES}, sold AS (
+    SELECT stock_code, sale_month, sum(quantity) AS units, sum(line_total) AS amount,
+           amount::DOUBLE / units AS mean_price
+    FROM history WHERE stock_code IS NOT NULL GROUP BY stock_code, sale_month
+), earlier AS (
+    SELECT * REPLACE ((sale_month + INTERVAL 1 MONTH)::DATE AS sale_month) FROM sold
+)
+SELECT sale_month, coalesce(sum(earlier.amount), 0) AS previous_revenue,
+       coalesce(fsum((sold.units - earlier.units) * earlier.mean_price), 0) AS volume_effect,
+       coalesce(fsum((sold.mean_price - earlier.mean_price) * sold.units), 0) AS price_effect,
+       coalesce(sum(sold.amount) FILTER (earlier.units IS NULL), 0) AS added_products,
+       coalesce(-sum(earlier.amount) FILTER (sold.units IS NULL), 0) AS dropped_products,
+       coalesce(sum(sold.amount), 0) AS revenue
+FROM sold FULL JOIN earlier USING (stock_code, sale_month)
+WHERE sale_month <= (SELECT max(sale_month) FROM sold) GROUP BY ALL
+"""
+
+TRADING_HOURS = f"""{LINES}, weekdays AS (
+    SELECT isodow(sale_date)::INT AS weekday, count(*)::INT AS trading_days FROM daily GROUP BY ALL
+)
+SELECT weekday, hour(invoice_ts)::INT AS hour, trading_days, count(*) AS line_count, sum(line_total) AS revenue,
+       sum(line_total)::DOUBLE / trading_days AS mean_revenue
+FROM lines JOIN weekdays ON weekday = isodow(sale_date) GROUP BY 1, 2, 3
+"""
+
+LIVE_MARKET_SHIFT = f"""{LINES}, shares AS (
+    SELECT country, origin, sum(line_total)::DOUBLE / sum(sum(line_total)) OVER (PARTITION BY origin) AS share
+    FROM lines WHERE country IS NOT NULL GROUP BY country, origin
+)
+SELECT country, sum(if(origin = 'history', share, 0)) AS history_share,
+       sum(if(origin = 'live', share, 0)) AS live_share, live_share - history_share AS shift
+FROM shares GROUP BY country
+"""
