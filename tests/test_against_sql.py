@@ -5,7 +5,8 @@ from inspect import getmembers, isfunction
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
+from tillbook.session import settings
 
 TOPICS = ("ingest", "upkeep", "dashboard", "revenue", "customers", "products", "streams", "steps")
 

@@ -10,10 +10,11 @@ import pyarrow as pa
 import pytest
 
 from tests.ledgers import lines_of, sale
-from tests.support import AS_IF_LARGE, assert_same_rows, rows, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.co_purchases import frequent_product_sets, product_pairs
 from tillbook.operators.product_graph import connected_components, product_centrality
+from tillbook.session import settings
 
 CODES = [f"p{number}" for number in range(14)]
 

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from tests.ledgers import lines_of, sale
-from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql
 from tillbook.operators.rfm import METRICS, SCALES
 from tillbook.operators.sketches import best_sellers
 from tillbook.plans import customers, products, revenue
 from tillbook.plans.inputs_sql import LINES, SEGMENTS
+from tillbook.session import settings
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.ledgers import SMALL_SHOP, sale, write_folder
-from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql, settings, sql_frame
+from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql, sql_frame
 from tillbook.models import activity, forecasting, lifetime
 from tillbook.plans import customers_sql, predictions
 from tillbook.plans.inputs import DataFolder
 from tillbook.plans.inputs_sql import LINES
+from tillbook.session import settings
 
 
 def with_day(held_out: int, condition: str = "true") -> str:

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.support import AS_IF_LARGE, physical_plan, settings
+from tests.support import AS_IF_LARGE, physical_plan
 from tillbook.operators import products, quality, revenue, rfm
 from tillbook.operators.cleaning import parse_lines
 from tillbook.plans.inputs import DataFolder
+from tillbook.session import settings
 
 
 @pytest.fixture

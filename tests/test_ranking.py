@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, rows, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, rows
 from tillbook.operators import joins, ranking
+from tillbook.session import settings
 
 GROUPS = ["big"] * 6 + ["small", None]
 

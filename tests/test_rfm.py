@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.ledgers import SMALL_SHOP, lines_of, sale
-from tests.support import AS_IF_LARGE, assert_same_rows, rows, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows
 from tillbook.functions.segments import assign_segment
 from tillbook.operators.rfm import METRICS, rfm_segments
+from tillbook.session import settings
 
 
 def test_the_small_shop(spark):

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from tests.ledgers import SMALL_SHOP, lines_of
-from tests.support import AS_IF_LARGE, rows, run_sql, settings, sql_frame
+from tests.support import AS_IF_LARGE, rows, run_sql, sql_frame
 from tillbook.operators.sampling import bootstrap_sample
 from tillbook.plans import customers, customers_sql, ingest
 from tillbook.plans.inputs import DataFolder
 from tillbook.plans.inputs_sql import CLEAN_COLUMNS, LINES
+from tillbook.session import settings
 
 
 def test_the_sample_has_200_numbered_lines_of_identified_customers(spark, awkward_data):

@@ -1,5 +1,6 @@
 """Tables change together or not at all, and nothing is removed that this run did not write."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,15 @@ def test_two_jobs_can_share_a_store_but_not_a_table(spark, store):
     assert {table: reopened(store).read(table).count() for table in other.tables()} == {"mine": 1, "theirs": 2}
 
 
+def test_jobs_that_publish_at_the_same_time_lose_no_table(spark, store):
+    def write(number: int) -> None:
+        reopened(store).write_snapshot(f"table_{number}", spark.range(1))
+
+    with ThreadPoolExecutor(6) as jobs:
+        list(jobs.map(write, range(6)))
+    assert len(reopened(store).tables()) == 6
+
+
 def test_appended_rows_must_fit_the_table(spark, store):
     store.write_snapshot("numbers", spark.range(1))
     with pytest.raises(ValueError, match="columns and types"):

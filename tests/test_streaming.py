@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.ledgers import SMALL_SHOP, arrow_table, lines_of, sale
@@ -18,7 +19,7 @@ from tillbook.operators.rfm import with_recency
 from tillbook.plans import streams_sql
 from tillbook.plans.inputs import DataFolder
 from tillbook.schemas import DAILY_TABLE
-from tillbook.sources.store import Store
+from tillbook.sources.store import Run, Store
 from tillbook.streaming import lines, sinks, totals
 from tillbook.streaming.sources import live_stream, workbook_stream
 
@@ -76,6 +77,13 @@ def test_a_job_that_died_after_a_write_resumes_exactly(spark, awkward_data, stor
     assert_same_rows(read(store).select(*columns), expected)
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_job_instead_of_skipping_lines(spark, store, inbox):
+    store.write_snapshot(lines.FEED_TABLE, spark.range(0), Run(sinks.STREAM_RUN, 5))
+    pq.write_table(arrow_table("live_lines", [sale()]), inbox / "first.parquet")
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        lines.stream_live_feed(live_stream(spark, str(inbox)), store.path, every=None).awaitTermination()
+
+
 def test_without_live_lines_the_daily_table_holds_the_history(spark, store, tmp_path):
     history = daily_revenue(lines_of(spark, SMALL_SHOP))
     nothing_yet = live_stream(spark, str(tmp_path / "absent"))

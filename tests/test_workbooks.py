@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.ledgers import SMALL_SHOP, write_folder
-from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql
 from tests.xlsx_files import Cell, ledger, workbook
 from tillbook.jobs import imports
 from tillbook.plans import customers_sql, ingest, steps, streams
 from tillbook.plans.inputs_sql import LEDGER_COLUMNS, LINES
 from tillbook.schemas import LEDGER_HEADERS, PARSED_LINES, WORKBOOK_REPORT_TABLE
+from tillbook.session import settings
 from tillbook.sources.workbooks import workbook_scan
 
 SOLD = datetime(2011, 3, 7, 9, 5, 7)

@@ -6,7 +6,6 @@ Readers take each customer's latest revision, and now and then the outdated ones
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.feed import of_same_batches
@@ -29,7 +28,7 @@ ORDER = ["batch_id", "customer_id", "invoice_no"]
 
 
 def _revisions(store: Store) -> DataFrame:
-    return store.read(CUSTOMER_TABLE, StructType.fromDDL(CUSTOMER_REVISIONS))
+    return store.read(CUSTOMER_TABLE, CUSTOMER_REVISIONS)
 
 
 def _as_revision(customers: DataFrame, store: Store) -> DataFrame:

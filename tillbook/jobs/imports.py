@@ -1,6 +1,8 @@
 """Load workbooks and text exports. What cannot be used is recorded in a table, and the job goes on."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,7 @@ from tillbook.operators.revenue import daily_revenue
 from tillbook.operators.rfm import rfm_segments
 from tillbook.schemas import CLEAN_LINES, PARSED_LINES, TEXT_LINES, WORKBOOK_REPORT_TABLE
 from tillbook.sources import xlsx
-from tillbook.sources.scratch import spill
+from tillbook.sources.scratch import spilled
 from tillbook.sources.store import Draft, Store
 from tillbook.sources.tables import parquet_scan, read_live
 from tillbook.sources.workbooks import decode_workbooks, read_workbook_files, workbook_lines, workbook_report
@@ -26,37 +28,37 @@ QUARANTINE_TABLE = "quarantine"
 QUARANTINE_COLUMNS = ["line_id", "reason", "raw_time", "raw_quantity", "raw_price"]
 
 
-def open_workbooks(store: Store, files: DataFrame, append: bool = False) -> tuple[DataFrame, Draft]:
-    """Decode the files once. Gives their typed lines and a draft of the report on every file."""
-    decoded = spill(decode_workbooks(files), "workbooks")
-    report = store.draft(WORKBOOK_REPORT_TABLE, workbook_report(decoded).hint("rebalance"), append=append)
-    for status, count in report.rows.where(report.rows.status != xlsx.OK).groupBy("status").count().collect():
-        log.warning("Skipped %d workbook(s) as %s; table %s names them", count, status, WORKBOOK_REPORT_TABLE)
-    return workbook_lines(decoded), report
+@contextmanager
+def open_workbooks(store: Store, files: DataFrame, append: bool = False) -> Iterator[tuple[DataFrame, Draft]]:
+    """Decode the files once, for the enclosed work. Gives their typed lines and a draft of the report on them."""
+    with ExitStack() as cleanup:
+        with stage("read the workbooks"):
+            decoded = cleanup.enter_context(spilled(decode_workbooks(files), "workbooks"))
+            report = store.draft(WORKBOOK_REPORT_TABLE, workbook_report(decoded).hint("rebalance"), append=append)
+        for status, count in report.rows.where(report.rows.status != xlsx.OK).groupBy("status").count().collect():
+            log.warning("Skipped %d workbook(s) as %s; table %s names them", count, status, WORKBOOK_REPORT_TABLE)
+        yield workbook_lines(decoded), report
 
 
 def ingest_workbooks(spark: SparkSession, workbook_path: str, out_dir: str) -> Store:
     """Store the lines of all usable workbooks as one typed table, without cleaning them."""
-    store = Store(spark, out_dir)
-    with stage("read the workbooks"):
-        lines, report = open_workbooks(store, read_workbook_files(spark, workbook_path))
-    with stage("store the raw lines"):
+    store, files = Store(spark, out_dir), read_workbook_files(spark, workbook_path)
+    with open_workbooks(store, files) as (lines, report), stage("store the raw lines"):
         store.publish(store.draft(RAW_TABLE, lines), report)
     return store
 
 
 def convert_workbooks(spark: SparkSession, workbook_path: str, live_path: str | None, out_dir: str) -> Store:
     """Replace the clean lines and daily revenue with those of the workbooks and the live feed."""
-    store = Store(spark, out_dir)
-    with stage("read the workbooks and the live feed"):
-        live = parse_lines(read_live(spark, live_path))
-        history, report = open_workbooks(store, read_workbook_files(spark, workbook_path))
-    with stage("audit the raw lines"):
-        audit = store.draft(AUDIT_TABLE, audit_by_origin(history=history, live=live))
-        for origin in audit.rows.collect():
-            log.info("Before cleaning: %s", origin.asDict())
-    with stage("clean the lines"):
-        clean = draft_clean(store, valid_lines(history.select(*PARSED_LINES.names).unionByName(live)))
+    store, files = Store(spark, out_dir), read_workbook_files(spark, workbook_path)
+    live = parse_lines(read_live(spark, live_path))
+    with open_workbooks(store, files) as (history, report):
+        with stage("audit the raw lines"):
+            audit = store.draft(AUDIT_TABLE, audit_by_origin(history=history, live=live))
+            for origin in audit.rows.collect():
+                log.info("Before cleaning: %s", origin.asDict())
+        with stage("clean the lines"):
+            clean = draft_clean(store, valid_lines(history.select(*PARSED_LINES.names).unionByName(live)))
     with stage("sum daily revenue"):
         daily = draft_daily(store, daily_revenue(clean.rows))
     with stage("publish"):
@@ -66,21 +68,16 @@ def convert_workbooks(spark: SparkSession, workbook_path: str, live_path: str |
 
 def segment_workbooks(spark: SparkSession, workbook_path: str, out_dir: str) -> Store:
     """Replace the segment table with the customers of the workbooks."""
-    store = Store(spark, out_dir)
-    with stage("read the workbooks"):
-        lines, report = open_workbooks(store, read_workbook_files(spark, workbook_path))
-    with stage("score the customers"):
+    store, files = Store(spark, out_dir), read_workbook_files(spark, workbook_path)
+    with open_workbooks(store, files) as (lines, report), stage("score the customers"):
         store.publish(draft_segments(store, rfm_segments(valid_lines(lines))), report)
     return store
 
 
 def import_text_lines(spark: SparkSession, text_path: str, out_dir: str) -> Store:
     """Split a text export into clean lines and a quarantine of rejected ones, losing none."""
-    store = Store(spark, out_dir)
-    with stage("parse the text"):
-        text_lines = parquet_scan(spark, text_path, TEXT_LINES)
-        judged = spill(judge_text_lines(text_lines), "text")
-    with stage("split the lines"):
+    store, text_lines = Store(spark, out_dir), parquet_scan(spark, text_path, TEXT_LINES)
+    with stage("parse and split the lines"), spilled(judge_text_lines(text_lines), "text") as judged:
         clean = store.draft(CLEAN_TEXT_TABLE, judged.where("reason IS NULL").select(*CLEAN_LINES.names))
         quarantine = store.draft(QUARANTINE_TABLE, judged.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
     with stage("publish"):

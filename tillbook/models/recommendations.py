@@ -7,12 +7,16 @@ from tillbook.operators.baskets import Baskets
 from tillbook.operators.cleaning import having
 from tillbook.operators.co_purchases import PAIR, shared_baskets
 from tillbook.operators.columns import union_batches
-from tillbook.operators.joins import lookup_join, spread
+from tillbook.operators.joins import lookup_join
+from tillbook.operators.partitions import for_all_cores
 from tillbook.operators.ranking import top_rows, with_position
-from tillbook.sources.scratch import materialize, materialize_measured
+from tillbook.sources.scratch import materialize_measured, spill
 
 # Confidence is taken as if every product had this many more baskets, which damps rules on rare ones.
 PRIOR_BASKETS = 10
+# Whole-numbered votes add up to the same in any order, so ties always fall the same way.
+VOTES_PER_CONFIDENCE = 10_000
+POSITIONS_PER_ROW = 1_000
 
 
 def association_rules(lines: DataFrame, min_baskets: int = 5, min_confidence: float = 0.15) -> DataFrame:
@@ -30,35 +34,47 @@ def association_rules(lines: DataFrame, min_baskets: int = 5, min_confidence: fl
     return pairs.select(F.inline(F.array(*both_ways))).where(F.col("confidence") >= min_confidence)
 
 
+def _votes(bought: DataFrame, rules: DataFrame, popularity: DataFrame) -> DataFrame:
+    """A row for each ``position`` that a purchase votes for, and one that marks the purchase as ``owned``."""
+    suggestions = lookup_join(rules, popularity.withColumnRenamed("stock_code", "suggested"), ["suggested"])
+    suggestions = suggestions.withColumn("votes", F.floor(F.col("confidence") * VOTES_PER_CONFIDENCE))
+    # A product has at most (mean size of its baskets / least confidence) rules.
+    effects = (
+        union_batches(suggestions, popularity.withColumn("owned", F.lit(True)))
+        .groupBy("stock_code")
+        .agg(F.collect_list(F.struct("position", "votes", "owned")).alias("effects"))
+    )
+    return (
+        lookup_join(for_all_cores(bought, "customer_id"), effects, ["stock_code"])
+        .select("customer_id", "count", F.inline("effects"))
+        .withColumn("votes", F.col("votes") * F.col("count"))
+    )
+
+
+def _popular_enough(bought: DataFrame, k: int, products: int) -> DataFrame:
+    """For each customer the first (purchases + ``k``) positions, among which are ``k`` that they lack."""
+    reach = bought.groupBy("customer_id").agg(F.least(F.count("*") + k, F.lit(products)).alias("reach"))
+    starts = reach.withColumn("start", F.explode(F.sequence(F.lit(1), "reach", F.lit(POSITIONS_PER_ROW))))
+    end = F.least(F.col("start") + POSITIONS_PER_ROW - 1, "reach")
+    return starts.select("customer_id", F.explode(F.sequence("start", end)).alias("position"))
+
+
 def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
     """For each customer the ``k`` best products that they have not bought, fewer only if there are no more.
 
     Each of a customer's lines votes for the products that its rules suggest. Products with equal
-    votes, or none, follow by their number of customers.
+    votes, or none, follow in the order of their number of customers, which is their ``position``.
     """
     lines = having(lines, "customer_id", "stock_code")
-    bought = materialize(spread(lines.groupBy("customer_id", "stock_code").count(), "customer_id", "stock_code"))
+    # With a customer's purchases in one task, their votes add up before the shuffle. Rebalancing splits a giant.
+    bought = spill(lines.groupBy("customer_id", "stock_code").count().hint("rebalance", "customer_id"), "bought")
     buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     popularity, catalogue = materialize_measured(
         with_position(buyers, [F.desc("buyers"), "stock_code"]).select("stock_code", "position"), size=F.count("*")
     )
-    rules = (
-        lookup_join(association_rules(lines), popularity.withColumnRenamed("stock_code", "suggested"), ["suggested"])
-        .groupBy("stock_code")
-        .agg(F.collect_list(F.struct("position", "confidence")).alias("rules"))
-    )
-    # Whole-numbered votes add up to the same in any order, so ties always fall the same way.
-    votes = (
-        lookup_join(bought, rules, ["stock_code"])
-        .select("customer_id", "count", F.inline("rules"))
-        .select("customer_id", "position", (F.col("count") * F.floor(F.col("confidence") * 1e4)).alias("votes"))
-    )
-    # Among the (purchases + k) most popular products there are k that the customer lacks.
-    reach = F.least(F.count("*") + k, F.lit(catalogue["size"]))
-    popular = bought.groupBy("customer_id").agg(F.explode(F.sequence(F.lit(1), reach)).alias("position"))
-    owned = lookup_join(bought, popularity, ["stock_code"]).select("customer_id", "position", F.lit(1).alias("owned"))
+    votes = _votes(bought, association_rules(lines), popularity)
     candidates = (
-        union_batches(votes, popular, owned)
+        union_batches(votes, _popular_enough(bought, k, catalogue["size"]))
         .groupBy("customer_id", "position")
         .agg(F.sum("votes").alias("votes"), F.max("owned").alias("owned"))
         .where("owned IS NULL")

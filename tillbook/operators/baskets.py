@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import having
-from tillbook.operators.joins import lookup_join, spread, with_group_figures
+from tillbook.operators.joins import lookup_join, with_group_figures
+from tillbook.operators.partitions import for_all_cores
 from tillbook.sources.scratch import materialize, materialize_measured, spill
 
 LARGE_BASKET = 2_048
@@ -60,7 +61,7 @@ class Baskets:
         """``ordinary`` and ``large`` without the products numbered after the last that is in ``min_baskets``."""
         (last,) = self.products.where(F.col("baskets") >= min_baskets).agg(F.max("product")).first()
         ordinary = self.ordinary.withColumn("products", F.filter("products", lambda product: product <= last))
-        return spread(ordinary, "invoice_no"), self.large.where(F.col("product") <= last)
+        return for_all_cores(ordinary, "invoice_no"), self.large.where(F.col("product") <= last)
 
     def describe(self, df: DataFrame, *columns: str) -> DataFrame:
         """For each column of product numbers, add ``code_<column>`` and ``baskets_<column>``."""

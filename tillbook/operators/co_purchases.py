@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import ITEM, Baskets, gather
 from tillbook.operators.columns import union_batches
-from tillbook.operators.joins import broadcast_if_small, lookup_join, spread
+from tillbook.operators.joins import broadcast_if_small, lookup_join
+from tillbook.operators.partitions import spread
 from tillbook.operators.ranking import top_rows
 from tillbook.sources.scratch import materialize, materialize_measured, spill
 

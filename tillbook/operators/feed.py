@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_bucket
 from tillbook.operators.cleaning import parse_lines, rejection_reason
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, lookup_join
 from tillbook.operators.ranking import top_rows
 from tillbook.sources.scratch import materialize_measured
 
@@ -56,9 +56,10 @@ def deliveries(live: DataFrame) -> DataFrame:
 
 
 def of_same_batches(arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compute ``arrived``, and cut ``stored`` to its range of batch ids so that older files are skipped."""
+    """Compute ``arrived``, and cut ``stored`` to its batch ids. Files outside their range are not even read."""
     arrived, ids = materialize_measured(arrived, low=F.min("batch_id"), high=F.max("batch_id"))
-    return arrived, stored.where(F.col("batch_id").between(ids["low"], ids["high"]) | F.col("batch_id").isNull())
+    in_range = stored.where(F.col("batch_id").between(ids["low"], ids["high"]) | F.col("batch_id").isNull())
+    return arrived, lookup_join(in_range, arrived.select("batch_id").distinct(), ["batch_id"], "semi")
 
 
 def delay_days() -> Column:

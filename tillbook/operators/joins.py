@@ -24,11 +24,6 @@ def rows_per_task(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into all partitions, ahead of work that is far larger than its input."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _payload_bytes(field: StructField) -> str:
     """SQL for about how many bytes a value takes beyond its fixed overhead."""
     if isinstance(field.dataType, StringType | BinaryType):

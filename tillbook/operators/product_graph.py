@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import ITEM, Baskets
 from tillbook.operators.co_purchases import PAIR, shared_baskets
-from tillbook.operators.joins import lookup_join, spread, with_group_figures
+from tillbook.operators.joins import lookup_join, with_group_figures
+from tillbook.operators.partitions import task_count
 from tillbook.sources.scratch import LoopState, materialize, materialize_measured
 
 MAX_STEPS = 200
@@ -68,7 +69,8 @@ class _CoPurchases:
     """
 
     def __init__(self, baskets: Baskets):
-        items = spread(baskets.ordinary, "invoice_no").select("invoice_no", F.explode("products").alias("product"))
+        placed = baskets.ordinary.repartition(task_count(baskets.ordinary), "invoice_no")
+        items = placed.select("invoice_no", F.explode("products").alias("product"))
         self._ordinary = items.sortWithinPartitions("invoice_no").persist()
         self._large = materialize(baskets.large.select(*ITEM)) if baskets.large_count else None
 

@@ -13,6 +13,7 @@ from tillbook.operators.dashboard import RECENT_DAYS, kpi_labels
 from tillbook.operators.date_ranges import RANGE, DayBlocks
 from tillbook.operators.filters import ALL_COUNTRIES
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.partitions import spread
 from tillbook.operators.revenue import daily_revenue, peak_order, rank_countries, roll_up
 from tillbook.sources.scratch import materialize_measured
 
@@ -98,7 +99,7 @@ def top_countries_per_request(lines: DataFrame, requests: DataFrame, k: int = 5)
     requests = sales.resolve(requests)
     blocks = sales.by_country()
 
-    every_country = blocks.over(requests.where("country IS NULL").select(*RANGE))
+    every_country = blocks.over(spread(requests.where("country IS NULL").select(*RANGE).distinct(), *RANGE))
     one_country = blocks.over(requests.select(*SETTING)).withColumns({"rank_no": F.lit(1), "chosen": F.col("country")})
     rankings = (
         rank_countries(every_country, k, RANGE)

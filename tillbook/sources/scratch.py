@@ -1,6 +1,8 @@
 """Intermediate results, kept in the shared ``spark.checkpoint.dir`` so they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,13 +14,20 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _application_folders: dict[tuple[str, str], Folder] = {}
 
 
+def _own_subfolder(spark: SparkSession, parent: str) -> Folder:
+    own = Folder(spark, parent).new_subfolder("tillbook")
+    own.remove_at_exit()
+    return Folder(spark, own.path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only where Spark runs on one machine may a temporary one stand in."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="tillbook-")
+        shared = _own_subfolder(spark, tempfile.gettempdir()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared)
     return shared
@@ -29,17 +38,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnPath:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
-        own = Folder(spark, shared).new_subfolder("tillbook")
-        own.remove_at_exit()
-        _application_folders[key] = Folder(spark, own.path)
+        _application_folders[key] = _own_subfolder(spark, shared)
     return _application_folders[key].new_subfolder(purpose)
 
 
-def spill(df: DataFrame, purpose: str) -> DataFrame:
-    """``materialize`` for tables as long as the lines: Parquet is smaller and is read by column."""
-    path = scratch_folder(df.sparkSession, purpose).path
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _observed(df: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return df.observe(observation, *[column.alias(name) for name, column in measures.items()]), observation
+
+
+def _written(df: DataFrame, folder: OwnPath) -> DataFrame:
+    df.write.parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -50,9 +60,23 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and take the named aggregates of ``df`` in the same pass."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, *[column.alias(name) for name, column in measures.items()]))
-    return stored, observation.get
+    df, observation = _observed(df, measures)
+    return materialize(df), observation.get
+
+
+def spill(df: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for tables as long as the lines: Parquet is smaller and is read by column."""
+    return _written(df, scratch_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def spilled(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``spill`` for the enclosed work only, so that a long-running job does not pile up copies."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    try:
+        yield _written(df, folder)
+    finally:
+        folder.remove()
 
 
 class LoopState:
@@ -68,11 +92,9 @@ class LoopState:
 
     def save(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Write the next step's table and return it with the named aggregates of its rows."""
-        spark = df.sparkSession
-        folder = scratch_folder(spark, self._purpose)
-        observation = Observation()
-        df.observe(observation, *[column.alias(name) for name, column in measures.items()]).write.parquet(folder.path)
-        self._folders.append(folder)
+        df, observation = _observed(df, measures)
+        self._folders.append(scratch_folder(df.sparkSession, self._purpose))
+        stored = _written(df, self._folders[-1])
         if len(self._folders) > 2:
             self._folders.pop(0).remove()
-        return spark.read.schema(df.schema).parquet(folder.path), observation.get
+        return stored, observation.get

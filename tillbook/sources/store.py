@@ -10,9 +10,11 @@ small numbered release file then names the folders that make up every table:
 
 import json
 import math
+import threading
 from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ RELEASES_KEPT = 20
 # A folder of this size gains nothing from being rewritten.
 LARGE_FOLDER_BYTES = 1024**3
 
+# The streams of one application publish from their own threads.
+_publishing = threading.Lock()
+
 
 class Run(NamedTuple):
     """Names an increment, so that a table gets it once. A stream counts its batches in ``step``."""
@@ -35,41 +40,47 @@ class Run(NamedTuple):
     step: int = 0
 
 
+@dataclass(frozen=True)
+class TableState:
+    """What a release says about one table. ``runs`` has the last applied step of each run."""
+
+    columns: str = ""
+    partition_by: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    runs: dict[str, int] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet visible; ``rows`` reads them back for checking."""
+    """A change that is written but not yet visible; ``rows`` reads the new rows back for checking."""
 
     table: str
-    folder: OwnPath
     rows: DataFrame
-    partition_by: Sequence[str]
-    kept_folders: Sequence[str]
+    before: TableState
+    after: TableState
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this one was working from its earlier state."""
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer drops from any plan."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
 class Store:
-    """The tables under ``root`` as they were when it was opened, plus this object's own changes."""
+    """The tables under ``path`` as they were when it was opened, reloaded or last published to."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._root = Folder(spark, root)
+        self._root = Folder(spark, path)
         self.path = self._root.path
         self._releases = Folder(spark, f"{self.path}/_releases")
-        self._release = self._latest_release()
         self._own_folders: dict[str, OwnPath] = {}
         self._retired: deque[list[OwnPath]] = deque()
-
-    def _latest_release(self) -> dict:
-        names = self._releases.names()
-        return json.loads(self._releases.read_text(names[-1])) if names else {"number": 0, "tables": {}, "runs": {}}
+        self.release_no, self._tables = self._latest_release()
 
     def exists(self) -> bool:
         """Whether any job has begun to write to this store."""
@@ -77,84 +88,41 @@ class Store:
 
     def reload(self) -> None:
         """Catch up with what other jobs have published."""
-        self._release = self._latest_release()
-
-    @property
-    def release_no(self) -> int:
-        """How many times anything has been published here."""
-        return self._release["number"]
+        self.release_no, self._tables = self._latest_release()
 
     def tables(self) -> list[str]:
         """The names of the published tables."""
-        return sorted(self._release["tables"])
-
-    def _folders(self, table: str) -> list[str]:
-        return self._release["tables"].get(table, {}).get("folders", [])
+        return sorted(self._tables)
 
     def locations(self, table: str) -> list[str]:
         """The Parquet folders that hold a table now, oldest first; none if it was never published."""
-        return [f"{self.path}/{name}" for name in self._folders(table)]
+        return [f"{self.path}/{name}" for name in self._table(table).folders]
 
-    def read(self, table: str, empty_schema: StructType | None = None) -> DataFrame:
+    def read(self, table: str, empty_schema: StructType | str | None = None) -> DataFrame:
         """A table's rows. A missing table is an error, unless ``empty_schema`` stands in for it."""
-        if table in self._release["tables"]:
-            return self._scan(self._schema(table), self.locations(table))
+        if table in self._tables:
+            return self._scan(StructType.fromDDL(self._table(table).columns), self.locations(table))
         if empty_schema is None:
             raise FileNotFoundError(f"No table {table} has been published in {self.path}")
         return empty_table(self.spark, empty_schema)
 
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._release["tables"][table]["schema"])
-
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        # The option lets one partitioned table span several root folders.
-        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*paths).select(*schema.names)
-
     def has_applied(self, table: str, run: Run) -> bool:
         """Whether this increment has been published to the table before."""
-        return self._release["runs"].get(table, {}).get(run.name, -1) >= run.step
+        return self._table(table).runs.get(run.name, -1) >= run.step
 
     def draft(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), append: bool = False) -> Draft:
         """Write rows that will replace the table, or be added to it, once they are published."""
-        return self._write(table, rows, partition_by, self._folders(table) if append else [])
-
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], kept_folders: Sequence[str]) -> Draft:
-        self._releases.create()
-        folder = self._root.new_subfolder(f"{table}/data")
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
-        self._own_folders[folder.name] = folder
-        return Draft(table, folder, self._scan(rows.schema, [folder.path]), partition_by, kept_folders)
+        return self._write(table, rows, partition_by, self._table(table).folders if append else [])
 
     def publish(self, *drafts: Draft, run: Run | None = None) -> None:
         """Make all the drafts visible in one step, and record ``run`` as applied to their tables."""
-        release = self._latest_release()
-        replaced = []
-        for draft in drafts:
-            earlier = release["tables"].get(draft.table)
-            if earlier != self._release["tables"].get(draft.table):
-                raise ConcurrentWriteError(f"Another job changed {draft.table} in {self.path}; run again")
-            if draft.kept_folders and draft.rows.schema.simpleString() != self._schema(draft.table).simpleString():
-                raise ValueError(f"Rows added to {draft.table} must have the table's columns and types")
-            replaced += set(self._folders(draft.table)) - set(draft.kept_folders)
-            release["tables"][draft.table] = {
-                "schema": draft.rows.schema.jsonValue(),
-                "partition_by": list(draft.partition_by),
-                "folders": [*draft.kept_folders, draft.folder.name],
-            }
-            if run:
-                release["runs"].setdefault(draft.table, {})[run.name] = run.step
-        release["number"] += 1
-        release_file = self._releases.add_text(f"{release['number']:010d}.json", json.dumps(release))
-        self._release = release
-        self._retire(release_file, replaced)
-
-    def _retire(self, release_file: OwnPath, replaced: list[str]) -> None:
-        own = [self._own_folders.pop(name) for name in replaced if name in self._own_folders]
-        self._retired.append([release_file, *own])
-        if len(self._retired) > RELEASES_KEPT:
-            for path in self._retired.popleft():
-                path.remove()
+        replaced = {name for draft in drafts for name in draft.before.folders if name not in draft.after.folders}
+        release_file = None
+        while release_file is None:
+            # A job that writes other tables may take the next number first.
+            with _publishing, suppress(FileExistsError):
+                release_file = self._add_release(drafts, run)
+        self._retire([release_file, *[self._own_folders.pop(name) for name in replaced & self._own_folders.keys()]])
 
     def write_snapshot(self, table: str, rows: DataFrame, run: Run | None = None) -> DataFrame:
         """Replace one table and return its rows as read back."""
@@ -162,9 +130,9 @@ class Store:
         self.publish(draft, run=run)
         return draft.rows
 
-    def create_if_absent(self, table: str, schema: StructType) -> None:
+    def create_if_absent(self, table: str, schema: StructType | str) -> None:
         """Publish a table without rows, unless it exists."""
-        if table not in self.tables():
+        if table not in self._tables:
             self.write_snapshot(table, empty_table(self.spark, schema))
 
     def compact(self, table: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -173,15 +141,15 @@ class Store:
         A folder stays as it is while it outweighs all later ones, so the cost follows what was
         appended and not the size of the table. Without ``fold``, a large one always stays.
         """
-        sizes = [Folder(self.spark, path).size() for path in self.locations(table)]
+        entry, locations = self._table(table), self.locations(table)
+        sizes = [Folder(self.spark, path).size() for path in locations]
         kept, large = 0, math.inf if fold else LARGE_FOLDER_BYTES
         while kept < len(sizes) and sizes[kept] > min(sum(sizes[kept + 1 :]), large):
             kept += 1
         if kept < len(sizes):
-            partition_by = self._release["tables"][table]["partition_by"]
-            rows = self._scan(self._schema(table), self.locations(table)[kept:])
-            rows = fold(rows) if fold else rows.hint("rebalance", *partition_by)
-            self.publish(self._write(table, rows, partition_by, self._folders(table)[:kept]))
+            rows = self._scan(StructType.fromDDL(entry.columns), locations[kept:])
+            rows = fold(rows) if fold else rows.hint("rebalance", *entry.partition_by)
+            self.publish(self._write(table, rows, entry.partition_by, entry.folders[:kept]))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can be deleted while no job is running."""
@@ -190,3 +158,46 @@ class Store:
             folder = Folder(self.spark, f"{self.path}/{table}")
             unused += sorted({f"{folder.path}/{name}" for name in folder.names()} - set(self.locations(table)))
         return unused
+
+    def _table(self, table: str) -> TableState:
+        return self._tables.get(table, TableState())
+
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        # The option lets one partitioned table span several root folders.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], kept_folders: Sequence[str]) -> Draft:
+        before, columns = self._table(table), ", ".join(f"`{name}` {dtype}" for name, dtype in rows.dtypes)
+        if kept_folders and columns != before.columns:
+            raise ValueError(f"Rows added to {table} must have the table's columns and types")
+        self._releases.create()
+        folder = self._root.new_subfolder(f"{table}/data")
+        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        self._own_folders[folder.name] = folder
+        after = TableState(columns, list(partition_by), [*kept_folders, folder.name], before.runs)
+        return Draft(table, self._scan(rows.schema, [folder.path]), before, after)
+
+    def _latest_release(self) -> tuple[int, dict[str, TableState]]:
+        names = self._releases.names()
+        if not names:
+            return 0, {}
+        tables = json.loads(self._releases.read_text(names[-1]))
+        return int(names[-1].removesuffix(".json")), {name: TableState(**entry) for name, entry in tables.items()}
+
+    def _add_release(self, drafts: Sequence[Draft], run: Run | None) -> OwnPath:
+        number, tables = self._latest_release()
+        for draft in drafts:
+            if tables.get(draft.table, TableState()) != draft.before:
+                raise ConcurrentWriteError(f"Another job changed {draft.table} in {self.path}; run again")
+            applied = {run.name: run.step} if run else {}
+            tables[draft.table] = replace(draft.after, runs=draft.after.runs | applied)
+        release_file = self._releases.add_text(f"{number + 1:010d}.json", json.dumps(tables, default=asdict, indent=1))
+        self.release_no, self._tables = number + 1, tables
+        return release_file
+
+    def _retire(self, paths: list[OwnPath]) -> None:
+        self._retired.append(paths)
+        if len(self._retired) > RELEASES_KEPT:
+            for path in self._retired.popleft():
+                path.remove()

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillbook.functions.parsing import parse_date_serial
 from tillbook.operators.cleaning import parse_lines
 from tillbook.operators.joins import with_group_figures
+from tillbook.operators.partitions import for_all_cores
 from tillbook.schemas import LEDGER_HEADERS, PARSED_LINES, RAW_LINES, WORKBOOK_FILES, WORKBOOK_REPORT
 from tillbook.sources import xlsx
 from tillbook.sources.tables import parquet_scan
@@ -60,10 +61,7 @@ def decode_workbooks(
 
     A file is usable if each of ``sheets`` has all the headers in ``columns`` in its first row.
     """
-    # Decoding costs far more than reading, so a few input splits must not leave cores idle.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "workbook_id")
+    files = for_all_cores(files, "workbook_id")
     schema = StructType([*WORKBOOK_REPORT, *StructType.fromDDL(DECODED_LINE)])
     decode = partial(xlsx.decode_batches, sheets=tuple(sheets), headers=tuple(columns), schema=to_arrow_schema(schema))
     return _typed(files.withColumn("digest", F.sha2("file_bytes", 256)).mapInArrow(decode, schema), columns)

@@ -71,9 +71,9 @@ def stream_workbook_ingest(files: DataFrame, out_dir: str, every: int | None = D
     """Append the valid lines of arriving workbooks, and record every file as usable or not."""
 
     def load(store: Store, batch: DataFrame, run: Run) -> None:
-        lines, report = open_workbooks(store, batch, append=True)
-        clean = valid_lines(lines).select(*CLEAN_WORKBOOK_LINES.names)
-        store.publish(store.draft(CLEAN_WORKBOOK_TABLE, clean, append=True), report, run=run)
+        with open_workbooks(store, batch, append=True) as (lines, report):
+            clean = valid_lines(lines).select(*CLEAN_WORKBOOK_LINES.names)
+            store.publish(store.draft(CLEAN_WORKBOOK_TABLE, clean, append=True), report, run=run)
 
     tables = [CLEAN_WORKBOOK_TABLE, WORKBOOK_REPORT_TABLE]
     return apply_batches(files, out_dir, CLEAN_WORKBOOK_TABLE, load, every, appends_to=tables)

@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillbook.session import settings
 from tillbook.sources.store import Run, Store, empty_table
 
 DEFAULT_INTERVAL = 30
 BATCHES_PER_COMPACTION = 32
+STATE_PARTITIONS = 4
 STREAM_RUN = "stream"
 
 
@@ -39,6 +41,8 @@ def apply_batches(
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         run = Run(STREAM_RUN, batch_no)
         store.reload()
+        if store.has_applied(table, Run(STREAM_RUN, batch_no + 1)):
+            raise RuntimeError(f"Table {table} is ahead of its checkpoint; restore that or start in a new folder")
         if not store.has_applied(table, run):
             apply(store, batch, run)
         if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
@@ -64,4 +68,6 @@ def publish_totals(
 
     if table not in store.tables():
         publish(empty_table(store.spark, totals.schema))
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), out_dir, table, every)
+    # A stream copies the settings as it starts, and then saves a file for each partition in every batch.
+    with settings(store.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return start(totals.writeStream.outputMode("complete").foreachBatch(publish), out_dir, table, every)

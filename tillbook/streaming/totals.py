@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillbook.functions.money import money_sum
 from tillbook.jobs.customer_table import CUSTOMER_TABLE, upsert_customers
@@ -94,7 +93,7 @@ def stream_segment_revenue(live: DataFrame, out_dir: str, every: int | None = DE
         both = store.read(SEGMENT_REVENUE_TABLE).unionByName(arrived.drop("customers"))
         store.write_snapshot(SEGMENT_REVENUE_TABLE, _add_up(both, "sale_date", "segment"), run)
 
-    Store(live.sparkSession, out_dir).create_if_absent(SEGMENT_REVENUE_TABLE, StructType.fromDDL(SEGMENT_REVENUE))
+    Store(live.sparkSession, out_dir).create_if_absent(SEGMENT_REVENUE_TABLE, SEGMENT_REVENUE)
     return apply_batches(live, out_dir, SEGMENT_REVENUE_TABLE, add_batch, every)
 
 
