@@ -1,44 +1,46 @@
 """Every query that has a statement in DuckDB SQL returns the same rows as that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
-from inspect import getmembers, isfunction
+from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
+from tillbook.plans.catalog import named_queries
 from tillbook.session import settings
 
-TOPICS = ("ingest", "upkeep", "dashboard", "revenue", "customers", "products", "streams", "steps")
+QUERIES = named_queries()
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if find_spec(f"{query.__module__}_sql")
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+QUERIES_AT_ONCE = 6
 
 
-def _queries_with_sql() -> list:
-    found = []
-    for topic in TOPICS:
-        queries, statements = import_module(f"tillbook.plans.{topic}"), import_module(f"tillbook.plans.{topic}_sql")
-        for name, query in getmembers(queries, isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                found.append(pytest.param(query, getattr(statements, name.upper()), id=name))
-    return found
-
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
-
-
-def _compare(spark, data_dir, query, sql):
-    columns, expected = run_sql(data_dir, sql)
-    result = query(spark, str(data_dir))
+def compare(spark: SparkSession, data_dir: Path, name: str) -> None:
+    columns, expected = run_sql(data_dir, STATEMENTS[name])
+    result = QUERIES[name](spark, str(data_dir))
     assert result.columns == columns
     assert_same_rows(result, expected)
 
 
-def test_on_sample_tables(spark, sample_data, query, sql):
-    _compare(spark, sample_data / "sf0.001", query, sql)
-
-
-def test_on_awkward_rows_treated_as_large(spark, awkward_data, query, sql):
-    with settings(spark, AS_IF_LARGE):
-        _compare(spark, awkward_data, query, sql)
+@pytest.fixture(scope="module", params=["sample", "awkward as if large", "empty"])
+def comparisons(request, spark, sample_data, awkward_data, empty_data) -> Iterator[dict[str, Future]]:
+    """The selected comparisons on one set of tables. They run side by side, as each mostly waits for planning."""
+    data_dir = {"sample": sample_data / "sf0.001", "empty": empty_data}.get(request.param, awkward_data)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with settings(spark, AS_IF_LARGE if data_dir == awkward_data else {}), ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {name: pool.submit(compare, spark, data_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_data, query, sql):
-    _compare(spark, empty_data, query, sql)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()

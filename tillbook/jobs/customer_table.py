@@ -7,7 +7,8 @@ Readers take each customer's latest revision, and now and then the outdated ones
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cleaning import clean_lines
+from tillbook.operators.cleaning import clean_lines, having
+from tillbook.operators.columns import union_batches
 from tillbook.operators.feed import of_same_batches
 from tillbook.operators.joins import broadcast_if_small, null_safe_join
 from tillbook.operators.rfm import combine_totals, customer_totals, live_orders
@@ -70,15 +71,11 @@ def upsert_customers(store: Store, new_live: DataFrame, run: Run) -> None:
         return
     orders = live_orders(clean_lines(new_live, keep=["batch_id"]))
     orders, counted = of_same_batches(orders, store.read(ORDER_TABLE, orders.select(*ORDER).schema))
-    orders = materialize(
-        null_safe_join(orders, counted.withColumn("counted", F.lit(True)), ORDER, "left").withColumn(
-            "frequency", F.when(F.col("counted"), 0).otherwise(F.col("frequency"))
-        )
-    )
-    changed = _revised_customers(_revisions(store), combine_totals(orders))
-    customers = store.draft(CUSTOMER_TABLE, _as_revision(changed, store), append=True)
-    newly_counted = store.draft(ORDER_TABLE, orders.where("frequency > 0").select(*ORDER), append=True)
-    store.publish(customers, newly_counted, run=run)
+    uncounted = null_safe_join(having(orders, "invoice_no").select(*ORDER), counted, ORDER, "anti")
+    new_orders = store.draft(ORDER_TABLE, uncounted, append=True)
+    spend, order_counts = orders.withColumn("frequency", F.lit(0)), new_orders.rows.withColumn("frequency", F.lit(1))
+    changed = _revised_customers(_revisions(store), materialize(combine_totals(union_batches(spend, order_counts))))
+    store.publish(store.draft(CUSTOMER_TABLE, _as_revision(changed, store), append=True), new_orders, run=run)
     if len(store.locations(CUSTOMER_TABLE)) > MAX_REVISIONS:
         store.compact(CUSTOMER_TABLE, fold=_latest)
         store.compact(ORDER_TABLE)

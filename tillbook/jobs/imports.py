@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.jobs.layout import draft_clean, draft_daily, draft_segments
 from tillbook.jobs.stages import check_rows, stage
 from tillbook.operators.cleaning import parse_lines, valid_lines
+from tillbook.operators.partitions import for_all_cores
 from tillbook.operators.quality import audit_by_origin, judge_text_lines
 from tillbook.operators.revenue import daily_revenue
 from tillbook.operators.rfm import rfm_segments
@@ -77,7 +78,8 @@ def segment_workbooks(spark: SparkSession, workbook_path: str, out_dir: str) ->
 def import_text_lines(spark: SparkSession, text_path: str, out_dir: str) -> Store:
     """Split a text export into clean lines and a quarantine of rejected ones, losing none."""
     store, text_lines = Store(spark, out_dir), parquet_scan(spark, text_path, TEXT_LINES)
-    with stage("parse and split the lines"), spilled(judge_text_lines(text_lines), "text") as judged:
+    parsed = judge_text_lines(for_all_cores(text_lines, "line_id"))
+    with stage("parse and split the lines"), spilled(parsed, "text") as judged:
         clean = store.draft(CLEAN_TEXT_TABLE, judged.where("reason IS NULL").select(*CLEAN_LINES.names))
         quarantine = store.draft(QUARANTINE_TABLE, judged.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
     with stage("publish"):

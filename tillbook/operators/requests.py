@@ -99,7 +99,7 @@ def top_countries_per_request(lines: DataFrame, requests: DataFrame, k: int = 5)
     requests = sales.resolve(requests)
     blocks = sales.by_country()
 
-    every_country = blocks.over(spread(requests.where("country IS NULL").select(*RANGE).distinct(), *RANGE))
+    every_country = blocks.over(spread(requests.where("country IS NULL").select(*RANGE).distinct(), "last_day"))
     one_country = blocks.over(requests.select(*SETTING)).withColumns({"rank_no": F.lit(1), "chosen": F.col("country")})
     rankings = (
         rank_countries(every_country, k, RANGE)

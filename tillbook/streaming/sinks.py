@@ -4,6 +4,7 @@ A job's checkpoint lies in its output folder, so the two cannot get out of step.
 number of seconds between batches; ``None`` reads what has arrived and then stops.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ BATCHES_PER_COMPACTION = 32
 STATE_PARTITIONS = 4
 STREAM_RUN = "stream"
 
+_starting = threading.Lock()
+
 
 def start(writer: DataStreamWriter, out_dir: str, job: str, every: int | None) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint."""
@@ -69,5 +72,5 @@ def publish_totals(
     if table not in store.tables():
         publish(empty_table(store.spark, totals.schema))
     # A stream copies the settings as it starts, and then saves a file for each partition in every batch.
-    with settings(store.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+    with _starting, settings(store.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
         return start(totals.writeStream.outputMode("complete").foreachBatch(publish), out_dir, table, every)

@@ -14,6 +14,7 @@ from tillbook.sources.workbooks import XLSX_FILES, as_workbook_files
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 REPLAY_BATCHES = 3
+ROWS_WORTH_A_TASK = 20_000
 # By default Spark ignores a file that was saved over a week before the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -36,6 +37,16 @@ def workbook_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
     return as_workbook_files(reader.load(str(folder), "binaryFile", pathGlobFilter=XLSX_FILES))
 
 
+def _cut_into_files(archive: DataFrame, batches: int) -> str:
+    """Copy a table to a scratch folder, with a file for every batch and, if it is large, for every core."""
+    spark = archive.sparkSession
+    batch_rows = math.ceil(archive.count() / batches)
+    file_rows = max(batch_rows // spark.sparkContext.defaultParallelism, min(batch_rows, ROWS_WORTH_A_TASK))
+    path = scratch_folder(spark, "replay").path
+    archive.write.option("maxRecordsPerFile", file_rows).parquet(path)
+    return path
+
+
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of an archived Parquet table as a stream of several batches, to rebuild a job's tables.
 
@@ -43,8 +54,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = RE
     """
     archive = optional_scan(spark, path, schema)
     if len(archive.inputFiles()) < batches:
-        path = scratch_folder(spark, "replay").path
-        archive.write.option("maxRecordsPerFile", math.ceil(archive.count() / batches)).parquet(path)
+        path = _cut_into_files(archive, batches)
     stored = spark.read.parquet(path)
     reader = _watch(spark, path, math.ceil(len(stored.inputFiles()) / batches))
     return with_schema(reader.schema(stored.schema).parquet(path), schema)
