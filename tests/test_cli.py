@@ -59,7 +59,7 @@ def test_a_refresh_and_then_increments(run, store, capsys):
     [
         ("ingest --workbooks {books}", "workbook_lines", 18),
         ("import-text --text {data}/text_lines.parquet", "quarantine", 0),
-        ("append --batches {inbox} --refresh-too", DAILY_TABLE, 1),
+        ("update --history {data}/invoice_lines.parquet --batches {inbox}", DAILY_TABLE, 13),
         ("compact-live --live {inbox}", "live_lines", 1),
         ("upsert-customers --history {data}/invoice_lines.parquet --batches {inbox} --run 1", "customer_metrics", 8),
         ("segment-history --history {inbox}", "segment_history", 1),

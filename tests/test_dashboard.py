@@ -7,7 +7,7 @@ import pytest
 from tests.ledgers import SMALL_SHOP, lines_of, sale
 from tests.support import assert_same_rows, physical_plan, rows
 from tillbook.jobs.layout import draft_clean, draft_daily
-from tillbook.jobs.refresh import selected_lines, stored_page
+from tillbook.jobs.serving import selected_lines, stored_page
 from tillbook.operators.dashboard import kpi_summary
 from tillbook.operators.revenue import daily_revenue, top_countries
 from tillbook.operators.trends import historical_trend, live_trend

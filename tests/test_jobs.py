@@ -72,13 +72,32 @@ def test_a_batch_without_a_raw_column_is_refused(spark, store):
         live_table.append_live(store, live_of(spark, BATCH).drop("country"))
 
 
-def test_appending_with_a_refresh_equals_a_full_refresh(spark, store, tmp_path):
-    refresh_from(store, write_folder(tmp_path / "before", invoice_lines=SMALL_SHOP))
-    arrived = BATCH + LATE_BATCH
-    store = run_with_stops(store, lambda opened: live_table.append_and_refresh(opened, live_of(spark, arrived)))
-    lines = lines_of(spark, SMALL_SHOP + arrived)
+def test_an_update_after_appends_equals_a_full_refresh_and_rewrites_no_line(spark, store, tmp_path):
+    history = str(write_folder(tmp_path / "raw", invoice_lines=SMALL_SHOP) / "invoice_lines.parquet")
+    refresh.update_tables(store, history)
+    files = set(store.read(CLEAN_TABLE).inputFiles())
+    for arrived in (BATCH, LATE_BATCH):
+        live_table.append_live(store, live_of(spark, arrived))
+    store = run_with_stops(store, lambda opened: refresh.update_tables(opened, history))
+    lines = lines_of(spark, SMALL_SHOP + BATCH + LATE_BATCH)
     assert_same_rows(store.read(CLEAN_TABLE).select(*CLEAN_LINES.names), lines)
     assert_same_rows(store.read(DAILY_TABLE), daily_revenue(lines))
+    assert files < set(store.read(CLEAN_TABLE).inputFiles())
+
+
+def test_an_update_rebuilds_after_any_change_but_an_append(spark, store, tmp_path):
+    def amounts_after_an_update() -> list:
+        store.reload()
+        refresh.update_tables(store, str(tmp_path / "raw" / "invoice_lines.parquet"))
+        return [row.amount for row in refresh.table_totals(store).collect()]
+
+    write_folder(tmp_path / "raw", invoice_lines=[sale()])
+    live_table.append_live(store, live_of(spark, BATCH + BATCH_AGAIN))
+    assert amounts_after_an_update() == [41, 41, 1]
+    write_folder(tmp_path / "raw", invoice_lines=[sale(price=2)])
+    assert amounts_after_an_update() == [42, 42, 2]
+    live_table.compact_live_table(spark, store.path, store.path)
+    assert amounts_after_an_update() == [22, 22, 2]
 
 
 def test_merging_adds_new_days_and_revises_stored_ones_once(spark, store):

@@ -9,7 +9,7 @@ from inspect import getdoc, signature
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import customer_table, imports, incremental, live_table, refresh
+from tillbook.jobs import customer_table, imports, incremental, live_table, refresh, serving
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import with_doubles
 from tillbook.operators.dashboard import RECENT_DAYS
@@ -26,6 +26,7 @@ from tillbook.streaming.sources import live_stream, workbook_stream
 log = logging.getLogger("tillbook")
 
 PREVIEW_ROWS = 20
+PAGE_ROWS = 5_000
 
 # Each streaming job with its source and, if it starts from the history, what it needs of that.
 STREAMS = {
@@ -51,7 +52,6 @@ OPTIONS = {
     "text": {"help": "Parquet table of lines exported as text"},
     "data": {"help": "folder of raw tables named invoice_lines.parquet, live_lines.parquet and so on"},
     "run": {"help": "a name for this increment; one that has been applied before is skipped"},
-    "refresh_too": {"action": "store_true", "help": "also add the new lines to the clean and daily tables"},
     "start": {"type": date.fromisoformat, "help": "first day, as 2011-09-01"},
     "end": {"type": date.fromisoformat, "help": "last day"},
     "country": {"help": "one country, spelled exactly, or All"},
@@ -67,11 +67,11 @@ OPTIONS = {
 }
 
 
-def _show(result: DataFrame, save: str | None = None) -> None:
+def _show(result: DataFrame, save: str | None = None, rows: int = PREVIEW_ROWS) -> None:
     if save:
         result.write.parquet(save)
     else:
-        with_doubles(result).show(PREVIEW_ROWS, truncate=False)
+        with_doubles(result).show(rows, truncate=False)
 
 
 def _ingest(spark: SparkSession, workbooks: str, out: str) -> None:
@@ -99,10 +99,18 @@ def _refresh(spark: SparkSession, history: str, out: str, live: str | None = Non
     _show(refresh.table_totals(refresh.refresh_tables(spark, history, live, out)))
 
 
-def _append(spark: SparkSession, batches: str, out: str, refresh_too: bool = False) -> None:
+def _append(spark: SparkSession, batches: str, out: str) -> None:
     """Add deliveries to the stored live table, skipping those it has had."""
-    append = live_table.append_and_refresh if refresh_too else live_table.append_live
-    append(Store(spark, out), parquet_scan(spark, batches, LIVE_LINES))
+    live_table.append_live(Store(spark, out), parquet_scan(spark, batches, LIVE_LINES))
+
+
+def _update(spark: SparkSession, history: str, out: str, batches: str | None = None) -> None:
+    """Append any new deliveries, and bring the clean, daily and segment tables up to date at the least cost."""
+    if batches:
+        _append(spark, batches, out)
+    store = Store(spark, out)
+    refresh.update_tables(store, history)
+    _show(last_days(store.read(DAILY_TABLE)))
 
 
 def _merge_daily(spark: SparkSession, batches: str, out: str, run: str) -> None:
@@ -151,7 +159,8 @@ def _dashboard(
 ) -> None:
     """Compute every figure of the dashboard from the stored tables."""
     recent_days = None if full_history else RECENT_DAYS
-    _show(refresh.stored_page(Store(spark, out), live, start, end, country, recent_days), save)
+    page = serving.stored_page(Store(spark, out), live, start, end, country, recent_days)
+    _show(page, save, rows=PAGE_ROWS)
 
 
 def _lines(
@@ -163,7 +172,7 @@ def _lines(
     save: str | None = None,
 ) -> None:
     """Fetch the stored clean lines behind a selection of dates and country."""
-    _show(refresh.selected_lines(Store(spark, out), start, end, country), save)
+    _show(serving.selected_lines(Store(spark, out), start, end, country), save)
 
 
 def _stream(
@@ -208,6 +217,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "import-text": _import_text,
     "refresh": _refresh,
     "append": _append,
+    "update": _update,
     "merge-daily": _merge_daily,
     "backfill": _backfill,
     "upsert-customers": _upsert_customers,

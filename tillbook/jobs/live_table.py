@@ -4,46 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum
-from tillbook.jobs.layout import draft_clean, draft_daily
 from tillbook.jobs.stages import check_rows
-from tillbook.operators.cleaning import clean_lines, parse_lines, rejection_reason, with_totals
+from tillbook.operators.cleaning import parse_lines, rejection_reason, with_totals
 from tillbook.operators.feed import DELIVERY, deliveries
 from tillbook.operators.joins import lookup_join, null_safe_join, with_group_figures
 from tillbook.operators.ranking import with_position
-from tillbook.operators.revenue import daily_revenue, roll_up
-from tillbook.schemas import DAILY_REVENUE, DAILY_TABLE, LIVE_LINES, LIVE_TABLE
+from tillbook.schemas import LIVE_LINES, LIVE_TABLE
 from tillbook.sources.scratch import materialize_measured
-from tillbook.sources.store import Draft, Store
+from tillbook.sources.store import Store
 from tillbook.sources.tables import read_live, with_schema
 
 # Every delivery ever added, so that a repeat is recognised without a scan and after a compaction.
 DELIVERY_TABLE = "live_deliveries"
 
 
-def _draft_new_deliveries(store: Store, batches: DataFrame) -> tuple[Draft, Draft]:
+def append_live(store: Store, batches: DataFrame) -> None:
+    """Add whole deliveries, unchanged, to the live table, creating it at first. Those it has had are skipped."""
     batches = with_schema(batches, LIVE_LINES)
     offered = deliveries(batches)
     unseen = null_safe_join(offered, store.read(DELIVERY_TABLE, offered.schema), DELIVERY, "anti")
     receipts = store.draft(DELIVERY_TABLE, unseen, append=True)
     rows = lookup_join(batches, receipts.rows.select(*DELIVERY), DELIVERY, "semi")
-    return store.draft(LIVE_TABLE, rows, append=True), receipts
-
-
-def append_live(store: Store, batches: DataFrame) -> None:
-    """Add whole deliveries, unchanged, to the live table. Those it has had before are skipped."""
-    store.publish(*_draft_new_deliveries(store, batches))
-
-
-def append_and_refresh(store: Store, batches: DataFrame) -> None:
-    """``append_live``, and in the same step bring the clean and daily tables up to date.
-
-    The result equals a full refresh at the cost of the new rows alone. Segments are scored on the
-    history, so they are up to date as they are.
-    """
-    live, receipts = _draft_new_deliveries(store, batches)
-    clean = draft_clean(store, clean_lines(live.rows), append=True)
-    daily = roll_up(store.read(DAILY_TABLE, DAILY_REVENUE).unionByName(daily_revenue(clean.rows)), "sale_date")
-    store.publish(live, receipts, clean, draft_daily(store, daily))
+    store.publish(store.draft(LIVE_TABLE, rows, append=True), receipts)
 
 
 def delivery_log(store: Store) -> DataFrame:

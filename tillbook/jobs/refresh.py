@@ -1,6 +1,4 @@
-"""Rebuild the clean, daily and segment tables from raw Parquet tables, and serve the page from them."""
-
-from datetime import date
+"""Build the clean, daily and segment tables from raw Parquet tables, and keep them up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +8,60 @@ from tillbook.jobs.layout import draft_clean, draft_daily, draft_segments
 from tillbook.jobs.stages import stage
 from tillbook.operators.cleaning import clean_lines, clean_transactions
 from tillbook.operators.columns import union_batches
-from tillbook.operators.dashboard import RECENT_DAYS, dashboard_page
-from tillbook.operators.filters import country_filter, date_range_filter
-from tillbook.operators.revenue import daily_revenue
+from tillbook.operators.revenue import daily_revenue, roll_up
 from tillbook.operators.rfm import rfm_segments
-from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE, LIVE_LINES, LIVE_TABLE, SEGMENT_TABLE, SEGMENTS
-from tillbook.sources.store import Store
-from tillbook.sources.tables import read_history, read_live
+from tillbook.schemas import CLEAN_TABLE, DAILY_TABLE, LIVE_LINES, LIVE_TABLE, SEGMENT_TABLE
+from tillbook.sources.store import Draft, Store
+from tillbook.sources.tables import files_digest, read_history, read_live
 
 AMOUNT_COLUMNS = {CLEAN_TABLE: "line_total", DAILY_TABLE: "revenue", SEGMENT_TABLE: "monetary"}
 
 
-def refresh_tables(spark: SparkSession, history_path: str, live_path: str | None, out_dir: str) -> Store:
-    """Replace all three tables in one step. Revenue covers the live feed; segments cover the history alone."""
-    store = Store(spark, out_dir)
-    with stage("check the raw tables"):
-        history, live = read_history(spark, history_path), read_live(spark, live_path)
+def _rebuild(store: Store, history: DataFrame, live: DataFrame) -> list[Draft]:
     with stage("clean the lines"):
         clean = draft_clean(store, clean_transactions(history, live))
     with stage("sum daily revenue"):
         daily = draft_daily(store, daily_revenue(clean.rows))
     with stage("score the customers"):
-        segments = draft_segments(store, rfm_segments(clean_lines(history)))
+        return [clean, daily, draft_segments(store, rfm_segments(clean_lines(history)))]
+
+
+def _extend(store: Store, new_live: DataFrame) -> list[Draft]:
+    with stage("clean the new lines"):
+        clean = draft_clean(store, clean_lines(new_live), append=True)
+    with stage("add to daily revenue"):
+        daily = roll_up(store.read(DAILY_TABLE).unionByName(daily_revenue(clean.rows)), "sale_date")
+        return [clean, draft_daily(store, daily)]
+
+
+def refresh_tables(spark: SparkSession, history_path: str, live_path: str | None, out_dir: str) -> Store:
+    """Replace all three tables in one step. Revenue covers the live feed; segments cover the history alone."""
+    store = Store(spark, out_dir)
+    with stage("check the raw tables"):
+        history, live = read_history(spark, history_path), read_live(spark, live_path)
+    drafts = _rebuild(store, history, live)
     with stage("publish"):
-        store.publish(clean, daily, segments)
+        store.publish(*drafts)
     return store
 
 
+def update_tables(store: Store, history_path: str) -> None:
+    """Bring all three tables up to date with the history and the store's own live table, doing only what is needed.
+
+    If live rows were merely appended since the last update, those alone are cleaned and summed, and
+    the segments are up to date as they are. After any other change, everything is rebuilt.
+    """
+    inputs = [files_digest(store.spark, history_path), *store.locations(LIVE_TABLE)]
+    covered = store.built_from(CLEAN_TABLE)
+    revenue_holds = bool(covered) and covered == inputs[: len(covered)] == store.built_from(DAILY_TABLE)
+    segments_hold = store.built_from(SEGMENT_TABLE)[:1] == inputs[:1]
+    if not (revenue_holds and segments_hold):
+        history, live = read_history(store.spark, history_path), store.read(LIVE_TABLE, LIVE_LINES)
+        store.publish(*_rebuild(store, history, live), built_from=inputs)
+    elif appended := inputs[len(covered) :]:
+        store.publish(*_extend(store, store.spark.read.schema(LIVE_LINES).parquet(*appended)), built_from=inputs)
+
+
 def table_totals(store: Store) -> DataFrame:
     """The rows and the money in each of the core tables that is stored, for reconciling them."""
     return union_batches(
@@ -48,27 +73,3 @@ def table_totals(store: Store) -> DataFrame:
             if table in store.tables()
         ]
     )
-
-
-def selected_lines(
-    store: Store, start: date | str | None = None, end: date | str | None = None, country: str | None = None
-) -> DataFrame:
-    """The stored clean lines behind one selection of dates and country."""
-    return country_filter(date_range_filter(store.read(CLEAN_TABLE), start, end), country).select(*CLEAN_LINES.names)
-
-
-def stored_page(
-    store: Store,
-    live_path: str | None = None,
-    start: date | str | None = None,
-    end: date | str | None = None,
-    country: str | None = None,
-    recent_days: int | None = RECENT_DAYS,
-) -> DataFrame:
-    """The dashboard page from one state of the store, whose own live table counts unless another is given.
-
-    Missing segments or live rows leave their panels empty.
-    """
-    tables = store.read(CLEAN_TABLE), store.read(DAILY_TABLE), store.read(SEGMENT_TABLE, SEGMENTS)
-    live = read_live(store.spark, live_path) if live_path else store.read(LIVE_TABLE, LIVE_LINES)
-    return dashboard_page(*tables, live, start, end, country, recent_days)

@@ -5,7 +5,7 @@ thus dropped by their sign, whatever the invoice is called. Repeated lines and g
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +49,9 @@ def _as_customer_id(field: StructField) -> Column:
     return parsing.parse_customer_id(F.col(field.name)) if field.dataType == StringType() else as_text(field)
 
 
-@cache
-def _parsed_columns(*raw_fields: StructField) -> tuple[Column, ...]:
-    """The parsed form of the eight raw columns. It is kept, as a stream would build it for every batch."""
+@lru_cache
+def _parsed_columns(_application_id: str, *raw_fields: StructField) -> tuple[Column, ...]:
+    """The parsed form of the eight raw columns, built once per Spark application and not for every batch."""
     invoice, stockcode, description, quantity, invoicedate, price, customer_id, country = raw_fields
     return (
         as_text(invoice).alias("invoice_no"),
@@ -72,7 +72,8 @@ def parse_lines(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """
     raw = standard_headers(raw)
     require_columns(raw.columns, RAW_LINES.names)
-    return raw.select(*keep, *_parsed_columns(*[raw.schema[name] for name in RAW_LINES.names]))
+    fields = [raw.schema[name] for name in RAW_LINES.names]
+    return raw.select(*keep, *_parsed_columns(raw.sparkSession.sparkContext.applicationId, *fields))
 
 
 def with_live(history: DataFrame, live: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import refresh
+from tillbook.jobs import refresh, serving
 from tillbook.jobs.layout import draft_clean
 from tillbook.operators import dashboard, feed, requests, segment_reports, trends
 from tillbook.operators.columns import with_doubles
@@ -15,7 +15,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Refresh the stored tables and serve every figure of the default page from them."""
     data = DataFolder(spark, data_dir)
     store = refresh.refresh_tables(spark, data.history_path, data.live_path, output_folder(spark, out_dir))
-    return refresh.stored_page(store, data.live_path)
+    return serving.stored_page(store, data.live_path)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def filtered_lines(
     """Store the clean table and fetch from it the lines of one selection, by default the home market's autumn."""
     store = output_store(spark, out_dir)
     store.publish(draft_clean(store, DataFolder(spark, data_dir).lines))
-    return with_doubles(refresh.selected_lines(store, start, end, country))
+    return with_doubles(serving.selected_lines(store, start, end, country))

@@ -60,13 +60,13 @@ def _table_figures(store: Store, round_no: int) -> DataFrame:
 
 
 def live_refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tables' figures before the feed, before its last day, and after it."""
-    data = DataFolder(spark, data_dir)
-    out_dir = output_folder(spark)
-    store = refresh.refresh_tables(spark, data.history_path, live_path=out_dir, out_dir=out_dir)
+    """The stored tables' figures after an update before the feed, before its last day, and after it."""
+    data, store = DataFolder(spark, data_dir), output_store(spark)
+    refresh.update_tables(store, data.history_path)
     figures = [_table_figures(store, 0)]
     for batches in _instalments(data.live, days=1):
-        live_table.append_and_refresh(store, batches)
+        live_table.append_live(store, batches)
+        refresh.update_tables(store, data.history_path)
         figures.append(_table_figures(store, len(figures)))
     return with_doubles(union_batches(*figures))
 

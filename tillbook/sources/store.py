@@ -42,12 +42,17 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class TableState:
-    """What a release says about one table. ``runs`` has the last applied step of each run."""
+    """What a release says about one table.
+
+    ``runs`` has the last applied step of each run. ``built_from`` names the table's inputs, if the
+    job that last changed it did.
+    """
 
     columns: str = ""
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     runs: dict[str, int] = field(default_factory=dict)
+    built_from: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -110,18 +115,22 @@ class Store:
         """Whether this increment has been published to the table before."""
         return self._table(table).runs.get(run.name, -1) >= run.step
 
+    def built_from(self, table: str) -> list[str]:
+        """The inputs that the table was last published with; none if that job named none."""
+        return self._table(table).built_from
+
     def draft(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), append: bool = False) -> Draft:
         """Write rows that will replace the table, or be added to it, once they are published."""
         return self._write(table, rows, partition_by, self._table(table).folders if append else [])
 
-    def publish(self, *drafts: Draft, run: Run | None = None) -> None:
-        """Make all the drafts visible in one step, and record ``run`` as applied to their tables."""
+    def publish(self, *drafts: Draft, run: Run | None = None, built_from: Sequence[str] = ()) -> None:
+        """Make all the drafts visible in one step, and record ``run`` and ``built_from`` for their tables."""
         replaced = {name for draft in drafts for name in draft.before.folders if name not in draft.after.folders}
         release_file = None
         while release_file is None:
             # A job that writes other tables may take the next number first.
             with _publishing, suppress(FileExistsError):
-                release_file = self._add_release(drafts, run)
+                release_file = self._add_release(drafts, run, built_from)
         self._retire([release_file, *[self._own_folders.pop(name) for name in replaced & self._own_folders.keys()]])
 
     def write_snapshot(self, table: str, rows: DataFrame, run: Run | None = None) -> DataFrame:
@@ -149,7 +158,8 @@ class Store:
         if kept < len(sizes):
             rows = self._scan(StructType.fromDDL(entry.columns), locations[kept:])
             rows = fold(rows) if fold else rows.hint("rebalance", *entry.partition_by)
-            self.publish(self._write(table, rows, entry.partition_by, entry.folders[:kept]))
+            merged = self._write(table, rows, entry.partition_by, entry.folders[:kept])
+            self.publish(merged, built_from=entry.built_from)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can be deleted while no job is running."""
@@ -175,7 +185,7 @@ class Store:
         folder = self._root.new_subfolder(f"{table}/data")
         rows.write.partitionBy(*partition_by).parquet(folder.path)
         self._own_folders[folder.name] = folder
-        after = TableState(columns, list(partition_by), [*kept_folders, folder.name], before.runs)
+        after = TableState(columns, list(partition_by), [*kept_folders, folder.name])
         return Draft(table, self._scan(rows.schema, [folder.path]), before, after)
 
     def _latest_release(self) -> tuple[int, dict[str, TableState]]:
@@ -185,13 +195,13 @@ class Store:
         tables = json.loads(self._releases.read_text(names[-1]))
         return int(names[-1].removesuffix(".json")), {name: TableState(**entry) for name, entry in tables.items()}
 
-    def _add_release(self, drafts: Sequence[Draft], run: Run | None) -> OwnPath:
+    def _add_release(self, drafts: Sequence[Draft], run: Run | None, built_from: Sequence[str]) -> OwnPath:
         number, tables = self._latest_release()
         for draft in drafts:
             if tables.get(draft.table, TableState()) != draft.before:
                 raise ConcurrentWriteError(f"Another job changed {draft.table} in {self.path}; run again")
             applied = {run.name: run.step} if run else {}
-            tables[draft.table] = replace(draft.after, runs=draft.after.runs | applied)
+            tables[draft.table] = replace(draft.after, runs=draft.before.runs | applied, built_from=list(built_from))
         release_file = self._releases.add_text(f"{number + 1:010d}.json", json.dumps(tables, default=asdict, indent=1))
         self.release_no, self._tables = number + 1, tables
         return release_file

@@ -72,6 +72,12 @@ def optional_scan(
     return parquet_scan(spark, path, schema, required)
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at ``path`` is added, removed or saved again. No file is opened."""
+    files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0])
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The raw sales history."""
     return parquet_scan(spark, path, HISTORY_LINES, RAW_LINES.names)

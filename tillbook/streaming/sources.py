@@ -19,11 +19,15 @@ ROWS_WORTH_A_TASK = 20_000
 ANY_FILE_AGE = "36500d"
 
 
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _watch(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
     # A stream may be started before the first file has arrived.
     Folder(spark, folder).create()
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return _reader(spark, files_per_batch)
 
 
 def live_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,5 +60,5 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = RE
     if len(archive.inputFiles()) < batches:
         path = _cut_into_files(archive, batches)
     stored = spark.read.parquet(path)
-    reader = _watch(spark, path, math.ceil(len(stored.inputFiles()) / batches))
+    reader = _reader(spark, math.ceil(len(stored.inputFiles()) / batches))
     return with_schema(reader.schema(stored.schema).parquet(path), schema)
