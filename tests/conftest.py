@@ -44,6 +44,12 @@ def awkward_data(tmp_path_factory) -> Path:
     return ledgers.write_awkward_folder(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def extreme_data(tmp_path_factory) -> Path:
+    """A small data folder of dates, amounts and ids at the ends of their ranges."""
+    return ledgers.write_extreme_folder(tmp_path_factory.mktemp("extreme"))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> Path:
     """A data folder whose tables have no rows."""

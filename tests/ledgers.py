@@ -4,6 +4,7 @@ import math
 import random
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -202,3 +203,31 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> Path:
         text_lines=_awkward_export(chance),
         dashboard_filters=_awkward_requests(chance),
     )
+
+
+def write_extreme_folder(folder: Path, seed: int = 0) -> Path:
+    """Write a data folder of values at the ends of their ranges: far dates, huge amounts and ids, many sheets."""
+    chance = random.Random(seed)
+    history_times = ["1899-12-31 23:59:59.999999", "1969-12-31 23:59:59.5", "1970-01-01", "2011-03-01 10:00:00.000001"]
+    live_times = ["0211-03-01 10:00", "1582-10-10 12:00", "2011-03-01 10:00", "9011-03-01 10:00"]
+
+    def line(times: Sequence[str]) -> dict:
+        return sale(
+            chance.choice(times),
+            chance.choice([0.0005, 1, 999_999_999.999, -999_999_999.999]),
+            chance.choice([0.00005, 1, 3, 9_999.9999]),
+            invoice=chance.choice(["", " ", "null", "a\x00b", "x" * 5_000, *map(str, range(12))]),
+            stockcode=chance.choice(["", "null", "`", "a/b", None]),
+            customer_id=chance.choice([-(2**63), -1, 0, 2**53, 2**53 + 1, 2**63 - 1, None]),
+            country=chance.choice(["", "null", "Guest", None]),
+            sheet=chance.randrange(-20, 20),
+            batch_id=chance.choice([-(2**63), 0, 2**63 - 1]),
+            arrived_at=datetime.fromisoformat(chance.choice(live_times)),
+        )
+
+    history, live = [line(history_times) for _ in range(300)], [line(live_times) for _ in range(150)]
+    history += [{**copied, "sheet": sheet} for copied in history[:20] for sheet in (3, 3, 4)]
+    days = [None, date.min, date(1969, 12, 31), date(1970, 1, 1), date(2011, 3, 1), date.max]
+    ranges = enumerate(product(days, days, [None, "null"]))
+    requests = [{"request_id": n, "start_date": a, "end_date": b, "country": country} for n, (a, b, country) in ranges]
+    return write_folder(folder, invoice_lines=history, live_lines=live, dashboard_filters=requests)

@@ -30,10 +30,11 @@ def compare(spark: SparkSession, data_dir: Path, name: str) -> None:
     assert_same_rows(result, expected)
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward as if large", "empty"])
-def comparisons(request, spark, sample_data, awkward_data, empty_data) -> Iterator[dict[str, Future]]:
+@pytest.fixture(scope="module", params=["sample", "awkward as if large", "extreme", "empty"])
+def comparisons(request, spark, sample_data, awkward_data, extreme_data, empty_data) -> Iterator[dict[str, Future]]:
     """The selected comparisons on one set of tables. They run side by side, as each mostly waits for planning."""
-    data_dir = {"sample": sample_data / "sf0.001", "empty": empty_data}.get(request.param, awkward_data)
+    folders = {"sample": sample_data / "sf0.001", "extreme": extreme_data, "empty": empty_data}
+    data_dir = folders.get(request.param, awkward_data)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
     with settings(spark, AS_IF_LARGE if data_dir == awkward_data else {}), ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:

@@ -89,6 +89,13 @@ def test_odd_layouts_and_cells(spark, tmp_path):
     ]
 
 
+def test_a_long_workbook_gives_all_its_lines_or_none(spark, tmp_path):
+    long_sheet = [LEDGER_HEADERS, *[[number] for number in range(25_000)]]
+    (tmp_path / "whole.xlsx").write_bytes(workbook(long_sheet, [LEDGER_HEADERS]))
+    (tmp_path / "torn.xlsx").write_bytes(workbook(long_sheet, [LEDGER_HEADERS, [Cell("n", "<v>never closed")]]))
+    assert sorted(int(row.invoice_no) for row in workbook_scan(spark, str(tmp_path)).collect()) == list(range(25_000))
+
+
 def test_other_sheets_and_fewer_columns_can_be_chosen(spark, tmp_path):
     (tmp_path / "one.xlsx").write_bytes(workbook([], [], [["Price", "Invoice", "Country"], [2, "A", "Norvessa"]]))
     lines = workbook_scan(spark, str(tmp_path / "one.xlsx"), sheets=[2], columns=["Invoice", "Price"])

@@ -1,5 +1,6 @@
 """The network of products that are bought together: its groups and its most central products."""
 
+import math
 from contextlib import closing
 
 from pyspark.sql import DataFrame, Window
@@ -93,39 +94,29 @@ def _page_rank(matrix: _CoPurchases, products: DataFrame, damping: float, tolera
     """Solve (W - damping * A) x = (1 - damping) / n, whose W * x is the PageRank.
 
     A holds the co-purchase counts and the diagonal W their sums. The system is symmetric, so
-    conjugate gradients need far fewer passes than power iteration; this is the form with one
-    reduction per step (Chronopoulos and Gear, 1989). The inverse has no negative entry, so the
-    largest relative residual bounds the relative error of every score.
+    conjugate gradients, preconditioned by W, need far fewer passes than power iteration. The inverse
+    has no negative entry, so the largest relative residual bounds the relative error of every score.
     """
+    weight, x, residual, direction, image = map(F.col, ("weight", "x", "residual", "direction", "image"))
     weights = matrix.times(products.select("product", F.lit(1.0).alias("value"))).toDF("product", "weight")
-    weights, size = materialize_measured(weights.where("weight > 0"), products=F.count("*"))
-    teleport = (1 - damping) / max(size["products"], 1)
-    zero, weight, residual, value, image = F.lit(0.0), *map(F.col, ("weight", "residual", "value", "image"))
-    vectors = weights.withColumns({"x": zero, "residual": F.lit(teleport), "direction": zero, "direction_image": zero})
-    state, previous_norm, step = LoopState("centrality"), None, 1.0
+    weights, network = materialize_measured(weights.where(weight > 0), size=F.count("*"), total=F.sum(weight))
+    teleport = (1 - damping) / max(network["size"], 1)
+    # The first guess scores every product in proportion to its weight.
+    guess = F.lit(1 / (network["total"] or 1.0))
+    vectors = weights.withColumns(
+        {"x": guess, "residual": teleport - (1 - damping) * weight * guess, "direction": F.lit(0.0)}
+    )
+    state, previous_norm = LoopState("centrality"), math.inf
     for _ in range(MAX_STEPS):
-        vectors = vectors.withColumn("value", residual / weight)
-        vectors, sums = state.save(
-            vectors.join(matrix.times(vectors.select("product", "value")), "product")
-            .withColumn("image", residual - damping * F.col("inflow"))
-            .drop("inflow"),
-            norm=F.sum(residual * value),
-            curvature=F.sum(image * value),
-            worst=F.max(F.abs(residual)),
-        )
-        if (sums["worst"] or 0.0) <= tolerance * teleport:
-            return vectors.select("product", (weight * F.col("x")).alias("score"))
-        carry = sums["norm"] / previous_norm if previous_norm else 0.0
-        step, previous_norm = sums["norm"] / (sums["curvature"] - carry * sums["norm"] / step), sums["norm"]
-        direction, direction_image = value + carry * F.col("direction"), image + carry * F.col("direction_image")
-        vectors = vectors.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "x": F.col("x") + step * direction,
-                "residual": residual - step * direction_image,
-            }
-        )
+        vectors, error = materialize_measured(vectors, norm=F.sum(residual**2 / weight), worst=F.max(F.abs(residual)))
+        if (error["worst"] or 0.0) <= tolerance * teleport:
+            return vectors.select("product", (weight * x).alias("score"))
+        vectors = vectors.withColumn("direction", residual / weight + error["norm"] / previous_norm * direction)
+        vectors = vectors.join(matrix.times(vectors.select("product", direction.alias("value"))), "product")
+        vectors = vectors.withColumn("image", weight * direction - damping * F.col("inflow")).drop("inflow")
+        vectors, along = state.save(vectors, curvature=F.sum(direction * image))
+        step, previous_norm = error["norm"] / along["curvature"], error["norm"]
+        vectors = vectors.withColumns({"x": x + step * direction, "residual": residual - step * image})
     raise NotConvergedError(f"Centrality was not within {tolerance} after {MAX_STEPS} steps")
 
 

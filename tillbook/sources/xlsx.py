@@ -39,6 +39,12 @@ ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 class Number(str):
     """The text of a cell that holds a number."""
 
+    __slots__ = ()
+
+
+class MissingHeaderError(Exception):
+    """The first row of a sheet lacks a header."""
+
 
 def _column_number(letters: str) -> int:
     number = 0
@@ -135,53 +141,58 @@ class Workbook:
             yield number, cells
 
 
-def read_ledger(
-    content: bytes, sheets: Sequence[int], headers: Sequence[str]
-) -> tuple[str, bool, list[tuple[int, int, list[str | None]]]]:
-    """A file's status, whether its dates count from 1904, and its rows as (sheet, row number, cells).
-
-    A file gives all of its rows or none, so they are held until its end has been read; the format
-    limits a sheet to about a million. Of repeated headers the leftmost counts.
+def _lines(workbook_id: int, book: Workbook, sheets: Sequence[int], headers: Sequence[str]) -> Iterator[dict]:
+    """A record for each row with a filled cell under the headers. Of repeated headers the leftmost counts."""
+    has_headers = True
+    for sheet in sheets:
+        columns = dict.fromkeys(headers)
+        for number, cells in book.rows(sheet):
+            if number == 1:
+                leftmost = {text: column for column, text in sorted(cells.items(), reverse=True)}
+                columns = {header: leftmost.get(header) for header in headers}
+            elif any(values := [cells.get(column) for column in columns.values()]):
+                yield {
+                    "workbook_id": workbook_id,
+                    "sheet": sheet,
+                    "sheet_row": number,
+                    "cells": values,
+                    "date_is_serial": isinstance(cells.get(columns.get(DATE_HEADER)), Number),
+                    "from_1904": book.from_1904,
+                }
+        has_headers &= None not in columns.values()
+    # Damage is the graver fault, so the sheets are read to their end first.
+    if not has_headers:
+        raise MissingHeaderError
+
+
+def _decode(
+    file: dict, sheets: Sequence[int], headers: Sequence[str], schema: pa.Schema
+) -> tuple[str, list[pa.RecordBatch]]:
+    """A file's status and its lines.
+
+    A file gives all of its lines or none, so they are held until its end has been read; the format
+    limits a sheet to about a million.
     """
     try:
-        book = Workbook(content)
+        book = Workbook(file["file_bytes"] or b"")
         if len(book.sheets) <= max(sheets):
-            return TOO_FEW_SHEETS, False, []
-        lines, has_headers = [], True
-        for sheet in sheets:
-            columns = [None] * len(headers)
-            for number, cells in book.rows(sheet):
-                if number == 1:
-                    leftmost = {text: column for column, text in sorted(cells.items(), reverse=True)}
-                    columns = [leftmost.get(header) for header in headers]
-                elif any(values := [cells.get(column) for column in columns]):
-                    lines.append((sheet, number, values))
-            has_headers &= None not in columns
+            return TOO_FEW_SHEETS, []
+        lines, batches = _lines(file["workbook_id"], book, sheets, headers), []
+        while chunk := list(islice(lines, ROWS_PER_BATCH)):
+            batches.append(pa.RecordBatch.from_pylist(chunk, schema))
+        return OK, batches
+    except MissingHeaderError:
+        return MISSING_HEADER, []
     except DAMAGE:
-        return UNREADABLE, False, []
-    return (OK, book.from_1904, lines) if has_headers else (MISSING_HEADER, False, [])
-
-
-def _records(files: pa.RecordBatch, sheets: Sequence[int], headers: Sequence[str]) -> Iterator[dict]:
-    date_cell = headers.index(DATE_HEADER) if DATE_HEADER in headers else None
-    for file in files.to_pylist():
-        status, from_1904, lines = read_ledger(file.pop("file_bytes") or b"", sheets, headers)
-        yield {**file, "status": status, "line_count": len(lines) if status == OK else None}
-        for sheet, number, cells in lines:
-            yield {
-                "workbook_id": file["workbook_id"],
-                "sheet": sheet,
-                "sheet_row": number,
-                "cells": cells,
-                "date_is_serial": date_cell is not None and isinstance(cells[date_cell], Number),
-                "from_1904": from_1904,
-            }
+        return UNREADABLE, []
 
 
 def decode_batches(
-    batches: Iterator[pa.RecordBatch], sheets: Sequence[int], headers: Sequence[str], schema: pa.Schema
+    files: Iterator[pa.RecordBatch], sheets: Sequence[int], headers: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """For every file one row with its status, followed by one row for each of its lines."""
-    records = chain.from_iterable(_records(files, sheets, headers) for files in batches)
-    while chunk := list(islice(records, ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
+    for file in chain.from_iterable(batch.to_pylist() for batch in files):
+        status, lines = _decode(file, sheets, headers, schema)
+        line_count = sum(map(len, lines)) if status == OK else None
+        yield pa.RecordBatch.from_pylist([{**file, "status": status, "line_count": line_count}], schema)
+        yield from lines
