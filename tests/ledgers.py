@@ -205,6 +205,26 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> Path:
     )
 
 
+def write_habits_folder(folder: Path, seed: int = 0) -> Path:
+    """Write a history with something to learn, some of its lines spoiled or repeated.
+
+    Customers order on weekdays, at their own pace and size and from one range of products, until they leave.
+    """
+    chance, opening, lines = random.Random(seed), datetime(2010, 1, 4, 10), []
+    for customer in range(600):
+        pace, size, start = chance.uniform(10, 60), chance.randint(1, 9), chance.uniform(-200, 600)
+        day, leaves = start, min(start + chance.expovariate(1 / 300), 600)
+        while day < leaves:
+            when = opening + timedelta(days=int(day))
+            order = {"invoice": f"{customer}-{int(day)}", "customer_id": customer, "country": COUNTRIES[customer % 3]}
+            if day >= 0 and when.weekday() < 5:
+                for item in chance.sample(range(16), 5):
+                    line = sale(when, size, 2.5, stockcode=f"{customer % 10}-{item}", **order)
+                    lines += [_spoil(line, chance)] * 2 if chance.random() < 0.1 else [line]
+            day += chance.uniform(0.5, 1.5) * pace
+    return write_folder(folder, invoice_lines=lines)
+
+
 def write_extreme_folder(folder: Path, seed: int = 0) -> Path:
     """Write a data folder of values at the ends of their ranges: far dates, huge amounts and ids, many sheets."""
     chance = random.Random(seed)

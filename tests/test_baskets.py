@@ -10,10 +10,11 @@ import pyarrow as pa
 import pytest
 
 from tests.ledgers import lines_of, sale
-from tests.support import AS_IF_LARGE, assert_same_rows, rows
+from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.co_purchases import frequent_product_sets, product_pairs
 from tillbook.operators.product_graph import connected_components, product_centrality
+from tillbook.plans import products, products_sql
 from tillbook.session import settings
 
 CODES = [f"p{number}" for number in range(14)]
@@ -67,13 +68,24 @@ def test_a_giant_basket_is_counted_without_forming_its_two_billion_pairs(spark):
     assert rows(pairs.select("code_a", "code_b", "baskets")) == [("7", "8", 5)]
 
 
+def page_rank(shared: dict[tuple[str, str], int]) -> dict[str, float]:
+    codes = sorted({code for pair in shared for code in pair})
+    weights = np.zeros((len(codes), len(codes)))
+    for (a, b), count in shared.items():
+        weights[codes.index(a), codes.index(b)] = weights[codes.index(b), codes.index(a)] = count
+    equation = np.eye(len(codes)) - 0.85 * weights / weights.sum(axis=0)
+    return dict(zip(codes, np.linalg.solve(equation, np.full(len(codes), 0.15 / len(codes))), strict=True))
+
+
 def test_centrality_solves_the_page_rank_equation(baskets):
-    weights = np.zeros((len(CODES), len(CODES)))
-    for (a, b), count in count_sets(2).items():
-        weights[CODES.index(a), CODES.index(b)] = weights[CODES.index(b), CODES.index(a)] = count
-    equation = np.eye(len(CODES)) - 0.85 * weights / weights.sum(axis=0)
-    scores = np.linalg.solve(equation, np.full(len(CODES), 0.15 / len(CODES)))
-    assert dict(rows(product_centrality(baskets))) == pytest.approx(dict(zip(CODES, scores, strict=True)), rel=1e-8)
+    assert dict(rows(product_centrality(baskets))) == pytest.approx(page_rank(count_sets(2)), rel=1e-8)
+
+
+def test_centrality_on_awkward_rows(spark, awkward_data):
+    _, pairs = run_sql(awkward_data, f"{products_sql.BASKETS} SELECT code_a, code_b, baskets FROM pairs")
+    with settings(spark, AS_IF_LARGE):
+        scores = dict(rows(products.product_centrality(spark, str(awkward_data))))
+    assert scores == pytest.approx(page_rank({(a, b): count for a, b, count in pairs}), rel=1e-8)
 
 
 @pytest.mark.parametrize(("invoices", "scores"), [([["a"], ["b"]], {}), ([["a", "b"]], {"a": 0.5, "b": 0.5})])

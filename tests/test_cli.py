@@ -49,9 +49,10 @@ def test_a_refresh_and_then_increments(run, store, capsys):
     run(f"compact --out {{out}} --table {CLEAN_TABLE}")
     assert rows(table_totals(store)) == WITH_THE_FEED
     run("lines --out {out} --start 2025-01-01")
+    run(f"read --out {{out}} --table {SEGMENT_TABLE}")
     run("tables --out {out}")
     printed = capsys.readouterr().out
-    assert "2025-03-01 10:00:00" in printed and store.locations(DAILY_TABLE)[0] in printed
+    assert "2025-03-01 10:00:00" in printed and "Champions" in printed and store.locations(DAILY_TABLE)[0] in printed
 
 
 @pytest.mark.parametrize(
@@ -82,3 +83,10 @@ def test_a_failed_stage_is_reported_and_ends_with_failure(run, store, caplog):
     run("refresh --history {data}/dashboard_filters.parquet --out {out}", exit_code=1)
     assert "Stage 'check the raw tables' failed: Missing columns: invoice" in caplog.text
     assert store.tables() == []
+
+
+@pytest.mark.parametrize(
+    "command", ["dashboard", "read --table typo", "compact --table typo", "stream --job top-countries --watch {inbox}"]
+)
+def test_a_missing_table_or_input_ends_with_failure(run, command):
+    run(command + " --out {out}", exit_code=1)

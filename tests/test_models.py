@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.ledgers import SMALL_SHOP, sale, write_folder
+from tests.ledgers import SMALL_SHOP, sale, write_folder, write_habits_folder
 from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql, sql_frame
 from tillbook.models import activity, forecasting, lifetime
 from tillbook.plans import customers_sql, predictions
@@ -17,6 +17,13 @@ from tillbook.plans.inputs_sql import LINES
 from tillbook.session import settings
 
 
+@pytest.fixture(scope="module", params=["made up", "sample"])
+def data_dir(request, sample_data, tmp_path_factory):
+    if request.param == "sample":
+        return sample_data / "sf0.1"
+    return write_habits_folder(tmp_path_factory.mktemp("habits"))
+
+
 def with_day(held_out: int, condition: str = "true") -> str:
     """Defines ``dated``: the history lines that meet the condition, with their ``day`` after the cutoff."""
     return f"""{LINES}, dated AS (
@@ -27,23 +34,23 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
 
 
-def test_churn_is_predicted_better_than_by_silence_alone(spark, sample_data, tmp_path):
-    result = predictions.churn_prediction(spark, str(sample_data / "sf0.1"), str(tmp_path))
+def test_churn_is_predicted_better_than_by_silence_alone(spark, data_dir, tmp_path):
+    result = predictions.churn_prediction(spark, str(data_dir), str(tmp_path))
     facts = f"""{with_day(90, "customer_id NOT NULL")}
         SELECT customer_id, -max(day) FILTER (day <= 0), max(day) <= 0 FROM dated GROUP BY ALL HAVING min(day) <= 0"""
-    assert_same_rows(result.drop("churn_probability"), run_sql(sample_data / "sf0.1", facts)[1])
+    assert_same_rows(result.drop("churn_probability"), run_sql(data_dir, facts)[1])
     found = result.toPandas()
     assert area_under_curve(found.churn_probability, found.churned) > area_under_curve(found.silent_days, found.churned)
     assert ((found.churn_probability - found.churned) ** 2).mean() <= 0.85 * found.churned.var(ddof=0)
     assert list(tmp_path.glob("churn_model*/metadata"))
 
 
-def test_predicted_spend_ranks_customers_as_well_as_past_spend(spark, sample_data):
-    result = predictions.customer_spend_forecast(spark, str(sample_data / "sf0.1"))
+def test_predicted_spend_ranks_customers_as_well_as_past_spend(spark, data_dir):
+    result = predictions.customer_spend_forecast(spark, str(data_dir))
     facts = f"""{with_day(90, "customer_id NOT NULL")}
         SELECT customer_id, sum(if(day BETWEEN -89 AND 0, line_total, 0)), sum(if(day > 0, line_total, 0))
         FROM dated GROUP BY ALL HAVING min(day) <= 0"""
-    assert_same_rows(result.drop("predicted_revenue"), run_sql(sample_data / "sf0.1", facts)[1])
+    assert_same_rows(result.drop("predicted_revenue"), run_sql(data_dir, facts)[1])
     found = result.drop("customer_id").toPandas()
     agreement = found.rank().corr().actual_revenue
     assert agreement.predicted_revenue >= 0.9 * agreement.past_revenue
@@ -57,15 +64,15 @@ def test_predicted_spend_ranks_customers_as_well_as_past_spend(spark, sample_dat
         (predictions.product_demand_forecast, "stock_code", "quantity", 7),
     ],
 )
-def test_forecasts_beat_the_mean_of_the_last_four_weeks(spark, sample_data, query, key, measure, days):
-    result = query(spark, str(sample_data / "sf0.1")).toDF("key", "period", "actual", "baseline", "forecast")
+def test_forecasts_beat_the_mean_of_the_last_four_weeks(spark, data_dir, query, key, measure, days):
+    result = query(spark, str(data_dir)).toDF("key", "period", "actual", "baseline", "forecast")
     period = "any_value(sale_date - day) + period" if days == 1 else "period"
     facts = f"""{with_day(28)}
         SELECT {key}, {period}, sum(if(ceil(day / {days}) = period, {measure}, 0)),
                sum(if(day BETWEEN -27 AND 0, {measure}, 0)) * {days} / 28
         FROM (SELECT *, unnest(range(1, 28 // {days} + 1))::INT AS period FROM dated WHERE {key} NOT NULL)
         GROUP BY {key}, period HAVING min(day) <= 0"""
-    assert_same_rows(result.drop("forecast"), run_sql(sample_data / "sf0.1", facts)[1])
+    assert_same_rows(result.drop("forecast"), run_sql(data_dir, facts)[1])
     found = result.toPandas()
     assert abs(found.forecast - found.actual).sum() <= 0.95 * abs(found.baseline - found.actual).sum()
     assert 0.5 <= found.forecast.sum() / found.actual.sum() <= 2
@@ -116,8 +123,8 @@ def recommendations(spark, data_dir) -> dict[str, list[str]]:
     return dict(lists.stock_code)
 
 
-def test_recommendations_hit_more_often_than_the_most_popular_products(spark, sample_data):
-    known, later = purchases(sample_data / "sf0.1")
+def test_recommendations_hit_more_often_than_the_most_popular_products(spark, data_dir):
+    known, later = purchases(data_dir)
     buyers = pd.Series([code for codes in known.values() for code in codes]).value_counts().to_dict()
     popular = sorted(buyers, key=lambda code: (-buyers[code], code))
     plain = {who: [code for code in popular[: len(own) + 10] if code not in own][:10] for who, own in known.items()}
@@ -125,7 +132,7 @@ def test_recommendations_hit_more_often_than_the_most_popular_products(spark, sa
     def hits(lists: dict) -> int:
         return sum(len(later.get(customer, set()) & set(codes)) for customer, codes in lists.items())
 
-    assert hits(recommendations(spark, sample_data / "sf0.1")) >= 1.1 * hits(plain)
+    assert hits(recommendations(spark, data_dir)) >= 1.1 * hits(plain)
 
 
 def test_recommendations_run_out_only_with_the_catalogue(spark, awkward_data, tmp_path):
@@ -134,8 +141,7 @@ def test_recommendations_run_out_only_with_the_catalogue(spark, awkward_data, tm
     assert recommendations(spark, write_folder(tmp_path, invoice_lines=SMALL_SHOP))["22"] == ["300", "A1"]
 
 
-def test_clusters_are_settled_tighter_than_the_segments_and_repeatable(spark, sample_data):
-    data_dir = sample_data / "sf0.01"
+def test_clusters_are_settled_tighter_than_the_segments_and_repeatable(spark, data_dir):
     result = predictions.customer_clusters(spark, str(data_dir))
     found = result.toPandas().merge(sql_frame(data_dir, customers_sql.RFM_SEGMENTS)[["customer_id", "segment"]])
     logs = np.log1p(found[["recency", "frequency", "monetary"]])
@@ -162,8 +168,8 @@ def test_the_lifetime_model_finds_the_parameters_that_customers_were_drawn_with(
     assert lifetime.fit(table) == pytest.approx(truth, rel=0.15)
 
 
-def test_lifetime_value_foretells_who_buys_and_spends_later(spark, sample_data):
-    lines = DataFolder(spark, str(sample_data / "sf0.01")).history_lines
+def test_lifetime_value_foretells_who_buys_and_spends_later(spark, data_dir):
+    lines = DataFolder(spark, str(data_dir)).history_lines
     later = lines.where("sale_date >= '2011-06-01'").groupBy("customer_id").agg(F.sum("line_total").alias("spend"))
     estimates = lifetime.customer_lifetime_value(lines.where("sale_date < '2011-06-01'"))
     found = estimates.join(later, "customer_id", "left").fillna(0).toPandas()

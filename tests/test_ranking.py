@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, rows
-from tillbook.operators import joins, ranking
+from tillbook.operators import joins, ranking, scoring
 from tillbook.session import settings
 
 GROUPS = ["big"] * 6 + ["small", None]
@@ -56,7 +56,7 @@ def test_quantiles_are_interpolated_linearly(table):
 
 def test_a_null_value_has_no_score_and_takes_no_place(spark):
     values = spark.createDataFrame(pa.table({"value": [None, None, None, 10, 20, 30]}))
-    scored = ranking.value_quantile_score(values, "value", bins=3, reverse=False)
+    scored = scoring.value_quantile_score(values, "value", bins=3, reverse=False)
     assert dict(rows(scored)) == {None: None, 10: 1, 20: 2, 30: 3}
 
 
@@ -74,6 +74,11 @@ def test_a_split_lookup_equals_a_plain_join(table, lookup, how, keys):
     assert_same_rows(joins.lookup_join(table, lookup, ["group"], how), expected)
 
 
+def test_a_split_lookup_matches_keys_of_different_widths(spark, table):
+    narrow = spark.range(3).select(F.col("id").cast("int").alias("value"))
+    assert_same_rows(joins.lookup_join(table, narrow, ["value"]), table.where("value < 3"))
+
+
 def test_a_dominant_key_is_joined_in_several_tasks(table, lookup):
     joined = joins.lookup_join(table, lookup, ["group"]).withColumn("task", F.spark_partition_id())
     assert len({row.task for row in joined.collect() if row.group == "big"}) > 1

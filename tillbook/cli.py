@@ -144,7 +144,10 @@ def _compact_live(spark: SparkSession, out: str, live: str | None = None) -> Non
 
 def _compact(spark: SparkSession, out: str, table: str) -> None:
     """Merge the small files that appends have left in a table, keeping every row."""
-    Store(spark, out).compact(table)
+    store = Store(spark, out)
+    if table not in store.tables():
+        raise ValueError(f"No table {table} has been published in {out}")
+    store.compact(table)
 
 
 def _dashboard(
@@ -201,6 +204,11 @@ def _query(spark: SparkSession, name: str, data: str, save: str | None = None) -
     _show(named_queries()[name](spark, data), save)
 
 
+def _read(spark: SparkSession, out: str, table: str, save: str | None = None) -> None:
+    """Show or export a stored table."""
+    _show(Store(spark, out).read(table), save)
+
+
 def _tables(spark: SparkSession, out: str) -> None:
     """List the folders of every stored table, and those that are no longer in use."""
     store = Store(spark, out)
@@ -228,6 +236,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "lines": _lines,
     "stream": _stream,
     "query": _query,
+    "read": _read,
     "tables": _tables,
 }
 

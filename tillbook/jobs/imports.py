@@ -10,7 +10,7 @@ from tillbook.jobs.layout import draft_clean, draft_daily, draft_segments
 from tillbook.jobs.stages import check_rows, stage
 from tillbook.operators.cleaning import parse_lines, valid_lines
 from tillbook.operators.partitions import for_all_cores
-from tillbook.operators.quality import audit_by_origin, judge_text_lines
+from tillbook.operators.quality import audit_by_origin, screen_text_lines
 from tillbook.operators.revenue import daily_revenue
 from tillbook.operators.rfm import rfm_segments
 from tillbook.schemas import CLEAN_LINES, PARSED_LINES, TEXT_LINES, WORKBOOK_REPORT_TABLE
@@ -29,6 +29,14 @@ QUARANTINE_TABLE = "quarantine"
 QUARANTINE_COLUMNS = ["line_id", "reason", "raw_time", "raw_quantity", "raw_price"]
 
 
+def _log_statuses(report: DataFrame) -> None:
+    counts = dict(report.groupBy("status").count().collect())
+    usable = counts.pop(xlsx.OK, 0)
+    log.log(logging.INFO if usable else logging.WARNING, "Found %d usable workbook(s)", usable)
+    for status, count in sorted(counts.items()):
+        log.warning("Skipped %d workbook(s) as %s; table %s names them", count, status, WORKBOOK_REPORT_TABLE)
+
+
 @contextmanager
 def open_workbooks(store: Store, files: DataFrame, append: bool = False) -> Iterator[tuple[DataFrame, Draft]]:
     """Decode the files once, for the enclosed work. Gives their typed lines and a draft of the report on them."""
@@ -36,8 +44,7 @@ def open_workbooks(store: Store, files: DataFrame, append: bool = False) -> Iter
         with stage("read the workbooks"):
             decoded = cleanup.enter_context(spilled(decode_workbooks(files), "workbooks"))
             report = store.draft(WORKBOOK_REPORT_TABLE, workbook_report(decoded).hint("rebalance"), append=append)
-        for status, count in report.rows.where(report.rows.status != xlsx.OK).groupBy("status").count().collect():
-            log.warning("Skipped %d workbook(s) as %s; table %s names them", count, status, WORKBOOK_REPORT_TABLE)
+        _log_statuses(report.rows)
         yield workbook_lines(decoded), report
 
 
@@ -57,7 +64,7 @@ def convert_workbooks(spark: SparkSession, workbook_path: str, live_path: str |
         with stage("audit the raw lines"):
             audit = store.draft(AUDIT_TABLE, audit_by_origin(history=history, live=live))
             for origin in audit.rows.collect():
-                log.info("Before cleaning: %s", origin.asDict())
+                log.info("Before cleaning: %s", ", ".join(f"{name} {value}" for name, value in origin.asDict().items()))
         with stage("clean the lines"):
             clean = draft_clean(store, valid_lines(history.select(*PARSED_LINES.names).unionByName(live)))
     with stage("sum daily revenue"):
@@ -78,10 +85,10 @@ def segment_workbooks(spark: SparkSession, workbook_path: str, out_dir: str) ->
 def import_text_lines(spark: SparkSession, text_path: str, out_dir: str) -> Store:
     """Split a text export into clean lines and a quarantine of rejected ones, losing none."""
     store, text_lines = Store(spark, out_dir), parquet_scan(spark, text_path, TEXT_LINES)
-    parsed = judge_text_lines(for_all_cores(text_lines, "line_id"))
-    with stage("parse and split the lines"), spilled(parsed, "text") as judged:
-        clean = store.draft(CLEAN_TEXT_TABLE, judged.where("reason IS NULL").select(*CLEAN_LINES.names))
-        quarantine = store.draft(QUARANTINE_TABLE, judged.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
+    parsed = screen_text_lines(for_all_cores(text_lines, "line_id"))
+    with stage("parse and split the lines"), spilled(parsed, "text") as screened:
+        clean = store.draft(CLEAN_TEXT_TABLE, screened.where("reason IS NULL").select(*CLEAN_LINES.names))
+        quarantine = store.draft(QUARANTINE_TABLE, screened.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
     with stage("publish"):
         check_rows("Clean and quarantined lines", clean.rows.count() + quarantine.rows.count(), text_lines.count())
         store.publish(clean, quarantine)

@@ -36,36 +36,42 @@ def delivery_log(store: Store) -> DataFrame:
     )
 
 
-def compact_live_table(spark: SparkSession, live_path: str, out_dir: str) -> DataFrame:
-    """Rewrite a live table into few, large files that hold only the first delivery of each batch.
-
-    The result becomes the live table of ``out_dir``, which may be ``live_path`` itself. Returns what
-    was kept and dropped of each batch.
-    """
-    store = Store(spark, out_dir)
-    live = read_live(spark, live_path)
+def _delivery_totals(live: DataFrame) -> DataFrame:
+    """Each delivery's rows and revenue, and whether it ``is_repeat`` of a batch that had arrived before."""
     valid_total = F.when(rejection_reason().isNull(), F.col("line_total"))
-    delivered = with_group_figures(
+    totals = (
         with_totals(parse_lines(live, keep=DELIVERY))
         .groupBy(*DELIVERY)
-        .agg(F.count("*").alias("line_count"), money_sum(valid_total).alias("revenue")),
-        ["batch_id"],
-        first_arrived_at=F.min("arrived_at"),
+        .agg(F.count("*").alias("line_count"), money_sum(valid_total).alias("revenue"))
     )
-    is_repeat = ~F.col("arrived_at").eqNullSafe(F.col("first_arrived_at"))
-    delivered, expected = materialize_measured(delivered, rows=F.sum(F.when(~is_repeat, F.col("line_count"))))
+    dated = with_group_figures(totals, ["batch_id"], first_arrived_at=F.min("arrived_at"))
+    return dated.withColumn("is_repeat", ~F.col("arrived_at").eqNullSafe(F.col("first_arrived_at")))
 
-    first_rows = lookup_join(live, delivered.where(is_repeat).select(*DELIVERY), DELIVERY, "anti")
-    compacted = store.draft(LIVE_TABLE, first_rows.hint("rebalance", "batch_id"))
-    check_rows("The compacted live table", compacted.rows.count(), expected["rows"] or 0)
-    store.publish(compacted)
 
+def _compaction_report(delivered: DataFrame, compacted: DataFrame) -> DataFrame:
+    is_repeat = F.col("is_repeat")
     batches = delivered.groupBy("batch_id", "first_arrived_at").agg(
         F.count("*").alias("deliveries"),
         F.sum(F.when(is_repeat, F.col("line_count")).otherwise(0)).alias("dropped_rows"),
         money_sum(F.when(is_repeat, F.col("revenue"))).alias("dropped_revenue"),
     )
-    kept = compacted.rows.groupBy("batch_id").agg(F.count("*").alias("kept_rows"))
+    kept = compacted.groupBy("batch_id").agg(F.count("*").alias("kept_rows"))
     return null_safe_join(batches, kept, ["batch_id"]).select(
         "batch_id", "first_arrived_at", "deliveries", "kept_rows", "dropped_rows", "dropped_revenue"
     )
+
+
+def compact_live_table(spark: SparkSession, live_path: str, out_dir: str) -> DataFrame:
+    """Rewrite a live table into few, large files that hold only the first delivery of each batch.
+
+    The result becomes the live table of ``out_dir``, which may be ``live_path`` itself, once its rows
+    have been counted. Returns what was kept and dropped of each batch.
+    """
+    store, live = Store(spark, out_dir), read_live(spark, live_path)
+    rows_to_keep = F.sum(F.when(~F.col("is_repeat"), F.col("line_count")))
+    delivered, expected = materialize_measured(_delivery_totals(live), rows=rows_to_keep)
+    first_rows = lookup_join(live, delivered.where("is_repeat").select(*DELIVERY), DELIVERY, "anti")
+    compacted = store.draft(LIVE_TABLE, first_rows.hint("rebalance", "batch_id"))
+    check_rows("The compacted live table", compacted.rows.count(), expected["rows"] or 0)
+    store.publish(compacted)
+    return _compaction_report(delivered, compacted.rows)

@@ -70,7 +70,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         # Keys go by their hash, which bounds the broadcast whatever their length. A collision only splits one more.
-        self._hash = F.xxhash64(*keys)
+        self._hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
         parts = F.ceil(F.count("*") / rows_per_task(rows)).cast("int").alias("_parts")
         busiest = rows.groupBy(self._hash.alias("_hash")).agg(parts).where("_parts > 1").orderBy(F.desc("_parts"))
         self._parts = F.broadcast(materialize(busiest.limit(MAX_SPLIT_KEYS)))

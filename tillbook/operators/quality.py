@@ -35,7 +35,7 @@ def audit_by_origin(**parsed: DataFrame) -> DataFrame:
     return audits.withColumn("origin", F.explode(F.array("origin", F.lit("all")))).groupBy("origin").agg(*figures)
 
 
-def judge_text_lines(text_lines: DataFrame) -> DataFrame:
+def screen_text_lines(text_lines: DataFrame) -> DataFrame:
     """Parsed text lines with their ``reason`` for rejection, if any, and the raw values behind it."""
     raw_values = {"invoicedate": "raw_time", "quantity": "raw_quantity", "price": "raw_price"}
     keep = ["line_id", *[F.col(name).alias(raw) for name, raw in raw_values.items()]]

@@ -5,12 +5,11 @@ cluster, so that a large group spans many of them, and each range learns how muc
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import attach, broadcast_if_small, null_safe_join
+from tillbook.operators.joins import broadcast_if_small, null_safe_join
 from tillbook.schemas import MONEY
 from tillbook.sources.scratch import materialize
 
@@ -77,8 +76,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], parts: int, by: Seque
     One row per group, ``metric`` (the column's name) and ``edge_no`` from 0, the minimum, to
     ``parts``, the maximum. Equal values are counted before they are sorted; nulls are left out.
     """
-    values = df.select(*by, *[F.col(name).cast(MONEY) for name in columns]).unpivot(by, columns, "metric", "value")
-    counts = values.where("value IS NOT NULL").groupBy(*by, "metric", "value").count()
+    values = df.unpivot(by, columns, "metric", "value").where("value IS NOT NULL")
+    counts = values.groupBy(*by, "metric", "value").count()
     runs = with_position(counts, ["value"], [*by, "metric"], amount="count")
     # Places are counted in steps of 1/parts, so that every edge lies on a whole step. A run of equal
     # values has the full weight for an edge within it, and less the further off the edge lies.
@@ -86,11 +85,12 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], parts: int, by: Seque
     first_place = (F.col("running_total") - F.col("count")) * parts
     last_place = (F.col("running_total") - 1) * parts
     weight = parts - F.greatest(first_place - edge_place, edge_place - last_place, F.lit(0))
+    weighted_sum = F.sum(F.col("value").cast(MONEY) * weight.cast("decimal(4,0)")).cast("decimal(34,7)")
     return (
         runs.withColumn("edge_no", F.explode(F.sequence(F.lit(0), F.lit(parts))))
         .where(weight > 0)
         .groupBy(*by, "metric", "edge_no")
-        .agg((F.sum(F.col("value") * weight.cast("decimal(4,0)")).cast("decimal(34,7)") / parts).alias("edge_value"))
+        .agg((weighted_sum / parts).alias("edge_value"))
     )
 
 
@@ -100,78 +100,3 @@ def exact_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> D
     return middles.groupBy(*by).agg(
         *[F.max(F.when(F.col("metric") == name, F.col("edge_value"))).alias(f"median_{name}") for name in columns]
     )
-
-
-@dataclass(frozen=True)
-class Scale:
-    """How to turn a numeric ``column`` into the column ``score``.
-
-    With a ``tie_break`` column, equal values are ordered by its text and may score differently;
-    without one they all get the score of the first of them. ``reverse`` rewards small values.
-    """
-
-    column: str
-    score: str
-    tie_break: str | None = None
-    reverse: bool = False
-
-    @property
-    def tie(self) -> str:
-        """SQL for the text that orders equal values."""
-        return f"string(`{self.tie_break}`)" if self.tie_break else "''"
-
-    def score_from(self, cuts_passed: Sequence[str]) -> Column:
-        """The score, given for each cut between two bins the SQL condition that the row lies above it."""
-        passed = " + ".join(f"int({condition})" for condition in cuts_passed)
-        return F.expr(f"{len(cuts_passed) + 1} - ({passed})" if self.reverse else f"1 + {passed}")
-
-
-def _last_in_bins(df: DataFrame, scales: Sequence[Scale], bins: int, by: Sequence[str]) -> DataFrame:
-    """Per group and scale, in ``_<score>``: the ``value`` and ``tie`` that end each bin but the highest."""
-    # Every row is sorted once for each scale. It leaves the other scales' columns null, so that
-    # each is compared in its own type. The source partition lets a run of equal keys span ranges.
-    values = [f"_{scale.score}" for scale in scales]
-    keys = df.selectExpr("*", "spark_partition_id() AS source", f"explode(sequence(1, {len(scales)})) AS scale")
-    keys = keys.selectExpr(
-        *by,
-        "scale",
-        *[f"if(scale = {number}, `{scale.column}`, NULL) AS _{scale.score}" for number, scale in enumerate(scales, 1)],
-        f"elt(scale, {', '.join(scale.tie for scale in scales)}) AS tie",
-        "source",
-    )
-    placed = with_position(keys.dropna("all", subset=values), [*values, "tie", "source"], [*by, "scale"])
-    ends = [f"collect_list(struct({name} AS value, tie)) FILTER (WHERE {name} IS NOT NULL)" for name in values]
-    return (
-        placed.selectExpr("*", f"explode(sequence(1, {bins - 1})) AS bin")
-        .where(f"position = 1 + bin * (population - 1) div {bins}")
-        .groupBy(*by)
-        .agg(*[F.expr(end).alias(name) for name, end in zip(values, ends)])
-    )
-
-
-def quantile_scores(df: DataFrame, scales: Sequence[Scale], bins: int = 5, by: Sequence[str] = ()) -> DataFrame:
-    """Score every row from 1 to ``bins`` on each scale, within its group; a null value has no score.
-
-    Position k of n falls in bin max(1, ceil(bins * (k - 1) / (n - 1))), which is binning at
-    interpolated quantiles and not what ``ntile`` does. One sort finds the last row of every bin on
-    all scales; the rows themselves are scored by comparison and stay where they are.
-    """
-    if bins < 2:
-        raise ValueError(f"Scoring needs at least two bins, not {bins}")
-
-    def score(scale: Scale) -> Column:
-        value, cuts = f"`{scale.column}`", [f"get(_{scale.score}, {index})" for index in range(bins - 1)]
-        return scale.score_from([f"if({value} = {c}.value, {scale.tie} > {c}.tie, {value} > {c}.value)" for c in cuts])
-
-    scores = {scale.score: score(scale) for scale in scales}
-    return attach(df, _last_in_bins(df, scales, bins, by), by).withColumns(scores).select(*df.columns, *scores)
-
-
-def value_quantile_score(df: DataFrame, column: str, bins: int = 5, reverse: bool = True) -> DataFrame:
-    """Add ``score``, the quantile bin of a value; equal values score alike."""
-    return quantile_scores(materialize(df), [Scale(column, "score", reverse=reverse)], bins)
-
-
-def rank_quantile_score(df: DataFrame, column: str, tie_break: str, bins: int = 5) -> DataFrame:
-    """Add ``score``, the quantile bin of a row's rank; the bins are equally full despite ties."""
-    return quantile_scores(materialize(df), [Scale(column, "score", tie_break)], bins)

@@ -10,7 +10,8 @@ from tillbook.functions.money import money_sum, ratio
 from tillbook.functions.segments import assign_segment, rfm_code
 from tillbook.operators.cleaning import having
 from tillbook.operators.joins import attach, with_group_figures
-from tillbook.operators.ranking import Scale, exact_quantiles, ordinal_rank, quantile_scores, with_position
+from tillbook.operators.ranking import exact_quantiles, ordinal_rank, with_position
+from tillbook.operators.scoring import Scale, quantile_scores
 from tillbook.schemas import SEGMENTS
 from tillbook.sources.scratch import materialize
 
@@ -126,13 +127,9 @@ def approx_rfm_scores(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     metrics = customer_metrics(lines)
     shares = [index / BINS for index in range(1, BINS)]
-    cuts = metrics.agg(
-        *[F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias(f"{name}_cuts") for name in METRICS]
-    )
-    scores = {
-        scale.score: scale.score_from([f"{scale.column} > {scale.column}_cuts[{index}]" for index in range(BINS - 1)])
-        for scale in SCALES
-    }
+    values = {scale: F.col(scale.column).cast("double") for scale in SCALES}
+    cuts = metrics.agg(*[F.percentile_approx(values[scale], shares, accuracy).alias(scale.cuts) for scale in SCALES])
+    scores = {scale.score: scale.score_of(values[scale], BINS) for scale in SCALES}
     return _labelled(attach(metrics, cuts).withColumns(scores)).select("customer_id", *METRICS, *scores, "segment")
 
 

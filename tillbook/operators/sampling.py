@@ -1,6 +1,7 @@
 """Resampling. Draws are hashes of the seed, so they repeat however the input is ordered or split."""
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,19 +12,15 @@ from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ranking import with_position
 from tillbook.sources.scratch import materialize, materialize_measured
 
+# These bound every window, array and unmeasured broadcast below.
 SAMPLE_BUCKETS = 65_536
 BOOTSTRAP_BUCKETS = 512
 # A Poisson(1) draw exceeds this about once in a billion.
 LARGEST_POISSON_DRAW = 11
 
 
-def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0) -> DataFrame:
-    """Exactly min(``n``, row count) independent and uniform draws, numbered in ``draw_no``.
-
-    Rows are thought of as lined up by a hash bucket and then by content. Bucket sizes tell which
-    bucket each drawn place falls in, and only those buckets are shuffled and put in order.
-    """
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), F.lit(SAMPLE_BUCKETS)))
+def _draw_places(bucketed: DataFrame, n: int, seed: int) -> DataFrame:
+    """For each ``draw_no`` a uniformly chosen row, as its ``_bucket`` and its ``_place`` there from 0."""
     buckets, population = materialize_measured(
         bucketed.groupBy("_bucket")
         .agg(F.count("*").alias("size"))
@@ -31,19 +28,30 @@ def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0) -> DataFrame:
         rows=F.sum("size"),
     )
     rows = population["rows"] or 0
-    places = df.sparkSession.range(1, min(n, rows) + 1).select(
+    places = bucketed.sparkSession.range(1, min(n, rows) + 1).select(
         F.col("id").cast("int").alias("draw_no"),
         F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(rows, 1))).alias("place"),
     )
     # Cutting the line into stretches about one bucket long makes the search an equality join.
     stretch = rows // SAMPLE_BUCKETS + 1
     stretches = F.expr(f"explode(sequence(start div {stretch}, (start + size - 1) div {stretch}))")
-    draws = broadcast_if_small(
+    return (
         places.withColumn("stretch", F.expr(f"place div {stretch}"))
         .join(F.broadcast(buckets.withColumn("stretch", stretches)), "stretch")
         .where("place >= start AND place < start + size")
         .select("draw_no", "_bucket", (F.col("place") - F.col("start")).alias("_place"))
     )
+
+
+def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0, bucket_by: Sequence[str] = ()) -> DataFrame:
+    """Exactly min(``n``, row count) independent and uniform draws, numbered in ``draw_no``.
+
+    Rows are thought of as lined up by a hash bucket and then by content. Bucket sizes tell which
+    bucket each drawn place falls in, and only those buckets are shuffled and put in order. Naming a
+    few columns that tell most rows apart in ``bucket_by`` saves reading the others twice.
+    """
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*(bucket_by or df.columns)), F.lit(SAMPLE_BUCKETS)))
+    draws = broadcast_if_small(_draw_places(bucketed, n, seed))
     candidates = (
         bucketed.join(F.broadcast(draws.select("_bucket").distinct()), "_bucket", "semi")
         .groupBy("_bucket", *df.columns)

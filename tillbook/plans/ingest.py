@@ -85,4 +85,5 @@ def line_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_sample(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 0) -> DataFrame:
     """A repeatable sample, with replacement, of the valid lines of identified customers."""
     population = having(DataFolder(spark, data_dir).history_lines, "customer_id").select(*PARSED_LINES.names)
-    return with_doubles(with_totals(sampling.bootstrap_sample(population, n, seed)))
+    sample = sampling.bootstrap_sample(population, n, seed, bucket_by=["invoice_no", "stock_code", "invoice_ts"])
+    return with_doubles(with_totals(sample))

@@ -44,11 +44,11 @@ REVENUE_ANOMALIES = f"""{LINES}, numbered AS (
            row_number() OVER (PARTITION BY country ORDER BY sale_date) AS day_no
     FROM history WHERE country IS NOT NULL GROUP BY country, sale_date
 ), baselines AS (
-    SELECT judged.country, judged.sale_date, judged.revenue, earlier.revenue AS earlier_revenue,
-           quantile_cont(earlier.revenue, 0.5) OVER (PARTITION BY judged.country, judged.day_no) AS median_revenue
-    FROM numbered judged JOIN numbered earlier
-         ON earlier.country = judged.country AND earlier.day_no BETWEEN judged.day_no - 28 AND judged.day_no - 1
-    WHERE judged.day_no > 28
+    SELECT today.country, today.sale_date, today.revenue, earlier.revenue AS earlier_revenue,
+           quantile_cont(earlier.revenue, 0.5) OVER (PARTITION BY today.country, today.day_no) AS median_revenue
+    FROM numbered today JOIN numbered earlier
+         ON earlier.country = today.country AND earlier.day_no BETWEEN today.day_no - 28 AND today.day_no - 1
+    WHERE today.day_no > 28
 )
 SELECT country, sale_date, revenue, median_revenue, quantile_cont(abs(earlier_revenue - median_revenue), 0.5) AS mad
 FROM baselines GROUP BY country, sale_date, revenue, median_revenue HAVING abs(revenue - median_revenue) > 5 * mad

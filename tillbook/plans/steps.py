@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import dates, money, parsing, segments
 from tillbook.jobs import live_table
-from tillbook.operators import cleaning, columns, dashboard, feed, filters, ranking, revenue, rfm, trends
+from tillbook.operators import cleaning, columns, dashboard, feed, filters, ranking, revenue, rfm, scoring, trends
 from tillbook.operators.columns import with_doubles
 from tillbook.plans.inputs import DataFolder, output_store
 from tillbook.schemas import LIVE_TABLE, PARSED_LINES, PRICE, QUANTITY, RAW_LINES
@@ -239,12 +239,12 @@ def ordinal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency score."""
-    return ranking.value_quantile_score(customer_recency(spark, data_dir), "recency")
+    return scoring.value_quantile_score(customer_recency(spark, data_dir), "recency")
 
 
 def rank_quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's frequency score."""
-    return ranking.rank_quantile_score(customer_frequency(spark, data_dir), "frequency", "customer_id")
+    return scoring.rank_quantile_score(customer_frequency(spark, data_dir), "frequency", "customer_id")
 
 
 def _score_triples(spark: SparkSession, data_dir: str) -> DataFrame:
