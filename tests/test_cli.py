@@ -41,6 +41,13 @@ def test_from_workbooks_to_the_dashboard(run, spark, store, tmp_path):
     assert [page["kpi_summary", "total_revenue"], page["live_feed", "live_rows"]] == [29, 1]
 
 
+def test_a_refresh_and_then_streams(run, store):
+    run("refresh --history {data}/invoice_lines.parquet --out {out}")
+    run("stream --job clean-lines --watch {inbox} --out {out} --once")
+    run("stream --job daily-revenue --watch {inbox} --history {data}/invoice_lines.parquet --out {out} --once")
+    assert rows(table_totals(store)) == WITH_THE_FEED
+
+
 def test_a_refresh_and_then_increments(run, store, capsys):
     run("refresh --history {data}/invoice_lines.parquet --out {out}")
     for _ in range(2):
@@ -64,7 +71,7 @@ def test_a_refresh_and_then_increments(run, store, capsys):
         ("compact-live --live {inbox}", "live_lines", 1),
         ("upsert-customers --history {data}/invoice_lines.parquet --batches {inbox} --run 1", "customer_metrics", 8),
         ("segment-history --history {inbox}", "segment_history", 1),
-        ("stream --job daily-revenue --watch {inbox} --history {data}/invoice_lines.parquet --once", DAILY_TABLE, 13),
+        ("predict --model revenue_forecast --history {data}/invoice_lines.parquet", "revenue_forecast", 6 * 28),
         ("stream --job workbooks --watch {books} --once --files-per-batch 1", "clean_workbook_lines", 14),
     ],
     ids=lambda value: str(value).split()[0],

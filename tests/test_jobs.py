@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.ledgers import SMALL_SHOP, history_of, lines_of, live_of, sale, write_folder
 from tests.support import assert_same_rows, rows, run_sql, stopped_at_publishing
-from tillbook.jobs import customer_table, imports, incremental, live_table, refresh
+from tillbook.jobs import customer_table, imports, incremental, live_table, predictions, refresh
 from tillbook.jobs.layout import draft_clean, draft_daily
 from tillbook.jobs.stages import RowCountError, StageError
 from tillbook.operators.columns import MissingColumnsError
@@ -113,7 +113,7 @@ def test_a_backfill_adds_its_lines_once_and_rewrites_no_file(spark, store):
     store.publish(draft_clean(store, lines_of(spark, SMALL_SHOP)))
     files = set(store.read(CLEAN_TABLE).inputFiles())
     late = lines_of(spark, LATE_BATCH)
-    store = run_with_stops(store, lambda opened: incremental.backfill_lines(opened, late, Run("late")))
+    store = run_with_stops(store, lambda opened: incremental.add_clean_lines(opened, late, Run("late")))
     clean = store.read(CLEAN_TABLE)
     (added,) = set(clean.inputFiles()) ^ files
     assert "sale_month=2011-12-01" in added and clean.count() == 15
@@ -171,3 +171,14 @@ def test_every_exported_line_is_either_clean_or_in_quarantine(spark, awkward_dat
     clean, quarantine = store.read(imports.CLEAN_TEXT_TABLE), store.read(imports.QUARANTINE_TABLE)
     assert clean.schema.simpleString() == CLEAN_LINES.simpleString()
     assert 0 < clean.count() == data.text_lines.count() - quarantine.count()
+
+
+@pytest.mark.parametrize("model", predictions.MODELS)
+def test_stored_predictions_start_where_the_history_ends(spark, store, model):
+    predicted = predictions.store_predictions(store, model, lines_of(spark, SMALL_SHOP))
+    assert predicted.count() > 0 and not {"churned", "actual_revenue", "actual_units"} & set(predicted.columns)
+    if "sale_date" in predicted.columns:
+        assert rows(predicted.agg(F.min("sale_date"))) == [(date(2011, 12, 10),)]
+    if "customer_id" in predicted.columns:
+        # This customer first bought on the last day but one.
+        assert not predicted.where("customer_id = '10'").isEmpty()

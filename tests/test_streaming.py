@@ -18,7 +18,7 @@ from tillbook.operators.revenue import country_revenue, daily_revenue
 from tillbook.operators.rfm import with_recency
 from tillbook.plans import streams_sql
 from tillbook.plans.inputs import DataFolder
-from tillbook.schemas import DAILY_TABLE
+from tillbook.schemas import CLEAN_TABLE, DAILY_TABLE
 from tillbook.sources.store import Run, Store
 from tillbook.streaming import lines, sinks, totals
 from tillbook.streaming.sources import live_stream, workbook_stream
@@ -30,7 +30,7 @@ def table(name: str) -> Callable[[Store], DataFrame]:
 
 # Each job with how its result is read, and what it needs of the history.
 JOBS = {
-    lines.stream_clean_lines: (lambda store: lines.read_clean_live_lines(store.spark, store.path), None),
+    lines.stream_clean_lines: (table(CLEAN_TABLE), None),
     lines.stream_distinct_lines: (table(lines.DISTINCT_TABLE), None),
     lines.stream_live_feed: (table(lines.FEED_TABLE), None),
     totals.stream_daily_revenue: (table(DAILY_TABLE), daily_revenue),
@@ -134,4 +134,5 @@ def test_an_archive_is_replayed_in_several_batches(spark, awkward_data, store, t
     replayed.awaitTermination()
     assert len(replayed.recentProgress) == 3
     columns, expected = run_sql(awkward_data, streams_sql.STREAM_CLEAN_LINES)
-    assert_same_rows(lines.read_clean_live_lines(spark, store.path).select(*columns), expected)
+    store.reload()
+    assert_same_rows(store.read(CLEAN_TABLE).select(*columns), expected)

@@ -9,7 +9,7 @@ from inspect import getdoc, signature
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import customer_table, imports, incremental, live_table, refresh, serving
+from tillbook.jobs import customer_table, imports, incremental, live_table, predictions, refresh, serving
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import with_doubles
 from tillbook.operators.dashboard import RECENT_DAYS
@@ -56,6 +56,7 @@ OPTIONS = {
     "end": {"type": date.fromisoformat, "help": "last day"},
     "country": {"help": "one country, spelled exactly, or All"},
     "full_history": {"action": "store_true", "help": "take the average and peak from all chosen days"},
+    "model": {"choices": list(predictions.MODELS)},
     "job": {"choices": list(STREAMS)},
     "watch": {"help": "folder in which new files land"},
     "every": {"type": int, "help": "seconds between batches"},
@@ -121,7 +122,7 @@ def _merge_daily(spark: SparkSession, batches: str, out: str, run: str) -> None:
 
 def _backfill(spark: SparkSession, batches: str, out: str, run: str) -> None:
     """Add late live lines to their months of the stored clean table."""
-    incremental.backfill_lines(Store(spark, out), clean_lines(parquet_scan(spark, batches, LIVE_LINES)), Run(run))
+    incremental.add_clean_lines(Store(spark, out), clean_lines(parquet_scan(spark, batches, LIVE_LINES)), Run(run))
 
 
 def _upsert_customers(spark: SparkSession, batches: str, out: str, run: str, history: str | None = None) -> None:
@@ -137,6 +138,11 @@ def _segment_history(spark: SparkSession, history: str, out: str) -> None:
     incremental.update_segment_history(Store(spark, out), clean_lines(read_history(spark, history)))
 
 
+def _predict(spark: SparkSession, model: str, history: str, out: str) -> None:
+    """Fit a model on the whole history and store its predictions for the time after it."""
+    _show(predictions.store_predictions(Store(spark, out), model, clean_lines(read_history(spark, history))))
+
+
 def _compact_live(spark: SparkSession, out: str, live: str | None = None) -> None:
     """Rewrite the live table into few files, dropping batches that were delivered again."""
     _show(live_table.compact_live_table(spark, live or out, out).where("dropped_rows > 0"))
@@ -230,6 +236,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "backfill": _backfill,
     "upsert-customers": _upsert_customers,
     "segment-history": _segment_history,
+    "predict": _predict,
     "compact-live": _compact_live,
     "compact": _compact,
     "dashboard": _dashboard,

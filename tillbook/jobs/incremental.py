@@ -27,10 +27,10 @@ def merge_daily_revenue(store: Store, new_live: DataFrame, run: Run) -> DataFram
     return store.read(DAILY_CHANGES_TABLE)
 
 
-def backfill_lines(store: Store, late_lines: DataFrame, run: Run) -> None:
-    """Add clean lines to their months of the clean table as new files; no stored file is rewritten."""
+def add_clean_lines(store: Store, lines: DataFrame, run: Run) -> None:
+    """Add clean lines, however late, to their months of the clean table; no stored file is rewritten."""
     if not store.has_applied(CLEAN_TABLE, run):
-        store.publish(draft_clean(store, late_lines.select(*CLEAN_LINES.names), append=True), run=run)
+        store.publish(draft_clean(store, lines.select(*CLEAN_LINES.names), append=True), run=run)
 
 
 def merge_segment_history(store: Store, scorings: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Predict whether customers will stop buying and what they will spend, tested on the end of the history.
+"""Predict whether customers will stop buying, and what they will spend, in the days after a cutoff.
 
-The last ``HORIZON_DAYS`` are held out. Models learn from how customers looked on earlier days and
-what they did next, all of which lies before the cutoff.
+Models learn from how customers looked on earlier days and what they did next, all of which lies
+before the cutoff. With ``hold_out`` the cutoff is ``HORIZON_DAYS`` before the end of the history, and
+the actual outcome stands beside each prediction. Without, it is the last day of the history.
 """
 
 from datetime import date, timedelta
@@ -46,10 +47,10 @@ class Snapshots:
     A purchase is a day with valid lines. The snapshot of a year before shows the coming season.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, hold_out: bool):
         day = F.col("sale_date")
         days, span = materialize_measured(daily_revenue(having(lines, "customer_id"), ["customer_id"]), last=F.max(day))
-        cutoff = (span["last"] or date.max) - timedelta(HORIZON_DAYS)
+        cutoff = (span["last"] or date.max) - timedelta(HORIZON_DAYS if hold_out else 0)
         ago = F.datediff(F.lit(cutoff), day) - F.col("days_back")
         past, recent, coming = ago >= 0, ago.between(0, HORIZON_DAYS - 1), ago.between(-HORIZON_DAYS, -1)
         snapshots, counts = materialize_measured(
@@ -79,36 +80,36 @@ class Snapshots:
         return Pipeline(stages=stages).fit(self.training.withColumn("label", F.col(outcome).cast("double")))
 
 
-def churn_prediction(lines: DataFrame, model_path: str) -> DataFrame:
-    """Each customer's chance of not buying in the held-out days, beside what happened.
+def churn_prediction(lines: DataFrame, model_path: str, hold_out: bool = True) -> DataFrame:
+    """Each customer's chance of not buying within the horizon.
 
     The model is saved at ``model_path``, which must be new, and the saved copy does the scoring.
     A history too short to hold any example gives no model and even odds.
     """
-    snapshots = Snapshots(lines)
+    snapshots = Snapshots(lines, hold_out)
     if snapshots.can_train:
         snapshots.fit("binomial", "churned").save(model_path)
         scored = PipelineModel.load(model_path).transform(snapshots.current)
     else:
         scored = snapshots.current.withColumn("prediction", F.lit(0.5))
-    return scored.select("customer_id", "silent_days", "churned", F.col("prediction").alias("churn_probability"))
+    result = scored.select("customer_id", "silent_days", "churned", F.col("prediction").alias("churn_probability"))
+    return result if hold_out else result.drop("churned")
 
 
-def spend_forecast(lines: DataFrame) -> DataFrame:
-    """Each customer's predicted spend in the held-out days, beside the actual and the preceding spend.
+def spend_forecast(lines: DataFrame, hold_out: bool = True) -> DataFrame:
+    """Each customer's predicted spend within the horizon, beside that of as many days before the cutoff.
 
     The prediction is the expected number of purchases times their expected value. A history too
     short to hold any example repeats the recent number of purchases.
     """
-    snapshots = Snapshots(lines)
+    snapshots = Snapshots(lines, hold_out)
     if snapshots.can_train:
         scored = snapshots.fit("poisson", "coming_purchases").transform(snapshots.current)
     else:
         scored = snapshots.current.withColumn("prediction", F.col("recent_purchases"))
-    predicted = F.col("prediction") * F.col("purchase_value")
-    return with_purchase_value(scored).select(
-        "customer_id", "past_revenue", "actual_revenue", predicted.alias("predicted_revenue")
-    )
+    predicted = (F.col("prediction") * F.col("purchase_value")).alias("predicted_revenue")
+    result = with_purchase_value(scored).select("customer_id", "past_revenue", "actual_revenue", predicted)
+    return result if hold_out else result.drop("actual_revenue")
 
 
 def with_purchase_value(customers: DataFrame) -> DataFrame:

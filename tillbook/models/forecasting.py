@@ -1,7 +1,10 @@
-"""Four-week forecasts for every country or product, tested on the end of the history.
+"""Forecasts for every country or product over the four weeks after a cutoff.
 
 Single series are too noisy to show a season, so the forecast is made top down. The total over all
 series is forecast first, and each series gets its recent share of it.
+
+With ``hold_out`` the four weeks are the last of the history, and the actual figure stands beside
+each forecast. Without, they follow the history.
 """
 
 from collections.abc import Mapping
@@ -41,8 +44,8 @@ def forecast_total(totals: Mapping[int, float]) -> np.ndarray:
     return np.outer(levels, days.sum(axis=0) / (days.sum() or 1.0)).ravel()
 
 
-def backtest(lines: DataFrame, key: str, measure: str, period_days: int) -> DataFrame:
-    """Hold out the last four weeks and forecast ``measure`` for each ``key`` and ``period`` of them.
+def _forecast(lines: DataFrame, key: str, measure: str, period_days: int, hold_out: bool) -> DataFrame:
+    """Forecast ``measure`` for each ``key`` and ``period`` of the four weeks.
 
     Gives the ``cutoff`` day, the ``actual`` sum, the ``forecast``, and as a ``baseline`` the mean
     period of the four weeks before. Neither of the last two sees a line after the cutoff.
@@ -50,7 +53,7 @@ def backtest(lines: DataFrame, key: str, measure: str, period_days: int) -> Data
     series, span = materialize_measured(
         lines.groupBy(key, "sale_date").agg(money_sum(measure).alias("amount")), last=F.max("sale_date")
     )
-    cutoff = F.lit((span["last"] or date.max) - timedelta(DAYS_AHEAD))
+    cutoff = F.lit((span["last"] or date.max) - timedelta(DAYS_AHEAD if hold_out else 0))
     series = series.withColumn("day", F.datediff("sale_date", cutoff))
     day, amount, periods = F.col("day"), F.col("amount"), DAYS_AHEAD // period_days
 
@@ -85,17 +88,18 @@ def backtest(lines: DataFrame, key: str, measure: str, period_days: int) -> Data
     )
 
 
-def _figures(unit: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{unit}") for name in ("actual", "baseline", "forecast")]
+def _figures(unit: str, hold_out: bool) -> list[Column]:
+    names = ("actual", "baseline", "forecast") if hold_out else ("baseline", "forecast")
+    return [F.col(name).alias(f"{name}_{unit}") for name in names]
 
 
-def revenue_forecast(lines: DataFrame) -> DataFrame:
-    """Each country's forecast and actual revenue on every held-out day."""
-    days = backtest(lines, "country", "line_total", period_days=1)
-    return days.select("country", F.date_add("cutoff", F.col("period")).alias("sale_date"), *_figures("revenue"))
+def revenue_forecast(lines: DataFrame, hold_out: bool = True) -> DataFrame:
+    """Each country's forecast revenue on every day."""
+    days = _forecast(lines, "country", "line_total", 1, hold_out)
+    return days.select("country", F.date_add("cutoff", "period").alias("sale_date"), *_figures("revenue", hold_out))
 
 
-def demand_forecast(lines: DataFrame) -> DataFrame:
-    """Each product's forecast and actual units in every held-out week."""
-    weeks = backtest(lines, "stock_code", "quantity", period_days=WEEK)
-    return weeks.select("stock_code", F.col("period").alias("week_no"), *_figures("units"))
+def demand_forecast(lines: DataFrame, hold_out: bool = True) -> DataFrame:
+    """Each product's forecast units in every week."""
+    weeks = _forecast(lines, "stock_code", "quantity", WEEK, hold_out)
+    return weeks.select("stock_code", F.col("period").alias("week_no"), *_figures("units", hold_out))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ALL_COUNTRIES = "All"
@@ -37,8 +37,9 @@ def country_filter(df: DataFrame, country: str | None = None) -> DataFrame:
 
 
 def trailing_days(daily: DataFrame, days: int) -> DataFrame:
-    """Keep the table's latest day and the ``days`` before it; the clock plays no role."""
-    return daily.where(F.col("sale_date") >= daily.agg(F.date_sub(F.max("sale_date"), days)).scalar())
+    """Of a table with one row per day, keep the latest day and the ``days`` before it; the clock plays no role."""
+    dated = daily.withColumn("_latest", F.max("sale_date").over(Window.partitionBy()))
+    return dated.where(F.datediff("_latest", "sale_date") <= days).drop("_latest")
 
 
 def before_cutoff(daily: DataFrame, cutoff: date | str = HISTORY_CUTOFF) -> DataFrame:

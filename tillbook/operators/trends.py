@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_bucket
 from tillbook.functions.money import daily_mean
 from tillbook.operators.filters import HISTORY_CUTOFF, before_cutoff, trailing_days
-from tillbook.sources.scratch import materialize
 
 WEEK = 7
 SAME_WEEKDAY_A_YEAR_AGO = 364
@@ -45,7 +44,7 @@ def historical_trend(daily: DataFrame, cutoff: date | str = HISTORY_CUTOFF) -> D
 
 def live_trend(daily: DataFrame, days: int = 14) -> DataFrame:
     """The latest days with an average that starts afresh on the first of them."""
-    return rolling_mean_partial(trailing_days(materialize(daily), days))
+    return rolling_mean_partial(trailing_days(daily, days))
 
 
 def country_daily_trend(country_days: DataFrame) -> DataFrame:

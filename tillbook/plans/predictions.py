@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.jobs.predictions import new_churn_model_path
 from tillbook.models import activity, clusters, forecasting, lifetime, recommendations
 from tillbook.operators.cleaning import having
 from tillbook.operators.columns import with_doubles
 from tillbook.operators.rfm import customer_metrics
-from tillbook.plans.inputs import DataFolder, output_folder
-from tillbook.sources.folders import Folder
+from tillbook.plans.inputs import DataFolder, output_store
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -18,7 +18,7 @@ def customer_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 
 def churn_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a model of who will not buy in the next 90 days, and test it on the end of the history."""
-    model_path = Folder(spark, output_folder(spark, out_dir)).new_subfolder("churn_model").path
+    model_path = new_churn_model_path(output_store(spark, out_dir))
     return activity.churn_prediction(DataFolder(spark, data_dir).history_lines, model_path)
 
 

@@ -10,7 +10,6 @@ from tillbook.operators.columns import with_doubles
 from tillbook.plans.inputs import DataFolder, output_store
 from tillbook.schemas import LIVE_TABLE, PARSED_LINES, PRICE, QUANTITY, RAW_LINES
 from tillbook.sources import workbooks
-from tillbook.sources.scratch import materialize
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def country_filter(spark: SparkSession, data_dir: str, country: str = "Norvessa"
 
 def trailing_days(spark: SparkSession, data_dir: str, days: int = dashboard.RECENT_DAYS) -> DataFrame:
     """The daily revenue of the dashboard's recent view."""
-    return with_doubles(filters.trailing_days(materialize(DataFolder(spark, data_dir).daily), days))
+    return with_doubles(filters.trailing_days(DataFolder(spark, data_dir).daily, days))
 
 
 def before_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

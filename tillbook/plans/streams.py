@@ -8,7 +8,7 @@ from tillbook.operators.columns import with_doubles
 from tillbook.operators.revenue import country_revenue, daily_revenue
 from tillbook.operators.rfm import METRICS, with_recency
 from tillbook.plans.inputs import DataFolder, output_folder
-from tillbook.schemas import DAILY_TABLE
+from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE
 from tillbook.sources.store import Store
 from tillbook.streaming import lines, totals
 
@@ -17,7 +17,7 @@ def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid live lines, cleaned and stored as they arrive."""
     out_dir = output_folder(spark)
     lines.stream_clean_lines(DataFolder(spark, data_dir).live_stream, out_dir, every=None).awaitTermination()
-    return with_doubles(lines.read_clean_live_lines(spark, out_dir))
+    return with_doubles(Store(spark, out_dir).read(CLEAN_TABLE, CLEAN_LINES).select(*CLEAN_LINES.names))
 
 
 def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def backfill_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     live_lines = clean_lines(data.live, keep=["arrived_at"])
     on_time, late = live_lines.where(~feed.is_late()).drop("arrived_at"), live_lines.where(feed.is_late())
     store.publish(draft_clean(store, data.history_lines.unionByName(on_time)))
-    incremental.backfill_lines(store, late, Run("late lines"))
+    incremental.add_clean_lines(store, late, Run("late lines"))
     added = late.groupBy(month_bucket(F.col("sale_date")).alias("sale_month")).agg(F.count("*").alias("late_lines"))
     return with_doubles(
         store.read(CLEAN_TABLE)

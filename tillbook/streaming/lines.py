@@ -1,21 +1,21 @@
 """Streaming jobs that pass lines on as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.functions.money import money_sum
 from tillbook.jobs.imports import open_workbooks
+from tillbook.jobs.incremental import add_clean_lines
 from tillbook.operators import feed
 from tillbook.operators.cleaning import clean_lines, valid_lines
 from tillbook.operators.joins import attach, null_safe_join
-from tillbook.schemas import CLEAN_LINES, WORKBOOK_FILES, WORKBOOK_REPORT, WORKBOOK_REPORT_TABLE
+from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, WORKBOOK_FILES, WORKBOOK_REPORT, WORKBOOK_REPORT_TABLE
 from tillbook.sources import xlsx
 from tillbook.sources.store import Run, Store, empty_table
-from tillbook.streaming.sinks import DEFAULT_INTERVAL, apply_batches, start
+from tillbook.streaming.sinks import DEFAULT_INTERVAL, apply_batches
 
-CLEAN_LIVE_FOLDER = "clean_live_lines"
 DISTINCT_TABLE = "distinct_live_lines"
 FEED_TABLE = "live_feed"
 FEED_INTERVAL = 10
@@ -24,14 +24,8 @@ CLEAN_WORKBOOK_LINES = StructType([WORKBOOK_FILES["workbook_id"], *CLEAN_LINES])
 
 
 def stream_clean_lines(live: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Append the valid live lines to a Parquet folder, which ``read_clean_live_lines`` reads."""
-    writer = clean_lines(live).writeStream.format("parquet").option("path", f"{out_dir}/{CLEAN_LIVE_FOLDER}")
-    return start(writer, out_dir, CLEAN_LIVE_FOLDER, every)
-
-
-def read_clean_live_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The lines of all batches that ``stream_clean_lines`` has finished."""
-    return spark.read.schema(CLEAN_LINES).parquet(f"{out_dir}/{CLEAN_LIVE_FOLDER}")
+    """Add the valid live lines to their months of the stored clean table, creating it if there is none."""
+    return apply_batches(clean_lines(live), out_dir, CLEAN_TABLE, add_clean_lines, every, appends_to=[CLEAN_TABLE])
 
 
 def stream_distinct_lines(live: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL) -> StreamingQuery:

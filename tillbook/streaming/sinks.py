@@ -21,7 +21,7 @@ STREAM_RUN = "stream"
 _starting = threading.Lock()
 
 
-def start(writer: DataStreamWriter, out_dir: str, job: str, every: int | None) -> StreamingQuery:
+def _start(writer: DataStreamWriter, out_dir: str, job: str, every: int | None) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint."""
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     return writer.option("checkpointLocation", f"{out_dir}/_checkpoints/{job}").trigger(**trigger).start()
@@ -52,7 +52,7 @@ def apply_batches(
             for appended in appends_to:
                 store.compact(appended)
 
-    return start(stream.writeStream.foreachBatch(apply_once), out_dir, table, every)
+    return _start(stream.writeStream.foreachBatch(apply_once), out_dir, table, every)
 
 
 def publish_totals(
@@ -73,4 +73,4 @@ def publish_totals(
         publish(empty_table(store.spark, totals.schema))
     # A stream copies the settings as it starts, and then saves a file for each partition in every batch.
     with _starting, settings(store.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
-        return start(totals.writeStream.outputMode("complete").foreachBatch(publish), out_dir, table, every)
+        return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), out_dir, table, every)
