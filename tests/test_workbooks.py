@@ -1,5 +1,8 @@
 """Workbooks give back the lines that were written into them. The damaged files are made up for the tests."""
 
+import io
+import random
+import zipfile
 from datetime import datetime
 from decimal import Decimal
 
@@ -26,6 +29,7 @@ MIXED_FILES = [
     (GOOD[:200] + bytes(40) + GOOD[240:], "unreadable", None, None),
     (b"", "unreadable", None, None),
     (b"", "unreadable", None, 5),
+    (workbook([[Cell("n", "<v>never closed")]]), "unreadable", None, None),
     (workbook([["Invoice"]]), "too_few_sheets", None, None),
     (workbook([LEDGER_HEADERS, ["1"]], [[name.lower() for name in LEDGER_HEADERS]]), "missing_header", None, None),
     (workbook([LEDGER_HEADERS], [[], LEDGER_HEADERS]), "missing_header", None, None),
@@ -111,8 +115,31 @@ def test_validation_names_the_first_fault_and_the_copies(spark, mixed_workbooks)
 def test_unusable_files_are_reported_and_the_job_goes_on(spark, mixed_workbooks, tmp_path, caplog):
     store = imports.ingest_workbooks(spark, str(mixed_workbooks / "workbooks.parquet"), str(tmp_path))
     assert store.read(imports.RAW_TABLE).count() == 36
-    assert store.read(WORKBOOK_REPORT_TABLE).where("status != 'ok'").count() == 7
-    assert "Skipped 4 workbook(s) as unreadable" in caplog.text
+    assert store.read(WORKBOOK_REPORT_TABLE).where("status != 'ok'").count() == 8
+    assert "Skipped 5 workbook(s) as unreadable" in caplog.text
+
+
+def test_no_damage_to_a_file_stops_the_job(spark, tmp_path):
+    chance = random.Random(0)
+
+    def damaged(content: bytes) -> bytes:
+        place, junk = chance.randrange(len(content)), chance.choice([chance.randbytes(1), b"9" * 30, b"-", b""])
+        return content[:place] + junk + content[place + 1 :]
+
+    def repacked(change) -> bytes:
+        good, content = zipfile.ZipFile(io.BytesIO(GOOD)), io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name in good.namelist():
+                archive.writestr(name, change(good.read(name)))
+        return content.getvalue()
+
+    outside = [damaged(GOOD) for _ in range(1_000)]
+    inside = [repacked(lambda part: damaged(part) if chance.random() < 0.2 else part) for _ in range(1_000)]
+    endless = repacked(lambda part: part.replace(b'<row r="2"', b'<row r="' + b"9" * 30 + b'"'))
+    files = as_files([*outside, *inside, endless])
+    data_dir = write_folder(tmp_path / "raw", workbooks=files)
+    store = imports.ingest_workbooks(spark, str(data_dir / "workbooks.parquet"), str(tmp_path / "out"))
+    assert store.read(WORKBOOK_REPORT_TABLE).count() == len(files)
 
 
 def test_the_stream_accounts_for_every_file(spark, mixed_workbooks):

@@ -99,4 +99,4 @@ def normalize_id(number: Column) -> Column:
 def parse_customer_id(text: Column) -> Column:
     """A customer id without the ".0" that exports add; null for a guest's empty or "nan" cell."""
     bare = F.regexp_replace(F.trim(text), r"\.0\z", "")
-    return F.when(~text.rlike(r"^ *(?i:nan)?(\.0)? *\z"), bare)
+    return F.when(~bare.rlike(r"^(?i:nan)?\z"), bare)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_bucket
 from tillbook.functions.money import daily_mean
 from tillbook.operators.filters import HISTORY_CUTOFF, before_cutoff, trailing_days
+from tillbook.sources.scratch import materialize
 
 WEEK = 7
 SAME_WEEKDAY_A_YEAR_AGO = 364
@@ -90,17 +91,14 @@ def revenue_anomalies(country_days: DataFrame, baseline_days: int = 28, threshol
     def twice_the_distance(revenue: Column) -> Column:
         return F.abs(revenue * 2 - F.col("median_x2"))
 
-    return (
+    # Stored first, or the filter below would sort each baseline again for every one of its days.
+    measured = materialize(
         country_days.withColumn("baseline", F.collect_list("revenue").over(earlier))
         .where(F.size("baseline") == baseline_days)
         .withColumn("median_x2", _twice_the_median(F.col("baseline"), baseline_days))
         .withColumn("mad_x4", _twice_the_median(F.transform("baseline", twice_the_distance), baseline_days))
-        .where(twice_the_distance(F.col("revenue")) * 2 > F.col("mad_x4") * threshold)
-        .select(
-            "country",
-            "sale_date",
-            "revenue",
-            (F.col("median_x2") / 2).alias("median_revenue"),
-            (F.col("mad_x4") / 4).alias("mad"),
-        )
+        .drop("baseline")
+    )
+    return measured.where(twice_the_distance(F.col("revenue")) * 2 > F.col("mad_x4") * threshold).select(
+        *country_days.columns, (F.col("median_x2") / 2).alias("median_revenue"), (F.col("mad_x4") / 4).alias("mad")
     )

@@ -30,6 +30,7 @@ DAMAGE = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -42,8 +43,8 @@ class Number(str):
     __slots__ = ()
 
 
-class MissingHeaderError(Exception):
-    """The first row of a sheet lacks a header."""
+class LayoutError(Exception):
+    """A readable workbook is no ledger. The message is its status."""
 
 
 def _column_number(letters: str) -> int:
@@ -69,6 +70,8 @@ class Workbook:
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
+        if {part.compress_type for part in self._archive.infolist()} - {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}:
+            raise zipfile.BadZipFile("A workbook's parts are stored or deflated")
         book_path = dict(self._related("").values())["officeDocument"]
         book, parts = self._xml(book_path), self._related(book_path)
         self._ns = book.tag.removesuffix("workbook")
@@ -143,8 +146,8 @@ class Workbook:
 
 def _lines(workbook_id: int, book: Workbook, sheets: Sequence[int], headers: Sequence[str]) -> Iterator[dict]:
     """A record for each row with a filled cell under the headers. Of repeated headers the leftmost counts."""
-    has_headers = True
-    for sheet in sheets:
+    present, has_headers = [sheet for sheet in sheets if sheet < len(book.sheets)], True
+    for sheet in present:
         columns = dict.fromkeys(headers)
         for number, cells in book.rows(sheet):
             if number == 1:
@@ -161,8 +164,10 @@ def _lines(workbook_id: int, book: Workbook, sheets: Sequence[int], headers: Seq
                 }
         has_headers &= None not in columns.values()
     # Damage is the graver fault, so the sheets are read to their end first.
+    if len(present) < len(sheets):
+        raise LayoutError(TOO_FEW_SHEETS)
     if not has_headers:
-        raise MissingHeaderError
+        raise LayoutError(MISSING_HEADER)
 
 
 def _decode(
@@ -175,14 +180,12 @@ def _decode(
     """
     try:
         book = Workbook(file["file_bytes"] or b"")
-        if len(book.sheets) <= max(sheets):
-            return TOO_FEW_SHEETS, []
         lines, batches = _lines(file["workbook_id"], book, sheets, headers), []
         while chunk := list(islice(lines, ROWS_PER_BATCH)):
             batches.append(pa.RecordBatch.from_pylist(chunk, schema))
         return OK, batches
-    except MissingHeaderError:
-        return MISSING_HEADER, []
+    except LayoutError as fault:
+        return str(fault), []
     except DAMAGE:
         return UNREADABLE, []
 
