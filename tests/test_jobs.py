@@ -120,7 +120,7 @@ def test_a_backfill_adds_its_lines_once_and_rewrites_no_file(spark, store):
 
 
 def test_upserts_count_a_repeated_order_once_also_after_folding(spark, store, monkeypatch):
-    monkeypatch.setattr(customer_table, "MAX_REVISIONS", 2)
+    monkeypatch.setattr("tillbook.sources.store.FOLDERS_PER_COMPACTION", 3)
     customer_table.store_customers(store, history_of(spark, [sale(customer_id=23), sale(customer_id=24)]))
     first = live_of(spark, [*BATCH, sale(customer_id=25)])
     store = run_with_stops(store, lambda opened: customer_table.upsert_customers(opened, first, Run("feed", 0)))

@@ -93,7 +93,8 @@ def test_without_live_lines_the_daily_table_holds_the_history(spark, store, tmp_
 
 
 def test_a_job_on_an_interval_keeps_running_and_compacts_its_table(spark, store, inbox, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 3)
+    # The empty table that the job starts with, and three batches.
+    monkeypatch.setattr("tillbook.sources.store.FOLDERS_PER_COMPACTION", 4)
     running = lines.stream_distinct_lines(live_stream(spark, str(inbox)), store.path, every=1)
     try:
         for number in range(3):

@@ -21,7 +21,6 @@ CUSTOMER_REVISIONS = (
     "customer_id string, last_purchase timestamp_ntz, frequency bigint, "
     f"monetary {MONEY.simpleString()}, change_type string, revision bigint"
 )
-MAX_REVISIONS = 32
 
 # The live orders counted so far, so that one that is delivered again adds spend but no order.
 ORDER_TABLE = "counted_orders"
@@ -76,6 +75,5 @@ def upsert_customers(store: Store, new_live: DataFrame, run: Run) -> None:
     spend, order_counts = orders.withColumn("frequency", F.lit(0)), new_orders.rows.withColumn("frequency", F.lit(1))
     changed = _revised_customers(_revisions(store), materialize(combine_totals(union_batches(spend, order_counts))))
     store.publish(store.draft(CUSTOMER_TABLE, _as_revision(changed, store), append=True), new_orders, run=run)
-    if len(store.locations(CUSTOMER_TABLE)) > MAX_REVISIONS:
-        store.compact(CUSTOMER_TABLE, fold=_latest)
-        store.compact(ORDER_TABLE)
+    store.compact_when_due(CUSTOMER_TABLE, fold=_latest)
+    store.compact_when_due(ORDER_TABLE)

@@ -26,6 +26,7 @@ def append_live(store: Store, batches: DataFrame) -> None:
     receipts = store.draft(DELIVERY_TABLE, unseen, append=True)
     rows = lookup_join(batches, receipts.rows.select(*DELIVERY), DELIVERY, "semi")
     store.publish(store.draft(LIVE_TABLE, rows, append=True), receipts)
+    store.compact_when_due(DELIVERY_TABLE)
 
 
 def delivery_log(store: Store) -> DataFrame:

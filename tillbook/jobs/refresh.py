@@ -60,6 +60,7 @@ def update_tables(store: Store, history_path: str) -> None:
         store.publish(*_rebuild(store, history, live), built_from=inputs)
     elif appended := inputs[len(covered) :]:
         store.publish(*_extend(store, store.spark.read.schema(LIVE_LINES).parquet(*appended)), built_from=inputs)
+        store.compact_when_due(CLEAN_TABLE)
 
 
 def table_totals(store: Store) -> DataFrame:

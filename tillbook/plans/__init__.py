@@ -1,6 +1,6 @@
 """Named queries over a data folder, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-Queries that store tables take an ``out_dir`` too, and use a scratch folder without one. Money is
-exact until the last step and is returned as doubles. Next to each module, a ``*_sql`` module states
+Queries that store tables use a scratch folder, unless they take an ``out_dir`` and are given one. Money
+is exact until the last step and is returned as doubles. Next to each module, a ``*_sql`` module states
 the exact results in plain DuckDB SQL, which the tests compare the queries with.
 """

@@ -28,6 +28,7 @@ from tillbook.sources.folders import Folder, OwnPath
 RELEASES_KEPT = 20
 # A folder of this size gains nothing from being rewritten.
 LARGE_FOLDER_BYTES = 1024**3
+FOLDERS_PER_COMPACTION = 32
 
 # The streams of one application publish from their own threads.
 _publishing = threading.Lock()
@@ -161,6 +162,11 @@ class Store:
             merged = self._write(table, rows, entry.partition_by, entry.folders[:kept])
             self.publish(merged, built_from=entry.built_from)
 
+    def compact_when_due(self, table: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """For a job to call after each of its appends, so that their folders do not pile up."""
+        if len(self._table(table).folders) % FOLDERS_PER_COMPACTION == 0:
+            self.compact(table, fold)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can be deleted while no job is running."""
         unused = []

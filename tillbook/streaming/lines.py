@@ -25,7 +25,12 @@ CLEAN_WORKBOOK_LINES = StructType([WORKBOOK_FILES["workbook_id"], *CLEAN_LINES])
 
 def stream_clean_lines(live: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Add the valid live lines to their months of the stored clean table, creating it if there is none."""
-    return apply_batches(clean_lines(live), out_dir, CLEAN_TABLE, add_clean_lines, every, appends_to=[CLEAN_TABLE])
+
+    def add_batch(store: Store, batch: DataFrame, run: Run) -> None:
+        add_clean_lines(store, batch, run)
+        store.compact_when_due(CLEAN_TABLE)
+
+    return apply_batches(clean_lines(live), out_dir, CLEAN_TABLE, add_batch, every)
 
 
 def stream_distinct_lines(live: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -39,10 +44,11 @@ def stream_distinct_lines(live: DataFrame, out_dir: str, every: int | None = DEF
         arrived, seen = feed.of_same_batches(batch.distinct(), store.read(DISTINCT_TABLE))
         unseen = null_safe_join(arrived, seen, batch.columns, "anti")
         store.publish(store.draft(DISTINCT_TABLE, unseen, append=True), run=run)
+        store.compact_when_due(DISTINCT_TABLE)
 
     lines = clean_lines(live, keep=["batch_id"])
     Store(live.sparkSession, out_dir).create_if_absent(DISTINCT_TABLE, lines.schema)
-    return apply_batches(lines, out_dir, DISTINCT_TABLE, add_unseen, every, appends_to=[DISTINCT_TABLE])
+    return apply_batches(lines, out_dir, DISTINCT_TABLE, add_unseen, every)
 
 
 def stream_live_feed(
@@ -68,9 +74,10 @@ def stream_workbook_ingest(files: DataFrame, out_dir: str, every: int | None = D
         with open_workbooks(store, batch, append=True) as (lines, report):
             clean = valid_lines(lines).select(*CLEAN_WORKBOOK_LINES.names)
             store.publish(store.draft(CLEAN_WORKBOOK_TABLE, clean, append=True), report, run=run)
+        store.compact_when_due(CLEAN_WORKBOOK_TABLE)
+        store.compact_when_due(WORKBOOK_REPORT_TABLE)
 
-    tables = [CLEAN_WORKBOOK_TABLE, WORKBOOK_REPORT_TABLE]
-    return apply_batches(files, out_dir, CLEAN_WORKBOOK_TABLE, load, every, appends_to=tables)
+    return apply_batches(files, out_dir, CLEAN_WORKBOOK_TABLE, load, every)
 
 
 def loaded_workbooks(store: Store) -> DataFrame:

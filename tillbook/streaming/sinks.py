@@ -5,7 +5,7 @@ number of seconds between batches; ``None`` reads what has arrived and then stop
 """
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,10 +14,10 @@ from tillbook.session import settings
 from tillbook.sources.store import Run, Store, empty_table
 
 DEFAULT_INTERVAL = 30
-BATCHES_PER_COMPACTION = 32
 STATE_PARTITIONS = 4
 STREAM_RUN = "stream"
 
+# Keeps a stream that starts in another thread from taking the borrowed setting for the session's own.
 _starting = threading.Lock()
 
 
@@ -28,17 +28,9 @@ def _start(writer: DataStreamWriter, out_dir: str, job: str, every: int | None)
 
 
 def apply_batches(
-    stream: DataFrame,
-    out_dir: str,
-    table: str,
-    apply: Callable[[Store, DataFrame, Run], None],
-    every: int | None,
-    appends_to: Sequence[str] = (),
+    stream: DataFrame, out_dir: str, table: str, apply: Callable[[Store, DataFrame, Run], None], every: int | None
 ) -> StreamingQuery:
-    """Hand each batch to ``apply``, which publishes its change to ``table`` under the given run, exactly once.
-
-    The tables in ``appends_to`` gain a folder with every batch, and are compacted from time to time.
-    """
+    """Hand each batch to ``apply``, which publishes its change to ``table`` under the given run, exactly once."""
     store = Store(stream.sparkSession, out_dir)
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
@@ -48,9 +40,6 @@ def apply_batches(
             raise RuntimeError(f"Table {table} is ahead of its checkpoint; restore that or start in a new folder")
         if not store.has_applied(table, run):
             apply(store, batch, run)
-        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
-            for appended in appends_to:
-                store.compact(appended)
 
     return _start(stream.writeStream.foreachBatch(apply_once), out_dir, table, every)
 
