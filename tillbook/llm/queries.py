@@ -1,15 +1,19 @@
 """The corpus operators as named queries over a data folder, each a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.chunk_dedup import remove_repeated_passages
 from tillbook.llm.embedding_dedup import Search, embedding_groups
+from tillbook.llm.licence_scan import find_licences
 from tillbook.llm.mixing import mix_sources, words_taken
 from tillbook.llm.packing import pack_documents
+from tillbook.llm.quality import judge_quality
+from tillbook.llm.secret_scan import FORMS, find_secrets
 from tillbook.llm.simhash import simhash_groups
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.tokenizing import Tokenizer, tokenizer_path
+from tillbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tillbook.plans.inputs import output_store
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -18,6 +22,7 @@ COUNTING_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +30,41 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _listed(secrets: Column) -> Column:
+    return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those found by their form."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    by_form = F.filter("secrets", lambda each: each.kind.isin(*FORMS))
+    return found.select(
+        "doc_id",
+        *[F.expr(f"bigint(size(filter(secrets, each -> each.kind = '{kind}'))) AS n_{kind}") for kind in FORMS],
+        F.sha2(_listed(by_form), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+        F.array_max("secrets.bits").alias("max_guess_bits"),
+    )
+
+
+def _label_list(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence, its labels with those of whole notices, and the best notice's score."""
+    return find_licences(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("licence_names").cast("long").alias("n_base"),
+        F.array_min("licence_names.word").alias("first_word"),
+        F.array_max("licence_names.word").alias("last_word"),
+        _label_list(F.col("licence_names.label")).alias("base_labels"),
+        _label_list(F.concat("licence_names.label", "licence_notices.label")).alias("labels"),
+        F.zeroifnull(F.array_max("licence_notices.score")).alias("score"),
+    )
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among those with its label, at a cosine of 0.98 or more."""
     groups = embedding_groups(read_table(spark, data_dir, "embeddings"), Search(min_cosine=0.98), within=["label"])
@@ -37,16 +77,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = pack_documents(docs, Tokenizer(tokenizer_path(PACKING_VOCABULARY)))
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_no")
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of the documents in sequences of 1,024 tokens, with their ids and a checksum of those."""
+    return pack_documents(docs, Tokenizer(tokenizer_path(PACKING_VOCABULARY))).select(
+        *["doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32")],
+        *["doc_tokens", "sequence_id", "offset", "row_no", "token_ids"],
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_report`` of all documents."""
-    return packing_report(read_table(spark, data_dir, "documents"))
+    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
 def token_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,14 +99,39 @@ def token_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that occurred before, and which those were."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
         *["doc_id", "n_chunks", "repeated_chars", "removed_chars", "removed_spans"],
         F.col("deduplicated_text").alias("text"),
     )
 
 
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labels, a third of which are held out for testing it."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, the verdict, and the sentences that cause it."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, "toxic_sentences")
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles, and its group at up to two differing bits."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.withColumns({"fingerprint": in_hex, "kept": F.col("doc_id").eqNullSafe(F.col("component_id"))})
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, its distances from its language, and the verdict."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"],
+        *["character_distance", "word_distance"],
+    )
