@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.texts import Texts, map_texts, offsets_of
-from tillbook.llm.tokenizing import ID_TYPE, Tokenizer
+from tillbook.llm.tokenizing import Tokenizer, ids_as_binary
 
 # Cuts are chosen together for this much text. Each such stretch may leave its last sequence part empty.
 STRETCH_BYTES = 2 * 1024 * 1024
@@ -84,7 +84,6 @@ class _Packer:
         doc, sequence = np.searchsorted(bounds, starts, "right") - 1, np.searchsorted(cuts, starts, "right") - 1
         first_sequence = (partition[0].as_py() << SEQUENCE_BITS) + self._sequences
         self._sequences += len(cuts) - 1
-        buffers = [None, pa.py_buffer(edges * ID_TYPE.itemsize), pa.py_buffer(ids)]
         return [
             doc_ids.take(doc),
             row_numbers.take(doc),
@@ -93,7 +92,7 @@ class _Packer:
             np.diff(bounds)[doc],
             first_sequence + sequence,
             starts - cuts[sequence],
-            pa.Array.from_buffers(pa.large_binary(), len(starts), buffers),
+            ids_as_binary(ids, edges),
         ]
 
 

@@ -3,38 +3,46 @@
 import hashlib
 import json
 import os
-from array import array
+import re
+import string
+from functools import cached_property
 from importlib.metadata import version
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from tillbook.llm.texts import Texts, offsets_of
+from tillbook.llm.pair_merges import LONGEST_WORD, PairMerges
+from tillbook.llm.texts import Texts, byte_set, offsets_of
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
-# How much memory a task gives to the ids of words that it has seen.
-MEMO_BYTES = 96 * 1024 * 1024
-MEMO_ENTRY_BYTES = 130
-WORDS_PER_CALL = 256
-
 # Steps of a .json vocabulary whose effect on a word does not depend on the words around it.
-COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+COMPOSE = {"type": "NFC"}
 LOWER_CASE = {"type": "Lowercase"}
-WORDWISE_NORMALIZERS = [{"type": "NFC"}, {"type": "NFD"}, LOWER_CASE]
-SPLIT_INTO_WORDS = {
+COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+SPLIT_KEEPING_SPACES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+SPLIT_DROPPING_SPACES = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
     "behavior": "Removed",
     "invert": True,
 }
+SPELL_BYTES = SPLIT_KEEPING_SPACES | {"use_regex": False}
+
+WORD_ENDS = byte_set(b" \n.,;:!?'\"()*#$%&-")
+ASCII_LETTERS = np.frombuffer(byte_set(string.ascii_letters.encode()), np.bool_)
 # In UTF-8, the last byte but one of every white-space character outside ASCII.
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+# Characters that start with the first of these bytes are letters, but for those that end with the others.
+ACCENTED, TIMES, DIVIDED_BY = 0xC3, 0x97, 0xB7
+# A word that no step splits or changes, apart from its case and the space before it.
+PLAIN_WORD = f"^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]{{1,{LONGEST_WORD // 2 - 1}}}$"
+SPECIAL_STRING = re.compile(r"<[\w|/]+>|\[\w+\]", re.ASCII)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -46,72 +54,96 @@ def _steps(section: dict | None, key: str) -> list[dict]:
     return section.get(key, [section]) if section else []
 
 
-def _spaces_after_words(texts: Texts) -> np.ndarray:
-    spaces = np.flatnonzero(texts.bytes == ord(" "))
-    last = texts.bytes[spaces - 1]
-    after_word = last > ord(" ")
-    wide = np.flatnonzero(last > 127)
-    after_word[wide] = ~np.isin(texts.bytes[spaces[wide] - 2], WIDE_SPACE_BYTES)
-    return spaces[after_word]
+def _safe_cuts(texts: Texts) -> np.ndarray:
+    """The ends of the texts, and places where both ways of splitting cut whatever stands further off.
+
+    Those are before white space that follows none, between a letter and a punctuation mark, and between
+    a single line break and a letter.
+    """
+    data = texts.bytes
+    places = np.flatnonzero(texts.mask(WORD_ENDS)[1:-1]) + 1
+    last = data[places - 1]
+    after_word, after_letter, wide = last > ord(" "), ASCII_LETTERS.take(last), np.flatnonzero(last > 127)
+    lead = data[places[wide] - 2]
+    after_word[wide] = ~np.isin(lead, WIDE_SPACE_BYTES)
+    after_letter[wide] = (lead == ACCENTED) & ~np.isin(last[wide], [TIMES, DIVIDED_BY])
+    places = places[after_letter | (after_word & (data[places] <= ord(" ")))]
+    lines = places[data[places] == ord("\n")] + 1
+    is_cut = np.zeros(len(data), np.bool_)
+    is_cut[places] = is_cut[lines[ASCII_LETTERS[data[lines]]]] = is_cut[texts.starts] = is_cut[texts.ends] = True
+    return np.flatnonzero(is_cut)
+
+
+def ids_as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ids from each of the ``bounds`` to the next as one binary value."""
+    buffers = [None, pa.py_buffer(bounds * ID_TYPE.itemsize), pa.py_buffer(ids.astype(ID_TYPE, copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _contents(values: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1) // dtype.itemsize
+    return np.frombuffer(data, dtype, bounds[-1]), bounds
 
 
 class Tokenizer:
     """A vocabulary that is read where the job starts and travels with the tasks.
 
     Texts get the library's own ids, without special tokens at their ends, truncation or padding.
-    Where the vocabulary's settings show that no token spans the end of a word, a task encodes each
-    distinct word once, which is several times faster than encoding whole texts.
+    Where the vocabulary's settings show that no token spans the end of a word, each distinct word of a
+    batch is encoded once, and the plain ones all together. That is several times faster.
     """
 
     def __init__(self, path: str):
         self._content = Path(path).read_bytes()
-        self._library = {".json": "tokenizers", ".model": "sentencepiece"}.get(Path(path).suffix)
-        if self._library is None:
+        self._kind = {".json": "tokenizers", ".model": "sentencepiece"}.get(Path(path).suffix)
+        if self._kind is None:
             raise ValueError(f"{path} is neither a .json nor a .model vocabulary")
-        self.version = hashlib.sha256(self._content + version(self._library).encode()).hexdigest()[:32]
-        self._wordwise = self._drops_spaces = self._folds_case = False
+        self.version = hashlib.sha256(self._content + version(self._kind).encode()).hexdigest()[:32]
+        self._merges: PairMerges | None = None
+        self._drops_spaces = self._folds_case = False
         self._special: list[bytes] = []
-        if self._library == "tokenizers":
+        if self._kind == "tokenizers":
             self._study(json.loads(self._content))
-        self._loaded = None
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
 
     def _study(self, settings: dict) -> None:
         normalizers = _steps(settings.get("normalizer"), "normalizers")
-        splitter, *_ = _steps(settings.get("pre_tokenizer"), "pretokenizers") or [{}]
+        splitters = _steps(settings.get("pre_tokenizer"), "pretokenizers")
         added = settings.get("added_tokens", [])
-        if settings["model"].get("dropout") or any(
-            token["lstrip"] or token["rstrip"] or len(token["content"].split()) != 1 or " " in token["content"]
-            for token in added
+        drops_spaces = splitters == [SPLIT_DROPPING_SPACES, SPELL_BYTES]
+        wordwise = [COMPOSE, LOWER_CASE, COLLAPSE_SPACES] if drops_spaces else [COMPOSE, LOWER_CASE]
+        if (
+            (drops_spaces or splitters == [SPLIT_KEEPING_SPACES])
+            and all(step in wordwise for step in normalizers)
+            and all(SPECIAL_STRING.fullmatch(token["content"]) for token in added)
+            and not any(token["lstrip"] or token["rstrip"] for token in added)
+            and PairMerges.can_apply(settings["model"])
         ):
-            return
-        if splitter == SPLIT_INTO_WORDS:
-            allowed = [*WORDWISE_NORMALIZERS, COLLAPSE_SPACES]
-            self._wordwise = self._drops_spaces = all(step in allowed for step in normalizers)
-        elif splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]:
-            self._wordwise = all(step in WORDWISE_NORMALIZERS for step in normalizers)
-        self._folds_case = self._wordwise and LOWER_CASE in normalizers
-        self._special = [token["content"].encode().lower() for token in added]
-
-    def _model(self):
-        if self._loaded is None and self._library == "sentencepiece":
-            self._loaded = sentencepiece.SentencePieceProcessor(model_proto=self._content)
-        elif self._loaded is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._loaded = tokenizers.Tokenizer.from_buffer(self._content)
-            self._loaded.no_truncation()
-            self._loaded.no_padding()
-        return self._loaded
+            self._merges = PairMerges(settings["model"])
+            self._drops_spaces, self._folds_case = drops_spaces, LOWER_CASE in normalizers
+            self._special = [token["content"].encode().lower() for token in added]
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_library"}
+
+    @cached_property
+    def _library(self):
+        if self._kind == "sentencepiece":
+            return sentencepiece.SentencePieceProcessor(model_proto=self._content)
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        library = tokenizers.Tokenizer.from_buffer(self._content)
+        library.no_truncation()
+        library.no_padding()
+        return library
 
     def vocabulary(self) -> list[str]:
         """The text of every id."""
-        model = self._model()
-        if self._library == "sentencepiece":
-            pieces = model.id_to_piece(list(range(len(model))))
+        if self._kind == "sentencepiece":
+            pieces = self._library.id_to_piece(list(range(len(self._library))))
             return [piece.replace("▁", " ").replace("<0x0A>", "\n") for piece in pieces]
-        return model.decode_batch([[token] for token in range(model.get_vocab_size())], skip_special_tokens=False)
+        every_id = [[token] for token in range(self._library.get_vocab_size())]
+        return self._library.decode_batch(every_id, skip_special_tokens=False)
 
     def normalized(self, text: bytes) -> bytes:
         """The text without differences of spacing and case that cannot change its ids."""
@@ -125,32 +157,28 @@ class Tokenizer:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which those of each text start and the last end."""
-        if not self._wordwise:
-            each = [np.array(self._ids([text.decode()])[0], ID_TYPE) for text in texts.each]
-            return np.concatenate(each), offsets_of([len(ids) for ids in each])
-        starts_word = np.zeros(len(texts.raw), np.bool_)
-        starts_word[_spaces_after_words(texts)] = starts_word[texts.starts] = starts_word[texts.ends] = True
-        cuts = np.flatnonzero(starts_word)
-        starts_word[texts.ends] = False
-        inside = np.flatnonzero(starts_word[cuts])
+        if self._merges is None:
+            return self._by_library(texts.strings)
+        cuts = _safe_cuts(texts)
+        inside = np.delete(np.arange(len(cuts)), np.searchsorted(cuts, texts.ends))
         words = texts.between(cuts).take(inside).dictionary_encode()
-        encoded = self._word_ids(words.dictionary.to_pylist()).take(words.indices)
-        _, offsets, values = encoded.buffers()
-        ends = np.frombuffer(offsets, np.int64, len(encoded) + 1) // ID_TYPE.itemsize
-        return np.frombuffer(values, ID_TYPE, ends[-1]), ends[np.searchsorted(cuts[inside], texts.bounds)]
-
-    def _ids(self, strings: list[str]) -> list[list[int]]:
-        if self._library == "sentencepiece":
-            return self._model().encode(strings, num_threads=1)
-        return [encoding.ids for encoding in self._model().encode_batch_fast(strings, add_special_tokens=False)]
-
-    def _word_ids(self, words: list[str]) -> pa.Array:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        new = [word for word in words if word not in memo]
-        calls = (self._ids(new[start : start + WORDS_PER_CALL]) for start in range(0, len(new), WORDS_PER_CALL))
-        packed = [array("I", ids).tobytes() for ids in chain.from_iterable(calls)]
-        memo.update(zip(new, packed, strict=True))
-        self._memo_bytes += MEMO_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, packed))
-        return pa.array(list(map(memo.__getitem__, words)), pa.large_binary())
+        ids, bounds = _contents(self._word_ids(words.dictionary).take(words.indices), ID_TYPE)
+        return ids, bounds[np.searchsorted(cuts[inside], texts.bounds)]
+
+    def _by_library(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        def ids_of(text: str) -> list[int]:
+            if self._kind == "sentencepiece":
+                return self._library.encode(text)
+            return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        each = [np.array(ids_of(text), ID_TYPE) for text in strings.to_pylist()]
+        return np.concatenate([np.empty(0, ID_TYPE), *each]), offsets_of([len(ids) for ids in each])
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(words, PLAIN_WORD))
+        plain = words.filter(is_plain)
+        plain = pc.ascii_ltrim(plain, " ") if self._drops_spaces else plain
+        plain = pc.utf8_lower(plain) if self._folds_case else plain
+        parts = [self._by_library(words.filter(~is_plain)), self._merges.encode(*_contents(plain, np.dtype(np.uint8)))]
+        places = np.where(is_plain, (~is_plain).sum() + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([ids_as_binary(*part) for part in parts]).take(places)
