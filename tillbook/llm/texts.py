@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 # Small enough that the arrays made from a batch stay in the processor's caches.
 BATCH_BYTES = 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
+TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def byte_set(members: Iterable[int]) -> bytes:
@@ -117,6 +118,12 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
+def _keep_transfers_small(docs: DataFrame) -> None:
+    """By default Spark sends 64 MB at a time, of which each task holds several copies outside its heap."""
+    if docs.sparkSession.conf.get(TRANSFER_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(TRANSFER_BYTES_SETTING, 2 * BATCH_BYTES)
+
+
 def _by_size(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[tuple]:
     """Regroup rows, whose first column is the text, into batches that end once they hold ``batch_bytes``."""
 
@@ -149,6 +156,7 @@ def map_texts(
     docs: DataFrame, work: Callable, schema: str, text: str, *others: Column | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows that ``work(texts, *others)`` makes of each batch, which it returns as the columns of ``schema``."""
+    _keep_transfers_small(docs)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,6 +172,7 @@ def with_text_figures(docs: DataFrame, work: Callable, schema: str, text: str, *
 
     Nothing is shuffled, and the other columns never leave the JVM.
     """
+    _keep_transfers_small(docs)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
