@@ -15,6 +15,7 @@ from tillbook.llm.tokenizing import Tokenizer, ids_as_binary
 # Cuts are chosen together for this much text. Each such stretch may leave its last sequence part empty.
 STRETCH_BYTES = 2 * 1024 * 1024
 SEQUENCE_BITS = 32
+ROWS_PER_PARTITION = 2**33
 SENTENCE_END = re.compile(r"""[.!?]["')\]]*$""")
 LINE_END = re.compile(r"[\n。！？]$")
 
@@ -59,7 +60,7 @@ class _Packer:
         self._ends_line = np.array([bool(LINE_END.search(token)) for token in tokens])
         self._may_end_sentence = self._ends_line | [bool(SENTENCE_END.search(token)) for token in tokens]
         self._starts_word = np.array([token.startswith(" ") for token in tokens])
-        self._sequences = 0
+        self._next_sequence: int | None = None
 
     def _allowed_cuts(self, ids: np.ndarray, doc_bounds: np.ndarray) -> tuple[list[int], list[int]]:
         marks = np.flatnonzero(self._may_end_sentence[ids[:-1]])
@@ -75,15 +76,18 @@ class _Packer:
         penalties[np.searchsorted(places, doc_bounds)] = 0
         return places.tolist(), penalties.tolist()
 
-    def __call__(self, texts: Texts, doc_ids: pa.Array, row_numbers: pa.Array, partition: pa.Array) -> list:
+    def __call__(self, texts: Texts, doc_ids: pa.Array, row_numbers: pa.Array) -> list:
         ids, bounds = self._tokenizer.encode(texts)
         ids, bounds = np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
         cuts = np.array(best_cuts(*self._allowed_cuts(ids, bounds), self._window))
         edges = np.union1d(bounds, cuts)
         starts = edges[:-1]
         doc, sequence = np.searchsorted(bounds, starts, "right") - 1, np.searchsorted(cuts, starts, "right") - 1
-        first_sequence = (partition[0].as_py() << SEQUENCE_BITS) + self._sequences
-        self._sequences += len(cuts) - 1
+        if self._next_sequence is None:
+            # Spark numbers the rows of a table in memory before it splits them. Its parts then differ in the
+            # number of their first row, where those of any other table differ in the partition's.
+            self._next_sequence = sum(divmod(row_numbers[0].as_py(), ROWS_PER_PARTITION)) << SEQUENCE_BITS
+        first_sequence, self._next_sequence = self._next_sequence, self._next_sequence + len(cuts) - 1
         return [
             doc_ids.take(doc),
             row_numbers.take(doc),
@@ -123,6 +127,5 @@ def pack_documents(
         f"`{id_column}` {docs.select(id_column).dtypes[0][1]}, row_no long, start long, length long, "
         "doc_tokens long, sequence_id long, offset long, token_ids binary"
     )
-    place = [F.monotonically_increasing_id(), F.spark_partition_id()]
     packer = _Packer(tokenizer, window, end_id, penalties)
-    return map_texts(docs, packer, schema, text, id_column, *place, batch_bytes=STRETCH_BYTES)
+    return map_texts(docs, packer, schema, text, id_column, F.monotonically_increasing_id(), batch_bytes=STRETCH_BYTES)
