@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.ledgers import SMALL_SHOP, sale, write_folder, write_habits_folder
 from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql, sql_frame
 from tillbook.models import activity, forecasting, lifetime
+from tillbook.models.recommendations import recommend, without_last_days
+from tillbook.operators.product_graph import NotConvergedError
 from tillbook.plans import customers_sql, predictions
 from tillbook.plans.inputs import DataFolder
 from tillbook.plans.inputs_sql import LINES
@@ -45,6 +47,24 @@ def test_churn_is_predicted_better_than_by_silence_alone(spark, data_dir, tmp_pa
     assert list(tmp_path.glob("churn_model*/metadata"))
 
 
+# On the short histories, even a fit to the held-out outcomes themselves has only about 0.02 less error.
+@pytest.mark.parametrize(
+    ("start", "error"), [("2011-01-01", 0.85), ("2011-05-01", 0.91), ("2011-06-20", 0.95), ("2011-07-01", 0.96)]
+)
+def test_a_short_history_still_gives_a_stored_model_that_beats_a_constant(spark, sample_data, tmp_path, start, error):
+    lines = DataFolder(spark, str(sample_data / "sf0.1")).history_lines.where(F.col("sale_date") >= start)
+    found = activity.churn_prediction(lines, str(tmp_path / "model")).toPandas()
+    assert area_under_curve(found.churn_probability, found.churned) > area_under_curve(found.silent_days, found.churned)
+    assert ((found.churn_probability - found.churned) ** 2).mean() <= error * found.churned.var(ddof=0)
+    assert (tmp_path / "model" / "metadata").exists()
+
+
+def test_spend_learned_from_a_few_weeks_is_scaled_up_to_the_horizon(spark, sample_data):
+    lines = DataFolder(spark, str(sample_data / "sf0.1")).history_lines.where("sale_date >= '2011-07-01'")
+    found = activity.spend_forecast(lines).toPandas()
+    assert 0.6 <= found.predicted_revenue.sum() / float(found.actual_revenue.sum()) <= 1.5
+
+
 def test_predicted_spend_ranks_customers_as_well_as_past_spend(spark, data_dir):
     result = predictions.customer_spend_forecast(spark, str(data_dir))
     facts = f"""{with_day(90, "customer_id NOT NULL")}
@@ -85,8 +105,9 @@ def test_forecasts_beat_the_mean_of_the_last_four_weeks(spark, data_dir, query,
         (lambda lines, _: activity.spend_forecast(lines), 90, "actual_revenue"),
         (lambda lines, _: forecasting.revenue_forecast(lines), 28, "actual_revenue"),
         (lambda lines, _: forecasting.demand_forecast(lines), 28, "actual_units"),
+        (lambda lines, _: recommend(without_last_days(lines, 90)), 90, "no outcome"),
     ],
-    ids=["churn", "spend", "revenue", "demand"],
+    ids=["churn", "spend", "revenue", "demand", "recommendations"],
 )
 def test_held_out_lines_do_not_influence_a_prediction(spark, sample_data, tmp_path, model, held_out, outcome):
     lines = DataFolder(spark, str(sample_data / "sf0.001")).history_lines.dropna()
@@ -168,6 +189,12 @@ def test_the_lifetime_model_finds_the_parameters_that_customers_were_drawn_with(
     assert lifetime.fit(table) == pytest.approx(truth, rel=0.15)
 
 
+def test_a_lifetime_fit_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(lifetime, "MAX_STEPS", 1)
+    with pytest.raises(NotConvergedError):
+        lifetime.fit(spark.createDataFrame([(9, 20, 400)], ["purchases", "active_days", "age_days"]))
+
+
 def test_lifetime_value_foretells_who_buys_and_spends_later(spark, data_dir):
     lines = DataFolder(spark, str(data_dir)).history_lines
     later = lines.where("sale_date >= '2011-06-01'").groupBy("customer_id").agg(F.sum("line_total").alias("spend"))

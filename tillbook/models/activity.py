@@ -5,6 +5,8 @@ before the cutoff. With ``hold_out`` the cutoff is ``HORIZON_DAYS`` before the e
 the actual outcome stands beside each prediction. Without, it is the last day of the history.
 """
 
+import logging
+import math
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,16 +17,21 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum
 from tillbook.operators.cleaning import having
+from tillbook.operators.columns import union_batches
 from tillbook.operators.joins import attach
 from tillbook.operators.revenue import daily_revenue
 from tillbook.operators.trends import SAME_WEEKDAY_A_YEAR_AGO
 from tillbook.sources.scratch import materialize_measured
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 90
 # After this many of a customer's usual gaps between purchases, further silence tells nothing new.
 SURELY_GONE_GAPS = 20.0
 # Keeps the fit defined when features are constant or separate the outcomes perfectly.
 RIDGE = 1e-3
+# Each outcome is taken to have been seen this often, so that a fit needs no example of it.
+PRIOR_EXAMPLES = 0.01
 
 
 def _features() -> dict[str, Column]:
@@ -37,24 +44,27 @@ def _features() -> dict[str, Column]:
         "log_usual_gap": F.log1p(usual_gap),
         "log_purchases": F.log1p(purchases),
         "log_recent_purchases": F.log1p("recent_purchases"),
-        "same_season": (F.col("days_back") != HORIZON_DAYS).cast("double"),
+        "same_season": F.col("days_back").isin(0, SAME_WEEKDAY_A_YEAR_AGO).cast("double"),
     }
 
 
 class Snapshots:
     """Customers as they looked at the cutoff (``current``), and a horizon and a year before it (``training``).
 
-    A purchase is a day with valid lines. The snapshot of a year before shows the coming season.
+    A purchase is a day with valid lines. The snapshot of a year before shows the coming season. A history
+    of under two horizons is halved instead, and the model scales what it sees in the second half up to a horizon.
     """
 
     def __init__(self, lines: DataFrame, hold_out: bool):
-        day = F.col("sale_date")
-        days, span = materialize_measured(daily_revenue(having(lines, "customer_id"), ["customer_id"]), last=F.max(day))
+        day, purchases = F.col("sale_date"), daily_revenue(having(lines, "customer_id"), ["customer_id"])
+        days, span = materialize_measured(purchases, first=F.min(day), last=F.max(day))
         cutoff = (span["last"] or date.max) - timedelta(HORIZON_DAYS if hold_out else 0)
+        self._watched_days = min(max((cutoff - (span["first"] or cutoff)).days // 2, 1), HORIZON_DAYS)
         ago = F.datediff(F.lit(cutoff), day) - F.col("days_back")
-        past, recent, coming = ago >= 0, ago.between(0, HORIZON_DAYS - 1), ago.between(-HORIZON_DAYS, -1)
+        ahead = F.when(F.col("days_back") == 0, HORIZON_DAYS).otherwise(self._watched_days)
+        past, recent, coming = ago >= 0, ago.between(0, HORIZON_DAYS - 1), ago.between(-ahead, -1)
         snapshots, counts = materialize_measured(
-            days.withColumn("days_back", F.explode(F.lit([0, HORIZON_DAYS, SAME_WEEKDAY_A_YEAR_AGO])))
+            days.withColumn("days_back", F.explode(F.lit([0, self._watched_days, SAME_WEEKDAY_A_YEAR_AGO])))
             .groupBy("customer_id", "days_back")
             .agg(
                 F.min(F.when(past, ago)).alias("silent_days"),
@@ -70,28 +80,31 @@ class Snapshots:
             .withColumns({**_features(), "churned": F.col("coming_purchases") == 0}),
             examples=F.count_if(F.col("days_back") > 0),
         )
-        self.current, self.training = snapshots.where("days_back = 0"), snapshots.where("days_back > 0")
-        self.can_train = counts["examples"] > 0
+        self.current = snapshots.where("days_back = 0").withColumn("offset", F.lit(0.0))
+        self.training = snapshots.where("days_back > 0")
+        if self._watched_days < HORIZON_DAYS:
+            log.warning("Short history: learning from %d examples of %d days", counts["examples"], self._watched_days)
 
     def fit(self, family: str, outcome: str) -> PipelineModel:
-        """A generalized linear model of the ``outcome`` column."""
-        regression = GeneralizedLinearRegression(family=family, regParam=RIDGE)
-        stages = [VectorAssembler(inputCols=list(_features()), outputCol="features"), regression]
-        return Pipeline(stages=stages).fit(self.training.withColumn("label", F.col(outcome).cast("double")))
+        """A generalized linear model of the ``outcome`` column over a whole horizon."""
+        # Purchases grow in proportion to the days watched, and the odds of having none shrink alike.
+        offset = math.log(self._watched_days / HORIZON_DAYS) * (-1 if family == "binomial" else 1)
+        features = list(_features())
+        seen = self.training.selectExpr(*features, f"double({outcome}) AS label", "1D AS weight")
+        prior = seen.sparkSession.range(2).selectExpr("double(id) AS label", f"{PRIOR_EXAMPLES}D AS weight")
+        examples = union_batches(seen.withColumn("offset", F.lit(offset)), prior).fillna(0.0)
+        regression = GeneralizedLinearRegression(family=family, regParam=RIDGE, weightCol="weight", offsetCol="offset")
+        return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression]).fit(examples)
 
 
 def churn_prediction(lines: DataFrame, model_path: str, hold_out: bool = True) -> DataFrame:
     """Each customer's chance of not buying within the horizon.
 
     The model is saved at ``model_path``, which must be new, and the saved copy does the scoring.
-    A history too short to hold any example gives no model and even odds.
     """
     snapshots = Snapshots(lines, hold_out)
-    if snapshots.can_train:
-        snapshots.fit("binomial", "churned").save(model_path)
-        scored = PipelineModel.load(model_path).transform(snapshots.current)
-    else:
-        scored = snapshots.current.withColumn("prediction", F.lit(0.5))
+    snapshots.fit("binomial", "churned").save(model_path)
+    scored = PipelineModel.load(model_path).transform(snapshots.current)
     result = scored.select("customer_id", "silent_days", "churned", F.col("prediction").alias("churn_probability"))
     return result if hold_out else result.drop("churned")
 
@@ -99,14 +112,10 @@ def churn_prediction(lines: DataFrame, model_path: str, hold_out: bool = True) -
 def spend_forecast(lines: DataFrame, hold_out: bool = True) -> DataFrame:
     """Each customer's predicted spend within the horizon, beside that of as many days before the cutoff.
 
-    The prediction is the expected number of purchases times their expected value. A history too
-    short to hold any example repeats the recent number of purchases.
+    The prediction is the expected number of purchases times their expected value.
     """
     snapshots = Snapshots(lines, hold_out)
-    if snapshots.can_train:
-        scored = snapshots.fit("poisson", "coming_purchases").transform(snapshots.current)
-    else:
-        scored = snapshots.current.withColumn("prediction", F.col("recent_purchases"))
+    scored = snapshots.fit("poisson", "coming_purchases").transform(snapshots.current)
     predicted = (F.col("prediction") * F.col("purchase_value")).alias("predicted_revenue")
     result = with_purchase_value(scored).select("customer_id", "past_revenue", "actual_revenue", predicted)
     return result if hold_out else result.drop("actual_revenue")

@@ -17,6 +17,7 @@ from tillbook.functions.money import money_sum
 from tillbook.models.activity import with_purchase_value
 from tillbook.operators.cleaning import having
 from tillbook.operators.joins import with_group_figures
+from tillbook.operators.product_graph import NotConvergedError
 from tillbook.operators.revenue import daily_revenue
 from tillbook.sources.scratch import materialize
 
@@ -100,8 +101,8 @@ def fit(customers: DataFrame) -> dict[str, float]:
             move = directions @ (directions.T @ (up - down) / (2 * PROBE) / np.maximum(abs(bends), PRIOR_WEIGHT))
             move /= max(1.0, abs(move).max())
         if abs(move).max() < PROBE:
-            break
-    return dict(zip(START, np.exp(best).tolist()))
+            return dict(zip(START, np.exp(best).tolist()))
+    raise NotConvergedError(f"The lifetime model was still changing after {MAX_STEPS} steps")
 
 
 def customer_lifetime_value(lines: DataFrame, yearly_discount: float = 0.1) -> DataFrame:
