@@ -2,21 +2,20 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum, ratio
 from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.partitions import for_all_cores
 from tillbook.operators.ranking import with_position
 from tillbook.sources.scratch import materialize, materialize_measured
 
-# These bound every window, array and unmeasured broadcast below.
+# This bounds every window and unmeasured broadcast of a sample.
 SAMPLE_BUCKETS = 65_536
-BOOTSTRAP_BUCKETS = 512
-# A Poisson(1) draw exceeds this about once in a billion.
-LARGEST_POISSON_DRAW = 11
+# A Poisson(1) draw above this is rarer than any one value of 64 random bits.
+LARGEST_POISSON_DRAW = 20
 
 
 def _draw_places(bucketed: DataFrame, n: int, seed: int) -> DataFrame:
@@ -67,8 +66,11 @@ def bootstrap_sample(df: DataFrame, n: int = 200, seed: int = 0, bucket_by: Sequ
 
 def _poisson_one(random_bits: Column) -> Column:
     """A Poisson draw with mean 1 from a uniform 64-bit integer."""
-    chances = accumulate(math.exp(-1) / math.factorial(count) for count in range(LARGEST_POISSON_DRAW))
-    return sum((random_bits >= int((chance - 0.5) * 2**64)).cast("int") for chance in chances)
+    draw = F
+    for count in range(LARGEST_POISSON_DRAW):
+        chance_of_more = sum(math.exp(-1) / math.factorial(more) for more in range(count + 1, LARGEST_POISSON_DRAW + 1))
+        draw = draw.when(random_bits < 2**63 - math.ceil(chance_of_more * 2**64), count)
+    return draw.otherwise(LARGEST_POISSON_DRAW)
 
 
 def segment_spend_intervals(
@@ -76,37 +78,25 @@ def segment_spend_intervals(
 ) -> DataFrame:
     """Each segment's mean spend per customer, with a bootstrap interval.
 
-    Customers are summed into random buckets, and each replicate gives every bucket a Poisson
-    weight, so the resampling costs the same for any number of customers (Chamandy et al., 2012,
-    "Estimating Uncertainty for Massive Data Streams").
+    In each replicate every customer gets a Poisson weight of their own. The exact sums per segment and
+    replicate are formed inside the tasks, so what is shuffled does not grow with the customers.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(BOOTSTRAP_BUCKETS))
-    buckets = materialize(
-        segments.groupBy("segment", bucket.alias("bucket")).agg(
-            F.count("*").alias("customers"),
-            money_sum("monetary").alias("spend"),
-            F.min("monetary").alias("least"),
-            F.max("monetary").alias("most"),
-        )
-    )
-    weight = _poisson_one(F.col("bits"))
-    # Rows in a fixed order make the floating-point sums, and so the bounds, the same on every run.
+    customers = materialize(segments.select("segment", "customer_id", "monetary"))
     resampled = (
-        buckets.groupBy("segment")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "customers", F.col("spend").cast("double")))).alias("all"))
+        for_all_cores(customers, "customer_id")
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .select("segment", "replicate", F.inline("all").alias("bucket", "customers", "spend"))
-        .withColumn("bits", F.xxhash64(F.lit(seed), "replicate", "bucket"))
+        .withColumn("bits", F.xxhash64(F.lit(seed), "customer_id", "replicate"))
+        .withColumn("weight", _poisson_one(F.col("bits")).cast("tinyint"))
         .groupBy("segment", "replicate")
-        .agg(F.try_divide(F.sum(weight * F.col("spend")), F.sum(weight * F.col("customers"))).alias("mean"))
+        .agg(ratio(F.sum(F.col("weight") * F.col("monetary")), F.sum("weight")).alias("mean"))
     )
     tail = (1 - confidence) / 2
     bounds = resampled.groupBy("segment").agg(F.percentile("mean", [tail, 1 - tail]).alias("bounds"))
-    observed = buckets.groupBy("segment").agg(
-        F.sum("customers").alias("customers"),
-        ratio(money_sum("spend"), F.sum("customers")).alias("mean_monetary"),
-        F.min("least").cast("double").alias("least"),
-        F.max("most").cast("double").alias("most"),
+    observed = customers.groupBy("segment").agg(
+        F.count("*").alias("customers"),
+        ratio(money_sum("monetary"), F.count("*")).alias("mean_monetary"),
+        F.min("monetary").cast("double").alias("least"),
+        F.max("monetary").cast("double").alias("most"),
     )
     lower, upper = (F.least(F.greatest(F.col("bounds")[side], "least"), "most") for side in (0, 1))
     return observed.join(bounds, "segment").select(
