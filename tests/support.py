@@ -10,9 +10,10 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.ledgers import TABLE_SCHEMAS
+from tillbook.session import settings
 from tillbook.sources.store import Store
 
 # Makes small tables take the paths of large ones: nothing is broadcast, busy keys are split, and
@@ -63,6 +64,33 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all tables that the enclosed code checkpoints or writes, which a later plan no longer shows."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, DataFrameWriter.parquet
+
+    def checkpointed(df: DataFrame) -> DataFrame:
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    def written(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", checkpointed)
+        patch.setattr(DataFrameWriter, "parquet", written)
+        yield plans
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows Spark takes from files for a result that needs no shuffle."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """A result as plain tuples."""
     return [tuple(row) for row in df.collect()]

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import AS_IF_LARGE, physical_plan
-from tillbook.operators import products, quality, revenue, rfm
+from tests.support import AS_IF_LARGE, physical_plan, stored_plans
+from tillbook.operators import co_purchases, products, quality, revenue, rfm
+from tillbook.operators.baskets import Baskets
 from tillbook.operators.cleaning import parse_lines
 from tillbook.plans.inputs import DataFolder
 from tillbook.session import settings
@@ -42,7 +43,16 @@ def test_top_products_are_cut_down_before_a_market_meets_in_one_task(data):
     assert re.search(r"row_number\(\), 5, Partial", physical_plan(products.top_products_by_country(data.lines)))
 
 
-def test_no_step_over_customers_or_products_runs_in_a_single_partition(data):
-    lines = data.history_lines
-    for result in (rfm.customer_ranks(lines), products.product_abc_classes(lines), quality.invoice_totals(lines)):
-        assert not re.search("SinglePartition|NestedLoop|Cartesian", physical_plan(result))
+def test_no_step_over_customers_or_products_runs_in_a_single_partition(spark, data):
+    with stored_plans(spark) as plans:
+        for step in (rfm.customer_ranks, products.product_abc_classes, quality.invoice_totals):
+            plans.append(physical_plan(step(data.history_lines)))
+    assert any("rangepartitioning" in plan for plan in plans)
+    assert not re.search("SinglePartition|Coalesce|NestedLoop|Cartesian", "".join(plans))
+
+
+def test_baskets_are_read_once_and_expanded_into_pairs_once(spark, data):
+    with stored_plans(spark) as plans:
+        plans.append(physical_plan(co_purchases.product_pairs(Baskets(data.history_lines))))
+    assert sum("PushedFilters" in plan and "invoicedate" in plan for plan in plans) == 1
+    assert sum("posexplode" in plan for plan in plans) == 1

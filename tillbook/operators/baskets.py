@@ -31,7 +31,7 @@ class Baskets:
 
     def __init__(self, lines: DataFrame, large_size: int = LARGE_BASKET):
         self.large_size = large_size
-        lines = having(lines, "invoice_no", "stock_code").select("invoice_no", "stock_code")
+        lines = spill(having(lines, "invoice_no", "stock_code").select("invoice_no", "stock_code"), "items")
         by_popularity = lines.groupBy("stock_code").count().orderBy(F.desc("count"), "stock_code")
         self.numbers = materialize(by_popularity.select(F.monotonically_increasing_id().alias("product"), "stock_code"))
         long_invoices = lines.groupBy("invoice_no").count().where(F.col("count") > large_size).select("invoice_no")
@@ -65,6 +65,8 @@ class Baskets:
 
     def describe(self, df: DataFrame, *columns: str) -> DataFrame:
         """For each column of product numbers, add ``code_<column>`` and ``baskets_<column>``."""
+        # A large lookup reads its rows once more to find the hot keys, so the pairs are counted first.
+        df = materialize(df)
         for name in columns:
             renamed = {"product": name, "stock_code": f"code_{name}", "baskets": f"baskets_{name}"}
             df = lookup_join(df, self.products.withColumnsRenamed(renamed), [name])
