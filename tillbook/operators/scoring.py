@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, lookup_join, rows_per_task
 from tillbook.operators.ranking import with_position
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_measured
+
+# Values fall into this many bands for each factor of e, which bounds the bands whatever the values are.
+BANDS = 256
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,25 @@ class Scale:
         return F.when(F.col(self.column).isNotNull(), bins - passed if self.reverse else 1 + passed)
 
 
+def _last_of_each_bin(rows: DataFrame, order: Sequence[str], bins: int, by: Sequence[str]) -> DataFrame:
+    """The rows that end all bins but the highest. Bands are counted, and only those with such a row are sorted."""
+    group, band = Window.partitionBy(*by), [*by, "_band"]
+    counts = {"_all": F.sum("count").over(group), "_up_to": F.sum("count").over(group.orderBy("_band"))}
+    places = f"transform(sequence(1, {bins - 1}), bin -> 1 + bin * (_all - 1) div {bins} - (_up_to - count))"
+    bands = rows.groupBy(*band).count().withColumns(counts)
+    bands = bands.withColumn("_places", F.expr(f"filter({places}, place -> place BETWEEN 1 AND count)"))
+    bands, found = materialize_measured(bands.where("size(_places) > 0"), largest=F.max("count"))
+    near = lookup_join(rows, bands.select(*band, "_places"), band)
+    if (found["largest"] or 0) <= rows_per_task(rows):
+        placed = near.withColumn("position", F.row_number().over(Window.partitionBy(*band).orderBy(*order)))
+    else:
+        # The partition ends the order only to let a long run of equal keys span several ranges.
+        placed = with_position(near.withColumn("_source", F.spark_partition_id()), [*order, "_source"], band)
+    return placed.withColumn("_place", F.explode("_places")).where("position = _place")
+
+
 def _find_cuts(df: DataFrame, scales: Sequence[Scale], bins: int, by: Sequence[str]) -> DataFrame:
-    """One row per group with the ``cuts`` of every scale, from a single sort that has each row once per scale."""
+    """One row per group with the ``cuts`` of every scale, from a table that has each row once per scale."""
     # Every scale has its own value column, null on the rows of the others, and so keeps its own type.
     values = [f"_value_{scale.score}" for scale in scales]
     on_scale = [F.col("_scale") == number for number in range(len(scales))]
@@ -51,28 +71,23 @@ def _find_cuts(df: DataFrame, scales: Sequence[Scale], bins: int, by: Sequence[s
         "_scale",
         *[key["value"].alias(name) for key, name in zip(keys, values, strict=True)],
         F.coalesce(*[key["tie"] for key in keys]).alias("tie"),
-        # This ends the order only to let a long run of equal keys span several ranges.
-        F.spark_partition_id().alias("_source"),
     )
-    placed = with_position(rows.dropna("all", subset=values), [*values, "tie", "_source"], [*by, "_scale"])
+    size = F.coalesce(*[F.col(name).cast("double") for name in values])
+    rows = rows.withColumn("_band", F.rint(F.signum(size) * F.log1p(F.abs(size)) * BANDS) + 0.0)
+    last_rows = _last_of_each_bin(rows.where("_band IS NOT NULL"), [*values, "tie"], bins, [*by, "_scale"])
     cuts = [
         F.collect_list(F.when(chosen, F.struct(F.col(name).alias("value"), "tie"))).alias(scale.cuts)
         for chosen, name, scale in zip(on_scale, values, scales, strict=True)
     ]
-    return (
-        placed.withColumn("bin", F.explode(F.lit(list(range(1, bins)))))
-        .where(f"position = 1 + bin * (population - 1) div {bins}")
-        .groupBy(*by)
-        .agg(*cuts)
-    )
+    return last_rows.groupBy(*by).agg(*cuts)
 
 
 def quantile_scores(df: DataFrame, scales: Sequence[Scale], bins: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """Score every row from 1 to ``bins`` on each scale, within its group; a null value has no score.
 
     Position k of n falls in bin max(1, ceil(bins * (k - 1) / (n - 1))), which is binning at
-    interpolated quantiles and not what ``ntile`` does. One sort finds the last row of every bin on
-    all scales; the rows themselves are scored by comparison and stay where they are.
+    interpolated quantiles and not what ``ntile`` does. Only the last row of every bin is looked
+    for; the rows themselves are scored by comparison and stay where they are.
     """
     if bins < 2:
         raise ValueError(f"Scoring needs at least two bins, not {bins}")
