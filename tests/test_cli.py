@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.ledgers import SMALL_SHOP, arrow_table, sale, write_folder
-from tests.support import rows
+from tests.support import rows, stored_plans
 from tests.xlsx_files import ledger
 from tillbook.cli import main
 from tillbook.jobs.refresh import table_totals
@@ -41,6 +41,23 @@ def test_from_workbooks_to_the_dashboard(run, spark, store, tmp_path):
     assert [page["kpi_summary", "total_revenue"], page["live_feed", "live_rows"]] == [29, 1]
 
 
+def test_one_reading_of_the_workbooks_and_a_stream_give_the_whole_page(run, spark, store, tmp_path):
+    with stored_plans(spark) as plans:
+        run("refresh-workbooks --workbooks {books} --out {out}")
+    assert sum("MapInArrow" in plan for plan in plans) == 1 and store.release_no == 1
+    run("stream --job tables --watch {inbox} --out {out} --once")
+    assert rows(table_totals(store)) == WITH_THE_FEED
+    run("page --out {out} --save {saved}")
+    labels = spark.read.parquet(str(tmp_path / "saved")).selectExpr("max(total_label)", "max(live_label)")
+    assert rows(labels) == [("$1,156", "1")]
+
+
+def test_ingested_workbooks_can_be_the_history_of_a_refresh(run, store):
+    run("ingest --workbooks {books} --out {out}")
+    run(f"refresh --history {store.locations('workbook_lines')[0]} --live {{inbox}} --out {{out}}")
+    assert rows(table_totals(store)) == WITH_THE_FEED
+
+
 def test_a_refresh_and_then_streams(run, store):
     run("refresh --history {data}/invoice_lines.parquet --out {out}")
     run("stream --job clean-lines --watch {inbox} --out {out} --once")
@@ -68,6 +85,7 @@ def test_a_refresh_and_then_increments(run, store, capsys):
         ("ingest --workbooks {books}", "workbook_lines", 18),
         ("import-text --text {data}/text_lines.parquet", "quarantine", 0),
         ("update --history {data}/invoice_lines.parquet --batches {inbox}", DAILY_TABLE, 13),
+        ("consolidate --ledgers {data}/invoice_lines.parquet {data}/text_lines.parquet", CLEAN_TABLE, 14),
         ("compact-live --live {inbox}", "live_lines", 1),
         ("upsert-customers --history {data}/invoice_lines.parquet --batches {inbox} --run 1", "customer_metrics", 8),
         ("segment-history --history {inbox}", "segment_history", 1),

@@ -7,7 +7,7 @@ import pytest
 from tests.ledgers import SMALL_SHOP, lines_of, sale
 from tests.support import assert_same_rows, physical_plan, rows
 from tillbook.jobs.layout import draft_clean, draft_daily
-from tillbook.jobs.serving import selected_lines, stored_page
+from tillbook.jobs.serving import selected_lines, stored_page, whole_page
 from tillbook.operators.dashboard import kpi_summary
 from tillbook.operators.revenue import daily_revenue, top_countries
 from tillbook.operators.trends import historical_trend, live_trend
@@ -26,6 +26,7 @@ def lines(spark):
         pytest.param({"country": "Italy"}, ("$80", "$77", "2011-09-10"), id="a country changes the total alone"),
         pytest.param({"start": "2011-03-01", "end": "2011-02-01"}, ("$180", "$90", "2011-02-01"), id="reversed dates"),
         pytest.param({"start": "2012-01-01", "end": "2012-02-01"}, ("$0", "N/A", "N/A"), id="no sales"),
+        pytest.param({"start": "2012-01-01"}, ("$29", "$29", "2011-12-09"), id="an open end is the last day"),
     ],
 )
 def test_key_figures(lines, selection, labels):
@@ -62,6 +63,15 @@ def test_the_page_needs_neither_segments_nor_live_rows(store, lines):
     assert not {panel for panel, _ in page} & {"segment_counts", "top_customers"}
 
 
+def test_the_whole_page_shows_each_refresh_and_leaves_out_panels_without_a_table(spark, store, lines):
+    for shown, label in ((lines, "$453"), (lines.where("sale_date > '2011-10-01'"), "$53")):
+        store.publish(draft_clean(store, shown), draft_daily(store, daily_revenue(shown)))
+        page = whole_page(store, country="UK").collect()
+        assert [row.total_label for row in page if row.panel == "kpi_summary"] == [label]
+    panels = {"kpi_summary", "top_countries", "filter_options", "historical_trend", "live_trend"}
+    assert {row.panel for row in page} == panels
+
+
 def test_a_selection_takes_whole_days_and_reads_only_their_months(spark, store):
     times = ["2011-08-31 23:59", "2011-09-01 00:00", "2011-11-30 23:59", "2011-12-01 00:00"]
     sales = [sale(when, invoice=when, country=country) for when in times for country in ("Norvessa", "norvessa")]

@@ -112,8 +112,8 @@ def test_merging_adds_new_days_and_revises_stored_ones_once(spark, store):
 def test_a_backfill_adds_its_lines_once_and_rewrites_no_file(spark, store):
     store.publish(draft_clean(store, lines_of(spark, SMALL_SHOP)))
     files = set(store.read(CLEAN_TABLE).inputFiles())
-    late = lines_of(spark, LATE_BATCH)
-    store = run_with_stops(store, lambda opened: incremental.add_clean_lines(opened, late, Run("late")))
+    late = live_of(spark, LATE_BATCH)
+    store = run_with_stops(store, lambda opened: incremental.backfill(opened, late, Run("late")))
     clean = store.read(CLEAN_TABLE)
     (added,) = set(clean.inputFiles()) ^ files
     assert "sale_month=2011-12-01" in added and clean.count() == 15
@@ -146,7 +146,7 @@ def test_compacting_in_place_is_safe_to_stop_and_to_repeat(spark, store):
     store.reload()
     assert len(store.read(LIVE_TABLE).inputFiles()) == 1
     live_table.append_live(store, live_of(spark, BATCH_AGAIN))
-    assert_same_rows(store.read(LIVE_TABLE), live_of(spark, BATCH + LATE_BATCH))
+    assert_same_rows(read_live(spark, store.path), live_of(spark, BATCH + LATE_BATCH))
 
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, store, monkeypatch):

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, rows_scanned
+from tillbook.operators.joins import with_same_keys
 from tillbook.sources import store as store_module
 from tillbook.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from tillbook.sources.store import ConcurrentWriteError, Run, Store
@@ -69,6 +70,24 @@ def test_runs_are_remembered_per_table(spark, store):
     assert not store.has_applied("others", Run("monday"))
 
 
+def test_a_rebuilt_table_forgets_the_increments_that_it_no_longer_holds(spark, store):
+    store.publish(store.draft("numbers", spark.range(1), append=True), run=Run("monday"))
+    store.publish(store.draft("numbers", spark.range(1), append=True))
+    store.compact("numbers")
+    assert store.has_applied("numbers", Run("monday"))
+    store.write_snapshot("numbers", spark.range(5))
+    assert not store.has_applied("numbers", Run("monday"))
+
+
+def test_an_old_and_a_new_key_are_looked_up_without_reading_those_between(spark, store):
+    for part in range(4):
+        keys = spark.range(part, 400_000, 4, 1).select((F.col("id") / 100).cast("long").alias("key"), "id")
+        store.publish(store.draft("numbers", keys, append=True, sort_by=["key"]))
+    store.compact("numbers")
+    found = with_same_keys(store.read("numbers"), spark.createDataFrame([(3,), (3_990,), (None,)], "key long"), "key")
+    assert found.count() == 200 and rows_scanned(found) <= 40_000
+
+
 def test_a_job_removes_only_what_it_wrote_and_replaced_itself(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "RELEASES_KEPT", 1)
     store.write_snapshot("numbers", spark.range(1))

@@ -13,13 +13,14 @@ from tillbook.jobs import customer_table, imports, incremental, live_table, pred
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import with_doubles
 from tillbook.operators.dashboard import RECENT_DAYS
+from tillbook.operators.requests import FULL_VIEW, RECENT_VIEW
 from tillbook.operators.revenue import country_revenue, daily_revenue, last_days
 from tillbook.operators.segment_reports import top_customers
 from tillbook.plans.catalog import named_queries
 from tillbook.schemas import DAILY_TABLE, LIVE_LINES, SEGMENT_TABLE
 from tillbook.session import build_session
 from tillbook.sources.store import Run, Store
-from tillbook.sources.tables import parquet_scan, read_history
+from tillbook.sources.tables import parquet_scan, read_arrivals, read_history
 from tillbook.streaming import lines, totals
 from tillbook.streaming.sources import live_stream, workbook_stream
 
@@ -30,6 +31,7 @@ PAGE_ROWS = 5_000
 
 # Each streaming job with its source and, if it starts from the history, what it needs of that.
 STREAMS = {
+    "tables": (lines.stream_tables, live_stream, None),
     "clean-lines": (lines.stream_clean_lines, live_stream, None),
     "distinct-lines": (lines.stream_distinct_lines, live_stream, None),
     "live-feed": (lines.stream_live_feed, live_stream, None),
@@ -46,6 +48,7 @@ STREAMS = {
 OPTIONS = {
     "out": {"help": "folder of the stored tables"},
     "history": {"help": "Parquet table of raw history lines"},
+    "ledgers": {"nargs": "+", "help": "Parquet files or folders of raw history lines, typed or text"},
     "live": {"help": "Parquet table of raw live lines, or a folder of stored tables that has one"},
     "batches": {"help": "Parquet table of newly arrived raw live lines"},
     "workbooks": {"help": "an XLSX file, a folder of them, or a .parquet table of their bytes"},
@@ -90,6 +93,16 @@ def _segment(spark: SparkSession, workbooks: str, out: str) -> None:
     _show(top_customers(imports.segment_workbooks(spark, workbooks, out).read(SEGMENT_TABLE), k=5))
 
 
+def _refresh_workbooks(spark: SparkSession, workbooks: str, out: str, live: str | None = None) -> None:
+    """Rebuild the clean, daily and segment tables together, from one reading of XLSX ledgers."""
+    _show(refresh.table_totals(imports.refresh_from_workbooks(spark, workbooks, live, out)))
+
+
+def _consolidate(spark: SparkSession, ledgers: list[str], out: str, live: str | None = None) -> None:
+    """Build the clean table alone from any mix of typed and text Parquet ledgers."""
+    _show(refresh.consolidate_ledgers(spark, ledgers, [live] if live else [], out))
+
+
 def _import_text(spark: SparkSession, text: str, out: str) -> None:
     """Split a text export into clean lines and a quarantine."""
     imports.import_text_lines(spark, text, out)
@@ -100,9 +113,10 @@ def _refresh(spark: SparkSession, history: str, out: str, live: str | None = Non
     _show(refresh.table_totals(refresh.refresh_tables(spark, history, live, out)))
 
 
-def _append(spark: SparkSession, batches: str, out: str) -> None:
-    """Add deliveries to the stored live table, skipping those it has had."""
-    live_table.append_live(Store(spark, out), parquet_scan(spark, batches, LIVE_LINES))
+def _append(spark: SparkSession, batches: str, out: str, run: str | None = None) -> None:
+    """Add raw lines to the stored live table, skipping the deliveries, files or run that it has had."""
+    appended = live_table.append_live(Store(spark, out), read_arrivals(spark, batches), run)
+    log.info("Added %d rows; the live table now has %d", *appended)
 
 
 def _update(spark: SparkSession, history: str, out: str, batches: str | None = None) -> None:
@@ -116,13 +130,13 @@ def _update(spark: SparkSession, history: str, out: str, batches: str | None = N
 
 def _merge_daily(spark: SparkSession, batches: str, out: str, run: str) -> None:
     """Add new live lines to the stored daily revenue."""
-    changes = incremental.merge_daily_revenue(Store(spark, out), parquet_scan(spark, batches, LIVE_LINES), Run(run))
+    changes = incremental.merge_daily_revenue(Store(spark, out), read_arrivals(spark, batches), Run(run))
     _show(changes.where("change_type != 'unchanged'").orderBy("sale_date", ascending=False))
 
 
 def _backfill(spark: SparkSession, batches: str, out: str, run: str) -> None:
     """Add late live lines to their months of the stored clean table."""
-    incremental.add_clean_lines(Store(spark, out), clean_lines(parquet_scan(spark, batches, LIVE_LINES)), Run(run))
+    incremental.backfill(Store(spark, out), read_arrivals(spark, batches), Run(run))
 
 
 def _upsert_customers(spark: SparkSession, batches: str, out: str, run: str, history: str | None = None) -> None:
@@ -172,6 +186,20 @@ def _dashboard(
     _show(page, save, rows=PAGE_ROWS)
 
 
+def _page(
+    spark: SparkSession,
+    out: str,
+    start: date | None = None,
+    end: date | None = None,
+    country: str | None = None,
+    full_history: bool = False,
+    save: str | None = None,
+) -> None:
+    """Serve all panels with all their columns, labels and filter choices from the stored tables."""
+    view = FULL_VIEW if full_history else RECENT_VIEW
+    _show(serving.whole_page(Store(spark, out), view, start, end, country), save, rows=PAGE_ROWS)
+
+
 def _lines(
     spark: SparkSession,
     out: str,
@@ -228,6 +256,8 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "ingest": _ingest,
     "convert": _convert,
     "segment": _segment,
+    "refresh-workbooks": _refresh_workbooks,
+    "consolidate": _consolidate,
     "import-text": _import_text,
     "refresh": _refresh,
     "append": _append,
@@ -240,6 +270,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "compact-live": _compact_live,
     "compact": _compact,
     "dashboard": _dashboard,
+    "page": _page,
     "lines": _lines,
     "stream": _stream,
     "query": _query,

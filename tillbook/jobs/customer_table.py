@@ -1,7 +1,8 @@
 """A stored table of each customer's last purchase, orders and spend, kept current by upserts.
 
 An upsert writes a new revision of the customers it changes and leaves the rest where they are.
-Readers take each customer's latest revision, and now and then the outdated ones are dropped.
+Readers take each customer's latest revision, and now and then the outdated ones are dropped. Files
+are sorted by customer, so a small batch reads only the pages that hold its own.
 """
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,11 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_lines, having
 from tillbook.operators.columns import union_batches
-from tillbook.operators.feed import of_same_batches
-from tillbook.operators.joins import broadcast_if_small, null_safe_join
+from tillbook.operators.joins import null_safe_join, with_same_keys
 from tillbook.operators.rfm import combine_totals, customer_totals, live_orders
 from tillbook.schemas import MONEY
 from tillbook.sources.scratch import materialize
-from tillbook.sources.store import Run, Store
+from tillbook.sources.store import Draft, Run, Store
 
 CUSTOMER_TABLE = "customer_metrics"
 CUSTOMER_REVISIONS = (
@@ -31,8 +31,9 @@ def _revisions(store: Store) -> DataFrame:
     return store.read(CUSTOMER_TABLE, CUSTOMER_REVISIONS)
 
 
-def _as_revision(customers: DataFrame, store: Store) -> DataFrame:
-    return customers.withColumn("revision", F.lit(store.release_no).cast("bigint"))
+def _draft_revision(store: Store, customers: DataFrame) -> Draft:
+    revised = customers.withColumn("revision", F.lit(store.release_no).cast("bigint"))
+    return store.draft(CUSTOMER_TABLE, revised, append=True, sort_by=["customer_id"])
 
 
 def _latest(revisions: DataFrame) -> DataFrame:
@@ -49,11 +50,11 @@ def store_customers(store: Store, history: DataFrame) -> None:
     """Start the table from the raw history, unless it has been started before."""
     if CUSTOMER_TABLE not in store.tables():
         totals = customer_totals(clean_lines(history)).withColumn("change_type", F.lit("unchanged"))
-        store.write_snapshot(CUSTOMER_TABLE, _as_revision(totals, store))
+        store.publish(_draft_revision(store, totals.repartitionByRange("customer_id")))
 
 
 def _revised_customers(revisions: DataFrame, additions: DataFrame) -> DataFrame:
-    touched = revisions.join(broadcast_if_small(additions.select("customer_id")), "customer_id", "semi")
+    touched = with_same_keys(revisions, additions, "customer_id")
     known = _latest(touched).select("customer_id", F.struct("*").alias("old"))
     return additions.join(known, "customer_id", "left").select(
         "customer_id",
@@ -68,12 +69,12 @@ def upsert_customers(store: Store, new_live: DataFrame, run: Run) -> None:
     """Insert the new customers of some raw live lines and update the known ones, once per ``run``."""
     if store.has_applied(CUSTOMER_TABLE, run):
         return
-    orders = live_orders(clean_lines(new_live, keep=["batch_id"]))
-    orders, counted = of_same_batches(orders, store.read(ORDER_TABLE, orders.select(*ORDER).schema))
+    orders = materialize(live_orders(clean_lines(new_live, keep=["batch_id"])))
+    counted = with_same_keys(store.read(ORDER_TABLE, orders.select(*ORDER).schema), orders, "batch_id")
     uncounted = null_safe_join(having(orders, "invoice_no").select(*ORDER), counted, ORDER, "anti")
-    new_orders = store.draft(ORDER_TABLE, uncounted, append=True)
+    new_orders = store.draft(ORDER_TABLE, uncounted, append=True, sort_by=["batch_id"])
     spend, order_counts = orders.withColumn("frequency", F.lit(0)), new_orders.rows.withColumn("frequency", F.lit(1))
     changed = _revised_customers(_revisions(store), materialize(combine_totals(union_batches(spend, order_counts))))
-    store.publish(store.draft(CUSTOMER_TABLE, _as_revision(changed, store), append=True), new_orders, run=run)
+    store.publish(_draft_revision(store, changed), new_orders, run=run)
     store.compact_when_due(CUSTOMER_TABLE, fold=_latest)
     store.compact_when_due(ORDER_TABLE)

@@ -1,23 +1,22 @@
 """Load workbooks and text exports. What cannot be used is recorded in a table, and the job goes on."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.layout import draft_clean, draft_daily, draft_segments
+from tillbook.jobs.live_table import outside_feed
+from tillbook.jobs.refresh import draft_all, draft_revenue, draft_scores
 from tillbook.jobs.stages import check_rows, stage
 from tillbook.operators.cleaning import parse_lines, valid_lines
 from tillbook.operators.partitions import for_all_cores
 from tillbook.operators.quality import audit_by_origin, screen_text_lines
-from tillbook.operators.revenue import daily_revenue
-from tillbook.operators.rfm import rfm_segments
 from tillbook.schemas import CLEAN_LINES, PARSED_LINES, TEXT_LINES, WORKBOOK_REPORT_TABLE
 from tillbook.sources import xlsx
 from tillbook.sources.scratch import spilled
 from tillbook.sources.store import Draft, Store
-from tillbook.sources.tables import parquet_scan, read_live
+from tillbook.sources.tables import parquet_scan, stored_live
 from tillbook.sources.workbooks import decode_workbooks, read_workbook_files, workbook_lines, workbook_report
 
 log = logging.getLogger(__name__)
@@ -56,32 +55,39 @@ def ingest_workbooks(spark: SparkSession, workbook_path: str, out_dir: str) -> S
     return store
 
 
-def convert_workbooks(spark: SparkSession, workbook_path: str, live_path: str | None, out_dir: str) -> Store:
-    """Replace the clean lines and daily revenue with those of the workbooks and the live feed."""
-    store, files = Store(spark, out_dir), read_workbook_files(spark, workbook_path)
-    live = parse_lines(read_live(spark, live_path))
+def _rebuild(store: Store, workbook_path: str, live_path: str | None, build: Callable[..., list[Draft]]) -> Store:
+    with stage("check the raw tables"):
+        files, live = read_workbook_files(store.spark, workbook_path), outside_feed(store, live_path)
     with open_workbooks(store, files) as (history, report):
+        drafts = build(store, valid_lines(history.select(*PARSED_LINES.names)), live)
         with stage("audit the raw lines"):
+            live = parse_lines(stored_live(store.as_after(drafts)))
             audit = store.draft(AUDIT_TABLE, audit_by_origin(history=history, live=live))
             for origin in audit.rows.collect():
                 log.info("Before cleaning: %s", ", ".join(f"{name} {value}" for name, value in origin.asDict().items()))
-        with stage("clean the lines"):
-            clean = draft_clean(store, valid_lines(history.select(*PARSED_LINES.names).unionByName(live)))
-    with stage("sum daily revenue"):
-        daily = draft_daily(store, daily_revenue(clean.rows))
     with stage("publish"):
-        store.publish(clean, daily, report, audit)
+        store.publish(*drafts, report, audit)
     return store
 
 
+def convert_workbooks(spark: SparkSession, workbook_path: str, live_path: str | None, out_dir: str) -> Store:
+    """Replace the clean lines and daily revenue with those of the workbooks and the live feed."""
+    return _rebuild(Store(spark, out_dir), workbook_path, live_path, draft_revenue)
+
+
 def segment_workbooks(spark: SparkSession, workbook_path: str, out_dir: str) -> Store:
     """Replace the segment table with the customers of the workbooks."""
     store, files = Store(spark, out_dir), read_workbook_files(spark, workbook_path)
-    with open_workbooks(store, files) as (lines, report), stage("score the customers"):
-        store.publish(draft_segments(store, rfm_segments(valid_lines(lines))), report)
+    with open_workbooks(store, files) as (lines, report):
+        store.publish(*draft_scores(store, valid_lines(lines)), report)
     return store
 
 
+def refresh_from_workbooks(spark: SparkSession, workbook_path: str, live_path: str | None, out_dir: str) -> Store:
+    """Both of those from one reading of the workbooks, with all three tables published together."""
+    return _rebuild(Store(spark, out_dir), workbook_path, live_path, draft_all)
+
+
 def import_text_lines(spark: SparkSession, text_path: str, out_dir: str) -> Store:
     """Split a text export into clean lines and a quarantine of rejected ones, losing none."""
     store, text_lines = Store(spark, out_dir), parquet_scan(spark, text_path, TEXT_LINES)

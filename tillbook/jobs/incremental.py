@@ -1,36 +1,81 @@
 """Bring stored tables up to date without rebuilding them.
 
-Adding lines is not repeatable by nature, so the caller names each increment with a ``Run``. The
-name is published together with the change, and an increment that is offered again is skipped.
+New lines first go into the live table, which takes each delivery once and numbers its appends. The clean
+and the daily table each note the last append that they hold, so any job can add just what they lack.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.jobs.layout import draft_clean, draft_daily
+from tillbook.jobs import live_table
+from tillbook.jobs.layout import draft_clean, draft_country_days, draft_daily, has_country_days
 from tillbook.operators.cleaning import clean_lines
-from tillbook.operators.revenue import add_daily_revenue, daily_revenue
+from tillbook.operators.revenue import add_daily_revenue, daily_revenue, roll_up
 from tillbook.operators.segment_history import merge_scorings, monthly_segments, segment_periods
-from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_REVENUE, DAILY_TABLE
-from tillbook.sources.store import Run, Store
+from tillbook.schemas import CLEAN_TABLE, DAILY_REVENUE, DAILY_TABLE
+from tillbook.sources.store import Draft, Run, Store
 
 DAILY_CHANGES_TABLE = "daily_revenue_changes"
 PERIOD_TABLE = "segment_history"
 
 
-def merge_daily_revenue(store: Store, new_live: DataFrame, run: Run) -> DataFrame:
-    """Add new raw lines to their days in the daily table. Returns what the latest merge did to each day."""
-    if not store.has_applied(DAILY_TABLE, run):
-        merged = add_daily_revenue(store.read(DAILY_TABLE, DAILY_REVENUE), daily_revenue(clean_lines(new_live)))
-        changes = store.draft(DAILY_CHANGES_TABLE, merged)
-        store.publish(changes, draft_daily(store, changes.rows.select(*DAILY_REVENUE.names)), run=run)
+def _last_append_in(store: Store, table: str) -> int:
+    if store.built_from(table) == live_table.OWN_FEED:
+        raise ValueError(f"Table {table} holds live lines that the live table has no record of; refresh it first")
+    return store.built_from(table).get("appends", 0) if table in store.tables() else -1
+
+
+def _is_behind(store: Store, table: str) -> bool:
+    return live_table.row_count(store) > 0 and _last_append_in(store, table) < live_table.position(store)["appends"]
+
+
+def _missing_lines(store: Store, table: str) -> DataFrame:
+    return clean_lines(live_table.rows_after(store, _last_append_in(store, table)))
+
+
+def _caught_up(store: Store, draft: Draft) -> Draft:
+    return draft.made_from(store.built_from(draft.table) | {"appends": live_table.position(store)["appends"]})
+
+
+def draft_catch_up(store: Store, tables: Collection[str] = (CLEAN_TABLE, DAILY_TABLE)) -> list[Draft]:
+    """Add to the clean and the daily table the live lines that they lack; no stored line is rewritten."""
+    drafts = []
+    if CLEAN_TABLE in tables and _is_behind(store, CLEAN_TABLE):
+        drafts.append(draft_clean(store, _missing_lines(store, CLEAN_TABLE), append=True))
+        if has_country_days(store):
+            drafts.append(draft_country_days(store, drafts[0].rows, add=True))
+    if DAILY_TABLE in tables and _is_behind(store, DAILY_TABLE):
+        both = store.read(DAILY_TABLE, DAILY_REVENUE).unionByName(daily_revenue(_missing_lines(store, DAILY_TABLE)))
+        drafts.append(draft_daily(store, roll_up(both, "sale_date")))
+    return [_caught_up(store, draft) for draft in drafts]
+
+
+def merge_daily_revenue(store: Store, new_live: DataFrame, run: Run | None = None) -> DataFrame:
+    """Record new raw lines and add them to their days. Returns what the latest merge did to each day."""
+    arrived = live_table.draft_append(store, new_live, run)
+    after = store.as_after(arrived)
+    if _is_behind(after, DAILY_TABLE) or DAILY_CHANGES_TABLE not in store.tables():
+        added = daily_revenue(_missing_lines(after, DAILY_TABLE))
+        changes = store.draft(DAILY_CHANGES_TABLE, add_daily_revenue(store.read(DAILY_TABLE, DAILY_REVENUE), added))
+        daily = draft_daily(store, changes.rows.select(*DAILY_REVENUE.names))
+        store.publish(*arrived, changes, _caught_up(after, daily))
+        live_table.tidy(store)
     return store.read(DAILY_CHANGES_TABLE)
 
 
-def add_clean_lines(store: Store, lines: DataFrame, run: Run) -> None:
-    """Add clean lines, however late, to their months of the clean table; no stored file is rewritten."""
-    if not store.has_applied(CLEAN_TABLE, run):
-        store.publish(draft_clean(store, lines.select(*CLEAN_LINES.names), append=True), run=run)
+def publish_arrivals(store: Store, arrived: list[Draft], tables: Collection[str], run: Run | None = None) -> None:
+    """Publish an append to the live table in one step with what it adds to ``tables``."""
+    if drafts := arrived + draft_catch_up(store.as_after(arrived), tables):
+        store.publish(*drafts, run=run)
+        live_table.tidy(store)
+        store.compact_when_due(CLEAN_TABLE)
+
+
+def backfill(store: Store, late_live: DataFrame, run: Run | None = None) -> None:
+    """Record raw lines, however late, and add the valid ones to their months of the clean table."""
+    publish_arrivals(store, live_table.draft_append(store, late_live, run), [CLEAN_TABLE])
 
 
 def merge_segment_history(store: Store, scorings: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
-"""How the three core tables are laid out on disk."""
+"""How the core tables are laid out on disk."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_bucket
-from tillbook.schemas import CLEAN_TABLE, DAILY_TABLE, SEGMENT_TABLE
+from tillbook.operators.revenue import add_up, line_totals
+from tillbook.schemas import CLEAN_TABLE, COUNTRY_DAY_TABLE, DAILY_TABLE, SEGMENT_TABLE
 from tillbook.sources.store import Draft, Store
 
+COUNTRY_DAY = ("country", "sale_date")
+
 
 def with_month(lines: DataFrame) -> DataFrame:
     """Add the ``sale_month`` that clean lines are stored by, so that a date filter skips whole folders."""
@@ -14,13 +17,32 @@ def with_month(lines: DataFrame) -> DataFrame:
 
 
 def draft_clean(store: Store, lines: DataFrame, append: bool = False) -> Draft:
-    """Write clean lines by month.
+    """Write clean lines by month, and within a file by day and country, so that filters skip row groups.
 
     A full rebuild is not shuffled: each input split is large enough to make files of its own. An
     increment is gathered by month first, or it would add a tiny file for every task and month.
     """
     lines = with_month(lines).hint("rebalance", "sale_month") if append else with_month(lines)
-    return store.draft(CLEAN_TABLE, lines, ["sale_month"], append)
+    return store.draft(CLEAN_TABLE, lines, ["sale_month"], append, sort_by=["sale_date", "country"])
+
+
+def draft_country_days(store: Store, lines: DataFrame, add: bool = False) -> Draft:
+    """Write the revenue and number of clean lines per country and day, alone or added to the stored ones."""
+    sums = line_totals(lines, *COUNTRY_DAY)
+    sums = add_up(store.read(COUNTRY_DAY_TABLE).unionByName(sums), *COUNTRY_DAY) if add else sums
+    return store.draft(COUNTRY_DAY_TABLE, sums)
+
+
+def has_country_days(store: Store) -> bool:
+    """Whether the store has those sums for the clean table as it is now."""
+    return bool(store.built_from(CLEAN_TABLE)) and store.built_from(COUNTRY_DAY_TABLE) == store.built_from(CLEAN_TABLE)
+
+
+def country_days(store: Store) -> DataFrame:
+    """The clean table's sums per country and day, without a scan of its lines if they are stored."""
+    if has_country_days(store):
+        return store.read(COUNTRY_DAY_TABLE)
+    return line_totals(store.read(CLEAN_TABLE), *COUNTRY_DAY)
 
 
 def in_date_order(daily: DataFrame) -> DataFrame:

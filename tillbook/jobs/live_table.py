@@ -1,37 +1,169 @@
-"""Maintain the stored live table: add deliveries once each, and compact it from time to time."""
+"""Maintain the stored live table, the one record of what has arrived, whichever job it came through.
+
+A delivery is the rows with one ``batch_id`` and ``arrived_at``. Rows without those are told apart by the
+run that offers them, or else by their file. Each append has a number, which its rows carry. Number 0 is
+the feed that the last refresh was given.
+"""
+
+import uuid
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum
-from tillbook.jobs.stages import check_rows
+from tillbook.jobs.stages import RowCountError, check_rows
 from tillbook.operators.cleaning import parse_lines, rejection_reason, with_totals
 from tillbook.operators.feed import DELIVERY, deliveries
-from tillbook.operators.joins import lookup_join, null_safe_join, with_group_figures
+from tillbook.operators.joins import lookup_join, null_safe_join, with_group_figures, with_same_keys
 from tillbook.operators.ranking import with_position
-from tillbook.schemas import LIVE_LINES, LIVE_TABLE
-from tillbook.sources.scratch import materialize_measured
-from tillbook.sources.store import Store
-from tillbook.sources.tables import read_live, with_schema
+from tillbook.schemas import ARRIVING_LINES, LIVE_TABLE, RAW_LINES, SOURCE_FILE, STORED_LIVE_LINES, with_text_ids
+from tillbook.sources.folders import Folder
+from tillbook.sources.scratch import materialize, materialize_measured
+from tillbook.sources.store import Draft, Run, Store, empty_table
+from tillbook.sources.tables import read_live, stored_live, with_schema
 
 # Every delivery ever added, so that a repeat is recognised without a scan and after a compaction.
 DELIVERY_TABLE = "live_deliveries"
+RECEIPT_KEY = [*DELIVERY, "origin"]
+
+# What another table is built from if it has live lines from elsewhere, and if it has none at all.
+OWN_FEED = {"appends": None}
+NO_FEED = {"appends": -1}
+
+
+class Appended(NamedTuple):
+    """How many rows an append added, and how many the live table then had."""
+
+    added_rows: int
+    table_rows: int
+
+
+def _state(store: Store) -> dict[str, Any]:
+    return {"edition": "", "appends": 0, "rows": 0, "text_ids": False} | store.built_from(LIVE_TABLE)
+
+
+def position(store: Store) -> dict[str, Any]:
+    """The number of ``appends`` so far, and the ``edition``, which changes whenever rows may have been dropped."""
+    return {name: _state(store)[name] for name in ("edition", "appends")}
+
+
+def row_count(store: Store) -> int:
+    """The rows of the live table."""
+    return _state(store)["rows"]
+
+
+def rows_after(store: Store, append_no: int) -> DataFrame:
+    """The stored rows of all later appends."""
+    later = position(store)["appends"] - append_no
+    if later <= 0 or LIVE_TABLE not in store.tables():
+        return empty_table(store.spark, STORED_LIVE_LINES)
+    return store.read_latest(LIVE_TABLE, later).where(F.col("append_no") > append_no)
+
 
+class _Offer:
+    """Raw lines held against earlier receipts: the ``rows`` and ``receipts`` of the deliveries that are new."""
 
-def append_live(store: Store, batches: DataFrame) -> None:
-    """Add whole deliveries, unchanged, to the live table, creating it at first. Those it has had are skipped."""
-    batches = with_schema(batches, LIVE_LINES)
-    offered = deliveries(batches)
-    unseen = null_safe_join(offered, store.read(DELIVERY_TABLE, offered.schema), DELIVERY, "anti")
-    receipts = store.draft(DELIVERY_TABLE, unseen, append=True)
-    rows = lookup_join(batches, receipts.rows.select(*DELIVERY), DELIVERY, "semi")
-    store.publish(store.draft(LIVE_TABLE, rows, append=True), receipts)
+    def __init__(self, batches: DataFrame, known: DataFrame | None, append_no: int, run: Run | None, streamed: bool):
+        name = F.lit(f"run {run.name} {run.step}") if run else F.coalesce(SOURCE_FILE, F.lit(uuid.uuid4().hex))
+        marks = {"append_no": F.lit(append_no).cast("bigint"), "streamed": F.lit(streamed)}
+        rows = with_schema(batches, with_text_ids(ARRIVING_LINES), RAW_LINES.names)
+        rows = rows.withColumn("origin", F.when(F.col("batch_id").isNull() | F.col("arrived_at").isNull(), name))
+        is_text = F.expr("NOT customer_id <=> string(try_cast(customer_id AS bigint))")
+        offered = rows.groupBy(*RECEIPT_KEY).agg(F.count("*").alias("line_count"), F.max(is_text).alias("text_ids"))
+        # A stream may meet a delivery in pieces, and a run's name alone says that its rows were added.
+        conflict = F.expr("line_count > stored_count" if streamed else "line_count != stored_count")
+        conflict = conflict & F.col("origin").isNull() if run else conflict
+        is_new = F.col("stored_count").isNull()
+        compared, found = materialize_measured(
+            self._with_stored_counts(offered, known),
+            rows=F.sum(F.when(is_new, F.col("line_count"))),
+            text_ids=F.max(is_new & F.col("text_ids")),
+            seen=F.count("stored_count"),
+            conflict=F.min(F.when(conflict, F.to_json(F.struct(*RECEIPT_KEY, "line_count", "stored_count")))),
+        )
+        if found["conflict"]:
+            raise RowCountError(f"A delivery has other rows than were stored for it: {found['conflict']}")
+        if found["seen"] and found["rows"]:
+            rows = lookup_join(rows, compared.where(is_new).select(*RECEIPT_KEY), RECEIPT_KEY, "semi")
+        self.row_count, self.text_ids = found["rows"] or 0, bool(found["text_ids"])
+        self.rows = (rows if self.row_count else rows.limit(0)).withColumns(marks).select(*STORED_LIVE_LINES.names)
+        self.receipts = compared.where(is_new).select(*RECEIPT_KEY, "line_count").withColumns(marks)
+
+    @staticmethod
+    def _with_stored_counts(offered: DataFrame, known: DataFrame | None) -> DataFrame:
+        if known is None:
+            return offered.withColumn("stored_count", F.lit(None).cast("bigint"))
+        offered = materialize(offered)
+        known = with_same_keys(known, offered, "batch_id").groupBy(*RECEIPT_KEY)
+        return null_safe_join(offered, known.agg(F.sum("line_count").alias("stored_count")), RECEIPT_KEY, "left")
+
+
+def draft_append(store: Store, batches: DataFrame, run: Run | None = None, streamed: bool = False) -> list[Draft]:
+    """The drafts of ``append_live``; none if no row is new.
+
+    A stream's checkpoint already keeps it from reading a file twice, so ``streamed`` rows are only held
+    against what batch jobs have added.
+    """
+    known = store.read(DELIVERY_TABLE) if DELIVERY_TABLE in store.tables() else None
+    known = known.where("NOT streamed") if streamed and known is not None else known
+    state = _state(store)
+    offer = _Offer(batches, known, state["appends"] + 1, run, streamed)
+    if not offer.row_count:
+        return []
+    state |= {"appends": state["appends"] + 1, "rows": state["rows"] + offer.row_count}
+    state["text_ids"] |= offer.text_ids
+    return [
+        store.draft(LIVE_TABLE, offer.rows, append=True, sort_by=["append_no"]).made_from(state),
+        store.draft(DELIVERY_TABLE, offer.receipts, append=True, sort_by=["batch_id"]),
+    ]
+
+
+def tidy(store: Store) -> None:
+    """For a job to call after it has published an append. Every row stays, so no other table needs rebuilding."""
+    store.compact_when_due(LIVE_TABLE)
     store.compact_when_due(DELIVERY_TABLE)
 
 
+def append_live(store: Store, batches: DataFrame, run: Run | str | None = None) -> Appended:
+    """Add raw lines, unchanged, to the live table, creating it at first. Only the eight raw columns are needed.
+
+    A delivery that the table has had is skipped, or refused if it now has more or fewer rows. Lines that
+    have no delivery columns are added once for each ``run``; without one, once for each file that they
+    were read from; and without that, every time.
+    """
+    before = row_count(store)
+    if drafts := draft_append(store, batches, Run(run) if isinstance(run, str) else run):
+        store.publish(*drafts)
+        tidy(store)
+    store.create_if_absent(LIVE_TABLE, STORED_LIVE_LINES)
+    return Appended(row_count(store) - before, row_count(store))
+
+
+def outside_feed(store: Store, live_path: str | None) -> DataFrame | None:
+    """The raw live lines at a path, unless there is no path or it is the store's own."""
+    if live_path is None or Folder(store.spark, live_path).is_at(store.path):
+        return None
+    return read_live(store.spark, live_path, ARRIVING_LINES)
+
+
+def draft_feed(store: Store, feed: DataFrame) -> list[Draft]:
+    """Put a whole feed in place of the one that the last refresh was given. What has been appended stays."""
+    state, appended = _state(store), rows_after(store, 0)
+    known = store.read(DELIVERY_TABLE).where("append_no > 0") if state["appends"] else None
+    offer = _Offer(feed, known, 0, None, streamed=False)
+    if not offer.row_count and LIVE_TABLE not in store.tables():
+        return []
+    rows = store.draft(LIVE_TABLE, offer.rows.unionByName(appended))
+    state |= {"edition": uuid.uuid4().hex, "rows": offer.row_count if known is None else rows.rows.count()}
+    state["text_ids"] |= offer.text_ids
+    receipts = offer.receipts if known is None else offer.receipts.unionByName(known)
+    return [rows.made_from(state).keeping_runs(), store.draft(DELIVERY_TABLE, receipts, sort_by=["batch_id"])]
+
+
 def delivery_log(store: Store) -> DataFrame:
     """The stored rows of each delivery, and the size that the table had reached with it."""
-    stored = deliveries(store.read(LIVE_TABLE, LIVE_LINES))
+    stored = deliveries(stored_live(store))
     return with_position(stored, ["arrived_at", "batch_id"], amount="line_count").select(
         *DELIVERY, "line_count", F.col("running_total").alias("table_rows")
     )
@@ -46,7 +178,8 @@ def _delivery_totals(live: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"), money_sum(valid_total).alias("revenue"))
     )
     dated = with_group_figures(totals, ["batch_id"], first_arrived_at=F.min("arrived_at"))
-    return dated.withColumn("is_repeat", ~F.col("arrived_at").eqNullSafe(F.col("first_arrived_at")))
+    is_repeat = F.col("batch_id").isNotNull() & (F.col("arrived_at") > F.col("first_arrived_at"))
+    return dated.withColumn("is_repeat", is_repeat.eqNullSafe(True))
 
 
 def _compaction_report(delivered: DataFrame, compacted: DataFrame) -> DataFrame:
@@ -65,14 +198,20 @@ def _compaction_report(delivered: DataFrame, compacted: DataFrame) -> DataFrame:
 def compact_live_table(spark: SparkSession, live_path: str, out_dir: str) -> DataFrame:
     """Rewrite a live table into few, large files that hold only the first delivery of each batch.
 
-    The result becomes the live table of ``out_dir``, which may be ``live_path`` itself, once its rows
-    have been counted. Returns what was kept and dropped of each batch.
+    The result is the live table of ``out_dir``, which may be ``live_path`` itself, once its rows have
+    been counted. Returns what was kept and dropped of each batch.
     """
-    store, live = Store(spark, out_dir), read_live(spark, live_path)
-    rows_to_keep = F.sum(F.when(~F.col("is_repeat"), F.col("line_count")))
+    store = Store(spark, out_dir)
+    feed = outside_feed(store, live_path)
+    loaded = [] if feed is None else draft_feed(store, feed)
+    live, state = store.as_after(loaded).read(LIVE_TABLE, STORED_LIVE_LINES), _state(store.as_after(loaded))
+    rows_to_keep = F.zeroifnull(F.sum(F.when(~F.col("is_repeat"), F.col("line_count"))))
     delivered, expected = materialize_measured(_delivery_totals(live), rows=rows_to_keep)
     first_rows = lookup_join(live, delivered.where("is_repeat").select(*DELIVERY), DELIVERY, "anti")
-    compacted = store.draft(LIVE_TABLE, first_rows.hint("rebalance", "batch_id"))
-    check_rows("The compacted live table", compacted.rows.count(), expected["rows"] or 0)
-    store.publish(compacted)
+    compacted = store.draft(LIVE_TABLE, first_rows.hint("rebalance", "batch_id"), sort_by=["append_no"])
+    check_rows("The compacted live table", compacted.rows.count(), expected["rows"])
+    if expected["rows"] != state["rows"]:
+        state |= {"edition": uuid.uuid4().hex, "rows": expected["rows"]}
+    receipts = [draft for draft in loaded if draft.table == DELIVERY_TABLE]
+    store.publish(compacted.made_from(state).keeping_runs(), *receipts)
     return _compaction_report(delivered, compacted.rows)

@@ -1,45 +1,69 @@
-"""Build the clean, daily and segment tables from raw Parquet tables, and keep them up to date."""
+"""Build the clean, daily and segment tables from the history and the live table, and keep them up to date."""
+
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum
-from tillbook.jobs.layout import draft_clean, draft_daily, draft_segments
-from tillbook.jobs.stages import stage
-from tillbook.operators.cleaning import clean_lines, clean_transactions
+from tillbook.jobs import live_table
+from tillbook.jobs.incremental import draft_catch_up
+from tillbook.jobs.layout import country_days, draft_clean, draft_country_days, draft_daily, draft_segments
+from tillbook.jobs.stages import side_by_side, stage
+from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import union_batches
-from tillbook.operators.revenue import daily_revenue, roll_up
+from tillbook.operators.revenue import roll_up
 from tillbook.operators.rfm import rfm_segments
-from tillbook.schemas import CLEAN_TABLE, DAILY_TABLE, LIVE_LINES, LIVE_TABLE, SEGMENT_TABLE
+from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE, SEGMENT_TABLE
+from tillbook.sources.folders import Folder
 from tillbook.sources.store import Draft, Store
-from tillbook.sources.tables import files_digest, read_history, read_live
+from tillbook.sources.tables import files_digest, read_history, read_live, stored_live
 
-AMOUNT_COLUMNS = {CLEAN_TABLE: "line_total", DAILY_TABLE: "revenue", SEGMENT_TABLE: "monetary"}
+log = logging.getLogger(__name__)
 
 
-def _rebuild(store: Store, history: DataFrame, live: DataFrame) -> list[Draft]:
+def draft_revenue(store: Store, history_lines: DataFrame, live: DataFrame | None = None, **inputs: str) -> list[Draft]:
+    """The clean table and its sums, from clean history lines and all of the live table once it has taken ``live``."""
+    if live is None and live_table.OWN_FEED in map(store.built_from, (CLEAN_TABLE, DAILY_TABLE)):
+        log.warning("The tables held live lines from outside the live table; only those in it count from now on")
+    with stage("record the live lines"):
+        arrived = [] if live is None else live_table.draft_feed(store, live)
+    after = store.as_after(arrived)
     with stage("clean the lines"):
-        clean = draft_clean(store, clean_transactions(history, live))
+        clean = draft_clean(store, history_lines.unionByName(clean_lines(stored_live(after))))
     with stage("sum daily revenue"):
-        daily = draft_daily(store, daily_revenue(clean.rows))
+        sums = draft_country_days(store, clean.rows)
+        daily = draft_daily(store, roll_up(sums.rows, "sale_date"))
+    return [*arrived, *[draft.made_from(inputs | live_table.position(after)) for draft in (clean, sums, daily)]]
+
+
+def draft_scores(store: Store, history_lines: DataFrame, **inputs: str) -> list[Draft]:
+    """The segment table of the customers in clean history lines."""
     with stage("score the customers"):
-        return [clean, daily, draft_segments(store, rfm_segments(clean_lines(history)))]
+        return [draft_segments(store, rfm_segments(history_lines)).made_from(inputs)]
 
 
-def _extend(store: Store, new_live: DataFrame) -> list[Draft]:
-    with stage("clean the new lines"):
-        clean = draft_clean(store, clean_lines(new_live), append=True)
-    with stage("add to daily revenue"):
-        daily = roll_up(store.read(DAILY_TABLE).unionByName(daily_revenue(clean.rows)), "sale_date")
-        return [clean, draft_daily(store, daily)]
+def draft_all(store: Store, history_lines: DataFrame, live: DataFrame | None = None, **inputs: str) -> list[Draft]:
+    """``draft_revenue`` and ``draft_scores``, neither of which has to wait for the other."""
+    revenue, scores = side_by_side(
+        store.spark,
+        lambda: draft_revenue(store, history_lines, live, **inputs),
+        lambda: draft_scores(store, history_lines, **inputs),
+    )
+    return revenue + scores
 
 
 def refresh_tables(spark: SparkSession, history_path: str, live_path: str | None, out_dir: str) -> Store:
-    """Replace all three tables in one step. Revenue covers the live feed; segments cover the history alone."""
+    """Replace all three tables in one step. Segments cover the history alone.
+
+    Revenue also covers the feed at ``live_path`` and all that has been appended or streamed to the store's
+    live table, each delivery once.
+    """
     store = Store(spark, out_dir)
     with stage("check the raw tables"):
-        history, live = read_history(spark, history_path), read_live(spark, live_path)
-    drafts = _rebuild(store, history, live)
+        history, live = read_history(spark, history_path), live_table.outside_feed(store, live_path)
+    drafts = draft_all(store, clean_lines(history), live)
     with stage("publish"):
         store.publish(*drafts)
     return store
@@ -48,29 +72,51 @@ def refresh_tables(spark: SparkSession, history_path: str, live_path: str | None
 def update_tables(store: Store, history_path: str) -> None:
     """Bring all three tables up to date with the history and the store's own live table, doing only what is needed.
 
-    If live rows were merely appended since the last update, those alone are cleaned and summed, and
-    the segments are up to date as they are. After any other change, everything is rebuilt.
+    If live rows were merely appended since the last update, those alone are cleaned and summed. If some
+    were dropped, revenue is rebuilt. Customers are scored again only if the history has changed.
+    """
+    history = files_digest(store.spark, history_path)
+    inputs = {"history": history, "edition": live_table.position(store)["edition"]}
+    revenue_holds = all(inputs.items() <= store.built_from(table).items() for table in (CLEAN_TABLE, DAILY_TABLE))
+    scores_hold = store.built_from(SEGMENT_TABLE) == {"history": history}
+    drafts = draft_catch_up(store) if revenue_holds else []
+    if not (revenue_holds and scores_hold):
+        rebuild = draft_scores if revenue_holds else draft_revenue if scores_hold else draft_all
+        drafts += rebuild(store, clean_lines(read_history(store.spark, history_path)), history=history)
+    store.publish(*drafts)
+    store.compact_when_due(CLEAN_TABLE)
+
+
+def consolidate_ledgers(
+    spark: SparkSession, history_paths: Sequence[str], live_paths: Sequence[str], out_dir: str
+) -> DataFrame:
+    """Replace the clean table alone with the valid lines of any mix of typed and text Parquet files, and return it.
+
+    Every history path must exist, while a live path may be absent.
     """
-    inputs = [files_digest(store.spark, history_path), *store.locations(LIVE_TABLE)]
-    covered = store.built_from(CLEAN_TABLE)
-    revenue_holds = bool(covered) and covered == inputs[: len(covered)] == store.built_from(DAILY_TABLE)
-    segments_hold = store.built_from(SEGMENT_TABLE)[:1] == inputs[:1]
-    if not (revenue_holds and segments_hold):
-        history, live = read_history(store.spark, history_path), store.read(LIVE_TABLE, LIVE_LINES)
-        store.publish(*_rebuild(store, history, live), built_from=inputs)
-    elif appended := inputs[len(covered) :]:
-        store.publish(*_extend(store, store.spark.read.schema(LIVE_LINES).parquet(*appended)), built_from=inputs)
-        store.compact_when_due(CLEAN_TABLE)
+    store = Store(spark, out_dir)
+    with stage("check the raw tables"):
+        history = [read_history(spark, path) for path in history_paths]
+        live = [read_live(spark, path) for path in live_paths if not Folder(spark, path).is_vacant()]
+    with stage("clean the lines"):
+        clean = draft_clean(store, union_batches(*map(clean_lines, history + live)))
+    with stage("publish"):
+        store.publish(clean.made_from(live_table.OWN_FEED if live else live_table.NO_FEED))
+    return clean.rows.select(*CLEAN_LINES.names)
 
 
 def table_totals(store: Store) -> DataFrame:
     """The rows and the money in each of the core tables that is stored, for reconciling them."""
+    parts = {
+        CLEAN_TABLE: lambda: country_days(store).select("line_count", "revenue"),
+        DAILY_TABLE: lambda: store.read(DAILY_TABLE).select(F.lit(1), "revenue"),
+        SEGMENT_TABLE: lambda: store.read(SEGMENT_TABLE).select(F.lit(1), "monetary"),
+    }
+    totals = [F.zeroifnull(F.sum("rows")).alias("row_count"), money_sum("amount").alias("amount")]
     return union_batches(
         *[
-            store.read(table).agg(
-                F.lit(table).alias("table_name"), F.count("*").alias("row_count"), money_sum(amount).alias("amount")
-            )
-            for table, amount in AMOUNT_COLUMNS.items()
+            read().toDF("rows", "amount").agg(F.lit(table).alias("table_name"), *totals)
+            for table, read in parts.items()
             if table in store.tables()
         ]
     )

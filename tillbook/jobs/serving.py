@@ -3,12 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.operators.dashboard import RECENT_DAYS, dashboard_page
+from tillbook.jobs.layout import country_days
+from tillbook.jobs.stages import side_by_side
+from tillbook.operators import feed, segment_reports, trends
+from tillbook.operators.columns import union_batches, with_doubles
+from tillbook.operators.dashboard import RECENT_DAYS, dashboard_page, filter_options
 from tillbook.operators.filters import country_filter, date_range_filter
-from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE, LIVE_LINES, LIVE_TABLE, SEGMENT_TABLE, SEGMENTS
+from tillbook.operators.requests import kpis_per_request, top_countries_per_request
+from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE, DASHBOARD_REQUESTS, SEGMENT_TABLE, SEGMENTS
 from tillbook.sources.store import Store
-from tillbook.sources.tables import read_live
+from tillbook.sources.tables import read_live, stored_live
 
 
 def selected_lines(
@@ -26,10 +32,50 @@ def stored_page(
     country: str | None = None,
     recent_days: int | None = RECENT_DAYS,
 ) -> DataFrame:
-    """The dashboard page from one state of the store, whose own live table counts unless another is given.
+    """The dashboard's figures from one state of the store, whose own live table counts unless another is given.
 
     Missing segments or live rows leave their panels empty.
     """
     tables = store.read(CLEAN_TABLE), store.read(DAILY_TABLE), store.read(SEGMENT_TABLE, SEGMENTS)
-    live = read_live(store.spark, live_path) if live_path else store.read(LIVE_TABLE, LIVE_LINES)
+    live = read_live(store.spark, live_path) if live_path else stored_live(store)
     return dashboard_page(*tables, live, start, end, country, recent_days)
+
+
+def requested_pages(store: Store, requests: DataFrame) -> DataFrame:
+    """Every ``panel`` with all its columns, from one state of the store and without a scan of the clean lines.
+
+    Key figures and top countries come once for each request. The other panels ignore the filters, so they
+    come once, without a ``request_id``. Missing segments or live rows leave their panels empty.
+    """
+    sales = country_days(store).withColumnRenamed("revenue", "line_total")
+    daily, segments = store.read(DAILY_TABLE), store.read(SEGMENT_TABLE, SEGMENTS)
+    kpis, countries, options = side_by_side(
+        store.spark,
+        lambda: kpis_per_request(sales, requests),
+        lambda: top_countries_per_request(sales, requests),
+        lambda: filter_options(sales),
+    )
+    panels = {
+        "kpi_summary": kpis,
+        "top_countries": countries,
+        "filter_options": options,
+        "historical_trend": trends.historical_trend(daily),
+        "live_trend": trends.live_trend(daily),
+        "segment_counts": segment_reports.segment_counts(segments),
+        "top_customers": segment_reports.top_customers(segments),
+        "live_feed": feed.live_feed(stored_live(store)).withColumn("live_label", F.format_number("live_rows", 0)),
+    }
+    return union_batches(*[with_doubles(rows).select(F.lit(name).alias("panel"), "*") for name, rows in panels.items()])
+
+
+def whole_page(
+    store: Store,
+    view_mode: str | None = None,
+    start: date | str | None = None,
+    end: date | str | None = None,
+    country: str | None = None,
+) -> DataFrame:
+    """``requested_pages`` for a single request, whose id is 0."""
+    values = zip((0, view_mode, start, end, country), DASHBOARD_REQUESTS, strict=True)
+    request = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in values]
+    return requested_pages(store, store.spark.range(1).select(request))

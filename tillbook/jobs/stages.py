@@ -2,9 +2,13 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
 log = logging.getLogger(__name__)
 
 
@@ -28,6 +32,13 @@ def stage(name: str) -> Iterator[None]:
     log.info("Stage '%s' took %.1f s", name, time.monotonic() - started)
 
 
+def side_by_side(spark: SparkSession, *work: Callable) -> list:
+    """The results of calls that run at the same time, so that the small steps of one leave no core idle."""
+    with ThreadPoolExecutor(len(work)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(call)) for call in work]
+    return [each.result() for each in running]
+
+
 def check_rows(what: str, written: int, expected: int) -> None:
     """Fail unless exactly the expected number of rows was written."""
     if written != expected:

@@ -40,9 +40,14 @@ def standardize_names(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return unique_columns(df if names == df.columns else df.toDF(*names))
 
 
+def standard_name(header: str) -> str:
+    """A ledger header in its table spelling: "Customer ID" becomes customer_id."""
+    return header.lower().replace(" ", "_")
+
+
 def standard_headers(df: DataFrame) -> DataFrame:
-    """Give ledger headers their table spelling: "Customer ID" becomes customer_id."""
-    return standardize_names(df, {name: name.lower().replace(" ", "_") for name in df.columns})
+    """Give every column its ``standard_name``."""
+    return standardize_names(df, {name: standard_name(name) for name in df.columns})
 
 
 def union_batches(*frames: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillbook.functions.money import dollar_label
 from tillbook.operators import feed, revenue, segment_reports, trends
 from tillbook.operators.cleaning import having
 from tillbook.operators.columns import union_batches
-from tillbook.operators.filters import country_filter, date_range_filter, trailing_days
+from tillbook.operators.filters import country_filter, date_range_filter, trailing_days, with_default_bounds
 from tillbook.operators.joins import attach, with_group_figures
 from tillbook.operators.ranking import with_position
 from tillbook.sources.scratch import materialize
@@ -43,6 +43,7 @@ def kpi_summary(
     The total follows the dates and the country. The average and the peak follow the dates and the
     view, which is the last ``recent_days`` days of the range, or all of it for ``None``.
     """
+    start, end = with_default_bounds(daily, start, end)
     days = date_range_filter(daily, start, end)
     days = days if recent_days is None else trailing_days(days, recent_days)
     total = revenue.total_revenue(country_filter(date_range_filter(lines, start, end), country))
@@ -78,6 +79,7 @@ def dashboard_page(
 
     The filters apply to the key figures and the countries; trends, segments and the feed ignore them.
     """
+    start, end = with_default_bounds(daily, start, end)
     selected = country_filter(date_range_filter(lines, start, end), country)
     selected = materialize(revenue.daily_revenue(selected, ["country"]).withColumnRenamed("revenue", "line_total"))
     kpis = materialize(kpi_summary(selected, daily, start, end, country, recent_days))

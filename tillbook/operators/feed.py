@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_bucket
 from tillbook.operators.cleaning import parse_lines, rejection_reason
-from tillbook.operators.joins import attach, lookup_join
+from tillbook.operators.joins import attach
 from tillbook.operators.ranking import top_rows
-from tillbook.sources.scratch import materialize_measured
 
 FEED_LENGTH = 20
 USUAL_DELAY_DAYS = 6
@@ -55,21 +54,14 @@ def deliveries(live: DataFrame) -> DataFrame:
     return live.groupBy(*DELIVERY).agg(F.count("*").alias("line_count"))
 
 
-def of_same_batches(arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compute ``arrived``, and cut ``stored`` to its batch ids. Files outside their range are not even read."""
-    arrived, ids = materialize_measured(arrived, low=F.min("batch_id"), high=F.max("batch_id"))
-    in_range = stored.where(F.col("batch_id").between(ids["low"], ids["high"]) | F.col("batch_id").isNull())
-    return arrived, lookup_join(in_range, arrived.select("batch_id").distinct(), ["batch_id"], "semi")
+def delay_days(sold_at: str = "invoice_ts") -> Column:
+    """The calendar days from a live line's sale to its arrival."""
+    return F.datediff(day_bucket(F.col("arrived_at")), day_bucket(F.col(sold_at)))
 
 
-def delay_days() -> Column:
-    """The calendar days from a parsed live line's sale to its arrival."""
-    return F.datediff(day_bucket(F.col("arrived_at")), day_bucket(F.col("invoice_ts")))
-
-
-def is_late() -> Column:
-    """Whether a parsed live line arrived later than the feed usually delivers."""
-    return delay_days() > USUAL_DELAY_DAYS
+def is_late(sold_at: str = "invoice_ts") -> Column:
+    """Whether a live line arrived later than the feed usually delivers."""
+    return delay_days(sold_at) > USUAL_DELAY_DAYS
 
 
 def feed_health(live: DataFrame) -> DataFrame:

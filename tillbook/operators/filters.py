@@ -13,6 +13,14 @@ def _as_date(day: date | str | None) -> date | None:
     return date.fromisoformat(day) if isinstance(day, str) else day
 
 
+def with_default_bounds(daily: DataFrame, start: date | str | None, end: date | str | None) -> tuple:
+    """Where only one bound is given, the first or last day with sales as the other, so that they can be swapped."""
+    if bool(start) == bool(end):
+        return start, end
+    first, last = daily.agg(F.min("sale_date"), F.max("sale_date")).first()
+    return start or first, end or last
+
+
 def date_range_filter(df: DataFrame, start: date | str | None = None, end: date | str | None = None) -> DataFrame:
     """Keep the days from ``start`` to ``end``, both in full. Reversed bounds are swapped.
 

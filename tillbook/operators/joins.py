@@ -17,6 +17,8 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 # A key outside the busiest 100,000 has less than a 100,000th of the rows and is joined unsplit.
 MAX_SPLIT_KEYS = 100_000
 FIELD_OVERHEAD_BYTES = 16
+# Up to this many keys are named in the filter of a scan; more are joined.
+MAX_LISTED_KEYS = 256
 
 
 def rows_per_task(df: DataFrame) -> int:
@@ -105,6 +107,26 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _join(hot.split(rows), hot.copy(lookup), [*keys, "_part"], how, equals).drop("_part")
 
 
+def _any_of(tests: Sequence[Column]) -> Column:
+    if len(tests) <= 1:
+        return tests[0] if tests else F.lit(False)
+    return _any_of(tests[::2]) | _any_of(tests[1::2])
+
+
+def with_same_keys(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose ``key`` occurs in ``arrived``; null equals null.
+
+    Few keys reach the scan as one test each, which Parquet, unlike an IN list, holds against the bounds
+    of every page. Of a table sorted by the key, only the pages with those keys are then read.
+    """
+    keys = arrived.select(key).distinct()
+    listed = keys.limit(MAX_LISTED_KEYS + 1).collect()
+    if len(listed) > MAX_LISTED_KEYS:
+        return lookup_join(stored, keys, [key], "semi")
+    column = F.col(key)
+    return stored.where(_any_of([column.eqNullSafe(value) for (value,) in listed]))
+
+
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each row the figures of its group in ``summary``, or of its only row if there is no ``by``."""
     if by:

@@ -18,6 +18,7 @@ from tillbook.operators.revenue import daily_revenue, peak_order, rank_countries
 from tillbook.sources.scratch import materialize_measured
 
 RECENT_VIEW = "Recent (recommended)"
+FULL_VIEW = "Full history"
 SETTING = [*RANGE, "country"]
 
 

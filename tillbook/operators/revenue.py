@@ -22,6 +22,16 @@ def roll_up(revenues: DataFrame, *keys: str | Column) -> DataFrame:
     return revenues.groupBy(*keys).agg(money_sum("revenue").alias("revenue"))
 
 
+def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
+    """The ``revenue`` and ``line_count`` of each group."""
+    return lines.groupBy(*keys).agg(money_sum("line_total").alias("revenue"), F.count("*").alias("line_count"))
+
+
+def add_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """Sum finer ``line_totals`` up to ``keys``."""
+    return totals.groupBy(*keys).agg(money_sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count"))
+
+
 def total_revenue(lines: DataFrame) -> DataFrame:
     """One row with the revenue of all lines, 0 if there are none."""
     return lines.agg(money_sum("line_total").alias("total_revenue"))

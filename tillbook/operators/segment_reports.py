@@ -1,7 +1,7 @@
 """Reports on the customer segments.
 
-Lines are summed per customer before they meet the segment table, so that neither guests nor a
-dominant customer can unbalance the join.
+Lines are summed per customer before they meet the segment table, and a customer who still has very
+many rows is split, so that neither guests nor a dominant customer can unbalance the join.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from tillbook.functions.segments import AT_RISK, SEGMENT_NAMES, buyer_segment
 from tillbook.operators.cleaning import having
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ranking import exact_medians, top_rows
+from tillbook.operators.revenue import line_totals
 from tillbook.operators.rfm import METRICS
 from tillbook.sources.scratch import materialize
 
@@ -46,10 +47,9 @@ def segment_profile(segments: DataFrame) -> DataFrame:
 
 def revenue_by_segment(lines: DataFrame, segments: DataFrame, by: Sequence[str]) -> DataFrame:
     """Revenue, lines and distinct customers per ``by`` and segment, guests and unscored buyers included."""
+    buyers = materialize(line_totals(lines, *by, "customer_id"))
     return (
-        lines.groupBy(*by, "customer_id")
-        .agg(money_sum("line_total").alias("revenue"), F.count("*").alias("line_count"))
-        .join(segments.select("customer_id", "segment"), "customer_id", "left")
+        lookup_join(buyers, segments.select("customer_id", "segment"), ["customer_id"], "left")
         .groupBy(*by, buyer_segment(F.col("customer_id"), F.col("segment")).alias("segment"))
         .agg(
             money_sum("revenue").alias("revenue"),

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs import refresh, serving
-from tillbook.jobs.layout import draft_clean
 from tillbook.operators import dashboard, feed, requests, segment_reports, trends
 from tillbook.operators.columns import with_doubles
 from tillbook.plans.inputs import DataFolder, output_folder, output_store
@@ -15,7 +14,14 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Refresh the stored tables and serve every figure of the default page from them."""
     data = DataFolder(spark, data_dir)
     store = refresh.refresh_tables(spark, data.history_path, data.live_path, output_folder(spark, out_dir))
-    return serving.stored_page(store, data.live_path)
+    return serving.stored_page(store)
+
+
+def dashboard_page(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the stored tables and serve from them all panels, with all their columns, for every request."""
+    data = DataFolder(spark, data_dir)
+    store = refresh.refresh_tables(spark, data.history_path, data.live_path, output_folder(spark, out_dir))
+    return serving.requested_pages(store, data.requests)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +75,6 @@ def filtered_lines(
     country: str | None = "Norvessa",
 ) -> DataFrame:
     """Store the clean table and fetch from it the lines of one selection, by default the home market's autumn."""
-    store = output_store(spark, out_dir)
-    store.publish(draft_clean(store, DataFolder(spark, data_dir).lines))
-    return with_doubles(serving.selected_lines(store, start, end, country))
+    data, out_dir = DataFolder(spark, data_dir), output_folder(spark, out_dir)
+    refresh.consolidate_ledgers(spark, [data.history_path], [data.live_path], out_dir)
+    return with_doubles(serving.selected_lines(output_store(spark, out_dir), start, end, country))

@@ -90,3 +90,14 @@ UNION ALL SELECT 'segment_counts', segment, customers FROM ({SEGMENT_COUNTS})
 UNION ALL SELECT 'top_customers', customer_id, monetary FROM ({TOP_CUSTOMERS})
 UNION ALL SELECT 'live_feed', 'live_rows', count(*) FROM live_lines
 """
+
+DASHBOARD_PAGE = f"""
+SELECT 'kpi_summary' AS panel, * FROM ({KPI_SUMMARY})
+UNION ALL BY NAME SELECT 'top_countries' AS panel, * FROM ({TOP_COUNTRIES})
+UNION ALL BY NAME SELECT 'filter_options' AS panel, * FROM ({FILTER_OPTIONS})
+UNION ALL BY NAME SELECT 'historical_trend' AS panel, * FROM ({HISTORICAL_TREND})
+UNION ALL BY NAME SELECT 'live_trend' AS panel, * FROM ({LIVE_TREND})
+UNION ALL BY NAME SELECT 'segment_counts' AS panel, * FROM ({SEGMENT_COUNTS})
+UNION ALL BY NAME SELECT 'top_customers' AS panel, * FROM ({TOP_CUSTOMERS})
+UNION ALL BY NAME SELECT 'live_feed' AS panel, *, printf('%,d', live_rows) AS live_label FROM ({LIVE_FEED})
+"""

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import imports
-from tillbook.jobs.layout import draft_clean
+from tillbook.jobs import imports, refresh
 from tillbook.operators import quality, sampling
 from tillbook.operators.cleaning import clean_lines, having, parse_lines, with_totals
 from tillbook.operators.columns import union_batches, with_doubles
+from tillbook.operators.revenue import line_totals
 from tillbook.plans.inputs import DataFolder, output_folder, output_store
-from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE, PARSED_LINES, SEGMENT_TABLE
+from tillbook.schemas import CLEAN_TABLE, DAILY_TABLE, PARSED_LINES, SEGMENT_TABLE
 from tillbook.sources.workbooks import validate_workbooks
 
 
@@ -37,11 +37,33 @@ def segment_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None =
     return with_doubles(store.read(SEGMENT_TABLE))
 
 
+def refresh_from_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store all three tables from one reading of the workbooks and the live feed; show them by day or customer."""
+    data = DataFolder(spark, data_dir)
+    store = imports.refresh_from_workbooks(spark, data.workbook_path, data.live_path, output_folder(spark, out_dir))
+
+    def shown(table: str, rows: DataFrame, label: str, row_count: str, amount: str, *others: str) -> DataFrame:
+        named = [f"'{table}' AS table_name", f"string({label}) AS label", f"{row_count} AS row_count"]
+        return rows.selectExpr(*named, f"double({amount}) AS amount", *others)
+
+    return union_batches(
+        shown(CLEAN_TABLE, line_totals(store.read(CLEAN_TABLE), "sale_date"), "sale_date", "line_count", "revenue"),
+        shown(DAILY_TABLE, store.read(DAILY_TABLE), "sale_date", "1L", "revenue"),
+        shown(SEGMENT_TABLE, store.read(SEGMENT_TABLE), "customer_id", "1L", "monetary", "rfm_code", "segment"),
+    )
+
+
 def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the valid lines of the history and the live feed by month of sale."""
-    store = output_store(spark, out_dir)
-    store.publish(draft_clean(store, DataFolder(spark, data_dir).lines))
-    return with_doubles(store.read(CLEAN_TABLE).select(*CLEAN_LINES.names))
+    data, out_dir = DataFolder(spark, data_dir), output_folder(spark, out_dir)
+    return with_doubles(refresh.consolidate_ledgers(spark, [data.history_path], [data.live_path], out_dir))
+
+
+def consolidate_ledgers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the valid lines of the typed history, its text export and the live feed as one clean table."""
+    data, out_dir = DataFolder(spark, data_dir), output_folder(spark, out_dir)
+    history = [data.history_path, data.text_path]
+    return with_doubles(refresh.consolidate_ledgers(spark, history, [data.live_path], out_dir))
 
 
 def union_raw_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

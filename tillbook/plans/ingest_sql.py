@@ -4,6 +4,12 @@ from tillbook.plans.inputs_sql import CLEAN_COLUMNS, LEDGER_COLUMNS, LINES, TEXT
 
 CLEAN_TRANSACTIONS = f"{LINES} SELECT {CLEAN_COLUMNS} FROM lines"
 
+CONSOLIDATE_LEDGERS = f"""{LINES}, {TEXT_LINES}
+SELECT {CLEAN_COLUMNS} FROM lines
+UNION ALL SELECT {LEDGER_COLUMNS}, quantity::DECIMAL(20, 3) * unit_price, invoice_ts::DATE
+FROM text_parsed WHERE quantity > 0 AND unit_price > 0 AND invoice_ts IS NOT NULL
+"""
+
 UNION_RAW_BATCHES = "SELECT * FROM invoice_lines UNION ALL BY NAME SELECT * FROM live_lines"
 
 PARSE_TEXT_LINES = f"WITH {TEXT_LINES} SELECT line_id, {LEDGER_COLUMNS} FROM text_parsed"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.cleaning import clean_lines, clean_transactions
 from tillbook.operators.revenue import daily_revenue
 from tillbook.operators.rfm import rfm_segments
-from tillbook.schemas import DASHBOARD_REQUESTS, LIVE_LINES, TEXT_LINES, WORKBOOK_FILES
+from tillbook.schemas import DASHBOARD_REQUESTS, LIVE_LINES, RAW_LINES, TEXT_LINES, WORKBOOK_FILES
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.store import Store
 from tillbook.sources.tables import parquet_scan, read_history, read_live
@@ -54,7 +54,7 @@ class DataFolder:
     @cached_property
     def live_stream(self) -> DataFrame:
         """The raw live feed as a stream of several batches."""
-        return replay(self._spark, self.live_path, LIVE_LINES)
+        return replay(self._spark, self.live_path, LIVE_LINES, RAW_LINES.names)
 
     @cached_property
     def workbook_stream(self) -> DataFrame:

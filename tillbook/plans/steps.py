@@ -8,8 +8,8 @@ from tillbook.jobs import live_table
 from tillbook.operators import cleaning, columns, dashboard, feed, filters, ranking, revenue, rfm, scoring, trends
 from tillbook.operators.columns import with_doubles
 from tillbook.plans.inputs import DataFolder, output_store
-from tillbook.schemas import LIVE_TABLE, PARSED_LINES, PRICE, QUANTITY, RAW_LINES
-from tillbook.sources import workbooks
+from tillbook.schemas import PARSED_LINES, PRICE, QUANTITY, RAW_LINES
+from tillbook.sources import tables, workbooks
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def append_live(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Add the feed's deliveries to a stored live table, and read it back."""
     store = output_store(spark, out_dir)
     live_table.append_live(store, DataFolder(spark, data_dir).live)
-    return store.read(LIVE_TABLE)
+    return tables.stored_live(store)
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:

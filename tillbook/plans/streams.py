@@ -1,16 +1,28 @@
 """Queries that replay a data folder's feed through a streaming job and return the table it leaves."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.jobs.customer_table import read_customers
 from tillbook.jobs.layout import draft_segments
+from tillbook.jobs.live_table import append_live
+from tillbook.jobs.refresh import refresh_tables
+from tillbook.operators import feed
 from tillbook.operators.columns import with_doubles
+from tillbook.operators.joins import attach, lookup_join
+from tillbook.operators.ranking import with_position
 from tillbook.operators.revenue import country_revenue, daily_revenue
 from tillbook.operators.rfm import METRICS, with_recency
 from tillbook.plans.inputs import DataFolder, output_folder
 from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.store import Store
+from tillbook.sources.tables import stored_live
 from tillbook.streaming import lines, totals
+from tillbook.streaming.sources import live_stream
+
+# A watched file is read whole by one task.
+ROWS_PER_FILE = 1_000_000
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +32,38 @@ def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(Store(spark, out_dir).read(CLEAN_TABLE, CLEAN_LINES).select(*CLEAN_LINES.names))
 
 
+def _in_thirds(live: DataFrame) -> list[DataFrame]:
+    """The feed's deliveries in three groups, in the order in which they arrived."""
+    placed = with_position(feed.deliveries(live), ["arrived_at", "batch_id"])
+    thirds = placed.select(*feed.DELIVERY, F.expr("3 * (position - 1) DIV population").alias("third"))
+    marked = lookup_join(live, thirds, feed.DELIVERY)
+    return [marked.where(F.col("third") == number).drop("third") for number in range(3)]
+
+
+def stream_with_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's revenue and lines after a stream and batch jobs have taken turns on the same tables.
+
+    The stream loads a third of the feed, a batch job the next before a full refresh, and the stream is
+    then offered that third again together with the last.
+    """
+    data, out_dir, inbox = DataFolder(spark, data_dir), output_folder(spark), scratch_folder(spark, "inbox").path
+    first, second, third = _in_thirds(data.live)
+
+    def stream(arriving: DataFrame) -> None:
+        arriving.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(inbox, mode="append")
+        lines.stream_tables(live_stream(spark, inbox), out_dir, every=None).awaitTermination()
+
+    refresh_tables(spark, data.history_path, None, out_dir)
+    stream(first)
+    append_live(Store(spark, out_dir), second)
+    store = refresh_tables(spark, data.history_path, None, out_dir)
+    stream(second.unionByName(third))
+    store.reload()
+    line_counts = store.read(CLEAN_TABLE).groupBy("sale_date").agg(F.count("*").alias("line_count"))
+    days = store.read(DAILY_TABLE).join(line_counts, "sale_date", "left")
+    return with_doubles(attach(days, feed.live_count(stored_live(store))))
+
+
 def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid live line once, although lines repeat and whole batches are delivered again."""
     out_dir = output_folder(spark)

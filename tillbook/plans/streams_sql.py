@@ -7,6 +7,11 @@ from tillbook.plans.revenue_sql import DAILY_REVENUE
 
 STREAM_CLEAN_LINES = f"{LINES} SELECT {CLEAN_COLUMNS} FROM live"
 
+STREAM_WITH_REFRESH = f"""{LINES}
+SELECT sale_date, sum(line_total) AS revenue, count(*) AS line_count, (SELECT count(*) FROM live_lines) AS live_rows
+FROM lines GROUP BY sale_date
+"""
+
 STREAM_DISTINCT_LINES = f"{LINES} SELECT DISTINCT batch_id, {CLEAN_COLUMNS} FROM live"
 
 STREAM_LIVE_FEED = LIVE_FEED

@@ -16,8 +16,9 @@ from tillbook.operators.cleaning import clean_lines, clean_transactions
 from tillbook.operators.columns import union_batches, with_doubles
 from tillbook.operators.trends import WEEK
 from tillbook.plans.inputs import DataFolder, output_folder, output_store
-from tillbook.schemas import CLEAN_TABLE, DAILY_TABLE, LIVE_LINES, LIVE_TABLE, SEGMENT_TABLE
+from tillbook.schemas import CLEAN_TABLE, DAILY_TABLE, RAW_LINES, SEGMENT_TABLE
 from tillbook.sources.store import Run, Store
+from tillbook.sources.tables import stored_live
 
 
 def _instalments(live: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
@@ -42,10 +43,22 @@ def append_live_batches(spark: SparkSession, data_dir: str, out_dir: str | None
     return live_table.delivery_log(store)
 
 
+def append_plain_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The live table after appends that only their run names tell apart.
+
+    The feed's last day is offered twice under one name, which adds it once, and again under another.
+    """
+    store, live = output_store(spark, out_dir), DataFolder(spark, data_dir).live
+    earlier, last_day = (batches.select(*RAW_LINES.names) for batches in _instalments(live, days=1))
+    for run, batch in (("a", earlier), ("b", last_day), ("b", last_day), ("c", last_day)):
+        live_table.append_live(store, batch, run)
+    return stored_live(store).select(*RAW_LINES.names)
+
+
 def _table_figures(store: Store, round_no: int) -> DataFrame:
     one = F.lit(1)
     return union_batches(
-        store.read(LIVE_TABLE, LIVE_LINES).select(one.alias("live_row")),
+        stored_live(store).select(one.alias("live_row")),
         store.read(CLEAN_TABLE).select(one.alias("clean_row")),
         store.read(SEGMENT_TABLE).select(one.alias("customer")),
         store.read(DAILY_TABLE),
@@ -94,7 +107,7 @@ def backfill_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     live_lines = clean_lines(data.live, keep=["arrived_at"])
     on_time, late = live_lines.where(~feed.is_late()).drop("arrived_at"), live_lines.where(feed.is_late())
     store.publish(draft_clean(store, data.history_lines.unionByName(on_time)))
-    incremental.add_clean_lines(store, late, Run("late lines"))
+    incremental.backfill(store, data.live.where(feed.is_late("invoicedate")), Run("late lines"))
     added = late.groupBy(month_bucket(F.col("sale_date")).alias("sale_month")).agg(F.count("*").alias("late_lines"))
     return with_doubles(
         store.read(CLEAN_TABLE)

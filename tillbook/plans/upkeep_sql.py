@@ -14,6 +14,12 @@ SELECT batch_id, arrived_at, count(*) AS line_count,
 FROM live_lines GROUP BY batch_id, arrived_at
 """
 
+APPEND_PLAIN_BATCHES = """
+SELECT * EXCLUDE (batch_id, arrived_at) FROM (
+    FROM live_lines UNION ALL FROM live_lines WHERE arrived_at::DATE = (SELECT max(arrived_at)::DATE FROM live_lines)
+)
+"""
+
 LIVE_REFRESH_CYCLE = f"""{LINES}, staged AS (
     SELECT *, CASE WHEN origin = 'history' THEN 0
                    WHEN arrived_at::DATE < (SELECT max(arrived_at)::DATE FROM live_lines) THEN 1 ELSE 2 END AS added_in

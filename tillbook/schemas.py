@@ -26,6 +26,7 @@ LEDGER_HEADERS = ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDat
 
 CLEAN_TABLE = "clean_transactions"
 DAILY_TABLE = "daily_revenue"
+COUNTRY_DAY_TABLE = "country_days"
 SEGMENT_TABLE = "rfm_segments"
 LIVE_TABLE = "live_lines"
 WORKBOOK_REPORT_TABLE = "workbook_report"
@@ -35,6 +36,11 @@ def _fields(**types: DataType) -> list[StructField]:
     return [StructField(name, dtype) for name, dtype in types.items()]
 
 
+def with_text_ids(schema: StructType) -> StructType:
+    """The schema with ``customer_id`` as text."""
+    return StructType([StructField(f.name, StringType()) if f.name == "customer_id" else f for f in schema])
+
+
 RAW_LINES = StructType(
     _fields(
         invoice=StringType(),
@@ -49,6 +55,9 @@ RAW_LINES = StructType(
 )
 HISTORY_LINES = StructType(RAW_LINES.fields + _fields(sheet=IntegerType()))
 LIVE_LINES = StructType(_fields(batch_id=LongType(), arrived_at=TimestampNTZType()) + RAW_LINES.fields)
+SOURCE_FILE = "source_file"
+ARRIVING_LINES = StructType([*LIVE_LINES, StructField(SOURCE_FILE, StringType())])
+STORED_LIVE_LINES = StructType(with_text_ids(LIVE_LINES).fields + _fields(append_no=LongType()))
 TEXT_LINES = StructType(_fields(line_id=LongType(), **dict.fromkeys(RAW_LINES.names, StringType())))
 
 PARSED_LINES = StructType(

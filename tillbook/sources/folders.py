@@ -9,7 +9,7 @@ class Folder:
     """The few file operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self._spark, self.path = spark, str(path).rstrip("/")
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,6 +24,11 @@ class Folder:
         """Whether there is such a folder."""
         return self._fs.isDirectory(self._location)
 
+    def is_at(self, path: str) -> bool:
+        """Whether ``path`` names this folder, however it is spelled."""
+        other = type(self)(self._spark, path)
+        return self._fs.makeQualified(self._location).equals(other._fs.makeQualified(other._location))
+
     def is_vacant(self) -> bool:
         """Whether there is nothing to read at the path, which may also be a file or a pattern."""
         return not self.names() if self.exists() else not self._fs.globStatus(self._location)
@@ -47,6 +52,15 @@ class Folder:
         finally:
             stream.close()
 
+    def read_end(self, name: str, size: int) -> bytes:
+        """The last ``size`` bytes of a file, or all if it has fewer."""
+        stream = self._fs.open(self._child(name))
+        try:
+            stream.seek(max(self._fs.getFileStatus(self._child(name)).getLen() - size, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def add_text(self, name: str, text: str) -> "OwnPath":
         """Add a small file that appears whole or not at all, and never replaces another."""
         draft = self._child(f".{uuid.uuid4().hex}")

@@ -8,14 +8,15 @@ small numbered release file then names the folders that make up every table:
     out/_releases/0000000007.json
 """
 
+import copy
 import json
 import math
 import threading
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,15 +46,16 @@ class Run(NamedTuple):
 class TableState:
     """What a release says about one table.
 
-    ``runs`` has the last applied step of each run. ``built_from`` names the table's inputs, if the
-    job that last changed it did.
+    ``runs`` has the last applied step of each run. ``built_from`` describes the table's inputs, if the
+    job that last changed it did. Files are in the order of ``sort_by``, so a lookup skips most of each.
     """
 
     columns: str = ""
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     runs: dict[str, int] = field(default_factory=dict)
-    built_from: list[str] = field(default_factory=list)
+    built_from: dict[str, Any] = field(default_factory=dict)
+    sort_by: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,14 @@ class Draft:
     before: TableState
     after: TableState
 
+    def made_from(self, inputs: Mapping[str, Any]) -> "Draft":
+        """The same change, noting what the table is then built from."""
+        return replace(self, after=replace(self.after, built_from=dict(inputs)))
+
+    def keeping_runs(self, *more: Run) -> "Draft":
+        """The same change, for rows that still hold the table's earlier increments, and ``more``."""
+        return replace(self, after=replace(self.after, runs=self.before.runs | dict(more)))
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this one was working from its earlier state."""
@@ -76,6 +86,13 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
+def _gathered(rows: DataFrame, layout: TableState) -> DataFrame:
+    """Rows dealt out for few, large files, each with a range of the sort keys. A hash splits a dominant key."""
+    if not layout.sort_by:
+        return rows.hint("rebalance", *layout.partition_by)
+    return rows.repartitionByRange(*layout.partition_by, *layout.sort_by, F.xxhash64(*rows.columns))
+
+
 class Store:
     """The tables under ``path`` as they were when it was opened, reloaded or last published to."""
 
@@ -112,26 +129,50 @@ class Store:
             raise FileNotFoundError(f"No table {table} has been published in {self.path}")
         return empty_table(self.spark, empty_schema)
 
+    def read_latest(self, table: str, appends: int) -> DataFrame:
+        """The rows of a table's last ``appends``, and any that a compaction has merged with them."""
+        return self._scan(StructType.fromDDL(self._table(table).columns), self.locations(table)[-appends:])
+
     def has_applied(self, table: str, run: Run) -> bool:
-        """Whether this increment has been published to the table before."""
+        """Whether the table holds this increment."""
         return self._table(table).runs.get(run.name, -1) >= run.step
 
-    def built_from(self, table: str) -> list[str]:
+    def built_from(self, table: str) -> dict[str, Any]:
         """The inputs that the table was last published with; none if that job named none."""
         return self._table(table).built_from
 
-    def draft(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), append: bool = False) -> Draft:
-        """Write rows that will replace the table, or be added to it, once they are published."""
-        return self._write(table, rows, partition_by, self._table(table).folders if append else [])
-
-    def publish(self, *drafts: Draft, run: Run | None = None, built_from: Sequence[str] = ()) -> None:
-        """Make all the drafts visible in one step, and record ``run`` and ``built_from`` for their tables."""
+    def draft(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        append: bool = False,
+        sort_by: Sequence[str] = (),
+    ) -> Draft:
+        """Write rows that will replace the table, or be added to it, once they are published.
+
+        A table that is replaced forgets its runs, unless the replacement is itself published as one.
+        """
+        kept = replace(self._table(table), built_from={}) if append else TableState()
+        return self._write(table, rows, replace(kept, partition_by=list(partition_by), sort_by=list(sort_by)))
+
+    def as_after(self, drafts: Sequence[Draft]) -> "Store":
+        """The store as if the drafts were published, for deriving further drafts to go with them."""
+        view = copy.copy(self)
+        view._tables = self._tables | {draft.table: draft.after for draft in drafts}
+        return view
+
+    def publish(self, *drafts: Draft, run: Run | None = None) -> None:
+        """Make all the drafts, if there are any, visible in one step, and record ``run`` for their tables."""
+        if not drafts:
+            return
+        drafts = [draft.keeping_runs(run) if run else draft for draft in drafts]
         replaced = {name for draft in drafts for name in draft.before.folders if name not in draft.after.folders}
         release_file = None
         while release_file is None:
             # A job that writes other tables may take the next number first.
             with _publishing, suppress(FileExistsError):
-                release_file = self._add_release(drafts, run, built_from)
+                release_file = self._add_release(drafts)
         self._retire([release_file, *[self._own_folders.pop(name) for name in replaced & self._own_folders.keys()]])
 
     def write_snapshot(self, table: str, rows: DataFrame, run: Run | None = None) -> DataFrame:
@@ -158,9 +199,8 @@ class Store:
             kept += 1
         if kept < len(sizes):
             rows = self._scan(StructType.fromDDL(entry.columns), locations[kept:])
-            rows = fold(rows) if fold else rows.hint("rebalance", *entry.partition_by)
-            merged = self._write(table, rows, entry.partition_by, entry.folders[:kept])
-            self.publish(merged, built_from=entry.built_from)
+            rows = _gathered(fold(rows) if fold else rows, entry)
+            self.publish(self._write(table, rows, replace(entry, folders=entry.folders[:kept])))
 
     def compact_when_due(self, table: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """For a job to call after each of its appends, so that their folders do not pile up."""
@@ -183,15 +223,16 @@ class Store:
         reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], kept_folders: Sequence[str]) -> Draft:
+    def _write(self, table: str, rows: DataFrame, kept: TableState) -> Draft:
         before, columns = self._table(table), ", ".join(f"`{name}` {dtype}" for name, dtype in rows.dtypes)
-        if kept_folders and columns != before.columns:
+        if kept.folders and columns != before.columns:
             raise ValueError(f"Rows added to {table} must have the table's columns and types")
         self._releases.create()
         folder = self._root.new_subfolder(f"{table}/data")
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        ordered = rows.sortWithinPartitions(*kept.partition_by, *kept.sort_by) if kept.sort_by else rows
+        ordered.write.partitionBy(*kept.partition_by).parquet(folder.path)
         self._own_folders[folder.name] = folder
-        after = TableState(columns, list(partition_by), [*kept_folders, folder.name])
+        after = replace(kept, columns=columns, folders=[*kept.folders, folder.name])
         return Draft(table, self._scan(rows.schema, [folder.path]), before, after)
 
     def _latest_release(self) -> tuple[int, dict[str, TableState]]:
@@ -201,13 +242,12 @@ class Store:
         tables = json.loads(self._releases.read_text(names[-1]))
         return int(names[-1].removesuffix(".json")), {name: TableState(**entry) for name, entry in tables.items()}
 
-    def _add_release(self, drafts: Sequence[Draft], run: Run | None, built_from: Sequence[str]) -> OwnPath:
+    def _add_release(self, drafts: Sequence[Draft]) -> OwnPath:
         number, tables = self._latest_release()
         for draft in drafts:
             if tables.get(draft.table, TableState()) != draft.before:
                 raise ConcurrentWriteError(f"Another job changed {draft.table} in {self.path}; run again")
-            applied = {run.name: run.step} if run else {}
-            tables[draft.table] = replace(draft.after, runs=draft.before.runs | applied, built_from=list(built_from))
+            tables[draft.table] = draft.after
         release_file = self._releases.add_text(f"{number + 1:010d}.json", json.dumps(tables, default=asdict, indent=1))
         self.release_no, self._tables = number + 1, tables
         return release_file

@@ -1,11 +1,14 @@
-"""Read raw Parquet tables into their declared schemas."""
+"""Read raw Parquet tables into their declared schemas, checking the columns of every file."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import (
-    DataType,
     DateType,
     NumericType,
     StringType,
@@ -15,52 +18,124 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tillbook.functions.parsing import parse_number
 from tillbook.operators.cleaning import as_text, as_time
-from tillbook.operators.columns import require_columns, standard_headers
-from tillbook.schemas import HISTORY_LINES, LIVE_LINES, LIVE_TABLE, RAW_LINES
+from tillbook.operators.columns import require_columns, standard_headers, standard_name, union_batches
+from tillbook.schemas import (
+    ARRIVING_LINES,
+    HISTORY_LINES,
+    LIVE_LINES,
+    LIVE_TABLE,
+    PARSED_LINES,
+    PRICE,
+    QUANTITY,
+    RAW_LINES,
+    SOURCE_FILE,
+    STORED_LIVE_LINES,
+    with_text_ids,
+)
+from tillbook.sources import parquet_decoder
 from tillbook.sources.folders import Folder
+from tillbook.sources.parquet_files import FileGroup, file_groups
 from tillbook.sources.store import Store, empty_table
 
+AMOUNTS = {"quantity": QUANTITY, "price": PRICE}
+RAW_NAMES = dict(zip(PARSED_LINES.names, RAW_LINES.names, strict=True))
+
+# The decoder travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(parquet_decoder)
+
 
-def _converted(stored: StructField | None, wanted: DataType) -> Column:
+def _converted(stored: StructField | None, declared: StructField) -> Column:
     if stored is None:
-        return F.lit(None).cast(wanted)
-    match stored.dataType, wanted:
-        case NumericType(), NumericType():
-            return F.col(stored.name).try_cast(wanted)
+        return F.lit(None).cast(declared.dataType)
+    match stored.dataType, declared.dataType:
+        case found, wanted if found == wanted:
+            return F.col(stored.name)
+        case StringType(), NumericType() if declared.name in AMOUNTS:
+            # Text is rounded as it is written. A double holds the result closely enough to round to it again.
+            return parse_number(F.col(stored.name), AMOUNTS[declared.name]).cast(declared.dataType)
+        case NumericType() | StringType(), NumericType():
+            return F.col(stored.name).try_cast(declared.dataType)
         case NumericType(), StringType():
             return as_text(stored)
-        case TimestampType() | DateType(), TimestampNTZType():
+        case TimestampType() | DateType() | StringType(), TimestampNTZType():
             return as_time(stored)
-    raise ValueError(f"Column {stored.name} holds {stored.dataType.simpleString()}, not {wanted.simpleString()}")
-
-
-def _as_declared(stored: StructField | None, declared: StructField) -> Column | str:
-    if stored is not None and stored.dataType == declared.dataType:
-        return declared.name
-    return _converted(stored, declared.dataType).alias(declared.name)
+    found, wanted = stored.dataType.simpleString(), declared.dataType.simpleString()
+    raise ValueError(f"Column {stored.name} holds {found}, not {wanted}")
 
 
 def with_schema(df: DataFrame, schema: StructType, required: Sequence[str] | None = None) -> DataFrame:
     """Bring a table into ``schema``, matching columns by name whatever their case and order.
 
     Extra columns are dropped and of two with one name the first is kept. A missing column is an
-    error if it is ``required`` (all are by default), and otherwise null.
+    error if it is ``required`` (all are by default), and otherwise null. Times and numbers in text
+    are parsed, but customer ids in text stay text, since they need not be numbers.
     """
     df = standard_headers(df)
+    if set(PARSED_LINES.names) <= set(df.columns) and "invoice" not in df.columns:
+        df = df.withColumnsRenamed(RAW_NAMES)
     stored = {field.name: field for field in df.schema}
     require_columns(stored, schema.names if required is None else required)
-    return df.select([_as_declared(stored.get(field.name), field) for field in schema])
+    schema = with_text_ids(schema) if ("customer_id", "string") in df.dtypes else schema
+
+    def as_declared(declared: StructField) -> Column | str:
+        found = stored.get(declared.name)
+        is_as_declared = found is not None and found.dataType == declared.dataType
+        return declared.name if is_as_declared else _converted(found, declared).alias(declared.name)
+
+    return df.select(*map(as_declared, schema))
+
+
+def _source_file() -> Column:
+    """Names the file that a row is read from. A file that is saved again gets another name."""
+    saved = F.unix_millis(F.col("_metadata.file_modification_time"))
+    return F.concat_ws("@", F.col("_metadata.file_path"), saved).alias(SOURCE_FILE)
+
+
+def decode_files(files: DataFrame, schema: StructType, required: Sequence[str]) -> DataFrame:
+    """``with_schema`` for each Parquet file of a ``binaryFile`` table or stream. An error names the file."""
+    fields = [field for field in schema if field.name != SOURCE_FILE]
+    forms = {True: ("time", "text"), False: ("whole", "number", "text")}
+    wanted = [(field.name, form) for field in fields for form in forms[field.dataType == TimestampNTZType()]]
+    columns = {SOURCE_FILE: pa.string()} | {f"{name}_{form}": parquet_decoder.FORMS[form] for name, form in wanted}
+    decoded = from_arrow_schema(pa.schema(columns), prefer_timestamp_ntz=True)
+    decode = partial(parquet_decoder.decode_batches, wanted=wanted, required=required, schema=pa.schema(columns))
+
+    def merged(field: StructField) -> Column:
+        stored = [decoded[f"{name}_{form}"] for name, form in wanted if name == field.name]
+        return F.coalesce(*[_converted(each, field) for each in stored])
+
+    rows = files.select(_source_file(), "content").mapInArrow(decode, decoded)
+    return rows.withColumns({field.name: merged(field) for field in fields}).select(*schema.names)
+
+
+def _scan_group(spark: SparkSession, group: FileGroup, schema: StructType, required: Sequence[str]) -> DataFrame:
+    try:
+        if not group.has_repeated_names():
+            rows = group.rows(spark)
+            rows = rows.select(_source_file(), "*") if SOURCE_FILE in schema.names else rows
+            return with_schema(rows, schema, required)
+        types = {standard_name(field.name): field.type for field in reversed(list(group.columns))}
+        require_columns(types, required)
+        has_text_ids = "string" in str(types.get("customer_id"))
+        return decode_files(group.contents(spark), with_text_ids(schema) if has_text_ids else schema, required)
+    except ValueError as error:
+        raise type(error)(f"{error} in {group.files[0]}") from None
 
 
 def parquet_scan(
     spark: SparkSession, path: str, schema: StructType, required: Sequence[str] | None = None
 ) -> DataFrame:
-    """A Parquet table in its declared schema.
+    """A Parquet table in its declared schema. Its files may differ in their columns' names, order and types.
 
-    The stored columns are checked against it, since Spark would read a missing one as nulls.
+    Each file is checked as by ``with_schema``, since Spark would read a missing column as nulls.
     """
-    return with_schema(spark.read.parquet(str(path)), schema, required)
+    required = schema.names if required is None else required
+    parts = [_scan_group(spark, group, schema, required) for group in file_groups(spark, str(path))]
+    if len({dict(part.dtypes).get("customer_id") for part in parts}) > 1:
+        parts = [with_schema(part, with_text_ids(schema)) for part in parts]
+    return union_batches(*parts)
 
 
 def optional_scan(
@@ -83,11 +158,21 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return parquet_scan(spark, path, HISTORY_LINES, RAW_LINES.names)
 
 
-def read_live(spark: SparkSession, path: str | None) -> DataFrame:
-    """The raw live feed, from Parquet files or a store's live table; no rows if there is none yet."""
+def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Newly arrived raw live lines, each with the file that it came in."""
+    return parquet_scan(spark, path, ARRIVING_LINES, RAW_LINES.names)
+
+
+def stored_live(store: Store) -> DataFrame:
+    """The raw rows of a store's live table. Customer ids are numbers unless some arrived as other text."""
+    rows = store.read(LIVE_TABLE, STORED_LIVE_LINES).select(*LIVE_LINES.names)
+    has_text_ids = store.built_from(LIVE_TABLE).get("text_ids")
+    return rows if has_text_ids else rows.withColumn("customer_id", F.col("customer_id").cast("bigint"))
+
+
+def read_live(spark: SparkSession, path: str | None, schema: StructType = LIVE_LINES) -> DataFrame:
+    """The raw live feed, from Parquet files in ``schema`` or a store's live table; no rows if there is none yet."""
     if path is None:
-        return empty_table(spark, LIVE_LINES)
+        return empty_table(spark, schema)
     store = Store(spark, path)
-    if store.exists():
-        return store.read(LIVE_TABLE, LIVE_LINES)
-    return optional_scan(spark, path, LIVE_LINES, RAW_LINES.names)
+    return stored_live(store) if store.exists() else optional_scan(spark, path, schema, RAW_LINES.names)

@@ -1,5 +1,7 @@
 """Streaming jobs that pass lines on as they arrive."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,12 +9,22 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.money import money_sum
 from tillbook.jobs.imports import open_workbooks
-from tillbook.jobs.incremental import add_clean_lines
+from tillbook.jobs.incremental import publish_arrivals
+from tillbook.jobs.live_table import draft_append
 from tillbook.operators import feed
 from tillbook.operators.cleaning import clean_lines, valid_lines
-from tillbook.operators.joins import attach, null_safe_join
-from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, WORKBOOK_FILES, WORKBOOK_REPORT, WORKBOOK_REPORT_TABLE
+from tillbook.operators.joins import attach, null_safe_join, with_same_keys
+from tillbook.schemas import (
+    CLEAN_LINES,
+    CLEAN_TABLE,
+    DAILY_TABLE,
+    LIVE_TABLE,
+    WORKBOOK_FILES,
+    WORKBOOK_REPORT,
+    WORKBOOK_REPORT_TABLE,
+)
 from tillbook.sources import xlsx
+from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Run, Store, empty_table
 from tillbook.streaming.sinks import DEFAULT_INTERVAL, apply_batches
 
@@ -23,14 +35,27 @@ CLEAN_WORKBOOK_TABLE = "clean_workbook_lines"
 CLEAN_WORKBOOK_LINES = StructType([WORKBOOK_FILES["workbook_id"], *CLEAN_LINES])
 
 
-def stream_clean_lines(live: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Add the valid live lines to their months of the stored clean table, creating it if there is none."""
+def _stream_arrivals(live: DataFrame, out_dir: str, tables: Collection[str], every: int | None) -> StreamingQuery:
+    """The one stream that may feed a store's live table. It skips deliveries that a batch job has added."""
 
     def add_batch(store: Store, batch: DataFrame, run: Run) -> None:
-        add_clean_lines(store, batch, run)
-        store.compact_when_due(CLEAN_TABLE)
+        try:
+            arrived = draft_append(store, batch.persist(), streamed=True)
+        finally:
+            batch.unpersist()
+        publish_arrivals(store, arrived, tables, run)
+
+    return apply_batches(live, out_dir, LIVE_TABLE, add_batch, every)
+
+
+def stream_clean_lines(live: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Add live lines to the live table and the valid ones to their months of the clean table, in one step."""
+    return _stream_arrivals(live, out_dir, [CLEAN_TABLE], every)
+
 
-    return apply_batches(clean_lines(live), out_dir, CLEAN_TABLE, add_batch, every)
+def stream_tables(live: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """``stream_clean_lines`` with daily revenue too, so that the whole dashboard follows the feed."""
+    return _stream_arrivals(live, out_dir, [CLEAN_TABLE, DAILY_TABLE], every)
 
 
 def stream_distinct_lines(live: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -41,9 +66,10 @@ def stream_distinct_lines(live: DataFrame, out_dir: str, every: int | None = DEF
     """
 
     def add_unseen(store: Store, batch: DataFrame, run: Run) -> None:
-        arrived, seen = feed.of_same_batches(batch.distinct(), store.read(DISTINCT_TABLE))
+        arrived = materialize(batch.distinct())
+        seen = with_same_keys(store.read(DISTINCT_TABLE), arrived, "batch_id")
         unseen = null_safe_join(arrived, seen, batch.columns, "anti")
-        store.publish(store.draft(DISTINCT_TABLE, unseen, append=True), run=run)
+        store.publish(store.draft(DISTINCT_TABLE, unseen, append=True, sort_by=["batch_id"]), run=run)
         store.compact_when_due(DISTINCT_TABLE)
 
     lines = clean_lines(live, keep=["batch_id"])

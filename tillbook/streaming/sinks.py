@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillbook.jobs.live_table import OWN_FEED
 from tillbook.session import settings
 from tillbook.sources.store import Run, Store, empty_table
 
@@ -56,7 +57,7 @@ def publish_totals(
 
     def publish(so_far: DataFrame, _batch_no: int = 0) -> None:
         store.reload()
-        store.write_snapshot(table, present(so_far))
+        store.publish(store.draft(table, present(so_far)).made_from(OWN_FEED))
 
     if table not in store.tables():
         publish(empty_table(store.spark, totals.schema))

@@ -1,15 +1,17 @@
 """Streams of arriving files."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillbook.schemas import LIVE_LINES
+from tillbook.schemas import ARRIVING_LINES, RAW_LINES, with_text_ids
 from tillbook.sources.folders import Folder
+from tillbook.sources.parquet_files import file_groups
 from tillbook.sources.scratch import scratch_folder
-from tillbook.sources.tables import optional_scan, with_schema
+from tillbook.sources.tables import decode_files, optional_scan, with_schema
 from tillbook.sources.workbooks import XLSX_FILES, as_workbook_files
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,12 +29,18 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def _watch(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
     # A stream may be started before the first file has arrived.
     Folder(spark, folder).create()
-    return _reader(spark, files_per_batch)
+    # Without the recursive lookup, one name with brackets makes Spark read the other files of its batch twice.
+    return _reader(spark, files_per_batch).option("recursiveFileLookup", True)
 
 
 def live_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw live lines of the Parquet files that land in a folder."""
-    return _watch(spark, folder, files_per_batch).schema(LIVE_LINES).parquet(str(folder))
+    """The raw live lines of the Parquet files that land in a folder, with customer ids as text.
+
+    Each file is read whole and by its own columns, as a batch job would. One that lacks a raw column stops
+    the stream with its name and nothing of its batch is stored; mend the file in place and start again.
+    """
+    files = _watch(spark, folder, files_per_batch).schema(BINARY_FILES).load(str(folder), "binaryFile")
+    return decode_files(files, with_text_ids(ARRIVING_LINES), RAW_LINES.names)
 
 
 def workbook_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,14 +59,21 @@ def _cut_into_files(archive: DataFrame, batches: int) -> str:
     return path
 
 
-def replay(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    required: Sequence[str] | None = None,
+    batches: int = REPLAY_BATCHES,
+) -> DataFrame:
     """All rows of an archived Parquet table as a stream of several batches, to rebuild a job's tables.
 
-    A batch takes whole files, so an archive of too few is first cut up into a scratch folder.
+    A batch takes whole files with the same columns, so any other archive is first cut up into a scratch folder.
     """
-    archive = optional_scan(spark, path, schema)
-    if len(archive.inputFiles()) < batches:
+    archive = optional_scan(spark, path, schema, required)
+    groups = file_groups(spark, path) if len(archive.inputFiles()) >= batches else []
+    if len(groups) != 1 or groups[0].has_repeated_names():
         path = _cut_into_files(archive, batches)
     stored = spark.read.parquet(path)
     reader = _reader(spark, math.ceil(len(stored.inputFiles()) / batches))
-    return with_schema(reader.schema(stored.schema).parquet(path), schema)
+    return with_schema(reader.schema(stored.schema).parquet(path), schema, required)

@@ -10,7 +10,8 @@ from tillbook.jobs.layout import in_date_order
 from tillbook.operators.cleaning import clean_lines, having
 from tillbook.operators.columns import union_batches
 from tillbook.operators.feed import feed_health
-from tillbook.operators.revenue import country_revenue, daily_revenue, rank_countries, roll_up
+from tillbook.operators.joins import with_same_keys
+from tillbook.operators.revenue import add_up, country_revenue, daily_revenue, line_totals, rank_countries, roll_up
 from tillbook.operators.segment_reports import revenue_by_segment
 from tillbook.operators.trends import WEEK
 from tillbook.schemas import DAILY_TABLE, MONEY, SEGMENT_TABLE
@@ -25,14 +26,13 @@ SEGMENT_REVENUE_TABLE = "segment_revenue"
 SEGMENT_REVENUE = f"sale_date date, segment string, revenue {MONEY.simpleString()}, line_count bigint"
 
 
-def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
-    return parts.groupBy(*keys).agg(money_sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count"))
-
-
 def stream_daily_revenue(
     live: DataFrame, history_daily: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep the daily table at the history's revenue plus the stream's; a late line revises its day."""
+    """Keep the daily table at the history's revenue plus the stream's; a late line revises its day.
+
+    This job records no raw line. Where refreshes or other jobs share the table, use ``stream_tables``.
+    """
     history_daily = materialize(history_daily)
 
     def with_history(live_daily: DataFrame) -> DataFrame:
@@ -63,16 +63,12 @@ def stream_sliding_revenue(
     The state holds single days. They are spread over their spans afterwards, where a sliding
     window would copy every line.
     """
-    country_days = (
-        having(clean_lines(live), "country")
-        .groupBy("country", "sale_date")
-        .agg(money_sum("line_total").alias("revenue"), F.count("*").alias("line_count"))
-    )
+    country_days = line_totals(having(clean_lines(live), "country"), "country", "sale_date")
 
     def spans(so_far: DataFrame) -> DataFrame:
         spread = so_far.withColumn("first_day", F.explode(F.sequence(F.date_sub("sale_date", days - 1), "sale_date")))
         spread = spread.withColumn("last_day", F.date_add("first_day", days - 1))
-        return _add_up(spread, "country", "first_day", "last_day")
+        return add_up(spread, "country", "first_day", "last_day")
 
     return publish_totals(country_days, out_dir, SLIDING_TABLE, spans, every)
 
@@ -89,12 +85,13 @@ def stream_segment_revenue(live: DataFrame, out_dir: str, every: int | None = DE
     """
 
     def add_batch(store: Store, batch: DataFrame, run: Run) -> None:
-        arrived = revenue_by_segment(clean_lines(batch), store.read(SEGMENT_TABLE), ["sale_date"])
+        buyers = with_same_keys(store.read(SEGMENT_TABLE), batch, "customer_id")
+        arrived = revenue_by_segment(batch, buyers, ["sale_date"])
         both = store.read(SEGMENT_REVENUE_TABLE).unionByName(arrived.drop("customers"))
-        store.write_snapshot(SEGMENT_REVENUE_TABLE, _add_up(both, "sale_date", "segment"), run)
+        store.write_snapshot(SEGMENT_REVENUE_TABLE, add_up(both, "sale_date", "segment"), run)
 
     Store(live.sparkSession, out_dir).create_if_absent(SEGMENT_REVENUE_TABLE, SEGMENT_REVENUE)
-    return apply_batches(live, out_dir, SEGMENT_REVENUE_TABLE, add_batch, every)
+    return apply_batches(clean_lines(live), out_dir, SEGMENT_REVENUE_TABLE, add_batch, every)
 
 
 def stream_customer_metrics(live: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
