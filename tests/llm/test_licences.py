@@ -23,6 +23,7 @@ TEXTS = {
     "This library " + GNU_NOTICE.format("GNU Lesser General Public License"): "gpl,lgpl",
     f"All rights reserved. {prose(1, 30_000)} Licensed under CC BY-NC 4.0.": "all-rights-reserved,cc-by-nc",
     "// SPDX-License-Identifier: MPL-2.0": "mpl",
+    "Released under the MIT license. " * 20_000: "mit",
 }
 
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ from tillbook.llm.licence_notices import LICENCE_NAMES, TEMPLATES, Template
 from tillbook.llm.texts import ALPHANUMERIC, Texts, Words, map_texts, with_text_figures
 
 OTHER_WORD = -1
+STARTS_AT_ONCE = 4096
 RESULT = (
     "n_words long, licence_names array<struct<word: long, label: string>>, "
     "licence_notices array<struct<first_word: long, last_word: long, label: string, score: double>>"
@@ -83,18 +85,26 @@ class _Pattern:
         enough = np.searchsorted(np.cumsum(self.weights[order]), (1 - min_score) * self.weights.sum(), "right")
         return order[: enough + 1]
 
-    def verify(self, ids: np.ndarray, start: int, slack: int, min_score: float) -> Notice | None:
-        """Compare with a text's words from ``start`` on, each of which may be ``slack`` places off."""
-        places = np.arange(start - slack, start + len(self.ids) + slack)
-        region = np.where((places >= 0) & (places < len(ids)), ids.take(places, mode="clip"), OTHER_WORD)
-        equal = sliding_window_view(region, 2 * slack + 1) == self.ids[:, None]
-        matched = np.flatnonzero(equal.any(axis=1))
-        score = min(self.weights[matched].sum() / self.weights.sum(), 1.0)
-        if score < min_score or not all(len(_phrase_starts(region, phrase)) for phrase in self.key_phrases):
-            return None
-        nearest = np.where(equal[matched], np.abs(np.arange(-slack, slack + 1)), slack + 1).argmin(axis=1)
-        found = places[matched + nearest]
-        return Notice(int(found.min()), int(found.max()), self.label, float(score))
+    def with_key_phrases(self, ids: np.ndarray, starts: np.ndarray, slack: int) -> np.ndarray:
+        """Those of the ``starts`` in a text from which all key phrases are in reach."""
+        for phrase in self.key_phrases:
+            found, latest = _phrase_starts(ids, phrase), starts + len(self.ids) + slack - len(phrase)
+            starts = starts[np.searchsorted(found, starts - slack) < np.searchsorted(found, latest, "right")]
+        return starts
+
+    def matches(self, ids: np.ndarray, starts: np.ndarray, slack: int, min_score: float) -> Iterator[Notice]:
+        """Compare with a text's words from each of the ``starts`` on, where a word may be ``slack`` places off."""
+        expected = starts[:, None] + np.arange(len(self.ids))
+        found = np.full(expected.shape, -1)
+        # The nearest place comes last, so that it counts.
+        for shift in sorted(range(-slack, slack + 1), key=abs, reverse=True):
+            places = expected + shift
+            equal = (ids.take(places, mode="clip") == self.ids) & (places >= 0) & (places < len(ids))
+            found[equal] = places[equal]
+        scores = 1 - ((found < 0) * self.weights).sum(axis=1) / self.weights.sum()
+        found, scores = found[scores >= min_score], scores[scores >= min_score]
+        firsts, lasts = np.where(found < 0, len(ids), found).min(axis=1), found.max(axis=1)
+        return map(Notice, firsts.tolist(), lasts.tolist(), repeat(self.label), scores.tolist())
 
 
 class _Index:
@@ -108,19 +118,26 @@ class _Index:
                 self.postings[int(pattern.ids[place])].append((number, place))
 
     def _matches(self, ids: np.ndarray, rare: np.ndarray) -> Iterator[tuple[float, Notice]]:
-        # Postings that agree on where a template would start fall together, and are verified once.
-        starts = {(number, at - place) for at in rare.tolist() for number, place in self.postings[ids[at]]}
-        for number, start in starts:
+        proposed = defaultdict(list)
+        for word in set(ids[rare].tolist()):
+            places = rare[ids[rare] == word]
+            for number, place in self.postings[word]:
+                proposed[number].append(places - place)
+        for number, each in proposed.items():
             pattern = self._patterns[number]
-            if notice := pattern.verify(ids, start, self._slack, self._min_score):
-                yield -notice.score * pattern.weights.sum(), notice
+            # Postings that agree on where the template would start fall together, and are verified once.
+            starts = pattern.with_key_phrases(ids, np.unique(np.concatenate(each)), self._slack)
+            weight = float(pattern.weights.sum())
+            for first in range(0, len(starts), STARTS_AT_ONCE):
+                for notice in pattern.matches(ids, starts[first:][:STARTS_AT_ONCE], self._slack, self._min_score):
+                    yield -notice.score * weight, notice
 
     def notices(self, ids: np.ndarray, rare: np.ndarray) -> list[Notice]:
         """The notices around a text's ``rare`` words. Of those that mostly overlap, the weightiest counts."""
         claimed, kept = np.zeros(len(ids), np.bool_), []
         for _, notice in sorted(self._matches(ids, rare)):
             words = claimed[notice.first_word : notice.last_word + 1]
-            if words.mean() <= 0.5:
+            if 2 * np.count_nonzero(words) <= len(words):
                 words[:] = True
                 kept.append(notice)
         return sorted(kept)
