@@ -49,14 +49,14 @@ class _Sales:
         """Each country's revenue over any range."""
         return DayBlocks(having(self.country_days, "country"), self.days, ["country"], revenue=money_sum("revenue"))
 
-    def overall(self) -> DayBlocks:
-        """Revenue, trading days, and the best and latest of them over any range."""
-        daily = roll_up(self.country_days, "sale_date").withColumns(
-            {"days": F.lit(1), "peak": peak_order(), "latest": F.col("sale_date")}
-        )
+    def by_choice(self) -> DayBlocks:
+        """Revenue, trading days, and the best and latest of them over any range, for each country and for "All"."""
+        overall = roll_up(self.country_days, "sale_date").withColumn("country", F.lit(ALL_COUNTRIES))
+        daily = self.country_days.where(F.col("country") != ALL_COUNTRIES).unionByName(overall)
         return DayBlocks(
-            daily,
+            daily.withColumns({"days": F.lit(1), "peak": peak_order(), "latest": F.col("sale_date")}),
             self.days,
+            ["country"],
             revenue=money_sum("revenue"),
             days=F.sum("days"),
             peak=F.min("peak"),
@@ -67,25 +67,22 @@ class _Sales:
 def kpis_per_request(lines: DataFrame, requests: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     """``dashboard.kpi_summary`` for every request."""
     sales = _Sales(lines)
-    requests = sales.resolve(requests)
-    settings = requests.drop("request_id").distinct()
-    overall = sales.overall()
-
-    country_totals = sales.by_country().over(settings.select(*SETTING)).withColumnRenamed("revenue", "country_total")
-    recent_start = F.when(F.col("recent"), F.date_sub("latest", recent_days))
-    shown = (
-        overall.over(settings)
-        .join(country_totals, SETTING, "left")
-        .select(
-            F.struct(*settings.columns).alias("setting"),
-            F.when(F.col("country").isNull(), F.col("revenue")).otherwise(F.col("country_total")).alias("total"),
-            F.greatest("first_day", recent_start).alias("first_day"),
-            "last_day",
-        )
+    requests, blocks = sales.resolve(requests), sales.by_choice()
+    key, everywhere = requests.drop("request_id").columns, F.lit(ALL_COUNTRIES)
+    chosen = F.coalesce("setting.country", everywhere)
+    # Every step below groups by the setting, so this one shuffle serves them all.
+    settings = requests.select(F.struct(*key).alias("setting")).distinct()
+    choices = F.explode(F.array(chosen, everywhere)).alias("country")
+    ranges = settings.select("setting", "setting.first_day", "setting.last_day", choices)
+    recent_start = F.when(F.col("setting.recent"), F.date_sub("latest", recent_days))
+    shown = blocks.over(ranges).groupBy("setting", "last_day").agg(
+        F.max(F.when(F.col("country") == chosen, F.col("revenue"))).alias("total"),
+        F.max(F.greatest("first_day", recent_start)).alias("first_day"),
     )
-    answers = overall.over(shown).select("setting.*", "total", "revenue", "days", "peak.sale_date")
+    answers = blocks.over(shown.withColumn("country", everywhere))
+    answers = answers.select("setting.*", "total", "revenue", "days", "peak.sale_date")
     return kpi_labels(
-        lookup_join(requests, answers, settings.columns, "left").select(
+        lookup_join(requests, answers, key, "left").select(
             "request_id",
             F.zeroifnull("total").alias("total_revenue"),
             F.zeroifnull(daily_mean(F.col("revenue"), F.col("days"))).alias("avg_daily_revenue"),
