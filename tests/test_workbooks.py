@@ -142,6 +142,16 @@ def test_no_damage_to_a_file_stops_the_job(spark, tmp_path):
     assert store.read(WORKBOOK_REPORT_TABLE).count() == len(files)
 
 
+def test_a_refresh_from_workbooks_counts_a_copied_file_again_and_the_feed_only_in_revenue(spark, tmp_path):
+    feed = [{**SMALL_SHOP[0], "customer_id": 77}]
+    data_dir = write_folder(tmp_path, workbooks=as_files(file[0] for file in MIXED_FILES), live_lines=feed)
+    found = {row[:2]: row[2:] for row in ingest.refresh_from_workbooks(spark, str(data_dir)).collect()}
+    assert len(found) == 12 + 12 + 7
+    assert found["clean_transactions", "2011-01-10"] == (3, 15.0, None, None)
+    assert found["daily_revenue", "2011-01-10"] == (1, 15.0, None, None)
+    assert found["rfm_segments", "23"] == (1, 858.0, "555", "Champions")
+
+
 def test_the_stream_accounts_for_every_file(spark, mixed_workbooks):
     expected = [(0, True, 14, 1145.5), (1, True, 14, 1145.5), (2, True, 0, 0.0)]
     expected += [(number, False, 0, 0.0) for number in range(3, len(MIXED_FILES))]

@@ -9,6 +9,7 @@ from tillbook.operators.columns import union_batches, with_doubles
 from tillbook.operators.revenue import line_totals
 from tillbook.plans.inputs import DataFolder, output_folder, output_store
 from tillbook.schemas import CLEAN_TABLE, DAILY_TABLE, PARSED_LINES, SEGMENT_TABLE
+from tillbook.sources.tables import union_raw
 from tillbook.sources.workbooks import validate_workbooks
 
 
@@ -69,7 +70,7 @@ def consolidate_ledgers(spark: SparkSession, data_dir: str, out_dir: str | None
 def union_raw_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store history and live rows, uncleaned, in one table with the columns of both."""
     data = DataFolder(spark, data_dir)
-    return output_store(spark, out_dir).write_snapshot("raw_lines", union_batches(data.history, data.live))
+    return output_store(spark, out_dir).write_snapshot("raw_lines", union_raw(data.history, data.live))
 
 
 def parse_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,13 @@ def _scan_group(spark: SparkSession, group: FileGroup, schema: StructType, requi
         raise type(error)(f"{error} in {group.files[0]}") from None
 
 
+def union_raw(*tables: DataFrame) -> DataFrame:
+    """``union_batches`` for raw tables. If any has its customer ids as text, the result has too."""
+    if any(("customer_id", "string") in table.dtypes for table in tables):
+        tables = [table.withColumn("customer_id", F.col("customer_id").cast("string")) for table in tables]
+    return union_batches(*tables)
+
+
 def parquet_scan(
     spark: SparkSession, path: str, schema: StructType, required: Sequence[str] | None = None
 ) -> DataFrame:
@@ -132,10 +139,7 @@ def parquet_scan(
     Each file is checked as by ``with_schema``, since Spark would read a missing column as nulls.
     """
     required = schema.names if required is None else required
-    parts = [_scan_group(spark, group, schema, required) for group in file_groups(spark, str(path))]
-    if len({dict(part.dtypes).get("customer_id") for part in parts}) > 1:
-        parts = [with_schema(part, with_text_ids(schema)) for part in parts]
-    return union_batches(*parts)
+    return union_raw(*[_scan_group(spark, group, schema, required) for group in file_groups(spark, str(path))])
 
 
 def optional_scan(
