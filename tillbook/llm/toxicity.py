@@ -26,6 +26,8 @@ SHORTEST_STEM = 3
 SENTENCE_BIAS = -7.0
 # A cue's G statistic, which chance alone exceeds once in a thousand.
 MIN_EVIDENCE = 10.8
+# The share of documents that a cue must turn toxic. Common words can pass the other test with far less.
+MIN_ADDED_RISK = 0.25
 STEPS, LEARNING_RATE = 400, 0.1
 
 SENTENCES = "array<struct<start: long, end: long, score: double>>"
@@ -123,7 +125,7 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> list[str]:
         return 2 * seen * F.zeroifnull(F.log(seen / (documents * share)))
 
     evidence = surprise(toxic, rate) + surprise(documents - toxic, 1 - rate)
-    telling = counts.where((toxic > documents * rate) & (evidence >= MIN_EVIDENCE))
+    telling = counts.where((toxic > documents * (rate + (1 - rate) * MIN_ADDED_RISK)) & (evidence >= MIN_EVIDENCE))
     return [row.cue for row in telling.orderBy(evidence.desc(), "cue").limit(max_cues).collect()]
 
 
@@ -208,7 +210,7 @@ def _score(model: ToxicityModel, sentence_threshold: float, texts: Texts) -> lis
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5, text: str = "text"
+    docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.25, text: str = "text"
 ) -> DataFrame:
     """Add the ``score`` from 0 to 1, and the ``toxic_sentences`` with their spans in code points and scores.
 
