@@ -39,13 +39,13 @@ class Training:
 
     It uses at most ``max_documents`` labelled documents, chosen by a hash, and their ``max_cues`` most
     telling cues. At most ``max_occurrences`` of those, from whole documents, leave the cluster for the
-    fit itself. ``sparsity`` is the loss that a unit of weight must save.
+    fit itself. Weights are shrunk by the square of ``doubt`` over their cue's G statistic.
     """
 
     max_documents: int = 20_000
     max_cues: int = 4096
     max_occurrences: int = 1_000_000
-    sparsity: float = 0.25
+    doubt: float = 7.0
 
 
 @dataclass(frozen=True)
@@ -111,11 +111,11 @@ def _cue_counts(texts: Texts, toxic: pa.Array) -> list:
     return list(map(pa.concat_arrays, zip(*columns, strict=True)))
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> list[str]:
-    """The cues that are most clearly commoner in toxic documents than in the others."""
+def _telling_cues(sample: DataFrame, max_cues: int) -> dict[str, float]:
+    """The cues that are most clearly commoner in toxic documents than in the others, with their G statistics."""
     rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if rate in (None, 0, 1):
-        return []
+        return {}
     schema = "cue string, documents long, toxic long"
     counts = map_texts(sample, _cue_counts, schema, "text", "toxic", batch_bytes=4 * BATCH_BYTES)
     counts = counts.where("cue IS NOT NULL").groupBy("cue").sum().toDF("cue", "documents", "toxic")
@@ -126,7 +126,7 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> list[str]:
 
     evidence = surprise(toxic, rate) + surprise(documents - toxic, 1 - rate)
     telling = counts.where((toxic > documents * (rate + (1 - rate) * MIN_ADDED_RISK)) & (evidence >= MIN_EVIDENCE))
-    return [row.cue for row in telling.orderBy(evidence.desc(), "cue").limit(max_cues).collect()]
+    return dict(telling.orderBy(evidence.desc(), "cue").limit(max_cues).select("cue", evidence).collect())
 
 
 def _occurrences(cues: pa.Array, texts: Texts, documents: pa.Array, toxic: pa.Array) -> list:
@@ -137,13 +137,14 @@ def _occurrences(cues: pa.Array, texts: Texts, documents: pa.Array, toxic: pa.Ar
 
 
 def fit_noisy_or(
-    toxic: np.ndarray, document: np.ndarray, sentence: np.ndarray, cue: np.ndarray, cues: int, sparsity: float
+    toxic: np.ndarray, document: np.ndarray, sentence: np.ndarray, cue: np.ndarray, ridge: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """The likeliest weights, none negative, and leak, by projected Adam steps.
 
     ``toxic`` has the label of each document and ``document`` the document of each sentence. Occurrence
-    ``i`` is one of cue ``cue[i]`` in sentence ``sentence[i]``.
+    ``i`` is one of cue ``cue[i]`` in sentence ``sentence[i]``. Each cue has its own ``ridge`` penalty.
     """
+    cues = len(ridge)
     precision = np.bincount(cue, toxic[document[sentence]], cues) / (np.bincount(cue, minlength=cues) + 2)
     values = np.append(-SENTENCE_BIAS * precision / 2, np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 1.5)))
     floor = np.append(np.zeros(cues), 2 * SENTENCE_BIAS)
@@ -154,7 +155,7 @@ def fit_noisy_or(
         # The loss of a clean document is its hazard, and that of a toxic one -log(1 - exp(-hazard)).
         slope = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_cue = np.bincount(cue, (slope[document] * _sigmoid(odds))[sentence], cues)
-        gradient = np.append(by_cue + sparsity, slope.sum() * _sigmoid(values[-1]))
+        gradient = np.append(by_cue + ridge * values[:-1], slope.sum() * _sigmoid(values[-1]))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
         values = np.maximum(values - LEARNING_RATE * (1 - step / STEPS) * move, floor)
@@ -186,7 +187,7 @@ def train_toxicity(
     with spilled(_sample(docs, labels, training.max_documents, id_column, text, label), "labelled") as sample:
         cues = _telling_cues(sample, training.max_cues)
         schema = "document long, toxic boolean, sentence long, cue long"
-        work = partial(_occurrences, pa.array(cues, pa.string()))
+        work = partial(_occurrences, pa.array(list(cues), pa.string()))
         found = map_texts(sample, work, schema, "text", "document", "toxic").orderBy("document", "sentence", "cue")
         table = found.limit(training.max_occurrences + 1).toArrow()
     if len(table) > training.max_occurrences:
@@ -195,7 +196,8 @@ def train_toxicity(
     is_hit = cue >= 0
     opens_sentence = is_hit & (np.diff(sentence, prepend=-1) != 0)
     document, sentence = (np.cumsum(~is_hit) - 1)[opens_sentence], (np.cumsum(opens_sentence) - 1)[is_hit]
-    weights, leak = fit_noisy_or(toxic[~is_hit], document, sentence, cue[is_hit], len(cues), training.sparsity)
+    ridge = (training.doubt / np.array([*cues.values()])) ** 2
+    weights, leak = fit_noisy_or(toxic[~is_hit], document, sentence, cue[is_hit], ridge)
     return ToxicityModel({name: weight for name, weight in zip(cues, weights.tolist(), strict=True) if weight}, leak)
 
 
