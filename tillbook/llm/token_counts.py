@@ -40,11 +40,16 @@ def _cached(cache: Store, tokenizer: Tokenizer) -> DataFrame:
     return counts.where(F.col("tokenizer_version") == tokenizer.version).select("digest", "n_tokens")
 
 
-def _add_to_cache(cache: Store, tokenizer: Tokenizer, rows: DataFrame) -> None:
-    counts = map_texts(rows, partial(_count, tokenizer), "digest binary, n_tokens bigint", "text").distinct()
+def _add_to_cache(cache: Store, tokenizer: Tokenizer, rows: DataFrame, misses: DataFrame) -> DataFrame:
+    """Encode the rows that stand for the missing digests, and return their counts as stored."""
+    chosen = rows.join(misses, "row_key", "left_semi")
+    counts = map_texts(chosen, partial(_count, tokenizer), "digest binary, n_tokens bigint", "text")
+    counts = counts.dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
     counts = counts.withColumn("tokenizer_version", F.lit(tokenizer.version))
-    cache.publish(cache.draft(CACHE_TABLE, counts, ["tokenizer_version"], append=True))
+    added = cache.draft(CACHE_TABLE, counts, ["tokenizer_version"], append=True)
+    cache.publish(added)
     cache.compact_when_due(CACHE_TABLE)
+    return added.rows.drop("tokenizer_version")
 
 
 def count_tokens(
@@ -64,8 +69,11 @@ def count_tokens(
     described = with_text_figures(keyed, partial(_describe, tokenizer), "digest binary, n_bytes bigint", "text")
     described = spill(described.drop("text"), "digests")
     distinct = described.groupBy("digest").agg(F.min("row_key").alias("row_key"))
-    misses = spill(distinct.join(_cached(cache, tokenizer), "digest", "left_anti").select("row_key"), "misses")
+    looked_up = spill(distinct.join(_cached(cache, tokenizer), "digest", "left"), "lookups")
+    counts = looked_up.where("n_tokens IS NOT NULL").drop("row_key")
+    # Stored on their own, few misses are known to be few, and Spark then takes them to the texts.
+    misses = spill(looked_up.where("n_tokens IS NULL").drop("n_tokens"), "misses")
     if not misses.isEmpty():
-        _add_to_cache(cache, tokenizer, keyed.join(misses, "row_key", "left_semi"))
-    counted = lookup_join(described, _cached(cache, tokenizer), ["digest"])
+        counts = counts.unionByName(_add_to_cache(cache, tokenizer, keyed, misses))
+    counted = lookup_join(described, counts, ["digest"])
     return counted.select(F.col("id").alias(id_column), "n_bytes", "n_tokens")
