@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.texts import unused_name
+from tillbook.llm.texts import chosen_rows, unused_name
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ranking import with_position
 from tillbook.sources.scratch import materialize, materialize_measured, spill
@@ -173,8 +173,7 @@ def mixed_documents(
 
     Documents stay whole, with all their columns, so a source may exceed its target by part of one.
     """
-    key, place = unused_name(docs, "row_key"), unused_name(docs, "place")
-    begun = mix.pieces.where("first_word = 0")
-    begun = begun.select(F.struct("id", "content_hash").alias(key), F.struct("slot", "offset").alias(place))
-    keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text, source).alias("content_hash")))
-    return keyed.dropDuplicates([key]).join(begun, key).orderBy(place).drop(key, place)
+    place, begun = unused_name(docs, "place"), mix.pieces.where("first_word = 0")
+    begun = begun.select(F.struct("id", "content_hash").alias("row"), F.struct("slot", "offset").alias(place))
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text, source).alias("content_hash"))
+    return chosen_rows(docs, key, begun).orderBy(place).drop(place)

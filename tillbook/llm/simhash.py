@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.components import smallest_of_component
 from tillbook.llm.golay import GolayKeys
-from tillbook.llm.texts import Texts, row_key, unused_name, with_text_figures
+from tillbook.llm.texts import Texts, chosen_rows, row_key, with_text_figures
 from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import spill
 
@@ -116,6 +116,4 @@ def drop_near_duplicates(
     It is the one with the smallest id, where null comes last and ties go by a hash of the text.
     """
     firsts = _grouped(docs, shingle_words, max_distance, id_column, text).where("row = first")
-    key = unused_name(docs, "row")
-    distinct = docs.withColumn(key, row_key(id_column, text)).dropDuplicates([key])
-    return distinct.join(firsts.select(F.col("row").alias(key)), key, "left_semi").drop(key)
+    return chosen_rows(docs, row_key(id_column, text), firsts.select("row").distinct())

@@ -118,6 +118,16 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
+def chosen_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+    """For each row of ``chosen``, whose first column is a ``key``: one document with that key, and the other columns.
+
+    Keys meet as text. Structs whose fields differ in allowing nulls would have the texts shuffled twice.
+    """
+    name, (first, *others) = unused_name(docs, "row_key"), chosen.columns
+    distinct = docs.withColumn(name, F.to_json(key)).dropDuplicates([name])
+    return distinct.join(chosen.select(F.to_json(first).alias(name), *others), name).drop(name)
+
+
 def _keep_transfers_small(docs: DataFrame) -> None:
     """By default Spark sends 64 MB at a time, of which each task holds several copies outside its heap."""
     if docs.sparkSession.conf.get(TRANSFER_BYTES_SETTING, None) is None:
