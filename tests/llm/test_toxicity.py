@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCS, doc, documents, prose, write_documents
 from tillbook.llm import queries
-from tillbook.llm.toxicity import Training, train_toxicity
+from tillbook.llm.toxicity import Training, drop_toxic, train_toxicity
 
 INSULTS = ["grobnik", "Zwölfling", "snarfhead"]
 
@@ -47,6 +47,15 @@ def test_held_out_sample_documents_are_mostly_judged_right(spark, sample_data):
     assert hits >= 0.85 * found.toxic.sum() and hits >= 0.93 * found.predicted.sum()
 
 
+def test_an_insult_is_known_by_its_stem_under_a_long_ending_that_no_label_showed(spark):
+    forms = [f"grobnik{''.join(random.Random(at).choices('abcdefgh', k=4))}" for at in range(300)]
+    docs = [doc(at, f"{prose(at)} {form if at % 5 == 0 else ''}") for at, form in enumerate(forms)]
+    labels = spark.createDataFrame([(at, int(at % 5 == 0)) for at in range(300)], "doc_id long, toxic int")
+    model = train_toxicity(documents(spark, docs), labels)
+    unseen = documents(spark, [doc(1, f"{prose(1_001)} grobniktion"), doc(2, prose(1_002))])
+    assert [row.doc_id for row in drop_toxic(unseen, model, queries.TOXIC_FROM).collect()] == [2]
+
+
 def test_a_fit_within_tight_bounds_still_finds_the_insults(spark):
     docs, labels = labelled_corpus()
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")

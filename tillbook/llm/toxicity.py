@@ -20,7 +20,8 @@ from tillbook.sources.scratch import spilled
 
 SENTENCE_ENDS = byte_set(b".!?\n")
 # A word without an ending of these lengths is a stem, which stands for the word's other forms too.
-ENDING_LETTERS = (1, 2, 3)
+ENDING_LETTERS = (1, 2, 3, 4)
+# A stem has this many letters at least, and no fewer than its ending.
 SHORTEST_STEM = 3
 # The log-odds of a sentence before its cues are counted. One without any cue has no chance at all.
 SENTENCE_BIAS = -7.0
@@ -45,7 +46,7 @@ class Training:
     max_documents: int = 20_000
     max_cues: int = 4096
     max_occurrences: int = 1_000_000
-    doubt: float = 7.0
+    doubt: float = 5.0
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def _cue_forms(spellings: pa.Array) -> Iterator[pa.Array]:
     letters = pc.utf8_length(lowered)
     for ending in ENDING_LETTERS:
         stems = pc.utf8_replace_slice(lowered, -ending, sys.maxsize, "-")
-        yield pc.if_else(pc.greater_equal(letters, SHORTEST_STEM + ending), stems, None)
+        yield pc.if_else(pc.greater_equal(letters, max(SHORTEST_STEM, ending) + ending), stems, None)
 
 
 class _Hits:
