@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_DOCS, doc, documents, prose, write_documents
-from tests.support import assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows
+from tillbook import session
 from tillbook.llm import queries
 from tillbook.llm.texts import Texts
 from tillbook.llm.token_counts import CACHE_TABLE, count_tokens
@@ -51,12 +52,14 @@ def test_merging_many_words_at_once_gives_the_ids_of_the_library(name, sample_da
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(library, texts))
 
 
-def test_counts_equal_those_of_the_library(spark, tmp_path):
+@pytest.mark.parametrize("sizes", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_counts_equal_those_of_the_library(spark, tmp_path, sizes):
     _, library = both(queries.COUNTING_VOCABULARY)
     docs = [*ODD_DOCS, doc(1, "a " * 2048), doc(2, "A\n" * 2049)]
     counts = [(row["doc_id"], len((row["text"] or "").encode()), len(library(row["text"] or ""))) for row in docs]
     expected = [(*row, row[2] > 2048) for row in counts]
-    assert_same_rows(queries.token_counts(spark, write_documents(tmp_path, docs)), expected)
+    with session.settings(spark, sizes):
+        assert_same_rows(queries.token_counts(spark, write_documents(tmp_path, docs)), expected)
 
 
 def test_only_distinct_misses_are_encoded_and_each_tokenizer_has_its_own_entries(spark, store):

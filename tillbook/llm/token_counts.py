@@ -42,7 +42,7 @@ def _cached(cache: Store, tokenizer: Tokenizer) -> DataFrame:
 
 def _add_to_cache(cache: Store, tokenizer: Tokenizer, rows: DataFrame, misses: DataFrame) -> DataFrame:
     """Encode the rows that stand for the missing digests, and return their counts as stored."""
-    chosen = rows.join(misses, "row_key", "left_semi")
+    chosen = lookup_join(rows, misses.select("row_key"), ["row_key"], "semi")
     counts = map_texts(chosen, partial(_count, tokenizer), "digest binary, n_tokens bigint", "text")
     counts = counts.dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
     counts = counts.withColumn("tokenizer_version", F.lit(tokenizer.version))
@@ -59,7 +59,8 @@ def count_tokens(
 
     Counts are looked up in ``cache`` by a digest of the normalized text and one of the tokenizer.
     One row of each missing digest is encoded, and its count is appended to the cache in a single
-    step, so a stopped run leaves the cache as it was. When nothing is missing, no text is shuffled.
+    step, so a stopped run leaves the cache as it was. The texts stay where they are while the keys of the
+    misses are small enough to broadcast, and are shuffled once beyond that.
 
     A null or empty text has 0 bytes and 0 tokens, and a long one is counted whole. Repeated rows and
     rows without an id each get their result. Other columns are ignored, and no rows give no rows.
@@ -71,8 +72,7 @@ def count_tokens(
     distinct = described.groupBy("digest").agg(F.min("row_key").alias("row_key"))
     looked_up = spill(distinct.join(_cached(cache, tokenizer), "digest", "left"), "lookups")
     counts = looked_up.where("n_tokens IS NOT NULL").drop("row_key")
-    # Stored on their own, few misses are known to be few, and Spark then takes them to the texts.
-    misses = spill(looked_up.where("n_tokens IS NULL").drop("n_tokens"), "misses")
+    misses = looked_up.where("n_tokens IS NULL").drop("n_tokens")
     if not misses.isEmpty():
         counts = counts.unionByName(_add_to_cache(cache, tokenizer, keyed, misses))
     counted = lookup_join(described, counts, ["digest"])
