@@ -4,10 +4,11 @@ import hashlib
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.texts import Texts, map_texts, with_text_figures
+from tillbook.llm.texts import Texts, map_texts
 from tillbook.llm.tokenizing import Tokenizer
 from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import spill
@@ -22,8 +23,8 @@ def _digests(tokenizer: Tokenizer, texts: Texts) -> list[bytes]:
     return [hashlib.sha256(tokenizer.normalized(text)).digest()[:DIGEST_BYTES] for text in texts.each]
 
 
-def _describe(tokenizer: Tokenizer, texts: Texts) -> list:
-    return [_digests(tokenizer, texts), texts.ends - texts.starts]
+def _describe(tokenizer: Tokenizer, texts: Texts, ids: pa.Array, row_keys: pa.Array) -> list:
+    return [ids, row_keys, _digests(tokenizer, texts), texts.ends - texts.starts]
 
 
 def _count(tokenizer: Tokenizer, texts: Texts) -> list:
@@ -67,8 +68,8 @@ def count_tokens(
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     keyed = rows.select("*", _row_key())
-    described = with_text_figures(keyed, partial(_describe, tokenizer), "digest binary, n_bytes bigint", "text")
-    described = spill(described.drop("text"), "digests")
+    schema = f"id {rows.dtypes[0][1]}, row_key bigint, digest binary, n_bytes bigint"
+    described = spill(map_texts(keyed, partial(_describe, tokenizer), schema, "text", "id", "row_key"), "digests")
     distinct = described.groupBy("digest").agg(F.min("row_key").alias("row_key"))
     looked_up = spill(distinct.join(_cached(cache, tokenizer), "digest", "left"), "lookups")
     counts = looked_up.where("n_tokens IS NOT NULL").drop("row_key")
