@@ -1,14 +1,15 @@
 """Repeated passages go wherever they stand, and everything else stays."""
 
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_DOCS, doc, prose, write_documents
+from tests.llm.corpus import ODD_DOCS, doc, documents, prose, write_documents
 from tests.support import assert_same_rows
-from tillbook.llm.chunk_dedup import GEAR, cut_into_chunks, gear_hashes
+from tillbook.llm.chunk_dedup import GEAR, cut_into_chunks, gear_hashes, remove_repeated_passages
 from tillbook.llm.queries import repeated_passages
 from tillbook.llm.texts import Texts
 
@@ -75,3 +76,32 @@ def test_other_documents_stay_as_they_are(found):
     ids = {row["doc_id"] for row in CLEAN}
     untouched = [(row.doc_id, row.text, row.removed_chars) for row in found if row.doc_id in ids]
     assert_same_rows(untouched, [(row["doc_id"], row["text"] or "", 0) for row in CLEAN])
+
+
+def windows_of(text: str, words: int = 51) -> list[tuple[int, int]]:
+    spans = [word.span() for word in re.finditer(r"\S+", text)]
+    return [(first[0], last[1]) for first, last in zip(spans, spans[words - 1 :])]
+
+
+def assert_no_window_stays_twice(spark, texts: list[str]) -> None:
+    """Each text has a window of 51 words that occurs twice. It must be counted, and cut wherever it comes again."""
+    docs = documents(spark, [doc(*pair) for pair in enumerate(texts)])
+    counts, seen = Counter(text[start:end] for text in texts for start, end in windows_of(text)), set()
+    for text, row in zip(texts, remove_repeated_passages(docs).orderBy("doc_id").collect(), strict=True):
+        assert any(counts[text[start:end]] > 1 for start, end in windows_of(text)) and row.repeated_chars > 0
+        for start, end in windows_of(text):
+            assert text[start:end] not in seen or any(cut.start < end and start < cut.end for cut in row.removed_spans)
+            seen.add(text[start:end])
+        assert row.deduplicated_text[:40] == text[:40] and row.deduplicated_text[-40:] == text[-40:]
+
+
+@pytest.mark.parametrize("unit", ["the", "buy now", "on and off"])
+def test_a_few_words_said_over_and_over_are_found_at_any_length_and_among_any_neighbours(spark, unit):
+    # Made-up spam, which starts at another word of its unit in each text.
+    runs = [" ".join((unit.split() * 300)[at:][:words]) for at, words in enumerate([51, 252, 52, 53, 120, 51])]
+    assert_no_window_stays_twice(spark, [f"{prose(at, 20)} {run} {prose(50 + at, 20)}" for at, run in enumerate(runs)])
+
+
+def test_no_inner_chunk_is_longer_than_a_window():
+    for text in (prose(1, 5_000), "ha " * 500):
+        assert 0 < max(len(chunk.split()) for chunk in chunks_of(f"{prose(2)} {text}")[1:]) <= 13

@@ -1,13 +1,13 @@
 """Remove repeated passages, found as runs of content-defined chunks that have occurred before.
 
-A gear hash rolls over the bytes, and a chunk starts at each word where that hash is smaller than at the
-words around it. Cuts thus depend on nearby content only: a passage is cut alike wherever it stands, and
-an insertion changes just the chunks next to it.
+A gear hash rolls over the bytes, and a chunk starts at each word where that hash is the smallest of a window
+of words. Cuts thus depend on nearby content only: a passage is cut alike wherever it stands, and an insertion
+changes just the chunks next to it. Every window has a cut, so no passage can hide in one long chunk.
 """
 
 import hashlib
-from collections.abc import Iterator
-from itertools import groupby, pairwise
+from collections.abc import Iterable
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,15 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 class Chunks(NamedTuple):
-    """The chunks of a batch, each with a 96-bit digest in two parts. Text ``i`` has those from ``firsts[i]`` on."""
+    """The chunks of a batch. Text ``i`` has those from ``firsts[i]`` on."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    firsts: np.ndarray
+
+
+class _Runs(NamedTuple):
+    """Runs of chunks in order, each with a 96-bit digest in two parts. Text ``i`` has those from ``firsts[i]`` on."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -48,68 +56,88 @@ class Chunks(NamedTuple):
 
 
 def cut_into_chunks(texts: Texts, reach: int) -> Chunks:
-    """Cut before every word whose gear hash is the smallest within ``reach`` words on both sides."""
+    """Cut before every word whose gear hash is the smallest, or ties for it, in any ``4 * reach + 1`` words on end."""
     inside = texts.mask(NOT_SPACE)
     words = np.flatnonzero((inside[1:] > inside[:-1]) | (texts.bytes[1:] >= UNSPACED_SCRIPTS)) + 1
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(words, texts.bounds)))
     own_window = words >= texts.starts[rows] + GEAR_WINDOW
     words, rows = words[own_window], rows[own_window]
     hashes = gear_hashes(texts.bytes)[words - 1]
-    count = max(len(words) - 2 * reach, 0)
-    middle = hashes[reach:][:count]
-    smallest = rows[:count] == rows[2 * reach :]
-    for step in range(1, reach + 1):
-        smallest &= (middle < hashes[reach - step :][:count]) & (middle <= hashes[reach + step :][:count])
-    cuts, filled = words[reach:][:count][smallest], texts.ends > texts.starts
+    window = 4 * reach + 1
+    count = max(len(words) - window + 1, 0)
+    lowest = np.minimum.reduce([hashes[step:][:count] for step in range(window)])
+    in_one_text, smallest = rows[:count] == rows[window - 1 :], np.zeros(len(words), np.bool_)
+    for step in range(window):
+        smallest[step:][:count] |= in_one_text & (hashes[step:][:count] == lowest)
+    cuts, filled = words[smallest], texts.ends > texts.starts
     starts, ends = (np.sort(np.concatenate([cuts, edges[filled]])) for edges in (texts.starts, texts.ends))
-    contents = map(texts.raw.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), "<i8").reshape(-1, 2)
-    return Chunks(starts, ends, np.searchsorted(starts, texts.bounds), halves[:, 0].copy(), halves[:, 1].astype("i4"))
+    return Chunks(starts, ends, np.searchsorted(starts, texts.bounds))
 
 
-def _long_runs(marked: list[bool], edges: list[int], min_bytes: int) -> Iterator[tuple[int, int]]:
-    first = 0
-    for is_marked, run in groupby(marked):
-        last = first + len(list(run))
-        if is_marked and edges[last] - edges[first] >= min_bytes:
-            yield edges[first], edges[last]
-        first = last
+def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Join spans that overlap or touch. Their starts and their ends both ascend."""
+    merged = []
+    for start, end in spans:
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = end
+        else:
+            merged.append([start, end])
+    return merged
 
 
 class _Deduplicator(NamedTuple):
     reach: int
     min_bytes: int
 
+    def runs(self, texts: Texts, chunks: Chunks) -> _Runs:
+        """The shortest runs that are long enough, from each chunk on and up to each chunk.
+
+        They are compared whole, as a chunk may be a single word, which unrelated texts share by chance.
+        """
+        each, rows = np.arange(len(chunks.starts)), np.repeat(np.arange(len(texts)), np.diff(chunks.firsts))
+        ahead = np.searchsorted(chunks.ends, chunks.starts + self.min_bytes)
+        behind = np.searchsorted(chunks.starts, chunks.ends - self.min_bytes, "right") - 1
+        first, last = np.append(each, np.minimum(behind, each)), np.append(np.maximum(ahead, each), each)
+        in_one_text = np.append(ahead < chunks.firsts[rows + 1], behind >= chunks.firsts[rows])
+        pairs = np.sort((first * len(each) + last)[in_one_text])
+        first, last = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(each))
+        starts, ends = chunks.starts[first], chunks.ends[last]
+        contents = map(texts.raw.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        digests, checks = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), "<i8").reshape(-1, 2).T
+        return _Runs(starts, ends, np.searchsorted(starts, texts.bounds), digests.copy(), checks.astype("i4"))
+
     def occurrences(self, texts: Texts, doc_ids: pa.Array) -> list:
-        chunks = cut_into_chunks(texts, self.reach)
-        return [chunks.digests, chunks.checks, doc_ids.take(np.repeat(np.arange(len(texts)), np.diff(chunks.firsts)))]
+        runs = self.runs(texts, cut_into_chunks(texts, self.reach))
+        return [runs.digests, runs.checks, doc_ids.take(np.repeat(np.arange(len(texts)), np.diff(runs.firsts)))]
 
     def rewrite(self, texts: Texts, takes_part: pa.Array, unique: pa.Array, first_of_many: pa.Array) -> list:
-        chunks, results = cut_into_chunks(texts, self.reach), []
-        for row, (first, last) in enumerate(pairwise(chunks.firsts.tolist())):
-            text, digests = texts.each[row], chunks.digests[first:last].tolist()
+        chunks = cut_into_chunks(texts, self.reach)
+        runs, results = self.runs(texts, chunks), []
+        for row, (first, last) in enumerate(pairwise(runs.firsts.tolist())):
+            text, digests = texts.each[row], runs.digests[first:last].tolist()
             only_here = set(unique[row].values.to_numpy().tolist() if takes_part[row].as_py() else digests)
-            edges = [*(chunks.starts[first:last] - texts.starts[row]).tolist(), len(text)]
-            results.append(self._rewrite_one(text, edges, digests, only_here, set(first_of_many[row].as_py())))
-        return list(zip(*results, strict=True))
+            starts, ends = ((edges[first:last] - texts.starts[row]).tolist() for edges in (runs.starts, runs.ends))
+            places = list(zip(starts, ends, strict=True))
+            results.append(self._rewrite_one(text, places, digests, only_here, set(first_of_many[row].as_py())))
+        return [np.diff(chunks.firsts), *zip(*results, strict=True)]
 
-    def _rewrite_one(self, text: bytes, edges: list[int], digests: list[int], unique: set, owned: set) -> tuple:
-        repeated = list(_long_runs([digest not in unique for digest in digests], edges, self.min_bytes))
+    def _rewrite_one(self, text: bytes, places: list[tuple], digests: list[int], unique: set, owned: set) -> tuple:
+        repeated = _merged(compress(places, [digest not in unique for digest in digests]))
         if not repeated:
-            return len(digests), 0, 0, [], text
+            return 0, 0, [], text
         seen_before = []
         for digest in digests:
             seen_before.append(digest not in unique and digest not in owned)
             owned.discard(digest)
         kept, spans, done, place = [], [], 0, 0
-        for start, end in _long_runs(seen_before, edges, self.min_bytes):
+        for start, end in _merged(compress(places, seen_before)):
             kept.append(text[done:start])
             first = place + len(kept[-1].decode())
             place, done = first + len(text[start:end].decode()), end
             spans.append((first, place))
         repeated_chars = sum(len(text[start:end].decode()) for start, end in repeated)
         removed_chars = sum(end - start for start, end in spans)
-        return len(digests), repeated_chars, removed_chars, spans, b"".join([*kept, text[done:]])
+        return repeated_chars, removed_chars, spans, b"".join([*kept, text[done:]])
 
 
 def remove_repeated_passages(
@@ -117,11 +145,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Add ``deduplicated_text``: the text without passages that have occurred before.
 
-    Chunks have ``2 * reach + 1`` words on average. Each belongs to its first place in the document with
-    the smallest id, and a run of at least ``min_bytes`` of chunks that belong elsewhere is removed. Also
-    added are ``n_chunks``, ``removed_spans`` in code points, ``removed_chars``, and ``repeated_chars``,
-    which counts first occurrences too. Chunks are only aggregated and never joined, so a passage that
-    is in every document loads no task more than any other.
+    Chunks have ``2 * reach + 1`` words on average. A run of at least ``min_bytes`` of chunks belongs to its
+    first place in the document with the smallest id, and is removed elsewhere. A few words said over and
+    over repeat themselves, so only their start stays. Also added are ``n_chunks``, ``removed_spans`` in code
+    points, ``removed_chars``, and ``repeated_chars``, which counts first occurrences too. Runs are only
+    aggregated and never joined, so a passage that is in every document loads no task more than any other.
 
     A null or empty text gives an empty one, and a long one is read whole. Rows with one id are one
     document, so they do not lose their passages to each other. Rows without an id take no part and keep
@@ -131,9 +159,9 @@ def remove_repeated_passages(
         raise ValueError("The reach must be a word at least")
     work, doc_id = _Deduplicator(reach, min_bytes), F.col(id_column)
     schema = f"digest long, check int, owner {docs.select(id_column).dtypes[0][1]}"
-    chunks = map_texts(docs.where(doc_id.isNotNull()), work.occurrences, schema, text, id_column)
-    owners = chunks.groupBy("digest", "check").agg(F.min("owner").alias("owner"), (F.count("*") > 1).alias("many"))
-    # A document owns no more chunks than it has, which bounds these lists.
+    runs = map_texts(docs.where(doc_id.isNotNull()), work.occurrences, schema, text, id_column)
+    owners = runs.groupBy("digest", "check").agg(F.min("owner").alias("owner"), (F.count("*") > 1).alias("many"))
+    # A document owns no more runs than it has, which bounds these lists.
     lists = [F.collect_list(F.when(F.col("many") == many, F.col("digest"))) for many in (False, True)]
     key, *names = (unused_name(docs, stem) for stem in ("owner", "unique", "first_of_many"))
     owned = owners.drop("check").repartition("owner").groupBy("owner").agg(*lists).toDF(key, *names)
