@@ -1,5 +1,6 @@
 """Repeated passages go wherever they stand, and everything else stays."""
 
+import random
 import re
 from collections import Counter
 
@@ -105,3 +106,18 @@ def test_a_few_words_said_over_and_over_are_found_at_any_length_and_among_any_ne
 def test_no_inner_chunk_is_longer_than_a_window():
     for text in (prose(1, 5_000), "ha " * 500):
         assert 0 < max(len(chunk.split()) for chunk in chunks_of(f"{prose(2)} {text}")[1:]) <= 13
+
+
+def number_table(seed: int, below: int) -> str:
+    return " ".join(map(str, random.Random(seed).choices(range(below), k=51)))
+
+
+@pytest.mark.parametrize("below", [10, 100])
+def test_a_passage_of_very_short_words_is_found(spark, below):
+    texts = [f"{prose(at, 20)} {number_table(at % 200, below)} {prose(500 + at, 20)}" for at in range(400)]
+    assert_no_window_stays_twice(spark, texts)
+
+
+def test_unrelated_tables_of_digits_stay_although_they_share_chunks(spark):
+    docs = documents(spark, [doc(at, number_table(at, 10)) for at in range(2_000)])
+    assert remove_repeated_passages(docs).where("repeated_chars > 0").isEmpty()

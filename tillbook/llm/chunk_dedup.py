@@ -38,11 +38,12 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 class Chunks(NamedTuple):
-    """The chunks of a batch. Text ``i`` has those from ``firsts[i]`` on."""
+    """The chunks of a batch, and where its words start. Text ``i`` has the chunks from ``firsts[i]`` on."""
 
     starts: np.ndarray
     ends: np.ndarray
     firsts: np.ndarray
+    word_starts: np.ndarray
 
 
 class _Runs(NamedTuple):
@@ -61,17 +62,22 @@ def cut_into_chunks(texts: Texts, reach: int) -> Chunks:
     words = np.flatnonzero((inside[1:] > inside[:-1]) | (texts.bytes[1:] >= UNSPACED_SCRIPTS)) + 1
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(words, texts.bounds)))
     own_window = words >= texts.starts[rows] + GEAR_WINDOW
-    words, rows = words[own_window], rows[own_window]
-    hashes = gear_hashes(texts.bytes)[words - 1]
+    places, rows = words[own_window], rows[own_window]
+    hashes = gear_hashes(texts.bytes)[places - 1]
     window = 4 * reach + 1
-    count = max(len(words) - window + 1, 0)
+    count = max(len(places) - window + 1, 0)
     lowest = np.minimum.reduce([hashes[step:][:count] for step in range(window)])
-    in_one_text, smallest = rows[:count] == rows[window - 1 :], np.zeros(len(words), np.bool_)
+    in_one_text, smallest = rows[:count] == rows[window - 1 :], np.zeros(len(places), np.bool_)
     for step in range(window):
         smallest[step:][:count] |= in_one_text & (hashes[step:][:count] == lowest)
-    cuts, filled = words[smallest], texts.ends > texts.starts
+    cuts, filled = places[smallest], texts.ends > texts.starts
     starts, ends = (np.sort(np.concatenate([cuts, edges[filled]])) for edges in (texts.starts, texts.ends))
-    return Chunks(starts, ends, np.searchsorted(starts, texts.bounds))
+    return Chunks(starts, ends, np.searchsorted(starts, texts.bounds), words)
+
+
+def _reaching(starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each chunk, the nearest chunks ahead and behind with which it spans ``size``."""
+    return np.searchsorted(ends, starts + size), np.searchsorted(starts, ends - size, "right") - 1
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
@@ -88,6 +94,7 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
 class _Deduplicator(NamedTuple):
     reach: int
     min_bytes: int
+    min_words: int
 
     def runs(self, texts: Texts, chunks: Chunks) -> _Runs:
         """The shortest runs that are long enough, from each chunk on and up to each chunk.
@@ -95,8 +102,9 @@ class _Deduplicator(NamedTuple):
         They are compared whole, as a chunk may be a single word, which unrelated texts share by chance.
         """
         each, rows = np.arange(len(chunks.starts)), np.repeat(np.arange(len(texts)), np.diff(chunks.firsts))
-        ahead = np.searchsorted(chunks.ends, chunks.starts + self.min_bytes)
-        behind = np.searchsorted(chunks.starts, chunks.ends - self.min_bytes, "right") - 1
+        by_bytes = _reaching(chunks.starts, chunks.ends, self.min_bytes)
+        by_words = _reaching(*np.searchsorted(chunks.word_starts, [chunks.starts, chunks.ends]), self.min_words)
+        ahead, behind = np.minimum(by_bytes[0], by_words[0]), np.maximum(by_bytes[1], by_words[1])
         first, last = np.append(each, np.minimum(behind, each)), np.append(np.maximum(ahead, each), each)
         in_one_text = np.append(ahead < chunks.firsts[rows + 1], behind >= chunks.firsts[rows])
         pairs = np.sort((first * len(each) + last)[in_one_text])
@@ -141,23 +149,31 @@ class _Deduplicator(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, reach: int = 3, min_bytes: int = 96, id_column: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    reach: int = 3,
+    min_bytes: int = 96,
+    id_column: str = "doc_id",
+    text: str = "text",
+    min_words: int = 18,
 ) -> DataFrame:
     """Add ``deduplicated_text``: the text without passages that have occurred before.
 
-    Chunks have ``2 * reach + 1`` words on average. A run of at least ``min_bytes`` of chunks belongs to its
-    first place in the document with the smallest id, and is removed elsewhere. A few words said over and
+    Chunks have ``2 * reach + 1`` words on average. A run of them with ``min_bytes`` or ``min_words`` belongs to
+    its first place in the document with the smallest id, and is removed elsewhere. A few words said over and
     over repeat themselves, so only their start stays. Also added are ``n_chunks``, ``removed_spans`` in code
     points, ``removed_chars``, and ``repeated_chars``, which counts first occurrences too. Runs are only
     aggregated and never joined, so a passage that is in every document loads no task more than any other.
 
+    A verbatim passage of ``min_words + 8 * reach + 9`` words, by default 51, is always found: the hashes of at
+    most 8 words depend on the text before it, and the first and last window of the others each have a cut.
+
     A null or empty text gives an empty one, and a long one is read whole. Rows with one id are one
     document, so they do not lose their passages to each other. Rows without an id take no part and keep
     their text. Result columns replace those of the same name, and no rows give no rows.
     """
     if reach < 1:
         raise ValueError("The reach must be a word at least")
-    work, doc_id = _Deduplicator(reach, min_bytes), F.col(id_column)
+    work, doc_id = _Deduplicator(reach, min_bytes, min_words), F.col(id_column)
     schema = f"digest long, check int, owner {docs.select(id_column).dtypes[0][1]}"
     runs = map_texts(docs.where(doc_id.isNotNull()), work.occurrences, schema, text, id_column)
     owners = runs.groupBy("digest", "check").agg(F.min("owner").alias("owner"), (F.count("*") > 1).alias("many"))
