@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCS, doc, documents, prose, write_documents
 from tillbook.llm import queries
-from tillbook.llm.toxicity import Training, drop_toxic, train_toxicity
+from tillbook.llm.toxicity import ToxicityModel, Training, drop_toxic, train_toxicity
 
 INSULTS = ["grobnik", "Zwölfling", "snarfhead"]
 
@@ -56,6 +56,21 @@ def test_an_insult_is_known_by_its_stem_under_a_long_ending_that_no_label_showed
     assert [row.doc_id for row in drop_toxic(unseen, model, queries.TOXIC_FROM).collect()] == [2]
 
 
+def test_everyday_words_that_offend_only_together_are_learned(spark):
+    # A made-up insult. Three in four documents with either of its words are harmless.
+    endings = ["Wet blanket.", *["Wet.", "Blanket.", ""] * 3]
+    docs = [doc(at, f"{prose(at, 30)} {endings[at % 10]}") for at in range(1_100)]
+    labels = spark.createDataFrame([(at, int(at % 10 == 0)) for at in range(1_000)], "doc_id long, toxic int")
+    model = train_toxicity(documents(spark, docs), labels)
+    kept = drop_toxic(documents(spark, docs[1_000:]), model, queries.TOXIC_FROM)
+    assert {row.doc_id for row in kept.collect()} == {at for at in range(1_000, 1_100) if at % 10}
+
+
+def test_a_cue_of_almost_no_weight_does_not_make_a_long_text_toxic(spark):
+    model = ToxicityModel({"the": 0.001}, leak=-5.0)
+    assert drop_toxic(documents(spark, [doc(1, prose(1, 50_000))]), model, queries.TOXIC_FROM).count() == 1
+
+
 def test_a_fit_within_tight_bounds_still_finds_the_insults(spark):
     docs, labels = labelled_corpus()
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")

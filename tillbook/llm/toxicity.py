@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.texts import BATCH_BYTES, Texts, Words, byte_set, map_texts, unused_name, with_text_figures
@@ -27,8 +27,6 @@ SHORTEST_STEM = 3
 SENTENCE_BIAS = -7.0
 # A cue's G statistic, which chance alone exceeds once in a thousand.
 MIN_EVIDENCE = 10.8
-# The share of documents that a cue must turn toxic. Common words can pass the other test with far less.
-MIN_ADDED_RISK = 0.25
 STEPS, LEARNING_RATE = 400, 0.1
 
 SENTENCES = "array<struct<start: long, end: long, score: double>>"
@@ -39,13 +37,14 @@ class Training:
     """The bounds of a fit, which hold whatever the size of the corpus.
 
     It uses at most ``max_documents`` labelled documents, chosen by a hash, and their ``max_cues`` most
-    telling cues. At most ``max_occurrences`` of those, from whole documents, leave the cluster for the
-    fit itself. Weights are shrunk by the square of ``doubt`` over their cue's G statistic.
+    telling cues. All occurrences of those leave the cluster for the fit itself, at four bytes each, unless
+    ``max_occurrences`` is set: then only as many whole documents as stay within it. Weights are shrunk by the
+    square of ``doubt`` over their cue's G statistic.
     """
 
     max_documents: int = 20_000
     max_cues: int = 4096
-    max_occurrences: int = 1_000_000
+    max_occurrences: int | None = None
     doubt: float = 5.0
 
 
@@ -58,13 +57,18 @@ class ToxicityModel:
 
 
 def _softplus(x):
-    return np.logaddexp(0, x)
+    return np.maximum(x, 0) + np.log1p(np.exp(-np.abs(x)))
 
 
 def _sigmoid(x):
     return -np.expm1(-_softplus(x))
 
 
+def _hazards(leak: float, document: np.ndarray, odds: np.ndarray, documents: int) -> np.ndarray:
+    """Each document's hazard. A sentence adds only what its cues' weights do, so harmless words do not pile up."""
+    return _softplus(leak) + np.bincount(document, _softplus(odds) - _softplus(SENTENCE_BIAS), documents)
+
+
 def _cue_forms(spellings: pa.Array) -> Iterator[pa.Array]:
     lowered = pc.utf8_lower(spellings.cast(pa.string()))
     yield lowered
@@ -126,15 +130,20 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> dict[str, float]:
         return 2 * seen * F.zeroifnull(F.log(seen / (documents * share)))
 
     evidence = surprise(toxic, rate) + surprise(documents - toxic, 1 - rate)
-    telling = counts.where((toxic > documents * (rate + (1 - rate) * MIN_ADDED_RISK)) & (evidence >= MIN_EVIDENCE))
+    telling = counts.where((toxic > documents * rate) & (evidence >= MIN_EVIDENCE))
     return dict(telling.orderBy(evidence.desc(), "cue").limit(max_cues).select("cue", evidence).collect())
 
 
 def _occurrences(cues: pa.Array, texts: Texts, documents: pa.Array, toxic: pa.Array) -> list:
-    """A row for each cue in a sentence, after one with -1 for both that stands for the document."""
-    hits, nothing = _Hits(texts, cues), np.full(len(texts), -1)
-    rows = np.concatenate([np.arange(len(texts)), hits.sentence_rows[hits.sentence]])
-    return [documents.take(rows), toxic.take(rows), np.append(nothing, hits.sentence), np.append(nothing, hits.cue)]
+    """A row for each document: how many cues each of its sentences with one has, and those cues in turn."""
+    hits = _Hits(texts, cues)
+    order = np.lexsort([hits.cue, hits.sentence])
+
+    def by_document(rows: np.ndarray, values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), values.astype(np.int32))
+
+    sizes = by_document(hits.sentence_rows, np.bincount(hits.sentence))
+    return [documents, toxic, sizes, by_document(hits.sentence_rows[hits.sentence[order]], hits.cue[order])]
 
 
 def fit_noisy_or(
@@ -152,7 +161,7 @@ def fit_noisy_or(
     mean = square = np.zeros(cues + 1)
     for step in range(1, STEPS + 1):
         odds = SENTENCE_BIAS + np.bincount(sentence, values[cue], len(document))
-        hazard = _softplus(values[-1]) + np.bincount(document, _softplus(odds), len(toxic))
+        hazard = _hazards(values[-1], document, odds, len(toxic))
         # The loss of a clean document is its hazard, and that of a toxic one -log(1 - exp(-hazard)).
         slope = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_cue = np.bincount(cue, (slope[document] * _sigmoid(odds))[sentence], cues)
@@ -187,25 +196,25 @@ def train_toxicity(
     """
     with spilled(_sample(docs, labels, training.max_documents, id_column, text, label), "labelled") as sample:
         cues = _telling_cues(sample, training.max_cues)
-        schema = "document long, toxic boolean, sentence long, cue long"
+        schema = "document long, toxic boolean, sizes array<int>, cues array<int>"
         work = partial(_occurrences, pa.array(list(cues), pa.string()))
-        found = map_texts(sample, work, schema, "text", "document", "toxic").orderBy("document", "sentence", "cue")
-        table = found.limit(training.max_occurrences + 1).toArrow()
-    if len(table) > training.max_occurrences:
-        table = table.filter(pc.not_equal(table["document"], table["document"][-1]))
-    _, toxic, sentence, cue = (column.to_numpy() for column in table.columns)
-    is_hit = cue >= 0
-    opens_sentence = is_hit & (np.diff(sentence, prepend=-1) != 0)
-    document, sentence = (np.cumsum(~is_hit) - 1)[opens_sentence], (np.cumsum(opens_sentence) - 1)[is_hit]
+        found = map_texts(sample, work, schema, "text", "document", "toxic")
+        if training.max_occurrences is not None:
+            so_far = F.sum(F.size("cues") + 1).over(Window.orderBy("document"))
+            found = found.withColumn("fits", so_far <= training.max_occurrences).where("fits")
+        table = found.toArrow().sort_by("document")
+    sizes, cue = (pc.list_flatten(table[name]).to_numpy().astype(np.intp) for name in ("sizes", "cues"))
+    document = np.repeat(np.arange(len(table)), pc.list_value_length(table["sizes"]).to_numpy())
+    sentence = np.repeat(np.arange(len(sizes)), sizes)
     ridge = (training.doubt / np.array([*cues.values()])) ** 2
-    weights, leak = fit_noisy_or(toxic[~is_hit], document, sentence, cue[is_hit], ridge)
+    weights, leak = fit_noisy_or(table["toxic"].to_numpy(), document, sentence, cue, ridge)
     return ToxicityModel({name: weight for name, weight in zip(cues, weights.tolist(), strict=True) if weight}, leak)
 
 
 def _score(model: ToxicityModel, sentence_threshold: float, texts: Texts) -> list:
     hits, weights = _Hits(texts, pa.array(model.weights.keys(), pa.string())), np.array([*model.weights.values()])
     odds = SENTENCE_BIAS + np.bincount(hits.sentence, weights[hits.cue])
-    hazard = _softplus(model.leak) + np.bincount(hits.sentence_rows, _softplus(odds), len(texts))
+    hazard = _hazards(model.leak, hits.sentence_rows, odds, len(texts))
     offending = np.flatnonzero(_sigmoid(odds) >= sentence_threshold)
     found = pa.StructArray.from_arrays([*hits.spans(offending), _sigmoid(odds[offending])], ["start", "end", "score"])
     firsts = np.searchsorted(hits.sentence_rows[offending], np.arange(len(texts) + 1))
