@@ -7,9 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.llm.corpus import LONG_ID, ODD_DOCS, doc, prose, spaced_words, write_documents
+from tests.llm.corpus import LONG_ID, ODD_DOCS, doc, documents, prose, spaced_words, write_documents
 from tests.support import assert_same_rows
-from tillbook.llm.quality import jensen_shannon_distances
+from tillbook.llm.quality import jensen_shannon_distances, judge_quality, language_references
 from tillbook.llm.queries import quality_verdicts
 
 PROSE = [doc(at, prose(at, 20 + 3 * at, lang), lang) for at, lang in enumerate(["en", "de"] * 50)]
@@ -62,6 +62,19 @@ def test_too_little_text_or_too_few_documents_give_no_distance(found):
     assert by_id[400][-3:] == by_id[907][-3:] == (True, None, None)
 
 
+def test_a_language_is_known_by_its_commonest_words_however_long_they_are(spark):
+    # A made-up language, and one text that lacks its common words.
+    common = [f"{stem}{end}" for stem in ("kawe", "mivu", "sozi", "peha") for end in ("ter", "sta", "gel", "dorin")]
+
+    def text(seed: int, others: list[str]) -> str:
+        words = [word for word in prose(seed, 150).split() if len(word) > 5] + others
+        return " ".join(random.Random(seed).sample(words, len(words)))
+
+    docs = documents(spark, [doc(at, text(at, common * 6 if at else []), "xx") for at in range(30)])
+    assert {each.word: each["count"] for each in language_references(docs).first().words} == dict.fromkeys(common, 174)
+    assert [row.doc_id for row in judge_quality(docs).where("NOT kept").collect()] == [0]
+
+
 def test_the_distance_runs_from_equal_to_disjoint():
     distances = jensen_shannon_distances(np.array([[4, 0], [1, 1], [0, 9]]), np.array([2, 0]))
     assert distances == pytest.approx([0, (1.5 - 0.75 * np.log2(3)) ** 0.5, 1])

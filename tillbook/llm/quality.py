@@ -37,8 +37,6 @@ CLASS_OF_BYTE = bytes(
     for value in range(256)
 )
 SHARE_STEPS = 1000
-# The words that hold a language's sentences together are short.
-COMMON_WORD_LETTERS = 4
 ANY_WORD = ""
 
 COUNTS = "language string, word string, class int, share int, count long"
@@ -91,18 +89,17 @@ def _class_counts(texts: Texts) -> np.ndarray:
     return np.array([np.bincount(each, minlength=CLASS_COUNT)[:CLASS_COUNT] for each in classes])
 
 
-def _short_words(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Lower-case spellings of short words, and for each occurrence its spelling and its text."""
-    short = pc.less_equal(pc.utf8_length(words.strings), COMMON_WORD_LETTERS)
-    distinct = words.strings.filter(short).dictionary_encode()
-    return pc.utf8_lower(distinct.dictionary), distinct.indices.to_numpy(), words.rows()[np.asarray(short)]
+def _spellings(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Lower-case spellings of the words, and for each occurrence its spelling and its text."""
+    distinct = words.strings.dictionary_encode()
+    return pc.utf8_lower(distinct.dictionary), distinct.indices.to_numpy(), words.rows()
 
 
 def _reference_counts(rules: QualityRules, texts: Texts, languages: pa.Array) -> list:
     """Rows of ``COUNTS``: how often a word occurs, or how many documents have a class at a share."""
     words, languages = texts.plain_words(), languages.dictionary_encode(null_encoding="encode")
     language = languages.indices.to_numpy().astype(np.int64)
-    spellings, spelling, rows = _short_words(words)
+    spellings, spelling, rows = _spellings(words)
     pairs, counts = np.unique(spelling.astype(np.int64) * len(texts) + language[rows], return_counts=True)
     classes = _class_counts(texts)
     long = classes.sum(axis=1) >= max(rules.min_characters, 1)
@@ -128,7 +125,7 @@ def language_references(
     """One row per ``language`` with enough documents, taken from all of them.
 
     ``classes`` has the median share in thousandths of each character class, which junk cannot shift while
-    it is in the minority. ``words`` has the commonest short words with their counts among ``all_words``.
+    it is in the minority. ``words`` has the commonest words with their counts among ``all_words``.
     """
     work, name = partial(_reference_counts, rules), F.col(language).cast("string")
     counts = map_texts(docs, work, COUNTS, text, name, batch_bytes=2 * BATCH_BYTES)
@@ -172,7 +169,7 @@ def _duplicate_lines(text: bytes) -> int:
 
 def _distances(classes: np.ndarray, words: Words, references: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     by_characters, by_words = np.full((2, len(classes)), np.nan)
-    spellings, spelling, word_rows = _short_words(words)
+    spellings, spelling, word_rows = _spellings(words)
     references = references.dictionary_encode()
     numbers = references.indices.fill_null(-1).to_numpy()
     for number, reference in enumerate(map(json.loads, references.dictionary.to_pylist())):
