@@ -13,10 +13,11 @@ from tests.support import assert_same_rows, rows
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.columns import MissingColumnsError
 from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, LEDGER_HEADERS
+from tillbook.session import settings
 from tillbook.sources.store import Store
 from tillbook.sources.tables import read_history, stored_live
 from tillbook.streaming.lines import stream_clean_lines
-from tillbook.streaming.sources import live_stream
+from tillbook.streaming.sources import live_files, live_stream
 
 TYPED = arrow_table("invoice_lines", SMALL_SHOP).drop_columns("sheet")
 TEXT = TYPED.cast(pa.schema(dict.fromkeys(TYPED.column_names, pa.string())))
@@ -46,8 +47,8 @@ def expected(spark) -> list[tuple]:
     return lines * len(LAYOUTS) + [(*line[:6], "W-412", *line[7:]) for line in lines]
 
 
-def drain(store: Store, folder: Path) -> None:
-    stream_clean_lines(live_stream(store.spark, str(folder)), store.path, every=None).awaitTermination()
+def drain(store: Store, folder: Path, source=live_stream) -> None:
+    stream_clean_lines(source(store.spark, str(folder)), store.path, every=None).awaitTermination()
     store.reload()
 
 
@@ -76,3 +77,15 @@ def test_one_file_without_a_column_is_named_and_a_stream_goes_on_once_it_is_mend
     drain(store, folder)
     assert_same_rows(store.read(CLEAN_TABLE).select(*CLEAN_LINES.names), expected)
     assert_same_rows(clean_lines(stored_live(store)), expected)
+
+
+def test_a_stream_of_paths_reads_every_layout_and_a_file_too_large_for_one_value(spark, store, folder, expected):
+    times = TYPED["invoicedate"].cast(pa.timestamp("ns"))
+    pq.write_table(TYPED.drop_columns("invoicedate").append_column("invoicedate", times), folder / "nanos.parquet")
+    largest_value = max(file.stat().st_size for file in folder.iterdir())
+    pq.write_table(pa.concat_tables([TYPED] * 20), folder / "large.parquet", row_group_size=len(TYPED))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(largest_value)}):
+        with pytest.raises(StreamingQueryException, match="exceeds the max length"):
+            drain(store, folder)
+        drain(store, folder, live_files)
+    assert_same_rows(clean_lines(stored_live(store)), expected + 21 * rows(lines_of(spark, SMALL_SHOP)))

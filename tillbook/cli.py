@@ -22,7 +22,7 @@ from tillbook.session import build_session
 from tillbook.sources.store import Run, Store
 from tillbook.sources.tables import parquet_scan, read_arrivals, read_history
 from tillbook.streaming import lines, totals
-from tillbook.streaming.sources import live_stream, workbook_stream
+from tillbook.streaming.sources import live_files, live_stream, workbook_stream
 
 log = logging.getLogger("tillbook")
 
@@ -31,8 +31,8 @@ PAGE_ROWS = 5_000
 
 # Each streaming job with its source and, if it starts from the history, what it needs of that.
 STREAMS = {
-    "tables": (lines.stream_tables, live_stream, None),
-    "clean-lines": (lines.stream_clean_lines, live_stream, None),
+    "tables": (lines.stream_tables, live_files, None),
+    "clean-lines": (lines.stream_clean_lines, live_files, None),
     "distinct-lines": (lines.stream_distinct_lines, live_stream, None),
     "live-feed": (lines.stream_live_feed, live_stream, None),
     "workbooks": (lines.stream_workbook_ingest, workbook_stream, None),

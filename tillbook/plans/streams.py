@@ -19,10 +19,7 @@ from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.store import Store
 from tillbook.sources.tables import stored_live
 from tillbook.streaming import lines, totals
-from tillbook.streaming.sources import live_stream
-
-# A watched file is read whole by one task.
-ROWS_PER_FILE = 1_000_000
+from tillbook.streaming.sources import live_files
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +47,8 @@ def stream_with_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second, third = _in_thirds(data.live)
 
     def stream(arriving: DataFrame) -> None:
-        arriving.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(inbox, mode="append")
-        lines.stream_tables(live_stream(spark, inbox), out_dir, every=None).awaitTermination()
+        arriving.write.parquet(inbox, mode="append")
+        lines.stream_tables(live_files(spark, inbox), out_dir, every=None).awaitTermination()
 
     refresh_tables(spark, data.history_path, None, out_dir)
     stream(first)

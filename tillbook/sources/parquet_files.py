@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -62,10 +63,10 @@ def _stored_columns(spark: SparkSession, file: str) -> pa.Schema | None:
         return None
 
 
-def file_groups(spark: SparkSession, path: str) -> list[FileGroup]:
-    """The files at ``path`` by their columns. Only footers are read, and only one for each job that wrote files."""
+def group_files(spark: SparkSession, names: Iterable[str]) -> list[FileGroup]:
+    """The named files by their columns. Only footers are read, and only one for each job that wrote files."""
     by_write = defaultdict(list)
-    for file in sorted(map(unquote, spark.read.schema("_unread int").parquet(path).inputFiles())):
+    for file in sorted(names):
         write = WRITE_ID.search(file)
         by_write[write[1] if write else file].append(file)
     with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
@@ -73,10 +74,16 @@ def file_groups(spark: SparkSession, path: str) -> list[FileGroup]:
     by_columns = defaultdict(list)
     for columns, files in zip(footers, by_write.values(), strict=True):
         by_columns[columns and tuple(zip(columns.names, columns.types, strict=True))] += files
-    if len(by_columns) <= 1:
-        return [FileGroup(next(iter(footers), None), sum(by_columns.values(), []), [path], None)]
-    base = path if Folder(spark, path).exists() else None
     return [
-        FileGroup(columns and pa.schema(columns), files, [re.sub(r"[][{}*?\\]", r"\\\g<0>", f) for f in files], base)
+        FileGroup(columns and pa.schema(columns), files, [re.sub(r"[][{}*?\\]", r"\\\g<0>", f) for f in files], None)
         for columns, files in by_columns.items()
     ]
+
+
+def file_groups(spark: SparkSession, path: str) -> list[FileGroup]:
+    """``group_files`` for the files at ``path``."""
+    groups = group_files(spark, map(unquote, spark.read.schema("_unread int").parquet(path).inputFiles()))
+    if len(groups) <= 1:
+        return [groups[0]._replace(paths=[path]) if groups else FileGroup(None, [], [path], None)]
+    base = path if Folder(spark, path).exists() else None
+    return [group._replace(base=base) for group in groups]

@@ -5,6 +5,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,7 +37,7 @@ from tillbook.schemas import (
 )
 from tillbook.sources import parquet_decoder
 from tillbook.sources.folders import Folder
-from tillbook.sources.parquet_files import FileGroup, file_groups
+from tillbook.sources.parquet_files import FileGroup, file_groups, group_files
 from tillbook.sources.store import Store, empty_table
 
 AMOUNTS = {"quantity": QUANTITY, "price": PRICE}
@@ -167,6 +168,22 @@ def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
     return parquet_scan(spark, path, ARRIVING_LINES, RAW_LINES.names)
 
 
+def read_arrived_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """``read_arrivals`` for just these files, with customer ids as text."""
+    schema = with_text_ids(ARRIVING_LINES)
+
+    def scan(group: FileGroup) -> DataFrame:
+        try:
+            return _scan_group(spark, group, schema, RAW_LINES.names)
+        except AnalysisException as error:
+            # Spark's reader refuses a few stored types, such as times in nanoseconds.
+            if not (error.getCondition() or "").startswith("PARQUET_TYPE_"):
+                raise
+            return decode_files(group.contents(spark), schema, RAW_LINES.names)
+
+    return union_raw(*map(scan, group_files(spark, files))) if files else empty_table(spark, schema)
+
+
 def stored_live(store: Store) -> DataFrame:
     """The raw rows of a store's live table. Customer ids are numbers unless some arrived as other text."""
     rows = store.read(LIVE_TABLE, STORED_LIVE_LINES).select(*LIVE_LINES.names)

@@ -27,6 +27,7 @@ from tillbook.sources import xlsx
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Run, Store, empty_table
 from tillbook.streaming.sinks import DEFAULT_INTERVAL, apply_batches
+from tillbook.streaming.sources import batch_lines
 
 DISTINCT_TABLE = "distinct_live_lines"
 FEED_TABLE = "live_feed"
@@ -39,6 +40,7 @@ def _stream_arrivals(live: DataFrame, out_dir: str, tables: Collection[str], eve
     """The one stream that may feed a store's live table. It skips deliveries that a batch job has added."""
 
     def add_batch(store: Store, batch: DataFrame, run: Run) -> None:
+        batch = batch_lines(batch)
         try:
             arrived = draft_append(store, batch.persist(), streamed=True)
         finally:
@@ -49,7 +51,10 @@ def _stream_arrivals(live: DataFrame, out_dir: str, tables: Collection[str], eve
 
 
 def stream_clean_lines(live: DataFrame, out_dir: str, every: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Add live lines to the live table and the valid ones to their months of the clean table, in one step."""
+    """Add live lines to the live table and the valid ones to their months of the clean table, in one step.
+
+    ``live`` is a stream of raw lines or of ``live_files``.
+    """
     return _stream_arrivals(live, out_dir, [CLEAN_TABLE], every)
 
 

@@ -11,7 +11,7 @@ from tillbook.schemas import ARRIVING_LINES, RAW_LINES, with_text_ids
 from tillbook.sources.folders import Folder
 from tillbook.sources.parquet_files import file_groups
 from tillbook.sources.scratch import scratch_folder
-from tillbook.sources.tables import decode_files, optional_scan, with_schema
+from tillbook.sources.tables import decode_files, optional_scan, read_arrived_files, with_schema
 from tillbook.sources.workbooks import XLSX_FILES, as_workbook_files
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -43,6 +43,21 @@ def live_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return decode_files(files, with_text_ids(ARRIVING_LINES), RAW_LINES.names)
 
 
+def live_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Just the ``path`` of each file of ``live_stream``, for jobs that read them with ``batch_lines``.
+
+    Spark's own reader then splits a file of any size over tasks.
+    """
+    return _watch(spark, folder, files_per_batch).schema(BINARY_FILES).load(str(folder), "binaryFile").select("path")
+
+
+def batch_lines(batch: DataFrame) -> DataFrame:
+    """The raw lines in a batch of ``live_files``. A batch that already holds lines is returned as it is."""
+    if batch.columns != ["path"]:
+        return batch
+    return read_arrived_files(batch.sparkSession, [row.path for row in batch.collect()])
+
+
 def workbook_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The XLSX files that land in a folder. Move them in whole, as each is read only once."""
     reader = _watch(spark, folder, files_per_batch).schema(BINARY_FILES)
