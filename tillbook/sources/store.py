@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.sources.folders import Folder, OwnPath
+from tillbook.sources.splits import rows_in_memory
 
 # A long-running job removes what it has itself replaced, but only this many releases later, so
 # that readers can finish.
@@ -230,7 +231,9 @@ class Store:
         self._releases.create()
         folder = self._root.new_subfolder(f"{table}/data")
         ordered = rows.sortWithinPartitions(*kept.partition_by, *kept.sort_by) if kept.sort_by else rows
-        ordered.write.partitionBy(*kept.partition_by).parquet(folder.path)
+        # A reader cannot split a row group, so each is no longer than a task of the next job can hold.
+        writer = ordered.write.option("parquet.block.row.count.limit", rows_in_memory(self.spark))
+        writer.partitionBy(*kept.partition_by).parquet(folder.path)
         self._own_folders[folder.name] = folder
         after = replace(kept, columns=columns, folders=[*kept.folders, folder.name])
         return Draft(table, self._scan(rows.schema, [folder.path]), before, after)
