@@ -1,6 +1,14 @@
 """Partition a table ahead of work that is far larger than the table, which Spark cannot foresee."""
 
+import math
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.sources.splits import rows_in_memory
+
+PROBES_PER_TASK = 100
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -17,3 +25,21 @@ def for_all_cores(stored: DataFrame, *keys: str) -> DataFrame:
     """Shuffle a stored table by ``keys`` only if it has too few splits to keep every core busy."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() < cores else stored
+
+
+def fold_in_bounded_tasks(rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``fold(rows)``, for an aggregation by ``keys`` that has nearly as many groups as rows.
+
+    Spark would hold all the keys of an input split in memory, and then those of as many partitions as it
+    merges by their compressed size. Here rows are first dealt out to tasks of about ``rows_in_memory`` each.
+    Keys that would fill a task alone are still combined where they are read. A sample finds those and the
+    number of tasks; it decides only where a row is counted.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*keys)
+    probes = min(PROBES_PER_TASK, rows_in_memory(spark))
+    probed = rows.sample(probes / rows_in_memory(spark), seed=0).groupBy(key.alias("key")).count()
+    total, hot = probed.agg(F.sum("count"), F.collect_list(F.when(F.col("count") > probes, F.col("key")))).first()
+    tasks = max(math.ceil((total or 0) / probes), spark.sparkContext.defaultParallelism)
+    if not hot:
+        return fold(rows.repartition(tasks, *keys))
+    return fold(rows.where(~key.isin(hot)).repartition(tasks, *keys)).unionByName(fold(rows.where(key.isin(hot))))

@@ -8,6 +8,7 @@ from tillbook.functions.money import money_sum
 from tillbook.operators.cleaning import having, parse_lines, rejection_reason, with_totals
 from tillbook.operators.columns import union_batches
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.partitions import fold_in_bounded_tasks
 from tillbook.operators.ranking import exact_medians
 from tillbook.schemas import PARSED_LINES
 
@@ -46,7 +47,9 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     """One row per invoice number, flagged as ``reused`` if it covers several customers or days."""
     lines = having(lines, "invoice_no")
     # Counting products shuffles a row for nearly every line, so those rows carry nothing else.
-    products = lines.groupBy("invoice_no").agg(F.count_distinct("stock_code").alias("products"))
+    items = lines.select("invoice_no", "stock_code")
+    items = fold_in_bounded_tasks(items, items.columns, lambda some: some.distinct())
+    products = items.groupBy("invoice_no").agg(F.count("stock_code").alias("products"))
     orders = lines.groupBy("invoice_no", "customer_id").agg(
         F.min("invoice_ts").alias("first_ts"),
         F.max("sale_date").alias("last_day"),
