@@ -17,6 +17,7 @@ LINES = 4_000
 IN_MEMORY = 200
 GROUPING_LINES = [
     "invoice_totals",
+    "duplicate_lines",
 ]
 
 

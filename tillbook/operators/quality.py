@@ -75,12 +75,11 @@ def _revenue_of(copies: Column) -> Column:
     return money_sum(units * F.col("unit_price"))
 
 
-def _count_copies(lines: DataFrame) -> DataFrame:
+def _count_copies(lines: DataFrame, sheets: list) -> DataFrame:
     """Each distinct line with its ``copies``, and the most of them that stand ``on_one_sheet``.
 
-    With the usual few sheets each gets a counter, so that the lines are shuffled once and not twice.
+    With the usual few ``sheets`` each gets a counter, so that the lines are grouped once and not twice.
     """
-    sheets = [row.sheet for row in lines.select("sheet").distinct().take(FEW_SHEETS + 1)]
     if 0 < len(sheets) <= FEW_SHEETS:
         most = F.array_max(F.array(*[F.count_if(F.col("sheet").eqNullSafe(sheet)) for sheet in sheets]))
         return lines.groupBy(*PARSED_LINES.names).agg(F.count("*").alias("copies"), most.alias("on_one_sheet"))
@@ -98,8 +97,10 @@ def duplicate_lines(lines_with_sheet: DataFrame) -> DataFrame:
     Of equal lines, those beyond the first on the sheet that has most are repeats, keyed in twice.
     Those on other sheets are overlap between the sheets.
     """
+    lines = lines_with_sheet.select(*PARSED_LINES.names, "sheet")
+    sheets = [row.sheet for row in lines.select("sheet").distinct().take(FEW_SHEETS + 1)]
     return (
-        with_totals(_count_copies(lines_with_sheet))
+        with_totals(fold_in_bounded_tasks(lines, PARSED_LINES.names, lambda some: _count_copies(some, sheets)))
         .groupBy("sale_date")
         .agg(
             F.sum(F.col("copies") - F.col("on_one_sheet")).alias("overlap_lines"),
