@@ -11,9 +11,10 @@ import pytest
 
 from tests.ledgers import lines_of, sale
 from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql
+from tillbook.operators import co_purchases
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.co_purchases import frequent_product_sets, product_pairs
-from tillbook.operators.product_graph import connected_components, product_centrality
+from tillbook.operators.product_graph import connected_components, product_centrality, product_groups
 from tillbook.plans import products, products_sql
 from tillbook.session import settings
 
@@ -51,6 +52,36 @@ def test_pairs(spark, baskets, min_baskets):
         assert_same_rows(product_pairs(baskets, min_baskets).select("code_a", "code_b", "baskets"), expected)
 
 
+@pytest.mark.parametrize("one_in", [3, 4])
+def test_strong_pairs(spark, baskets, one_in):
+    alone = count_sets(1)
+    expected = [
+        (a, b, count)
+        for (a, b), count in count_sets(2).items()
+        if count >= 3 and count * one_in >= alone[a,] + alone[b,] - count
+    ]
+    with settings(spark, AS_IF_LARGE):
+        pairs = rows(co_purchases.strong_pairs(baskets, 3, one_in).select("code_a", "code_b", "baskets"))
+    assert expected
+    assert_same_rows([(*sorted(codes), count) for *codes, count in pairs], expected)
+
+
+def test_groups_count_a_best_seller_only_with_products_that_it_could_link_to(spark, monkeypatch):
+    count_pairs, counted = co_purchases._count_pairs, []
+
+    def recorded(*arguments):
+        counted.append(count_pairs(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(co_purchases, "_count_pairs", recorded)
+    rare = [f"rare {number}" for number in range(12)]
+    # The saucer is in exactly a tenth of the mug's forty baskets.
+    invoices = [["mug", "saucer"]] * 4 + [["mug", code] for code in rare] * 3
+    groups = product_groups(baskets_of(spark, invoices))
+    assert_same_rows(groups, [("mug", "mug", 2), ("saucer", "mug", 2), *[(code, code, 1) for code in rare]])
+    assert [pairs.count() for pairs in counted] == [1]
+
+
 def test_frequent_sets_of_every_size(baskets):
     expected = [
         (list(subset), size, count, count / len(INVOICES))

@@ -8,7 +8,7 @@ giants that the result itself can hold those pairs; it is then worked on in tile
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import ITEM, Baskets, gather
@@ -21,10 +21,13 @@ from tillbook.sources.scratch import materialize, materialize_measured, spill
 PAIR = ["a", "b"]
 
 
-def _pairs_within(pieces: DataFrame) -> DataFrame:
+def _pairs_within(pieces: DataFrame, reach: DataFrame | None = None) -> DataFrame:
     # The outer explode keeps Spark from computing the arrays a second time to test them for emptiness.
     firsts = pieces.select("products", F.posexplode_outer("products").alias("place", "a"))
-    return firsts.select("a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("b"))
+    later = F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("b")
+    if reach is None:
+        return firsts.select("a", later)
+    return lookup_join(firsts, reach, ["a"]).select("a", "reach", later).where("b <= reach").select(*PAIR)
 
 
 def _pairs_across(pieces: DataFrame) -> DataFrame:
@@ -34,10 +37,13 @@ def _pairs_across(pieces: DataFrame) -> DataFrame:
     return across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
-def _count_pairs(ordinary: DataFrame, large: DataFrame, piece_size: int) -> DataFrame:
-    piece = F.pmod(F.xxhash64("product"), F.ceil(F.col("size") / piece_size))
-    pieces = gather(large.withColumn("piece", piece), "invoice_no", "piece")
-    together = union_batches(_pairs_within(ordinary), _pairs_within(pieces), _pairs_across(pieces))
+def _count_pairs(baskets: Baskets, ordinary: DataFrame, large: DataFrame, reach: DataFrame | None) -> DataFrame:
+    together = _pairs_within(ordinary, reach)
+    # Even a union with nothing makes Spark write out each pair as a row before it is counted.
+    if baskets.large_count:
+        piece = F.pmod(F.xxhash64("product"), F.ceil(F.col("size") / baskets.large_size))
+        pieces = gather(large.withColumn("piece", piece), "invoice_no", "piece")
+        together = union_batches(together, _pairs_within(pieces), _pairs_across(pieces))
     return together.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
 
 
@@ -50,8 +56,8 @@ def _found_in_aside(pairs: DataFrame, aside: DataFrame, items: DataFrame, owner:
     return lookup_join(to_check, items.select(*ITEM), ITEM, "semi").select(*PAIR, F.lit(1).alias("baskets"))
 
 
-def shared_baskets(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """Exactly the pairs of products ``a`` < ``b`` that share at least ``min_baskets`` ``baskets``.
+def _shared_baskets(baskets: Baskets, min_baskets: int, reach: DataFrame | None = None) -> DataFrame:
+    """``shared_baskets``, except that a pair whose ``b`` is beyond the ``reach`` of its ``a`` may be counted too low.
 
     Each product sets aside its ``min_baskets`` - 1 largest giants. A qualifying pair shares more
     baskets than that, so it still meets in the smallest of them. The baskets set aside are then
@@ -60,11 +66,11 @@ def shared_baskets(baskets: Baskets, min_baskets: int) -> DataFrame:
     ordinary, large = baskets.without_rare(min_baskets)
     giants = large.where(F.col("size") > baskets.large_size)
     if not baskets.large_count or giants.isEmpty():
-        return _count_pairs(ordinary, large, baskets.large_size).where(F.col("baskets") >= min_baskets)
+        return _count_pairs(baskets, ordinary, large, reach).where(F.col("baskets") >= min_baskets)
 
     aside = materialize(top_rows(giants, [F.desc("size"), "invoice_no"], min_baskets - 1, ["product"]).select(*ITEM))
     kept = lookup_join(large, aside, ITEM, "anti")
-    met = spill(_count_pairs(ordinary, kept, baskets.large_size), "pairs")
+    met = spill(_count_pairs(baskets, ordinary, kept, reach), "pairs")
     return (
         union_batches(met, _found_in_aside(met, aside, giants, "a", "b"), _found_in_aside(met, aside, kept, "b", "a"))
         .groupBy(*PAIR)
@@ -73,6 +79,31 @@ def shared_baskets(baskets: Baskets, min_baskets: int) -> DataFrame:
     )
 
 
+def shared_baskets(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """Exactly the pairs of products ``a`` < ``b`` that share at least ``min_baskets`` ``baskets``."""
+    return _shared_baskets(baskets, min_baskets)
+
+
+def _reach(products: DataFrame, one_in: int) -> DataFrame:
+    """For each product ``a``, its ``reach``: the last product that is in at least 1 / ``one_in`` as many baskets."""
+    offered = products.select((F.col("baskets") * one_in).alias("baskets"), "product")
+    # The window has a row or two per distinct count, and n lines give fewer than sqrt(2 n) of those.
+    counts = union_batches(offered, products.select("baskets")).groupBy("baskets").agg(F.max("product").alias("last"))
+    reach = counts.select("baskets", F.max("last").over(Window.orderBy(F.desc("baskets"))).alias("reach"))
+    return products.join(F.broadcast(reach), "baskets").select(F.col("product").alias("a"), "reach")
+
+
+def strong_pairs(baskets: Baskets, min_baskets: int, one_in: int) -> DataFrame:
+    """Exactly those ``shared_baskets`` that are at least one in ``one_in`` of the baskets with either product.
+
+    Neither product can then be in over ``one_in`` times as many baskets as the other. So a best seller need
+    not be counted with the rarely sold products, which is where most distinct pairs come from.
+    """
+    with_either = F.col("baskets_a") + F.col("baskets_b") - F.col("baskets")
+    pairs = baskets.describe(_shared_baskets(baskets, min_baskets, _reach(baskets.products, one_in)), *PAIR)
+    return pairs.where(F.col("baskets") * one_in >= with_either)
+
+
 def product_pairs(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
     """Products that share at least ``min_baskets`` baskets, in code order, with confidence both ways and lift."""
     sides = [F.struct(F.col(f"code_{side}").alias("code"), F.col(f"baskets_{side}").alias("baskets")) for side in PAIR]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import ITEM, Baskets
-from tillbook.operators.co_purchases import PAIR, shared_baskets
+from tillbook.operators.co_purchases import PAIR, strong_pairs
 from tillbook.operators.joins import lookup_join, with_group_figures
 from tillbook.operators.partitions import task_count
 from tillbook.sources.scratch import LoopState, materialize, materialize_measured
@@ -53,9 +53,7 @@ def product_groups(baskets: Baskets, min_baskets: int = 3, one_in: int = 10) ->
     Two products are linked if they share ``min_baskets`` baskets, and at least one in ``one_in`` of
     those that hold either.
     """
-    with_either = F.col("baskets_a") + F.col("baskets_b") - F.col("baskets")
-    pairs = baskets.describe(shared_baskets(baskets, min_baskets), *PAIR)
-    roots = connected_components(pairs.where(F.col("baskets") * one_in >= with_either)).toDF("root", "product")
+    roots = connected_components(strong_pairs(baskets, min_baskets, one_in)).toDF("root", "product")
     members = baskets.numbers.join(roots, "product", "left").select(
         "stock_code", F.coalesce("root", "product").alias("root")
     )
