@@ -20,6 +20,7 @@ IN_MEMORY = 1_000
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 STORING_CLEAN_LINES = [
     "stream_with_refresh",
+    "backfill_late_lines",
 ]
 
 
