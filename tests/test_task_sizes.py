@@ -22,6 +22,7 @@ STORING_CLEAN_LINES = [
     "stream_with_refresh",
     "backfill_late_lines",
     "clean_transactions",
+    "consolidate_ledgers",
 ]
 
 
