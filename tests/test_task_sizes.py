@@ -23,6 +23,7 @@ STORING_CLEAN_LINES = [
     "backfill_late_lines",
     "clean_transactions",
     "consolidate_ledgers",
+    "dashboard_snapshot",
 ]
 
 
