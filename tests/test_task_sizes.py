@@ -24,6 +24,7 @@ STORING_CLEAN_LINES = [
     "clean_transactions",
     "consolidate_ledgers",
     "dashboard_snapshot",
+    "filtered_lines",
 ]
 
 
