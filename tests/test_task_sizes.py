@@ -25,6 +25,7 @@ STORING_CLEAN_LINES = [
     "consolidate_ledgers",
     "dashboard_snapshot",
     "filtered_lines",
+    "live_refresh_cycle",
 ]
 
 
