@@ -26,6 +26,7 @@ STORING_CLEAN_LINES = [
     "dashboard_snapshot",
     "filtered_lines",
     "live_refresh_cycle",
+    "refresh_tables",
 ]
 
 
