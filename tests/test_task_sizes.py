@@ -6,10 +6,12 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.ledgers import live_of, sale, write_folder
+from tests.ledgers import arrow_table, live_of, sale, write_folder
 from tests.test_against_sql import compare
 from tillbook.jobs.live_table import append_live
+from tillbook.operators.partitions import in_bounded_tasks
 from tillbook.schemas import CLEAN_TABLE, LIVE_TABLE
 from tillbook.session import settings
 from tillbook.sources.splits import ROWS_IN_MEMORY_SETTING, small_splits
@@ -17,6 +19,8 @@ from tillbook.sources.store import Store
 
 LINES = 4_000
 IN_MEMORY = 1_000
+# A hash deals rows out evenly only up to chance.
+DEALT_AT_MOST = 1_200
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 STORING_CLEAN_LINES = [
     "stream_with_refresh",
@@ -28,6 +32,10 @@ STORING_CLEAN_LINES = [
     "live_refresh_cycle",
     "refresh_tables",
 ]
+READING_LONG_ROW_GROUPS = [
+    "stream_with_refresh",
+    "clean_transactions",
+]
 
 
 def footers(stored: DataFrame) -> list[pq.FileMetaData]:
@@ -42,8 +50,8 @@ def busy_month(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("busy"), invoice_lines=history, live_lines=live)
 
 
-@pytest.mark.parametrize("name", STORING_CLEAN_LINES)
-def test_clean_lines_are_sorted_in_bounded_pieces(spark, busy_month, monkeypatch, name):
+def clean_file_sizes(spark, data_dir, monkeypatch, name: str) -> list[int]:
+    """Hold a query to its SQL, and return the rows of each file that it wrote to the clean table."""
     draft, sorted_at_once = Store.draft, []
 
     def measured(store, table, *arguments, **options):
@@ -54,10 +62,55 @@ def test_clean_lines_are_sorted_in_bounded_pieces(spark, busy_month, monkeypatch
 
     monkeypatch.setattr(Store, "draft", measured)
     with settings(spark, {ROWS_IN_MEMORY_SETTING: str(IN_MEMORY)}):
-        compare(spark, busy_month, name)
+        compare(spark, data_dir, name)
+    return sorted_at_once
+
+
+@pytest.mark.parametrize("name", STORING_CLEAN_LINES)
+def test_clean_lines_are_sorted_in_bounded_pieces(spark, busy_month, monkeypatch, name):
+    sorted_at_once = clean_file_sizes(spark, busy_month, monkeypatch, name)
     assert sum(sorted_at_once) > LINES and max(sorted_at_once) <= IN_MEMORY
 
 
+@pytest.fixture(scope="module")
+def long_row_group(tmp_path_factory):
+    """A history of identical lines in one row group, which neither a smaller split nor any key can divide."""
+    live = [sale(f"2025-03-0{day} 10:00", batch_id=day, arrived_at=datetime(2025, 3, day, 12)) for day in (1, 2, 3)]
+    folder = write_folder(tmp_path_factory.mktemp("long"), live_lines=live)
+    history = arrow_table("invoice_lines", [sale("2011-10-01 10:00")] * LINES)
+    pq.write_table(history, folder / "invoice_lines.parquet", row_group_size=LINES)
+    return folder
+
+
+@pytest.mark.parametrize("name", READING_LONG_ROW_GROUPS)
+def test_a_long_row_group_is_sorted_in_bounded_pieces(spark, long_row_group, monkeypatch, name):
+    sorted_at_once = clean_file_sizes(spark, long_row_group, monkeypatch, name)
+    assert sum(sorted_at_once) > LINES and max(sorted_at_once) <= DEALT_AT_MOST
+
+
+def task_sizes(rows: DataFrame) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_splits_that_fit_in_memory_are_not_shuffled(spark):
+    with settings(spark, {ROWS_IN_MEMORY_SETTING: str(IN_MEMORY)}):
+        for rows in (spark.range(LINES, numPartitions=2), spark.range(0)):
+            assert in_bounded_tasks(rows) is rows
+
+
+@pytest.mark.parametrize("splits", [2, 20, 100])
+def test_more_long_splits_make_more_tasks_and_not_larger_ones(spark, splits):
+    # Hashes do not compress, so that a shuffled row takes at least eight bytes.
+    rows = spark.range(splits * LINES, numPartitions=splits).select(F.xxhash64("id").alias("value"))
+    shuffled_bytes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(8 * IN_MEMORY)}
+    with settings(spark, {ROWS_IN_MEMORY_SETTING: str(IN_MEMORY), **shuffled_bytes}):
+        dealt = in_bounded_tasks(rows).localCheckpoint()
+    sizes = task_sizes(dealt)
+    assert sum(sizes) == splits * LINES and max(sizes) <= DEALT_AT_MOST
+    assert dealt.columns == rows.columns
+    assert dealt.agg(F.bit_xor("value")).first() == rows.agg(F.bit_xor("value")).first()
+
+
 def test_a_stored_live_table_can_be_read_in_bounded_pieces(spark, store):
     with settings(spark, {ROWS_IN_MEMORY_SETTING: str(IN_MEMORY)}):
         append_live(store, live_of(spark, [sale()] * LINES).coalesce(1))

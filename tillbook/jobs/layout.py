@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_bucket
+from tillbook.operators.partitions import in_bounded_tasks
 from tillbook.operators.revenue import add_up, line_totals
 from tillbook.schemas import CLEAN_TABLE, COUNTRY_DAY_TABLE, DAILY_TABLE, SEGMENT_TABLE
 from tillbook.sources.splits import small_splits
@@ -20,11 +21,12 @@ def with_month(lines: DataFrame) -> DataFrame:
 def draft_clean(store: Store, lines: DataFrame, append: bool = False) -> Draft:
     """Write clean lines by month, and within a file by day and country, so that filters skip row groups.
 
-    A full rebuild is not shuffled: each input split makes files of its own, and is kept small enough to be
-    sorted in memory. An increment is gathered by month first, or it would add a tiny file for every task and month.
+    In a full rebuild each input split makes files of its own. It is shuffled only if the input cannot be read in
+    splits small enough to be sorted in memory. An increment is gathered by month first, or it would add a tiny
+    file for every task and month.
     """
-    lines = with_month(lines).hint("rebalance", "sale_month") if append else with_month(lines)
     with small_splits(lines.sparkSession):
+        lines = with_month(lines).hint("rebalance", "sale_month") if append else with_month(in_bounded_tasks(lines))
         return store.draft(CLEAN_TABLE, lines, ["sale_month"], append, sort_by=["sale_date", "country"])
 
 

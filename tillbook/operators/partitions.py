@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from tillbook.sources.splits import rows_in_memory
 
 PROBES_PER_TASK = 100
+STRETCHES_PER_TASK = 1_000
+# A split may hold this many times ``rows_in_memory`` before a shuffle is worth its cost.
+SPLIT_TOLERANCE = 3
+# To more partitions than this, Spark does not stream a shuffle to disk but holds a whole split in memory first.
+STREAMED_PARTITIONS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+DEFAULT_STREAMED_PARTITIONS = 200
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -27,6 +33,28 @@ def for_all_cores(stored: DataFrame, *keys: str) -> DataFrame:
     return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() < cores else stored
 
 
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """The rows of a scan, dealt out to tasks of about ``rows_in_memory`` each if any split holds far more.
+
+    The splits are counted, since their stored size says little and a long row group cannot be cut at all.
+    Rows go in stretches by their place in the scan, which also divides a single day or identical rows.
+    They must not come from a shuffle, or a task that is run again could give them other places.
+    """
+    context, limit = rows.sparkSession.sparkContext, rows_in_memory(rows.sparkSession)
+    splits = rows.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    total, largest = splits.agg(F.sum("count"), F.max("count")).first()
+    if not total or largest <= SPLIT_TOLERANCE * limit:
+        return rows
+    tasks = max(math.ceil(total / limit), context.defaultParallelism)
+    streamed = int(context.getConf().get(STREAMED_PARTITIONS_SETTING, str(DEFAULT_STREAMED_PARTITIONS)))
+    length = math.ceil(limit / STRETCHES_PER_TASK)
+    placed = rows.withColumn("_stretch", F.expr(f"monotonically_increasing_id() div {length}"))
+    if tasks <= streamed:
+        return placed.repartition(tasks, "_stretch").drop("_stretch")
+    # Spark cuts rebalanced partitions into further tasks by their measured size.
+    return placed.hint("rebalance", streamed, "_stretch").drop("_stretch")
+
+
 def fold_in_bounded_tasks(rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``fold(rows)``, for an aggregation by ``keys`` that has nearly as many groups as rows.
 
