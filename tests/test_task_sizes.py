@@ -39,6 +39,7 @@ READING_LONG_ROW_GROUPS = [
     "live_refresh_cycle",
     "consolidate_ledgers",
     "dashboard_snapshot",
+    "filtered_lines",
 ]
 
 
