@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.ledgers import arrow_table, live_of, sale, write_folder
+from tests.ledgers import arrow_table, lines_of, live_of, sale, write_folder
 from tests.test_against_sql import compare
+from tillbook.jobs.layout import draft_clean
 from tillbook.jobs.live_table import append_live
-from tillbook.operators.partitions import in_bounded_tasks
+from tillbook.operators.partitions import SPLIT_TOLERANCE, in_bounded_tasks
 from tillbook.schemas import CLEAN_TABLE, LIVE_TABLE
 from tillbook.session import settings
 from tillbook.sources.splits import ROWS_IN_MEMORY_SETTING, small_splits
@@ -32,6 +33,9 @@ STORING_CLEAN_LINES = [
     "live_refresh_cycle",
     "refresh_tables",
 ]
+ADDING_CLEAN_LINES = [
+    "backfill_late_lines",
+]
 
 
 def footers(stored: DataFrame) -> list[pq.FileMetaData]:
@@ -84,6 +88,19 @@ def test_a_long_row_group_is_sorted_in_bounded_pieces(spark, long_row_group, mon
     assert sum(sorted_at_once) > LINES and max(sorted_at_once) <= DEALT_AT_MOST
 
 
+@pytest.mark.parametrize("name", ADDING_CLEAN_LINES)
+def test_a_large_increment_to_one_month_is_sorted_in_bounded_pieces(spark, tmp_path, monkeypatch, name):
+    folder = write_folder(tmp_path / "raw", invoice_lines=[sale()], live_lines=[sale("2025-01-10 10:00")] * 2 * LINES)
+    sorted_at_once = clean_file_sizes(spark, folder, monkeypatch, name)
+    assert sum(sorted_at_once) == 2 * LINES + 1 and max(sorted_at_once) <= SPLIT_TOLERANCE * IN_MEMORY
+
+
+def test_a_small_increment_adds_one_file_to_each_of_its_months(spark, store):
+    lines = lines_of(spark, [sale("2025-01-10 10:00"), sale("2025-02-10 10:00")] * 20).repartition(4).localCheckpoint()
+    assert len(task_sizes(lines)) > 1
+    assert [footer.num_rows for footer in footers(draft_clean(store, lines, append=True).rows)] == [20, 20]
+
+
 def task_sizes(rows: DataFrame) -> list[int]:
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 

@@ -21,12 +21,12 @@ def with_month(lines: DataFrame) -> DataFrame:
 def draft_clean(store: Store, lines: DataFrame, append: bool = False) -> Draft:
     """Write clean lines by month, and within a file by day and country, so that filters skip row groups.
 
-    In a full rebuild each input split makes files of its own. It is shuffled only if the input cannot be read in
-    splits small enough to be sorted in memory. An increment is gathered by month first, or it would add a tiny
-    file for every task and month.
+    Each input split makes files of its own. Lines are shuffled only if they cannot be read in splits small enough
+    to be sorted in memory. A small increment is gathered by month first, or it would add a tiny file for every
+    task and month. A large one is not, since Spark divides a month by its compressed size and not by its lines.
     """
     with small_splits(lines.sparkSession):
-        lines = with_month(lines).hint("rebalance", "sale_month") if append else with_month(in_bounded_tasks(lines))
+        lines = in_bounded_tasks(with_month(lines), gather_by=["sale_month"] if append else [])
         return store.draft(CLEAN_TABLE, lines, ["sale_month"], append, sort_by=["sale_date", "country"])
 
 

@@ -33,16 +33,19 @@ def for_all_cores(stored: DataFrame, *keys: str) -> DataFrame:
     return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() < cores else stored
 
 
-def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+def in_bounded_tasks(rows: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
     """The rows of a scan, dealt out to tasks of about ``rows_in_memory`` each if any split holds far more.
 
     The splits are counted, since their stored size says little and a long row group cannot be cut at all.
     Rows go in stretches by their place in the scan, which also divides a single day or identical rows.
     They must not come from a shuffle, or a task that is run again could give them other places.
+    Rows so few that one task could hold them all are instead brought together by ``gather_by``, if given.
     """
     context, limit = rows.sparkSession.sparkContext, rows_in_memory(rows.sparkSession)
     splits = rows.select(F.spark_partition_id().alias("split")).groupBy("split").count()
     total, largest = splits.agg(F.sum("count"), F.max("count")).first()
+    if gather_by and (total or 0) <= limit:
+        return rows.hint("rebalance", *gather_by)
     if not total or largest <= SPLIT_TOLERANCE * limit:
         return rows
     tasks = max(math.ceil(total / limit), context.defaultParallelism)
