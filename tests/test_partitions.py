@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.ledgers import sale, write_folder
-from tests.support import physical_plan
+from tests.support import physical_plan, stored_plans
 from tests.test_against_sql import QUERIES, compare
 from tillbook.operators import partitions
 from tillbook.session import settings
@@ -19,6 +19,9 @@ GROUPING_LINES = [
     "invoice_totals",
     "duplicate_lines",
 ]
+SCORING_CUSTOMERS = [
+    "dashboard_snapshot",
+]
 
 
 @pytest.fixture(autouse=True)
@@ -48,3 +51,24 @@ def test_lines_are_dealt_out_by_their_number_before_they_are_grouped(spark, tmp_
     tasks = re.search(r"hashpartitioning\(invoice_no#\d+, stock_code#.*?(\d+)\)", plan)[1]
     assert int(tasks) >= LINES / IN_MEMORY
     compare(spark, folder, name)
+
+
+@pytest.mark.parametrize(
+    ("splits", "groups_in_each", "many"),
+    [(1, 0, False), (4, IN_MEMORY // 2, False), (1, 2 * IN_MEMORY, True), (16, IN_MEMORY // 2, True)],
+)
+def test_groups_are_many_if_they_fill_a_task_before_or_after_the_shuffle(spark, splits, groups_in_each, many):
+    rows = spark.range(10 * splits * groups_in_each, numPartitions=splits).selectExpr("id div 10 AS key")
+    assert partitions.has_many_groups(rows, ["key"]) is many
+
+
+@pytest.mark.parametrize("name", SCORING_CUSTOMERS)
+def test_short_invoices_are_dealt_out_by_their_number_before_customers_are_scored(spark, tmp_path, name):
+    short = [sale(invoice=str(n), customer_id=n % 37, quantity=1 + n % 11) for n in range(LINES)]
+    giant = [sale(invoice="7", customer_id=7)] * 5 * IN_MEMORY
+    history = [*short, *giant, sale(invoice=None, customer_id=99), sale(invoice="8"), sale(customer_id=None)]
+    folder = write_folder(tmp_path / "raw", invoice_lines=history, live_lines=[sale("2025-03-01 10:00")])
+    with stored_plans(spark) as plans:
+        compare(spark, folder, name)
+    tasks = re.findall(r"hashpartitioning\(customer_id#\d+, invoice_no#\d+, (\d+)\)", "".join(plans))
+    assert max(map(int, tasks)) >= LINES / IN_MEMORY

@@ -17,6 +17,7 @@ from tillbook.operators.revenue import roll_up
 from tillbook.operators.rfm import rfm_segments
 from tillbook.schemas import CLEAN_LINES, CLEAN_TABLE, DAILY_TABLE, SEGMENT_TABLE
 from tillbook.sources.folders import Folder
+from tillbook.sources.splits import small_splits
 from tillbook.sources.store import Draft, Store
 from tillbook.sources.tables import files_digest, read_history, read_live, stored_live
 
@@ -40,8 +41,8 @@ def draft_revenue(store: Store, history_lines: DataFrame, live: DataFrame | None
 
 def draft_scores(store: Store, history_lines: DataFrame, **inputs: str) -> list[Draft]:
     """The segment table of the customers in clean history lines."""
-    with stage("score the customers"):
-        return [draft_segments(store, rfm_segments(history_lines)).made_from(inputs)]
+    with stage("score the customers"), small_splits(store.spark):
+        return [draft_segments(store, rfm_segments(history_lines, bounded=True)).made_from(inputs)]
 
 
 def draft_all(store: Store, history_lines: DataFrame, live: DataFrame | None = None, **inputs: str) -> list[Draft]:

@@ -58,6 +58,19 @@ def in_bounded_tasks(rows: DataFrame, gather_by: Sequence[str] = ()) -> DataFram
     return placed.hint("rebalance", streamed, "_stretch").drop("_stretch")
 
 
+def has_many_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a plain aggregation by ``keys`` could leave a task with more than ``rows_in_memory`` groups.
+
+    That may be the task of one split, or one after the shuffle, where Spark merges partitions down to one per core.
+    """
+    spark = rows.sparkSession
+    placed = rows.select(F.spark_partition_id().alias("split"), F.xxhash64(*keys).alias("key"))
+    splits = placed.groupBy("split").agg(F.approx_count_distinct("key").alias("groups"))
+    total, largest = splits.agg(F.sum("groups"), F.max("groups")).first()
+    tasks = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return bool(total) and max(largest, total / tasks) > rows_in_memory(spark)
+
+
 def fold_in_bounded_tasks(rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``fold(rows)``, for an aggregation by ``keys`` that has nearly as many groups as rows.
 

@@ -10,6 +10,7 @@ from tillbook.functions.money import money_sum, ratio
 from tillbook.functions.segments import assign_segment, rfm_code
 from tillbook.operators.cleaning import having
 from tillbook.operators.joins import attach, with_group_figures
+from tillbook.operators.partitions import fold_in_bounded_tasks, has_many_groups
 from tillbook.operators.ranking import exact_quantiles, ordinal_rank, with_position
 from tillbook.operators.scoring import Scale, quantile_scores
 from tillbook.schemas import SEGMENTS
@@ -56,8 +57,14 @@ def combine_totals(partial_totals: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
-def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each identified customer's ``last_purchase``, distinct invoices and spend."""
+def customer_totals(lines: DataFrame, by: Sequence[str] = (), bounded: bool = False) -> DataFrame:
+    """Each identified customer's ``last_purchase``, distinct invoices and spend.
+
+    ``bounded`` spends a pass on estimating the orders, and sums them in tasks of a fixed size if they are many.
+    """
+    identified, order = having(lines, "customer_id"), [*by, "customer_id", "invoice_no"]
+    if bounded and has_many_groups(identified, order):
+        return combine_totals(fold_in_bounded_tasks(identified, order, lambda some: customer_orders(some, by)), by)
     return combine_totals(customer_orders(lines, by), by)
 
 
@@ -98,13 +105,13 @@ def score_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _labelled(quantile_scores(with_recency(totals, by), SCALES, BINS, by)).select(*by, *SEGMENTS.names)
 
 
-def rfm_segments(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def rfm_segments(lines: DataFrame, by: Sequence[str] = (), bounded: bool = False) -> DataFrame:
     """One scored and labelled row per identified customer, overall or within each group of ``by``.
 
     Each score is the fifth that the customer falls in. Equal recencies score alike; ties in
-    frequency and spend go by customer id as text.
+    frequency and spend go by customer id as text. ``bounded`` is that of ``customer_totals``.
     """
-    return score_totals(customer_totals(having(lines, "customer_id", *by), by), by)
+    return score_totals(customer_totals(having(lines, "customer_id", *by), by, bounded), by)
 
 
 def rfm_with_live_lines(history_lines: DataFrame, live_lines: DataFrame) -> DataFrame:
