@@ -21,6 +21,7 @@ GROUPING_LINES = [
 ]
 SCORING_CUSTOMERS = [
     "dashboard_snapshot",
+    "refresh_tables",
 ]
 
 
